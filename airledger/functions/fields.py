@@ -1,5 +1,7 @@
 """From a line of CSV text to typed values. Text that doesn't convert gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def parse_day(field: ColumnOrName) -> Column:
 def blank_to_double(field: ColumnOrName) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces; null for a blank field."""
     number = _cast_if_shaped(as_column(field), _DECIMAL, "double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def _cast_if_shaped(text: Column, shape: str, data_type: str) -> Column:

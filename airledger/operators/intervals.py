@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import add_seconds, epoch_seconds, from_epoch_seconds, time_slice
 
 _MICROS = 1_000_000
+_LOOKS_PER_SLICE = 8
 
 
 def cut_at_boundaries(flights: DataFrame, seconds: int) -> DataFrame:
@@ -53,17 +54,18 @@ def look_ahead(moments: DataFrame, key: Sequence[str], seconds: int) -> DataFram
     ``moments`` has one row per key and ``time``, with the number of ``events`` at that time, which may be 0. The
     result adds ``events_ahead`` and ``next_event``, the time of the first of them.
 
-    Time is cut into slices as long as the look. Each moment is also lent to the slice before its own, which then
-    holds all that its own moments can see. Counts are differences of running sums, so a slice takes linear time.
+    Time is cut into slices. The first moments of each are also lent to the slice before it, which then holds all
+    that its own moments can see. Counts are differences of running sums, so a slice takes linear time.
     """
-    events, own_slice = F.col("events"), time_slice("time", seconds)
-    since_slice_start = (F.col("time") - from_epoch_seconds(F.col("_slice") * seconds)) * _MICROS
+    events, width = F.col("events"), _LOOKS_PER_SLICE * seconds
+    own_slice, seen_from = time_slice("time", width), time_slice(add_seconds("time", -seconds), width)
+    since_slice_start = (F.col("time") - from_epoch_seconds(F.col("_slice") * width)) * _MICROS
     in_slice = Window.partitionBy(*key, "_slice")
     forwards = in_slice.orderBy("_micros")
     until_end = F.sum(events).over(forwards.rangeBetween(Window.unboundedPreceding, seconds * _MICROS))
     first_event = F.min(F.when(events > 0, F.col("time"))).over(in_slice.orderBy(F.desc("_micros")))
     return (
-        moments.withColumn("_slice", F.explode(F.array(own_slice, own_slice - 1)))
+        moments.withColumn("_slice", F.explode(F.sequence(seen_from, own_slice)))
         .withColumn("_micros", since_slice_start.cast("long"))
         .withColumn("events_ahead", until_end - F.sum(events).over(forwards) + events)
         .withColumn("next_event", F.when(F.col("events_ahead") > 0, first_event))

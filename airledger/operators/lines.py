@@ -4,6 +4,7 @@ Each operator takes a table with the text in ``line`` and passes all its other c
 by line, without a shuffle.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ _CONVERSIONS = {
     DoubleType(): fields.blank_to_double,
 }
 
+# A line's problems read like "origin: too_long; day: missing".
+_BETWEEN_PROBLEMS = "; "
+_BEFORE_RULE = ": "
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but each file's first, which is the header whatever it holds."""
@@ -27,9 +32,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Every line as its ``field_count`` and 16 text fields, bound to the flight columns by position."""
-    text = [F.col(f"{name}_text").alias(name) for name in FLIGHT_COLUMNS]
-    return _split(lines).select(*_other_columns(lines), *text, _filterable(F.size("fields"), "field_count"))
+    """Every line as 16 text fields, bound to the flight columns by position, and its true ``field_count``."""
+    text = (f"{name}_text AS {name}" for name in FLIGHT_COLUMNS)
+    return _split(lines).selectExpr(*_other_columns(lines), *text, "field_count")
 
 
 def raw_rows(split: DataFrame) -> DataFrame:
@@ -42,10 +47,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Only a line with problems keeps its text in ``line``.
     """
+    is_bad = F.col("problems") != ""
     return (
-        _convert(lines)
-        .select(*lines.columns, *FLIGHT_COLUMNS, _filterable(_problems(), "problems"))
-        .withColumn("line", F.when(F.col("problems").isNotNull(), F.col("line")))
+        _split(lines)
+        .withColumns(_values())
+        .select(*lines.columns, *FLIGHT_COLUMNS, _fenced(_problems(), "problems"))
+        .withColumns({name: F.when(is_bad, F.col(name)) for name in ("line", "problems")})
     )
 
 
@@ -61,39 +68,38 @@ def typed_projection(lines: DataFrame) -> DataFrame:
 
 def constraint_check(lines: DataFrame) -> DataFrame:
     """One row per violation of the flight schema: ``column_name``, ``rule`` and the field's text as ``value``."""
-
-    def finding(name: str, rule: Column, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), rule.alias("rule"), value.alias("value"))
-
-    of_line = F.array(finding("line", _line_rule(), F.lit(None).cast("string")))
-    of_fields = F.array(*(finding(name, rule, F.col(f"{name}_text")) for name, rule in _field_rules().items()))
-    findings = F.inline(F.when(_line_rule().isNotNull(), of_line).otherwise(of_fields))
-    bad_lines = check_lines(lines).where("problems IS NOT NULL").select(lines.columns)
-    return _convert(bad_lines).select(*_other_columns(lines), findings).where("rule IS NOT NULL")
+    column_name, rule = (F.split("problem", _BEFORE_RULE)[part] for part in (0, 1))
+    field = F.get(_fields(), (F.array_position(F.lit(list(FLIGHT_COLUMNS)), column_name) - 1).cast("int"))
+    return (
+        check_lines(lines)
+        .where("problems IS NOT NULL")
+        .select(*lines.columns, F.explode(F.split("problems", _BETWEEN_PROBLEMS)).alias("problem"))
+        .withColumns({"column_name": column_name, "rule": rule, "value": fields.marker_to_null(field)})
+        .drop("line", "problem")
+    )
 
 
 def _other_columns(lines: DataFrame) -> list[str]:
-    return [name for name in lines.columns if name != "line"]
+    return [f"`{name}`" for name in lines.columns if name != "line"]
 
 
-def _filterable(value: Column, name: str) -> Column:
-    """The value as a generated column, past which Spark can't push a filter.
+def _fenced(value: Column, name: str) -> Column:
+    """The value as a generated column, which fences off the work before it.
 
-    Pushed down, a filter on it would split the line anew for every field that it mentions.
+    A filter pushed below it would split the line anew for every field that it mentions. The fence also starts a
+    new method in the generated code, which as a single method is too long for the JVM to compile.
     """
     return F.explode(F.array(value)).alias(name)
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    return (
-        lines.withColumn("fields", fields.without_line_end("line"))
-        .withColumn("fields", fields.split_fields("fields"))
-        .withColumns(_texts())
-    )
+    field_count = _fenced(F.size("fields"), "field_count")
+    return lines.withColumn("fields", _fields()).withColumns(_texts()).select("*", field_count)
 
 
-def _convert(lines: DataFrame) -> DataFrame:
-    return _split(lines).withColumns(_values())
+@cache
+def _fields() -> Column:
+    return fields.split_fields(fields.without_line_end("line"))
 
 
 @cache
@@ -107,26 +113,24 @@ def _values() -> dict[str, Column]:
 
 
 @cache
-def _line_rule() -> Column:
-    """The rule that the line breaks as a whole. Its fields then mean nothing and aren't checked."""
-    return F.when(F.size("fields") != len(FLIGHT), "field_count").when(~F.is_valid_utf8("line"), "bad_encoding")
-
-
-@cache
-def _field_rules() -> dict[str, Column]:
-    return {field.name: _field_rule(field) for field in FLIGHT}
+def _problems() -> Column:
+    """Blank for a sound line. Where the line as a whole is faulty, its fields mean nothing and aren't checked."""
+    of_fields = (
+        F.when(broken, f"{field.name}{_BEFORE_RULE}{rule}") for field in FLIGHT for rule, broken in _rules(field)
+    )
+    return (
+        F.when(F.col("field_count") != len(FLIGHT), f"line{_BEFORE_RULE}field_count")
+        .when(~F.is_valid_utf8("line"), f"line{_BEFORE_RULE}bad_encoding")
+        .otherwise(F.concat_ws(_BETWEEN_PROBLEMS, *of_fields))
+    )
 
 
-def _field_rule(field: StructField) -> Column:
+def _rules(field: StructField) -> Iterator[tuple[str, Column]]:
+    """The rules for a field, each with the condition under which it is broken. At most one can be."""
     text, value = F.col(f"{field.name}_text"), F.col(field.name)
     if "max_length" in field.metadata:
-        return F.when(F.length(text) > field.metadata["max_length"], "too_long")
-    if field.nullable:
-        return F.when(value.isNull() & is_known(text), "bad_number")
-    return F.when(value.isNull(), F.when(is_known(text), "bad_time").otherwise("missing"))
-
-
-@cache
-def _problems() -> Column:
-    of_fields = F.concat_ws("; ", *(F.concat(F.lit(f"{name}: "), rule) for name, rule in _field_rules().items()))
-    return F.coalesce(F.concat(F.lit("line: "), _line_rule()), F.nullif(of_fields, F.lit("")))
+        yield "too_long", F.length(text) > field.metadata["max_length"]
+    if not field.nullable:
+        yield "missing", ~is_known(text)
+    if field.dataType in _CONVERSIONS:
+        yield "bad_number" if field.dataType == DoubleType() else "bad_time", value.isNull() & (text != "")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.sources.scratch import materialize
+
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str, bin_width: float, **percents: int) -> DataFrame:
     """Per group: the number ``n`` of its values, their ``mean``, and one exact quantile per keyword.
@@ -12,32 +14,29 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str, bin_width: floa
     A quantile is the value at rank ``ceil(n * percent / 100)``. Null values are left out, and the ``by`` columns
     are never null.
 
-    No group is sorted whole. Equal values are counted before the shuffle, a histogram tells which bin holds each
-    wanted rank, and only those bins are ranked. ``bin_width`` decides how the work is divided, never the result.
+    No group is sorted whole. A first pass builds a histogram, which tells the bin that holds each wanted rank. A
+    second pass counts the values of those bins only, and ranks them. ``bin_width`` decides how the work is divided
+    between the passes, never the result.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bin", F.floor(F.col(value) / bin_width))
-    )
+    rows = rows.where(F.col(value).isNotNull()).select(*by, value, F.floor(F.col(value) / bin_width).alias("bin"))
     group = Window.partitionBy(*by)
-    ranks = {name: F.expr(f"(n * {percent:d} + 99) div 100") for name, percent in percents.items()}
-    before, size = F.col("before"), F.col("size")
+    ranks = {name: f"(n * {percent:d} + 99) div 100" for name, percent in percents.items()}
     wanted_bins = (
-        counts.groupBy(*by, "bin")
-        .agg(F.sum("copies").alias("size"), F.sum(F.col(value).cast("double") * F.col("copies")).alias("sum"))
-        .withColumns({"n": F.sum(size).over(group), "mean": F.sum("sum").over(group) / F.sum(size).over(group)})
-        .withColumn("before", F.sum(size).over(group.orderBy("bin")) - size)
-        .where(F.array_contains(F.array(*(rank.between(before + 1, before + size) for rank in ranks.values())), True))
+        rows.groupBy(*by, "bin")
+        .agg(F.count("*").alias("size"), F.sum(F.col(value).cast("double")).alias("sum"))
+        .withColumns({"n": F.sum("size").over(group), "sum": F.sum("sum").over(group)})
+        .withColumn("before", F.sum("size").over(group.orderBy("bin")) - F.col("size"))
+        .where(" OR ".join(f"{rank} BETWEEN before + 1 AND before + size" for rank in ranks.values()))
     )
     return (
-        counts.join(wanted_bins, [*by, "bin"])
-        .withColumn("reached", before + F.sum("copies").over(Window.partitionBy(*by, "bin").orderBy(value)))
+        rows.join(materialize(wanted_bins), [*by, "bin"])
+        .groupBy(*by, "bin", value)
+        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("n", "sum", "before")))
+        .withColumn("reached", F.col("before") + F.sum("copies").over(Window.partitionBy(*by, "bin").orderBy(value)))
         .groupBy(*by)
         .agg(
-            F.max("n").alias("n"),
-            F.max("mean").alias("mean"),
-            *(F.min(F.when(F.col("reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()),
+            F.expr("first(n) AS n"),
+            F.expr("first(sum / n) AS mean"),
+            *(F.expr(f"min(if(reached >= {rank}, `{value}`, NULL))").alias(name) for name, rank in ranks.items()),
         )
     )

@@ -7,6 +7,7 @@ from airledger.functions.flights import callsign, code_or_blank, has_duration, i
 from airledger.functions.times import DAY, HOUR, MINUTE, seconds_between
 from airledger.operators.quantiles import distribution
 from airledger.operators.timeline import HOT_KEY_ROWS, Timeline, along_timelines, running_sum
+from airledger.sources.scratch import materialize
 from airledger.sources.tables import read_table
 
 LONGEST_TURNAROUND_SECONDS = DAY
@@ -18,7 +19,7 @@ def aircraft_turnarounds(flights: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -
     legs = flights.where(is_known("icao24") & has_duration()).select(
         transponder(), "firstseen", "lastseen", code_or_blank("origin"), code_or_blank("destination")
     )
-    stays = along_timelines(legs, "transponder", legs.columns[1:], _stays, hot_key_rows)
+    stays = materialize(along_timelines(legs, "transponder", legs.columns[1:], _stays, hot_key_rows))
     return distribution(stays, ["airport"], "ground", HOUR, median=50).selectExpr(
         "airport", "n AS turnarounds", "median AS median_ground_seconds", "mean AS mean_ground_seconds"
     )

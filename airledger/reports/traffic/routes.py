@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.flights import code, duration, has_duration, has_route, is_known, transponder
 from airledger.functions.geo import track_km
-from airledger.functions.times import HOUR
+from airledger.functions.times import MINUTE
 from airledger.operators.quantiles import distribution
 from airledger.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def route_statistics(flights: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_known("transponder"), F.col("transponder"))).alias("transponders"),
         F.avg("km").alias("mean_km"),
     )
-    durations = distribution(flown, ROUTE, "seconds", HOUR, median_seconds=50, p90_seconds=90)
+    durations = distribution(flown, ROUTE, "seconds", 5 * MINUTE, median_seconds=50, p90_seconds=90)
     return routes.join(durations, ROUTE).select(*ROUTE, "n", "transponders", "median_seconds", "p90_seconds", "mean_km")
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Landing files are often tiny; by default each is charged 4 MB, which makes far too many tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # The default starts one task for every file of a batch, only to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every expression makes plans ten times slower to build.

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import from_epoch_seconds
@@ -23,6 +23,8 @@ GZIP_CSV = ".csv.gz"
 UPLOAD_COLUMNS = ("file_id", "bucket", "object_key", "landed_at", "ignored")
 
 _LINES_PER_CHUNK = 4096
+_MOST_FILE_TIMES = 10_000
+_FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
 
 Parse = Callable[[DataFrame], DataFrame]
 
@@ -34,7 +36,7 @@ class Landing(Protocol):
         """One row per upload."""
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        """The checked data lines of some of the uploads, saved so that they are parsed only once."""
+        """The checked data lines of at least these uploads, saved so that they are parsed only once."""
 
 
 class Delivery(NamedTuple):
@@ -87,15 +89,18 @@ class LandingFolder:
 
     def uploads(self) -> DataFrame:
         files = self.spark.read.load(self.folder.location, format="binaryFile", recursiveFileLookup=True)
-        times = F.min("modified").alias("first_modified"), F.max("modified").alias("modified")
-        return self._identify(self._locate(files).groupBy("upload").agg(*times))
+        times = F.max("modified").alias("modified"), F.collect_set("modified").alias("file_times")
+        return self._identify(files.selectExpr(*_FILE_COLUMNS).groupBy(self._upload()).agg(*times))
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        wanted = uploads.where("NOT ignored")
-        oldest, newest = wanted.select(F.min("first_modified"), F.max("modified")).first()
-        # Spark applies this filter to the file listing, so the files of earlier runs aren't even opened.
-        text = self._text(self.spark.read).where(F.col("modified").between(oldest, newest))
-        return self.receive(text, scratch, only=wanted).lines
+        """Spark applies a filter on modification times to its file listing, so earlier files aren't even opened."""
+        times = uploads.where("NOT ignored").select(F.explode("file_times").alias("modified"))
+        listed = [str(time) for (time,) in times.take(_MOST_FILE_TIMES + 1)]
+        if len(listed) > _MOST_FILE_TIMES:
+            wanted = F.col("modified").between(*times.select(F.min("modified"), F.max("modified")).first())
+        else:
+            wanted = F.expr(f"modified IN ({', '.join(listed)})" if listed else "false")
+        return self.receive(self._text(self.spark.read).where(wanted), scratch).lines
 
     def scan(self, parse: Parse = check_lines) -> DataFrame:
         """The parsed data lines of all uploads with the wanted ending."""
@@ -105,17 +110,13 @@ class LandingFolder:
         """The text of each new upload, once, however old its file is. Hand each batch to :meth:`receive`."""
         return self._text(self.spark.readStream.option("maxFileAge", "36500d"))
 
-    def receive(
-        self, text: DataFrame, scratch: Scratch, parse: Parse = check_lines, only: DataFrame | None = None
-    ) -> Delivery:
+    def receive(self, text: DataFrame, scratch: Scratch, parse: Parse = check_lines) -> Delivery:
         """Parse the text of files in one pass, number its lines and drop the headers.
 
         Large files are read by many tasks, a block each. Rows get consecutive numbers within their block, and a
         table with one row per block turns those into line numbers. So no file is sorted or gathered in one task.
         """
         text = text.withColumn("row", F.monotonically_increasing_id())
-        if only is not None:
-            text = text.join(only, "upload", "left_semi")
         if self._codec:
             # One task must unpack an archive, but all can share the parsing, which is most of the work.
             text = text.repartition("path", F.floor(F.col("row") / _LINES_PER_CHUNK))
@@ -124,12 +125,14 @@ class LandingFolder:
         upload = Window.partitionBy("upload")
         last_line_no = F.sum("lines").over(upload.orderBy("path", "block_start"))
         blocks = (
-            parsed.groupBy("upload", "path", "block_start", "modified")
+            parsed.groupBy("path", "block_start", "modified")
             .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+            .select("*", self._upload())
             .withColumns({"shift": last_line_no - F.col("last_row"), "modified": F.max("modified").over(upload)})
         )
-        blocks = scratch.save(self._identify(blocks).select(*UPLOAD_COLUMNS, "path", "block_start", "shift"))
-        values = parsed.drop("upload", "path", "block_start", "modified", "row").columns
+        blocks = self._identify(blocks).where("NOT ignored")
+        blocks = scratch.save(blocks.select(*UPLOAD_COLUMNS, "path", "block_start", "shift"))
+        values = parsed.drop("path", "block_start", "modified", "row").columns
         lines = parsed.join(blocks, ["path", "block_start"]).select(
             "file_id", "object_key", (F.col("row") + F.col("shift")).alias("line_no"), *values
         )
@@ -138,20 +141,12 @@ class LandingFolder:
     def _text(self, reader) -> DataFrame:
         names = f"{{*{self.suffix},part-*[0-9]{self._codec}}}"
         text = reader.text(self.folder.location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-        located = self._locate(text, "_metadata.file_block_start AS block_start", "value AS line")
-        return located.where(F.col("upload").endswith(self.suffix))
-
-    def _locate(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Tell for each row of a file scan its ``path``, when that was ``modified``, and its ``upload``."""
-        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        parent = F.left(path, F.length(path) - F.length(name) - 1)
-        is_piece = name.startswith("part-") & name.rlike(rf"\d\Q{self._codec}\E$") & parent.endswith(self.suffix)
-        return rows.select(
-            F.when(is_piece, parent).otherwise(path).alias("upload"),
-            path.alias("path"),
-            F.unix_millis("_metadata.file_modification_time").alias("modified"),
-            *map(F.expr, columns),
-        )
+        text = text.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS line")
+        return text.where(F.col("path").endswith(self.suffix) | F.col("path").contains(f"{self.suffix}/part-"))
+
+    def _upload(self) -> Column:
+        """The URI of the upload that a ``path`` is, or is a piece of."""
+        return F.regexp_replace("path", rf"(?<=\Q{self.suffix}\E)/part-[^/]*\d\Q{self._codec}\E$", "").alias("upload")
 
     def _identify(self, uploads: DataFrame) -> DataFrame:
         """Add the upload columns. Paths come as URIs, in which a plus is a plus and not a space."""
