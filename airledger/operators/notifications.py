@@ -1,6 +1,6 @@
 """Object-created events: which object does each of their records name?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fields of an event that matter here; all others are ignored.
@@ -19,11 +19,12 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     A body without records gives one invalid row, so no event goes unnoticed. Works on a stream too.
     """
     kept = [name for name in notifications.columns if name != "body"]
-    records = F.from_json("body", EVENT_SCHEMA, _STRICT_JSON)["Records"]
+    records = F.expr("if(size(parsed) = 2 AND get(parsed, 1).is_end, parsed[0].Records, NULL)")
     bucket, encoded, key = F.col("record.s3.bucket.name"), F.col("record.s3.object.key"), F.col("decoded")
     valid = F.coalesce((bucket != "") & (key != ""), F.lit(False))
     return (
-        notifications.select(*kept, F.posexplode_outer(records).alias("position", "record"))
+        notifications.withColumn("parsed", _parse_with_end_mark(F.col("body")))
+        .select(*kept, F.posexplode_outer(records).alias("position", "record"))
         .withColumn("decoded", F.when(~encoded.rlike(_BROKEN_ESCAPE), F.try_url_decode(encoded)))
         .select(
             *kept,
@@ -35,3 +36,9 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
             valid.alias("valid"),
         )
     )
+
+
+def _parse_with_end_mark(body: Column) -> Column:
+    """Spark's parser overlooks text after a JSON value. In a list, the mark comes second only if there is none."""
+    listed = F.concat(F.lit("["), body, F.lit(', {"is_end": true}]'))
+    return F.from_json(listed, f"array<struct<{EVENT_SCHEMA}, is_end boolean>>", _STRICT_JSON)

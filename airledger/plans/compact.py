@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.plans import trial_store
+from airledger.plans.retract import retract_superseded_loads
+from airledger.plans.setup import import_tables
 from airledger.schema import FLIGHT_COLUMNS
 from airledger.sources.database import table_scan
 from airledger.sources.store import Store
@@ -42,3 +44,12 @@ def run_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark)
     dedupe_flights(store, read_table(spark, data_dir, "flights"))
     return store.snapshot().read(DISTINCT_FLIGHTS)
+
+
+def run_compact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retract the superseded loads, compact the store, and count per load the rows that its files still hold."""
+    store = trial_store(spark)
+    import_tables(store, data_dir, ["flights", "flight_loads"])
+    retract_superseded_loads(store)
+    compact(store)
+    return store.snapshot().read("flights").groupBy("load_id").agg(F.count("*").alias("row_count"))

@@ -40,7 +40,7 @@ def apply_loads(store: Store, flights: DataFrame) -> None:
         transaction.append(UNKEYED_FLIGHTS, flights.where(~is_known("icao24")).join(applied, "load_id", "left_anti"))
 
 
-def run_replace_by_key(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def run_current_flights(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Build the table from all loads, batch by batch in load order, and read it back."""
     store = trial_store(spark)
     for batch in split_in_order(read_table(spark, data_dir, "flights"), "load_id", batches):

@@ -1,15 +1,21 @@
-"""Export flights as compressed monthly CSV files that can be loaded again without loss."""
+"""Hand flights on: as monthly CSV archives that can be loaded again without loss, or as a feed for streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.fields import NULL_MARKERS
 from airledger.operators.lines import sound_rows
+from airledger.plans.ingest import last_load_id
 from airledger.schema import FLIGHT_COLUMNS, POSITION_COLUMNS
+from airledger.sources.database import table_scan
+from airledger.sources.folder import Folder
 from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.scratch import Scratch
+from airledger.sources.store import Store
 from airledger.sources.tables import read_table
 
+_FEED_PREFIX = "loads-up-to-"
+
 _LANDING_FORMAT = {
     "header": True,
     "compression": "gzip",
@@ -43,6 +49,20 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     return rows.select(F.regexp_extract("object_key", "^month=([^/]+)/", 1).alias("month"), *FLIGHT_COLUMNS)
 
 
+def feed_new_loads(store: Store, location: str) -> None:
+    """Add to a Parquet folder the committed loads that it lacks, so that streams can follow the store.
+
+    A stream can't watch the store's own folders, where it would also find the files of failed runs. Each addition
+    appears whole, and its name tells the next run where to go on.
+    """
+    feed, snapshot = Folder(store.spark, location), store.snapshot()
+    fed = [int(name.removeprefix(_FEED_PREFIX)) for name in feed.names() if name.startswith(_FEED_PREFIX)]
+    flights, newest = table_scan(snapshot, "flights"), last_load_id(snapshot)
+    if newest not in fed:
+        with feed.drafting(f"{_FEED_PREFIX}{newest}") as draft:
+            (flights.where(F.col("load_id") > max(fed)) if fed else flights).write.parquet(draft)
+
+
 def run_monthly_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all flights to scratch space and read the files back."""
     location = Scratch(spark).location

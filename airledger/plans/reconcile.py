@@ -1,4 +1,4 @@
-"""Account for every loaded file. The stored tables themselves are counted, not what the log claims."""
+"""Account for the files that a store has dealt with."""
 
 from datetime import datetime
 
@@ -14,10 +14,18 @@ from airledger.sources.landing import LandingTables
 from airledger.sources.store import Snapshot
 
 
+def outcome_counts(snapshot: Snapshot, after_load: int = 0) -> DataFrame:
+    """The files, loaded rows and bad lines per status, for the loads after a given one."""
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_loaded", "bad_lines"))
+    later = snapshot.read("load_log").where(F.col("load_id") > after_load)
+    return later.groupBy("status").agg(F.count("*").alias("files"), *sums)
+
+
 def stored_files(snapshot: Snapshot) -> DataFrame:
     """Per loaded file: its visible rows and how often it was committed, beside the summary's row count.
 
-    Run it after a crash. Every file must have one commit, and the rows must add up to the summary's.
+    The rows themselves are counted, not what the log claims. Run it after a crash: every file must have one
+    commit, and the rows must add up to the summary's.
     """
     summary_row_count = summary_lookup(snapshot.read("flight_metrics")).select("row_count").scalar()
     return (

@@ -1,9 +1,5 @@
-WITH superseded AS (
-    SELECT load_id FROM flight_loads
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY loaded_at DESC, load_id DESC) > 1
-), counted AS (
-    FROM flights WHERE load_id NOT IN (FROM superseded)
-)
+WITH superseded AS ({{superseded_loads}}),
+counted AS (FROM flights WHERE load_id NOT IN (FROM superseded))
 SELECT (SELECT count(*) FROM superseded) AS loads_retracted,
        (SELECT count(*) FROM flights) - row_count AS rows_deleted, *
 FROM ({{four_figures}})

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import status
 from airledger.functions.times import time_text
 from airledger.plans import TRIAL_TIME
 from airledger.plans.refresh import refreshed_trial_store
-from airledger.schema import FIGURES, SUMMARY_ID
+from airledger.schema import FIGURES, FLIGHT_METRICS, SUMMARY_ID
+from airledger.sources.store import Snapshot, no_rows
 from airledger.sources.tables import read_table
 
 # The error messages that clients receive.
@@ -50,6 +51,12 @@ def summary_json(metrics: DataFrame) -> DataFrame:
     ).select("status_code", "fields.*", "body")
 
 
+def serve_summary(snapshot: Snapshot) -> Row:
+    """The answer to one request, for a web handler to send. A store that isn't set up yet has no summary."""
+    set_up = "flight_metrics" in snapshot
+    return summary_json(snapshot.read("flight_metrics") if set_up else no_rows(snapshot.spark, FLIGHT_METRICS)).first()
+
+
 def _error(message: str) -> Column:
     return F.to_json(F.struct(F.lit(message).alias("error")))
 

@@ -75,6 +75,11 @@ def run_coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_grid(read_table(spark, data_dir, "flights"))
 
 
+def run_airport_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the airports in a folder of tables."""
+    return airport_locations(read_table(spark, data_dir, "flights"))
+
+
 def run_infer_missing_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the missing destinations in a folder of tables."""
     return infer_missing_destinations(read_table(spark, data_dir, "flights"))

@@ -1,11 +1,7 @@
-WITH used AS (
-    FROM ({{compared_flights}}) WHERE usable_2
-), airports AS (
-    SELECT destination AS airport, list_sort(list(latitude_2))[(count(*) + 1) // 2] AS lat,
-           list_sort(list(longitude_2))[(count(*) + 1) // 2] AS lon
-    FROM used WHERE destination <> '' GROUP BY destination
-), ends AS (
-    SELECT lastseen, latitude_2, longitude_2, count(*) AS n FROM used WHERE destination = '' GROUP BY ALL
+WITH airports (airport, lat, lon) AS ({{airport_locations}}),
+ends AS (
+    SELECT lastseen, latitude_2, longitude_2, count(*) AS n
+    FROM ({{compared_flights}}) WHERE usable_2 AND destination = '' GROUP BY ALL
 ), pairs AS (
     SELECT *, 2 * 6371 * asin(sqrt(least(1, sin(radians(lat - latitude_2) / 2) ** 2
               + cos(radians(lat)) * cos(radians(latitude_2)) * sin(radians(lon - longitude_2) / 2) ** 2))) AS km

@@ -1,6 +1,7 @@
 """The landed text, line by line: what it converts to and what is wrong with it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airledger.functions.fields import blank_to_double, parse_day, parse_timestamp
 from airledger.operators.lines import constraint_check, data_lines, raw_rows, split_lines, typed_projection
@@ -8,14 +9,39 @@ from airledger.schema import POSITION_COLUMNS
 from airledger.sources.tables import read_table
 
 
+def violations(landing_lines: DataFrame) -> DataFrame:
+    """Every violation of the flight schema, by file, line and column."""
+    return constraint_check(data_lines(landing_lines))
+
+
+def rejection_reasons(landing_lines: DataFrame) -> DataFrame:
+    """Per column and rule: the lines and files that break it, and the files that break nothing else.
+
+    The last count tells which fault of the feed is most worth mending, since those files would then load.
+    """
+    return (
+        violations(landing_lines)
+        .groupBy("file_id", "column_name", "rule")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("is_only_fault", F.count("*").over(Window.partitionBy("file_id")) == 1)
+        .groupBy("column_name", "rule")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("files"), F.count_if("is_only_fault").alias("sole_cause"))
+    )
+
+
 def run_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed data line as a typed flight, whatever else its file holds."""
     return typed_projection(_data_lines(spark, data_dir))
 
 
 def run_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation of the flight schema, by file, line and column."""
-    return constraint_check(_data_lines(spark, data_dir))
+    """List the violations in a folder of tables."""
+    return violations(read_table(spark, data_dir, "landing_lines"))
+
+
+def run_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the violations in a folder of tables."""
+    return rejection_reasons(read_table(spark, data_dir, "landing_lines"))
 
 
 def run_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

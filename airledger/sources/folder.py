@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +33,8 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+        entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else ()
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -42,16 +45,24 @@ class Folder:
             stream.close()
 
     def write_new(self, name: str, text: str) -> None:
-        """Make a small file appear whole, by renaming a hidden draft. An existing file is never replaced."""
+        """Make a small file appear whole."""
+        with self.drafting(name) as draft:
+            stream = self._fs.create(self._new_path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden location to write to, which then gets its name. An existing entry is never replaced."""
         draft, target = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
-        stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            yield draft.toString()
+            if self._fs.exists(target) or not self._fs.rename(draft, target):
+                raise FileExistsError(self.child(name))
         finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(self.child(name))
+            self._fs.delete(draft, True)
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)

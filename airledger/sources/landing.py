@@ -4,10 +4,12 @@ Both kinds list their uploads as ``file_id``, ``bucket``, ``object_key``, ``land
 true if the key lacks the wanted ending. Both fetch data lines with their ``file_id`` and ``line_no``.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from airledger.functions.times import from_epoch_seconds
 from airledger.operators.lines import check_lines, data_lines, raw_rows, split_lines
 from airledger.sources.folder import Folder
 from airledger.sources.scratch import Scratch
-from airledger.sources.tables import read_tables
+from airledger.sources.tables import EVERY_NEW_FILE, read_tables
 
 CSV = ".csv"
 GZIP_CSV = ".csv.gz"
@@ -26,6 +28,13 @@ _LINES_PER_CHUNK = 4096
 _MOST_FILE_TIMES = 10_000
 _FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
 
+# How Spark names a file that it failed to read, and how the gzip decoders complain of a damaged archive.
+_UNREAD_FILE = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+\.gz)\.\s")
+_DAMAGE = re.compile(
+    "not a gzip file|Unexpected end of input stream|gzip stream CRC failure|stored gzip size doesn't match"
+    "|incorrect (header|data|length) check|invalid (distance|code|literal|block|stored block|bit length)"
+)
+
 Parse = Callable[[DataFrame], DataFrame]
 
 
@@ -93,14 +102,25 @@ class LandingFolder:
         return self._identify(files.selectExpr(*_FILE_COLUMNS).groupBy(self._upload()).agg(*times))
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        """Spark applies a filter on modification times to its file listing, so earlier files aren't even opened."""
-        times = uploads.where("NOT ignored").select(F.explode("file_times").alias("modified"))
-        listed = [str(time) for (time,) in times.take(_MOST_FILE_TIMES + 1)]
-        if len(listed) > _MOST_FILE_TIMES:
-            wanted = F.col("modified").between(*times.select(F.min("modified"), F.max("modified")).first())
-        else:
-            wanted = F.expr(f"modified IN ({', '.join(listed)})" if listed else "false")
-        return self.receive(self._text(self.spark.read).where(wanted), scratch).lines
+        """A damaged archive gives one bad line in place of its text. Any other read error is raised."""
+        text = self._text(self.spark.read).where(_modified_like(uploads.where("NOT ignored")))
+        damaged = []
+        while True:
+            try:
+                lines = self.receive(text.where(~F.col("path").isin(damaged)), scratch).lines
+                break
+            except Py4JJavaError as error:
+                path = _damaged_archive(error)
+                if path is None or path in damaged:
+                    raise
+                damaged.append(path)
+        if not damaged:
+            return lines
+        broken = self.spark.createDataFrame(zip(damaged), "path string").select(self._upload())
+        stand_ins = uploads.join(broken, "upload", "left_semi").selectExpr(
+            "file_id", "object_key", "1L AS line_no", "'' AS line", "'file: damaged_archive' AS problems"
+        )
+        return lines.unionByName(stand_ins, allowMissingColumns=True)
 
     def scan(self, parse: Parse = check_lines) -> DataFrame:
         """The parsed data lines of all uploads with the wanted ending."""
@@ -108,7 +128,7 @@ class LandingFolder:
 
     def stream(self) -> DataFrame:
         """The text of each new upload, once, however old its file is. Hand each batch to :meth:`receive`."""
-        return self._text(self.spark.readStream.option("maxFileAge", "36500d"))
+        return self._text(self.spark.readStream.options(**EVERY_NEW_FILE))
 
     def receive(self, text: DataFrame, scratch: Scratch, parse: Parse = check_lines) -> Delivery:
         """Parse the text of files in one pass, number its lines and drop the headers.
@@ -162,6 +182,22 @@ class LandingFolder:
         )
 
 
+def _modified_like(uploads: DataFrame) -> Column:
+    """A condition that the uploads' files meet. Spark applies it to its listing, so other files aren't opened."""
+    times = uploads.select(F.explode("file_times").alias("modified"))
+    listed = [str(time) for (time,) in times.take(_MOST_FILE_TIMES + 1)]
+    if len(listed) > _MOST_FILE_TIMES:
+        return F.col("modified").between(*times.select(F.min("modified"), F.max("modified")).first())
+    return F.expr(f"modified IN ({', '.join(listed)})" if listed else "false")
+
+
+def _damaged_archive(error: Py4JJavaError) -> str | None:
+    """The path, as a scan spells it, of the archive whose damage caused the error; None for any other error."""
+    message = str(error)
+    unread = _UNREAD_FILE.search(message)
+    return unread[1].replace(":///", ":/", 1) if unread and _DAMAGE.search(message) else None
+
+
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """The lines with 16 fields of all ``.csv`` files under a folder, as text, each with its file and line number."""
     return raw_rows(LandingFolder(spark, location, CSV).scan(split_lines))

@@ -21,6 +21,11 @@ _PART = "part"
 _WHOLE = ""
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit shows the optimizer that it is empty, so joins and unions with it are dropped."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class Snapshot:
     """The tables as one commit left them.
 
@@ -65,8 +70,7 @@ class Snapshot:
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
-            # The limit shows the optimizer that there are no rows, so it drops joins and unions with them.
-            return self.spark.createDataFrame([], self.schema(table)).limit(0)
+            return no_rows(self.spark, self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(*folders, recursiveFileLookup=True)
 
 
@@ -142,6 +146,20 @@ class Store:
         """The commit point. Raises ``FileExistsError`` if another job has committed in the meantime."""
         self._commits.write_new(_record_name(transaction.version), transaction.to_json())
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and failed runs, which only readers of earlier snapshots can still need.
+
+        Removing them is left to the store's owner. Folders of a commit that may be under way aren't listed.
+        """
+        snapshot = self.snapshot()
+        unused = []
+        for table in snapshot.tables():
+            folder = Folder(self.spark, self.root.child(table))
+            used = {path.removeprefix(folder.child("")).split("/")[0] for path in snapshot.folders(table)}
+            settled = (name for name in folder.names() if name < f"{snapshot.version + 1:08d}")
+            unused += [folder.child(name) for name in settled if name not in used]
+        return sorted(unused)
+
     def _record(self, version: int) -> dict:
         return json.loads(self._commits.read_text(_record_name(version))) if version else {"tables": {}, "marks": {}}
 

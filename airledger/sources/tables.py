@@ -14,6 +14,9 @@ SCHEMAS = {
     "summary_requests": "request_id bigint, requested_at timestamp_ntz, path string",
 }
 
+# By default a stream skips files that are a week older than the newest one, as restored or moved files often are.
+EVERY_NEW_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table of that name lies."""
@@ -28,3 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of a table's folder as a stream: those that it holds, then those of every file added to it."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**EVERY_NEW_FILE)
+    return reader.parquet(table_path(data_dir, name))

@@ -2,6 +2,8 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -41,8 +43,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.column_names == expected.column_names
     assert [column.type.id for column in actual.columns] == [column.type.id for column in expected.columns]
     for got, wanted in zip(tuples(actual), tuples(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows
+        assert got == wanted or all(map(_close, got, wanted)), f"{data_dir}: got {got}, expected {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{data_dir}: got {actual.num_rows} rows, not {expected.num_rows}"
+
+
+def side_by_side(work: Callable, inputs: Iterable) -> list:
+    """Map in threads. Spark jobs on tiny inputs mostly wait, so several of them take little longer than one."""
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(work, inputs))
 
 
 def _close(got, wanted) -> bool:
