@@ -1,30 +1,31 @@
 """Communities of a weighted graph by the Louvain method, as repeated joins.
 
 Nodes move to the neighbouring community that raises modularity most, many at a time. When that stops paying, each
-community becomes one node of a smaller graph, and the moves start again (Blondel and others, "Fast unfolding of
-communities in large networks", 2008). It is meant for graphs like the airports', with far more links than nodes:
-links are spread over the cluster, but the nodes of one community meet in one task.
+community becomes one node of a coarser graph, and the moves start again (Blondel and others, "Fast unfolding of
+communities in large networks", 2008). At the end single nodes may move once more, to mend early mistakes.
+
+It is meant for graphs like the airports', with far more links than nodes: links are spread over the cluster, but
+the nodes of one community meet in one task.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.sources.scratch import Scratch, materialize
 
-# Shares of the modularity reached so far that the next sweep, and the next level, must promise.
-_WORTH_A_SWEEP = 0.03
-_WORTH_A_LEVEL = 0.005
-
+# The gain that another step must promise, as a share of the modularity reached so far.
+_WORTH_A_SWEEP = 0.06
+_WORTH_A_LEVEL = 0.01
+_WORTH_MENDING = 0.02
 
-class _Assessment(NamedTuple):
-    """A grouping with its modularity, and each node's best move with its ``gain``."""
+# Moves made together can undo each other, so after the first sweep at most this share of the nodes may move.
+_MOVING_SHARE = 0.7
 
-    nodes: DataFrame
-    modularity: float
-    promised_gain: float
-    best_node: object
+# In a graph this small a single unlucky move costs much, so only the best merge is made each time.
+_FEW_NODES = 16
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -32,78 +33,113 @@ def communities(links: DataFrame) -> DataFrame:
 
     Every row also has the ``modularity`` of the whole grouping.
     """
+    turned = links.selectExpr("target AS source", "source AS target", "weight")
     with Scratch(links.sparkSession) as scratch:
-        both_ways = links.union(links.select("target", "source", "weight"))
-        graph, found = scratch.save_and_measure(_add_up(both_ways), ends=F.sum("weight"))
-        members = graph.selectExpr("source AS member", "source AS node").distinct()
-        modularity = None
-        while found["ends"]:
-            alone = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-            start = _assess(graph, alone.withColumn("community", F.col("node")), found["ends"], scratch, first=True)
-            modularity = start.modularity
-            if start.promised_gain <= max(_WORTH_A_LEVEL * modularity, 0):
-                break
-            grouping = _improve(graph, start, found["ends"], scratch).select("node", "community")
-            members = scratch.save(members.join(grouping, "node").selectExpr("member", "community AS node"))
-            graph = scratch.save(_contract(graph, grouping))
-        score = F.lit(modularity).cast("double").alias("modularity")
-        return materialize(members.select(F.col("member").alias("node"), F.col("node").alias("community"), score))
-
-
-def _improve(graph: DataFrame, best: _Assessment, ends: int, scratch: Scratch) -> DataFrame:
-    """Make moves while they pay. Moves made together can undo each other; then fewer are tried, down to the best one."""
-    share, attempt = 1.0, 0
-    while True:
-        attempt += 1
-        drawn = F.abs(F.xxhash64(F.lit(attempt), "node") / 2.0**63) <= share
-        moves = F.col("gain").isNotNull() & (drawn | (F.col("node") == best.best_node))
+        graph = coarse = _Graph.saved(links.unionByName(turned), scratch)
+        members, size = scratch.save_and_measure(graph.nodes_alone(), nodes=F.count("*"))
+        while True:
+            grouping = coarse.assess(coarse.nodes_alone(), only_upwards=True)
+            if size["nodes"] <= _FEW_NODES and grouping.promises(0):
+                members = scratch.save(_regroup(members, grouping.after_moves(share=0, seed=0)))
+            elif grouping.promises(_WORTH_A_LEVEL):
+                members = scratch.save(_regroup(members, coarse.improve(grouping, share=1)))
+            elif (grouping := graph.assess(members)).promises(_WORTH_MENDING):
+                members = graph.improve(grouping, _MOVING_SHARE)
+            else:
+                return materialize(members.drop("degree").withColumn("modularity", F.lit(grouping.modularity)))
+            coarse = graph.contracted(members)
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Nodes with their ``community``, and the ``better`` one with its ``gain`` for those that have one."""
+
+    nodes: DataFrame
+    modularity: float
+    promised_gain: float
+    best_node: object
+
+    def promises(self, share: float) -> bool:
+        return self.promised_gain > share * max(self.modularity, 0)
+
+    def after_moves(self, share: float, seed: int) -> DataFrame:
+        """The nodes after the best move and a random share of the others."""
+        drawn = F.abs(F.xxhash64(F.lit(seed), "node") / 2.0**63) <= share
+        moves = F.col("gain").isNotNull() & (drawn | (F.col("node") == self.best_node))
         community = F.when(moves, F.col("better")).otherwise(F.col("community"))
-        tried = _assess(graph, best.nodes.select("node", "degree", community.alias("community")), ends, scratch)
-        gained = tried.modularity - best.modularity
-        if gained <= 0:
-            share /= 4
-        elif min(gained, tried.promised_gain) <= _WORTH_A_SWEEP * abs(tried.modularity):
-            return tried.nodes
-        else:
-            best, share = tried, min(share, 0.7)
-
-
-def _assess(graph: DataFrame, nodes: DataFrame, ends: int, scratch: Scratch, first: bool = False) -> _Assessment:
-    """Weigh each node's ties to the communities around it. At ``first`` nodes only join larger ones, so none swap."""
-    nodes = nodes.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
-    ties = (
-        graph.join(nodes.selectExpr("node AS target", "community AS other", "volume AS other_volume"), "target")
-        .groupBy(F.col("source").alias("node"), "other", "other_volume")
-        .agg(F.expr("sum(if(source != target, weight, 0)) AS tie"), F.sum("weight").alias("with_loop"))
-        .join(nodes, "node")
-    )
-    allowed = "(other_volume, other) > (volume, community)" if first else "other != community"
-    pull = f"tie - degree / {ends} * other_volume"
-    hold = f"own_tie - degree / {ends} * (volume - degree)"
-    assessed = (
-        ties.groupBy("node", "degree", "community", "volume")
-        .agg(
-            F.expr("sum(if(other = community, tie, 0)) AS own_tie"),
-            F.expr("sum(if(other = community, with_loop, 0)) AS inside"),
-            F.expr(f"max(if({allowed}, struct({pull} AS pull, other), NULL)) AS offer"),
+        return self.nodes.select("node", "degree", community.alias("community"))
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Links in both directions, and their total weight."""
+
+    links: DataFrame
+    ends: int
+    scratch: Scratch
+
+    @classmethod
+    def saved(cls, links: DataFrame, scratch: Scratch) -> "_Graph":
+        links = links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        links, found = scratch.save_and_measure(links, ends=F.sum("weight"))
+        return cls(links, found["ends"] or 1, scratch)
+
+    def nodes_alone(self) -> DataFrame:
+        degrees = self.links.groupBy("source").agg(F.sum("weight").alias("degree"))
+        return degrees.selectExpr("source AS node", "degree", "source AS community")
+
+    def contracted(self, members: DataFrame) -> "_Graph":
+        links = self.links
+        for end in ("source", "target"):
+            links = links.join(members.selectExpr(f"node AS {end}", "community"), end)
+            links = links.drop(end).withColumnRenamed("community", end)
+        return _Graph.saved(links, self.scratch)
+
+    def improve(self, best: _Grouping, share: float) -> DataFrame:
+        """Sweep while it pays. If the moves get in each other's way, fewer are tried, down to the best alone."""
+        for seed in count():
+            nodes = best.after_moves(share, seed)
+            tried = self.assess(nodes)
+            gained = tried.modularity - best.modularity
+            if gained <= 0:
+                share /= 4
+                continue
+            if not tried.promises(_WORTH_A_SWEEP):
+                return nodes
+            disappointing = gained < share * best.promised_gain / 4
+            best, share = tried, min(share / 2 if disappointing else share, _MOVING_SHARE)
+
+    def assess(self, nodes: DataFrame, only_upwards: bool = False) -> _Grouping:
+        """Weigh each node's ties to the communities around it. Lone nodes move only upwards, so that none swap."""
+        nodes = nodes.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
+        neighbours = nodes.selectExpr("node AS target", "community AS other", "volume AS other_volume")
+        allowed = "(other_volume, other) > (volume, community)" if only_upwards else "other != community"
+        pull = f"tie - degree / {self.ends} * other_volume"
+        hold = f"own_tie - degree / {self.ends} * (volume - degree)"
+        assessed = (
+            self.links.join(neighbours, "target")
+            .groupBy(F.col("source").alias("node"), "other", "other_volume")
+            .agg(F.expr("sum(if(source != target, weight, 0)) AS tie"), F.sum("weight").alias("with_loop"))
+            .join(nodes, "node")
+            .groupBy("node", "degree", "community", "volume")
+            .agg(
+                F.expr("sum(if(other = community, tie, 0)) AS own_tie"),
+                F.expr("sum(if(other = community, with_loop, 0)) AS inside"),
+                F.expr(f"max(if({allowed}, struct({pull} AS pull, other), NULL)) AS offer"),
+            )
+            .selectExpr("*", "offer.other AS better", f"2 * (offer.pull - ({hold})) / {self.ends} AS gain")
+            .withColumn("gain", F.expr("if(gain > 1e-12, gain, NULL)"))
+        )
+        saved, found = self.scratch.save_and_measure(
+            assessed,
+            modularity=F.expr(f"coalesce(sum(inside - degree / {self.ends} * volume) / {self.ends}, 0)"),
+            promised_gain=F.expr("coalesce(sum(gain), 0)"),
+            best_node=F.expr("max(struct(gain, node)).node"),
         )
-        .withColumns({"better": F.col("offer.other"), "gain": F.expr(f"2 * (offer.pull - ({hold})) / {ends}")})
-        .withColumn("gain", F.expr("if(gain > 1e-12, gain, NULL)"))
-    )
-    saved, found = scratch.save_and_measure(
-        assessed,
-        modularity=F.expr(f"sum(inside - degree / {ends} * volume) / {ends}"),
-        promised_gain=F.expr("coalesce(sum(gain), 0)"),
-        best_node=F.expr("max(struct(gain, node)).node"),
-    )
-    return _Assessment(saved, **found)
-
-
-def _contract(graph: DataFrame, grouping: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        graph = graph.join(grouping.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("community", end)
-    return _add_up(graph)
-
-
-def _add_up(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        return _Grouping(saved, **found)
+
+
+def _regroup(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Move the members of each community to where that community, as a node of the coarser graph, has gone."""
+    moves = merged.selectExpr("node AS community", "community AS merged")
+    return members.join(moves, "community").selectExpr("node", "degree", "merged AS community")
