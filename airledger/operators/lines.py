@@ -5,8 +5,10 @@ by line, without a shuffle.
 """
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, TimestampNTZType
@@ -47,11 +49,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Only a line with problems keeps its text in ``line``.
     """
-    is_bad = F.col("problems") != ""
+    is_bad, steps = F.col("problems") != "", _steps(lines.sparkSession.sparkContext)
     return (
         _split(lines)
-        .withColumns(_values())
-        .select(*lines.columns, *FLIGHT_COLUMNS, _fenced(_problems(), "problems"))
+        .withColumns(steps.values)
+        .select(*lines.columns, *FLIGHT_COLUMNS, _fenced(steps.problems, "problems"))
         .withColumns({name: F.when(is_bad, F.col(name)) for name in ("line", "problems")})
     )
 
@@ -93,26 +95,30 @@ def _fenced(value: Column, name: str) -> Column:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    field_count = _fenced(F.size("fields"), "field_count")
-    return lines.withColumn("fields", _fields()).withColumns(_texts()).select("*", field_count)
+    texts, field_count = _steps(lines.sparkSession.sparkContext).texts, _fenced(F.size("fields"), "field_count")
+    return lines.withColumn("fields", _fields()).withColumns(texts).select("*", field_count)
 
 
-@cache
 def _fields() -> Column:
     return fields.split_fields(fields.without_line_end("line"))
 
 
-@cache
-def _texts() -> dict[str, Column]:
-    return {f"{name}_text": fields.marker_to_null(F.get("fields", i)) for i, name in enumerate(FLIGHT_COLUMNS)}
+class _Steps(NamedTuple):
+    texts: dict[str, Column]
+    values: dict[str, Column]
+    problems: Column
 
 
-@cache
-def _values() -> dict[str, Column]:
-    return {field.name: _CONVERSIONS.get(field.dataType, F.col)(f"{field.name}_text") for field in FLIGHT}
+@lru_cache(maxsize=1)
+def _steps(context: SparkContext) -> _Steps:
+    """These take hundreds of calls into the JVM to build, so it is done once per context and not for every batch."""
+    return _Steps(
+        texts={f"{name}_text": fields.marker_to_null(F.get("fields", i)) for i, name in enumerate(FLIGHT_COLUMNS)},
+        values={field.name: _CONVERSIONS.get(field.dataType, F.col)(f"{field.name}_text") for field in FLIGHT},
+        problems=_problems(),
+    )
 
 
-@cache
 def _problems() -> Column:
     """Blank for a sound line. Where the line as a whole is faulty, its fields mean nothing and aren't checked."""
     of_fields = (

@@ -1,5 +1,7 @@
 """Hand flights on: as monthly CSV archives that can be loaded again without loss, or as a feed for streams."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +33,19 @@ _LANDING_FORMAT = {
 def monthly_csv_export(flights: DataFrame, location: str) -> None:
     """Write the flights to one folder ``month=YYYY-MM`` per month of ``day``.
 
-    The months that occur in ``flights`` are replaced and all others stay. Every task writes its own files, so
-    there is no shuffle and no month passes through one task.
+    The months that occur in ``flights`` are replaced and all others stay. The folder isn't this job's own, so nothing
+    is deleted: a replaced month is kept as ``_replaced-...``, a name that Spark skips. Every task writes its own
+    files, so there is no shuffle and no month passes through one task.
     """
     text = flights.selectExpr(*(f"CAST({name} AS string)" for name in FLIGHT_COLUMNS)).fillna("", POSITION_COLUMNS)
-    (
-        text.withColumn("month", F.substring("day", 1, 7))
-        .write.partitionBy("month")
-        .options(partitionOverwriteMode="dynamic", **_LANDING_FORMAT)
-        .csv(location, mode="overwrite")
-    )
+    writer = text.withColumn("month", F.substring("day", 1, 7)).write.partitionBy("month").options(**_LANDING_FORMAT)
+    export = Folder(flights.sparkSession, location)
+    with export.draft() as draft:
+        writer.csv(export.child(draft))
+        for month in Folder(export.spark, export.child(draft)).names("month="):
+            if export.holds(month):
+                export.rename(month, f"_replaced-{month.removeprefix('month=')}-{uuid.uuid4().hex}")
+            export.rename(f"{draft}/{month}", month)
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
@@ -56,11 +61,12 @@ def feed_new_loads(store: Store, location: str) -> None:
     appears whole, and its name tells the next run where to go on.
     """
     feed, snapshot = Folder(store.spark, location), store.snapshot()
-    fed = [int(name.removeprefix(_FEED_PREFIX)) for name in feed.names() if name.startswith(_FEED_PREFIX)]
+    fed = [int(name.removeprefix(_FEED_PREFIX)) for name in feed.names(_FEED_PREFIX)]
     flights, newest = table_scan(snapshot, "flights"), last_load_id(snapshot)
     if newest not in fed:
-        with feed.drafting(f"{_FEED_PREFIX}{newest}") as draft:
-            (flights.where(F.col("load_id") > max(fed)) if fed else flights).write.parquet(draft)
+        with feed.draft() as draft:
+            (flights.where(F.col("load_id") > max(fed)) if fed else flights).write.parquet(feed.child(draft))
+            feed.rename(draft, f"{_FEED_PREFIX}{newest}")
 
 
 def run_monthly_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

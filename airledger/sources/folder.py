@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,38 +31,36 @@ class Folder:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the entries."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The names of the entries, or of those that start with ``prefix``."""
         entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else ()
-        return [entry.getPath().getName() for entry in entries]
+        return [name for entry in entries if (name := entry.getPath().getName()).startswith(prefix)]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._fs.open(self._entry(name))
-        try:
+        with closing(self._fs.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_new(self, name: str, text: str) -> None:
         """Make a small file appear whole."""
-        with self.drafting(name) as draft:
-            stream = self._fs.create(self._new_path(draft), False)
-            try:
+        with self.draft() as draft:
+            with closing(self._fs.create(self._entry(draft), False)) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
+            self.rename(draft, name)
 
     @contextmanager
-    def drafting(self, name: str) -> Iterator[str]:
-        """A hidden location to write to, which then gets its name. An existing entry is never replaced."""
-        draft, target = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden entry to write to. Whatever of it hasn't been renamed is removed at the end."""
+        name = f"_draft-{uuid.uuid4().hex}"
         try:
-            yield draft.toString()
-            if self._fs.exists(target) or not self._fs.rename(draft, target):
-                raise FileExistsError(self.child(name))
+            yield name
         finally:
-            self._fs.delete(draft, True)
+            self._fs.delete(self._entry(name), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry. An existing one is never replaced."""
+        if self.holds(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(self.child(new_name))
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)

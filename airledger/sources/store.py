@@ -103,7 +103,7 @@ class Transaction(Snapshot):
             written = {_WHOLE: folder}
         else:
             rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(location)
-            names = [name for name in Folder(self.spark, location).names() if name.startswith(f"{_PART}=")]
+            names = Folder(self.spark, location).names(f"{_PART}=")
             written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
         for label, name in written.items():
             self._tables[table]["parts"].setdefault(label, []).append(name)
