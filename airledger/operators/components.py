@@ -29,7 +29,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 break
             first = _first_label(salt=len(levels))
             arcs = edges.union(_turned(edges))
-            near = arcs.selectExpr("target AS node", "explode(array(source, target)) AS label").groupBy("node").agg(first)
+            near = arcs.selectExpr("target AS node", "explode(array(source, target)) AS label")
+            near = near.groupBy("node").agg(first)
             levels.append(scratch.save(near.union(_passed_on(near, arcs)).groupBy("node").agg(first)))
             edges = _with_labels(edges, levels[-1]).selectExpr("source_label AS source", "target_label AS target")
 
@@ -53,7 +54,8 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 break
             labels = _first_relatives(edges, scratch, salt=len(settled))
             settled.append(labels.where("label.ancestor = label.heir").selectExpr("node", "label.heir AS label"))
-            edges = _with_labels(edges, labels.where("label.ancestor != label.heir")).where("source_label = target_label")
+            unsettled = labels.where("label.ancestor != label.heir")
+            edges = _with_labels(edges, unsettled).where("source_label = target_label")
         return materialize(_as_components(nodes, reduce(DataFrame.union, settled) if settled else None))
 
 

@@ -7,7 +7,7 @@ is never loaded again, so after any failure the job can simply be rerun.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import status
@@ -64,14 +64,13 @@ def load(
     transaction: Transaction, uploads: DataFrame, checked: DataFrame, as_of: datetime | None, quarantine: bool = False
 ) -> None:
     """Log an outcome for each upload, append the rows of those accepted, and refresh the summary if any was."""
-    as_of = wall_clock(as_of)
-    outcomes = load_outcomes(_number(uploads, after=last_load_id(transaction)), checked, quarantine)
+    as_of, last_before = wall_clock(as_of), last_load_id(transaction)
+    outcomes = load_outcomes(_number(uploads, after=last_before), checked, quarantine)
+    is_accepted, seen = F.col("status") == status.LOADED, Observation()
+    outcomes = outcomes.observe(seen, F.count("*").alias("uploads"), F.count_if(is_accepted).alias("accepted"))
     logged = transaction.append("load_log", outcomes.withColumn("loaded_at", time_literal(as_of)))
-    is_accepted = F.col("status") == status.LOADED
-    last_id, any_accepted = logged.select(F.max("load_id"), F.bool_or(is_accepted)).first()
-    if last_id is not None:
-        transaction.marks[LAST_LOAD_ID] = last_id
-    if not any_accepted:
+    transaction.marks[LAST_LOAD_ID] = last_before + seen.get["uploads"]
+    if not seen.get["accepted"]:
         return
     accepted = logged.where(is_accepted).select(F.col("file_id").cast(checked.schema["file_id"].dataType), "load_id")
     lines = checked.join(accepted, "file_id")

@@ -45,12 +45,13 @@ def approx_duration_quantiles(flights: DataFrame) -> DataFrame:
     """Median and tail durations per aircraft type, and overall with a null type. Ranks are off by 0.05% at most."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    estimates = (quantiles[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents))
     return (
         flights.where(has_duration())
         .select(code_or_blank("typecode"), duration())
         .coalesce(MOST_SKETCHES)
         .rollup("typecode")
-        .agg(F.count("*").alias("n"), *(quantiles[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents)))
+        .agg(F.count("*").alias("n"), *estimates)
     )
 
 

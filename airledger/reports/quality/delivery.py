@@ -13,11 +13,17 @@ BASELINE_DAYS = 7
 def load_lateness(flights: DataFrame, flight_loads: DataFrame) -> DataFrame:
     """Per reporting day, how long its rows took from the last signal to their load's commit."""
     delays = flights.join(flight_loads, "load_id").withColumn("delay", seconds_between("lastseen", "loaded_at"))
-    days = delays.groupBy("day").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("load_id").alias("loads"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    days = (
+        flights.groupBy("day", "load_id")
+        .count()
+        .join(flight_loads, "load_id")
+        .groupBy("day")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("loads"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
     quantiles = {"median_delay_seconds": 50, "p99_delay_seconds": 99, "max_delay_seconds": 100}
     return days.join(distribution(delays, ["day"], "delay", HOUR, **quantiles).drop("n", "mean"), "day")

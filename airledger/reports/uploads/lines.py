@@ -25,7 +25,11 @@ def rejection_reasons(landing_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"))
         .withColumn("is_only_fault", F.count("*").over(Window.partitionBy("file_id")) == 1)
         .groupBy("column_name", "rule")
-        .agg(F.sum("lines").alias("lines"), F.count("*").alias("files"), F.count_if("is_only_fault").alias("sole_cause"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("files"),
+            F.count_if("is_only_fault").alias("sole_cause"),
+        )
     )
 
 

@@ -7,9 +7,10 @@ so gaps fall on and just beside every limit. They span a month's end and the hou
 from datetime import date, datetime, timedelta
 from random import Random
 
+from airledger.schema import POSITION_COLUMNS
 from tests.making import HEADER, event, flight, line, line_of
 
-_DAYS = [datetime(2023, 11, 30), datetime(2024, 1, 31), datetime(2024, 2, 28), *(datetime(2024, 3, d) for d in (9, 10, 17))]
+_DAYS = ["2023-11-30", "2024-01-31", "2024-02-28", "2024-03-09", "2024-03-10", "2024-03-17"]
 _AIRPORTS = ["HUB", "HUB", "hub", "HUB ", "AAAA", "BBBB", "cccc", "DDDD", "Ézé", 'Q",\\', "", "", None]
 _ADDRESSES = ["000000"] * 4 + ["abc001", "ABC001", "abc002", "abc003", " abc003", "xyz", "", None]
 _CALLSIGNS = ["AAA1", "AAA1", " aaa1 ", "BBB22", "#N1", "x" * 20, "🛫" * 20, "  ", "", None]
@@ -28,6 +29,11 @@ _POSITIONS = [
     (1e300, -999.0),
 ]
 
+
+def _with_positions(*texts: str) -> str:
+    return line(**dict(zip(POSITION_COLUMNS, texts)))
+
+
 FAULTY_LINES = [
     "",
     "\r",
@@ -40,8 +46,8 @@ FAULTY_LINES = [
     line(firstseen="2024-02-30 00:00:00", lastseen="2024-01-01", day="2024-1-1"),
     line(firstseen="2024-01-01T00:00:00", lastseen="2024-01-01 24:00:00", day="01/02/2024"),
     line(firstseen=" 2024-01-01 00:00:00", lastseen="2024-01-01 23:59:60", day="2023-02-29"),
-    line(latitude_1="NaN", longitude_1="1e999", altitude_1="12abc", latitude_2="1d", longitude_2=" ", altitude_2="0x1p3"),
-    line(latitude_1="-Infinity", longitude_1='"1,5"', altitude_1="\t1", latitude_2=".", longitude_2="1e", altitude_2="٣"),
+    _with_positions("NaN", "1e999", "12abc", "1d", " ", "0x1p3"),
+    _with_positions("-Infinity", '"1,5"', "\t1", ".", "1e", "٣"),
 ]
 
 UNUSUAL_LINES = [
@@ -51,7 +57,7 @@ UNUSUAL_LINES = [
     line(callsign='"A""B,C"', number="back\\slash", typecode=" padded "),
     line(firstseen="2024-03-10 02:30:00+05:00", lastseen="2024-03-10 02:45:59.999", day="2024-02-29 junk"),
     line(firstseen="0001-01-01 00:00:00", lastseen="1582-10-10 00:00:00", day="9999-12-31"),
-    line(latitude_1="1e3", longitude_1=" +.5 ", altitude_1="5.", latitude_2="", longitude_2="NULL", altitude_2="1e-999"),
+    _with_positions("1e3", " +.5 ", "5.", "", "NULL", "1e-999"),
 ]
 
 MALFORMED_BODIES = [
@@ -97,7 +103,8 @@ def tables(seed: int) -> dict[str, list]:
 
 
 def _time(random: Random) -> datetime:
-    return random.choice(_DAYS) + timedelta(minutes=15 * random.randrange(130), seconds=random.choice([0, 0, 0, 1, -1]))
+    midnight = datetime.fromisoformat(random.choice(_DAYS))
+    return midnight + timedelta(minutes=15 * random.randrange(130), seconds=random.choice([0, 0, 0, 1, -1]))
 
 
 def _flight(random: Random) -> dict:
@@ -133,7 +140,8 @@ def _chains() -> list[dict]:
         rows.append(flight(origin=origin, destination=destination, **times, **marks))
     for gap in (0, 1800, 1801, 0, -1, 14_400, 14_401):
         start += timedelta(seconds=3600 + gap)
-        rows.append(flight(icao24="ddd000", origin=None, destination="", firstseen=start, lastseen=start + timedelta(hours=1)))
+        end = start + timedelta(hours=1)
+        rows.append(flight(icao24="ddd000", origin=None, destination="", firstseen=start, lastseen=end))
     return rows
 
 
@@ -161,7 +169,7 @@ def _uploads(random: Random, flights: list[dict]) -> tuple[list[tuple], list[tup
         ("notes.txt", ["notes", "not flights"]),
     ]
     sunday_night = datetime(2024, 3, 10, 23, 50)
-    times = [sunday_night, sunday_night, sunday_night + timedelta(minutes=15), datetime(2024, 3, 10, 1, 55), _time(random)]
+    times = [sunday_night, sunday_night, datetime(2024, 3, 11, 0, 5), datetime(2024, 3, 10, 1, 55), _time(random)]
     files = [(number, "inbox", key, random.choice(times)) for number, (key, _) in enumerate(contents)]
     lines = [(number, at, text) for number, (_, texts) in enumerate(contents) for at, text in enumerate(texts, start=1)]
     files.append((90, "elsewhere", "a.csv", sunday_night))

@@ -69,7 +69,8 @@ def land(folder: Path, key: str, *lines: str, header: str | None = HEADER, at: d
 def arrow_table(name: str, rows: list) -> pa.Table:
     """One of the input tables, from rows given as dicts or as tuples."""
     columns = _SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
 
 
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:

@@ -26,7 +26,8 @@ def inputs(all_inputs, tmp_path_factory):
             lastseen=NOON + timedelta(seconds=int(random.lognormvariate(9, 1))),
         )
 
-    return [*all_inputs, write_tables(tmp_path_factory.mktemp("varied"), {"flights": [made_up() for _ in range(80_000)]})]
+    varied = {"flights": [made_up() for _ in range(80_000)]}
+    return [*all_inputs, write_tables(tmp_path_factory.mktemp("varied"), varied)]
 
 
 def test_transponder_estimates_are_within_five_percent(spark, inputs):
@@ -55,7 +56,8 @@ def test_all_popular_routes_are_found_and_no_rare_ones(spark, inputs):
         assert {route for route, n in exact.items() if n >= 0.001 * total} <= {row[:2] for row in reported}
         for origin, destination, estimate, stated_total in reported:
             assert stated_total == total
-            assert 0.00089 * total <= exact[origin, destination] <= estimate <= exact[origin, destination] + 0.00011 * total
+            true = exact[origin, destination]
+            assert 0.00089 * total <= true <= estimate <= true + 0.00011 * total
 
     side_by_side(check, inputs)
 
@@ -68,10 +70,12 @@ def test_duration_quantiles_are_close_in_rank(spark, inputs):
     """
 
     def check(folder):
-        exact, estimated = dict(tuples(run_sql(exact_sql, folder))), tuples(run_approx_duration_quantiles(spark, folder))
+        exact = dict(tuples(run_sql(exact_sql, folder)))
+        estimated = tuples(run_approx_duration_quantiles(spark, folder))
         assert [row[:2] for row in estimated] == [(code, len(durations)) for code, durations in exact.items()]
         for code, n, *estimates in estimated:
             for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-                assert estimate in exact[code][max(math.floor((share - 0.001) * n) - 1, 0) : math.ceil((share + 0.001) * n)]
+                lowest, highest = math.floor((share - 0.001) * n), math.ceil((share + 0.001) * n)
+                assert estimate in exact[code][max(lowest - 1, 0) : highest]
 
     side_by_side(check, inputs)

@@ -85,7 +85,8 @@ def test_quarantine_salvages_a_rolled_back_file_once(store, inbox):
     load(store, inbox, quarantine=True)
     assert summary(store) == [AFTER_FIRST]
     assert log(store, "status", "rows_loaded") == [("bad.csv", "rolled_back", 0), ("bad.csv", "loaded", 4)]
-    assert tuples(store.snapshot().read("quarantine").drop("file_id")) == [(2, 6, "not,a,flight\r", "line: field_count")]
+    set_aside = store.snapshot().read("quarantine").drop("file_id")
+    assert tuples(set_aside) == [(2, 6, "not,a,flight\r", "line: field_count")]
 
 
 def test_loads_are_numbered_in_landing_order_after_the_imported_ones(store, inbox, tmp_path):
@@ -93,7 +94,8 @@ def test_loads_are_numbered_in_landing_order_after_the_imported_ones(store, inbo
     for days, key in enumerate(("c.csv", "a.csv", "b.txt")):
         land(inbox, key, line(), at=NOON + timedelta(days=days))
     load(store, inbox, files_per_commit=2)
-    assert log(store, "load_id", "status") == [("c.csv", 41, "loaded"), ("a.csv", 42, "loaded"), ("b.txt", 43, "ignored")]
+    numbered = [("c.csv", 41, "loaded"), ("a.csv", 42, "loaded"), ("b.txt", 43, "ignored")]
+    assert log(store, "load_id", "status") == numbered
     assert (store.snapshot().version, summary(store)[0][0]) == (3, 3)
 
 
@@ -134,7 +136,8 @@ def test_a_crash_after_any_write_shows_nothing_and_the_rerun_loads_once(spark, t
         doomed.remove(fatal_folder)
         atomic_load_refresh(Store(spark, store.root.location), both)
         assert summary(store) == [AFTER_BOTH]
-        assert tuples(stored_files(store.snapshot()).drop("object_key", "last_seen")) == [("0", 4, 1, 6), ("1", 2, 1, 6)]
+        stored = stored_files(store.snapshot()).drop("object_key", "last_seen")
+        assert tuples(stored) == [("0", 4, 1, 6), ("1", 2, 1, 6)]
 
     monkeypatch.setattr(Transaction, "append", append_then_crash)
     side_by_side(check, ["load_log", "flights", "summary_totals", "flight_metrics"])

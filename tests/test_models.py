@@ -31,12 +31,14 @@ def flights(spark):
 
 def select(statement):
     """Run SQL on the supplied flights, which it finds as ``compared``."""
-    return tuples(run_sql(f"WITH compared AS ({duckdb_sql('compared_flights')}) {statement}", supplied_tables("sf0.01")))
+    sql = f"WITH compared AS ({duckdb_sql('compared_flights')}) {statement}"
+    return tuples(run_sql(sql, supplied_tables("sf0.01")))
 
 
 def change_held_out(flights, **changes):
     held_out = F.col("firstseen") >= HELD_OUT_FROM
-    return flights.withColumns({name: F.when(held_out, F.expr(sql)).otherwise(F.col(name)) for name, sql in changes.items()})
+    changed = {name: F.when(held_out, F.expr(sql)).otherwise(F.col(name)) for name, sql in changes.items()}
+    return flights.withColumns(changed)
 
 
 def test_durations_are_far_closer_than_the_median(flights):
@@ -44,7 +46,8 @@ def test_durations_are_far_closer_than_the_median(flights):
     ((median,),) = select(f"SELECT median(seconds) {used} AND firstseen < '{HELD_OUT_FROM}'")
     keys = "transponder, firstseen, lastseen, origin, destination, seconds"
     predicted = tuples(flight_duration_model(flights))
-    assert [row[:-1] for row in predicted] == select(f"SELECT DISTINCT {keys} {used} AND firstseen >= '{HELD_OUT_FROM}'")
+    held_out = select(f"SELECT DISTINCT {keys} {used} AND firstseen >= '{HELD_OUT_FROM}'")
+    assert [row[:-1] for row in predicted] == held_out
     actual, guessed = np.array([row[-2:] for row in predicted]).T
     assert np.abs(actual - guessed).mean() < 0.25 * np.abs(actual - median).mean()
 
@@ -142,6 +145,7 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
 
 @pytest.mark.parametrize("model", MODELS)
 def test_models_give_finite_numbers_for_awkward_rows_and_nothing_for_none(spark, awkward_tables, empty_tables, model):
-    awkward, empty = side_by_side(lambda at: tuples(model(read_table(spark, at, "flights"))), [awkward_tables, empty_tables])
+    folders = [awkward_tables, empty_tables]
+    awkward, empty = side_by_side(lambda folder: tuples(model(read_table(spark, folder, "flights"))), folders)
     assert awkward and not empty
     assert all(math.isfinite(value) for row in awkward for value in row if isinstance(value, float))

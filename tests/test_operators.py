@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate
 from random import Random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,9 +32,11 @@ def at(seconds: float):
 @pytest.mark.parametrize("descending", [False, True])
 def test_timelines_match_a_loop(spark, kind, descending):
     random = Random(1)
-    rows = [(random.choice("aaab"), step, random.choice([None, None, *range(9)])) for step in random.sample(range(400), 150)]
+    steps = random.sample(range(400), 150)
+    rows = [(random.choice("aaab"), step, random.choice([None, None, *range(9)])) for step in steps]
     timeline = kind(["key"], ["step"], descending)
-    result = timeline.previous(frame(spark, "key step value", rows).withColumn(SLICE, F.expr("step div 10")), before="value")
+    sliced = frame(spark, "key step value", rows).withColumn(SLICE, F.expr("step div 10"))
+    result = timeline.previous(sliced, before="value")
     result = timeline.running(result, total=running_sum("step"), best=running_max("value"))
 
     expected = []
@@ -45,7 +48,9 @@ def test_timelines_match_a_loop(spark, kind, descending):
     assert tuples(result.drop(SLICE)) == in_order(expected)
 
 
-@pytest.mark.parametrize("report", [aircraft_turnarounds, stitch_split_tracks, transponder_conflicts, registration_history])
+@pytest.mark.parametrize(
+    "report", [aircraft_turnarounds, stitch_split_tracks, transponder_conflicts, registration_history]
+)
 def test_slicing_hot_transponders_changes_no_report(spark, awkward_tables, report):
     def check(folder):
         result = report(read_table(spark, folder, "flights"), hot_key_rows=100)
@@ -63,7 +68,7 @@ def test_quantiles_do_not_depend_on_the_bin_width(spark, bin_width):
     for key, value in in_order(row for row in rows if row[1] is not None):
         groups[key].append(value)
     expected = [
-        (key, len(own), pytest.approx(sum(own) / len(own)), *(own[math.ceil(len(own) * p / 100) - 1] for p in (1, 50, 100)))
+        (key, len(own), pytest.approx(fmean(own)), *(own[math.ceil(len(own) * p / 100) - 1] for p in (1, 50, 100)))
         for key, own in groups.items()
     ]
     result = distribution(frame(spark, "key value", rows), ["key"], "value", bin_width, low=1, median=50, top=100)
@@ -87,7 +92,8 @@ def test_sessions_merge_at_exactly_the_gap_and_under_a_long_one(spark):
 
 
 def test_as_of_join_takes_the_latest_version_however_old(spark):
-    versions = frame(spark, "key since version", [("a", at(0), 1), ("a", at(0), 2), ("a", at(10**6), 0), ("b", at(5), 7)])
+    offered = [("a", at(0), 1), ("a", at(0), 2), ("a", at(10**6), 0), ("b", at(5), 7)]
+    versions = frame(spark, "key since version", offered)
     probes = [("a", at(-1)), ("a", at(0)), ("a", at(0)), ("a", at(10**6 - 0.5)), ("a", at(10**8)), ("c", at(9))]
     joined = as_of_join(frame(spark, "key time", probes), versions, ["key"], at="time", valid_from="since")
     assert [row[-1] for row in tuples(joined)] == [None, 2, 2, 2, 0, None]

@@ -10,8 +10,15 @@ from airledger.plans.ingest import atomic_load_refresh
 from airledger.sources.landing import LandingFolder
 from airledger.sources.store import Store
 from airledger.sources.tables import stream_table
-from airledger.streaming import hourly_arrivals, transponder_sessions, transponder_state, unannounced_uploads, work_queue
+from airledger.streaming import (
+    hourly_arrivals,
+    transponder_sessions,
+    transponder_state,
+    unannounced_uploads,
+    work_queue,
+)
 from airledger.streaming.arrivals import STAGING, file_arrival_stream, refresh_on_arrival
+from airledger.streaming.backfill import backfill
 from airledger.streaming.sink import commit_batch
 from tests.comparing import tuples
 from tests.making import NOON, arrow_table, event, flight, land, line
@@ -81,6 +88,15 @@ def test_a_crash_around_the_commit_neither_loses_nor_repeats_a_batch(spark, stor
     assert tuples(store.snapshot().read(job.__name__).select(count)) == [(3,)]
 
 
+def test_a_live_feed_goes_on_from_a_backfill(spark, store, tmp_path):
+    job = transponder_state.transponder_state
+    backfill(store, job, (table(spark, "flights", [flight(), flight(load_id=2)]), "load_id"))
+    feed = Feed(spark, tmp_path, "flights")
+    feed.add("flights", flight(load_id=3, lastseen=NOON, destination="LATE"))
+    feed.run(job, store)
+    assert tuples(store.snapshot().read(transponder_state.TABLE).select("n", "destination")) == [(3, "KLAX")]
+
+
 def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, store):
     commit_batch(store, "job", lambda *_: None, spark.range(1), 5)
     with pytest.raises(RuntimeError, match="checkpoint"):
@@ -107,7 +123,8 @@ def test_the_queue_remembers_uploads_and_records_each_malformed_event(spark, sto
     feed.add("notifications", (1, NOON, event("a.csv", "a.csv")), (2, NOON, "ping"))
     feed.run(work_queue.work_queue, store)
     years_later = NOON + timedelta(days=1000)
-    feed.add("notifications", (3, years_later, event("a.csv")), (4, NOON, event("a.csv", sequencer="02")), (5, NOON, "ping"))
+    new_upload = event("a.csv", sequencer="02")
+    feed.add("notifications", (3, years_later, event("a.csv")), (4, NOON, new_upload), (5, NOON, "ping"))
     feed.run(work_queue.work_queue, store)
     assert tuples(store.snapshot().read(work_queue.TABLE).select("sequencer")) == [("01",), ("02",)]
     assert tuples(store.snapshot().read(work_queue.MALFORMED)) == [(2, 0, NOON), (5, 0, NOON)]

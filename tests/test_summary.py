@@ -46,7 +46,7 @@ def test_a_refresh_displaces_row_one_and_keeps_the_others(store, tmp_path):
 
 def test_a_destination_can_win_overall_without_winning_a_load(spark, store):
     loads = {1: "AAACC", 2: "BBBCC", 3: "D"}
-    flights = table(spark, "flights", [flight(load_id=n, destination=to) for n, all_to in loads.items() for to in all_to])
+    flights = table(spark, "flights", [flight(load_id=n, destination=to) for n in loads for to in loads[n]])
     seen = []
     for offered in ([3, 1, 1], [1, 2], [2]):
         take_loads(store, flights, frame(spark, "load_id", list(zip(offered))))
@@ -73,7 +73,9 @@ def test_the_document_keeps_nulls_blanks_and_skipped_clock_times(spark):
     }
 
 
-@pytest.mark.parametrize(("row", "status_code"), [((2, 1, AS_OF, 1, "A", AS_OF), 404), ((1, 1, AS_OF, None, "A", AS_OF), 500)])
+@pytest.mark.parametrize(
+    ("row", "status_code"), [((2, 1, AS_OF, 1, "A", AS_OF), 404), ((1, 1, AS_OF, None, "A", AS_OF), 500)]
+)
 def test_without_a_sound_summary_the_body_is_an_error(spark, row, status_code):
     answer = summary_json(table(spark, "flight_metrics", [row])).first()
     assert tuple(answer)[:-1] == (status_code, None, None, None, None, None)
