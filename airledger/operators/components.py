@@ -62,15 +62,16 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _first_relatives(edges: DataFrame, scratch: Scratch, salt: int) -> DataFrame:
     """Label each node with its first ``ancestor`` and its first ``heir``, by spreading labels both ways at once.
 
-    A node also takes over the label of its label, a shortcut that carries labels far along a chain in one pass.
+    Each label proves a path, which serves as one more edge. These shortcuts grow longer with every pass, so labels
+    cross a long chain in few passes.
     """
-    arcs = edges.selectExpr("true AS forward", "*").union(_turned(edges).selectExpr("false AS forward", "*"))
     labels = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     labels = labels.selectExpr("explode(array(true, false)) AS forward", "node", "node AS label")
     first, previous = _first_label(salt), F.max("previous").alias("previous")
     while True:
-        shortcuts = labels.selectExpr("forward", "label AS source", "node AS target")
-        offers = _passed_on(labels, arcs.union(shortcuts), "forward")
+        paths = edges.union(labels.selectExpr("if(forward, label, node)", "if(forward, node, label)"))
+        arcs = paths.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, source, target)")
+        offers = _passed_on(labels, arcs, "forward")
         offers = labels.withColumn("previous", F.col("label")).unionByName(offers, allowMissingColumns=True)
         labels, found = scratch.save_and_measure(
             offers.groupBy("forward", "node").agg(first, previous), changes=F.expr("count_if(label != previous)")

@@ -14,7 +14,7 @@ from airledger.plans.ingest import last_load_id, load, still_waiting
 from airledger.sources.database import create_tables
 from airledger.sources.landing import Landing, LandingTables
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Store
+from airledger.sources.store import Store, Transaction
 from airledger.sources.tables import read_table
 
 EVENT_LOG = "event_log"
@@ -31,17 +31,24 @@ def notification_ingest(
     nothing. Buckets and keys are only ever compared as values with those of the landing source.
     """
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
-        create_tables(transaction)
-        transaction.create(EVENT_LOG, StructType.fromDDL(_EVENT_LOG_COLUMNS))
-        unhandled = notifications.join(transaction.read(EVENT_LOG), "notification_id", "left_anti")
-        uploads = landing.uploads().where("NOT ignored")
-        records, found = scratch.save_and_measure(_name_uploads(unhandled, uploads), records=F.count("*"))
-        if not found["records"]:
-            return
-        last_before = last_load_id(transaction)
-        named = scratch.save(still_waiting(transaction, uploads.join(records, "file_id", "left_semi")))
-        load(transaction, named, landing.fetch(named, scratch), as_of)
-        transaction.append(EVENT_LOG, _answer(records, transaction.read("load_log"), last_before))
+        handle_notifications(transaction, notifications, scratch, landing, as_of)
+
+
+def handle_notifications(
+    transaction: Transaction, notifications: DataFrame, scratch: Scratch, landing: Landing, as_of: datetime | None
+) -> None:
+    """The work of :func:`notification_ingest`, inside a transaction that the caller commits."""
+    create_tables(transaction)
+    transaction.create(EVENT_LOG, StructType.fromDDL(_EVENT_LOG_COLUMNS))
+    unhandled = notifications.join(transaction.read(EVENT_LOG), "notification_id", "left_anti")
+    uploads = landing.uploads().where("NOT ignored")
+    records, found = scratch.save_and_measure(_name_uploads(unhandled, uploads), records=F.count("*"))
+    if not found["records"]:
+        return
+    last_before = last_load_id(transaction)
+    named = scratch.save(still_waiting(transaction, uploads.join(records, "file_id", "left_semi")))
+    load(transaction, named, landing.fetch(named, scratch), as_of)
+    transaction.append(EVENT_LOG, _answer(records, transaction.read("load_log"), last_before))
 
 
 def _name_uploads(notifications: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from airledger.streaming.arrivals import STAGING, file_arrival_stream, refresh_o
 from airledger.streaming.backfill import backfill
 from airledger.streaming.sink import commit_batch
 from tests.comparing import tuples
-from tests.making import NOON, arrow_table, event, flight, land, line
+from tests.making import NOON, arrow_table, event, flight, land, line, table
 
 
 class Feed:
