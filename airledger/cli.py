@@ -1,6 +1,7 @@
 """The command line: ``airledger STORE COMMAND ...``."""
 
 import argparse
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 from airledger import status
 from airledger.catalog import REPORTS, STREAMS, tables_read_by
 from airledger.plans import bootstrap, compact, events, export, ingest, reconcile, refresh, retract, serve, setup
+from airledger.plans.current_flights import apply_new_loads
 from airledger.reports.estimates.transponders import store_sketches
 from airledger.session import session_builder
-from airledger.sources.database import create_tables, register_views, table_scan
+from airledger.sources.database import last_load_id, register_views, table_scan
 from airledger.sources.folder import Folder
 from airledger.sources.landing import CSV, LandingFolder
 from airledger.sources.store import Store
@@ -25,6 +27,8 @@ _ROWS_SHOWN = 50
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("airledger").setLevel(logging.INFO)
     return arguments.command(Store(session_builder().getOrCreate(), arguments.store), arguments) or 0
 
 
@@ -48,9 +52,8 @@ def _bootstrap(store: Store, arguments: Namespace) -> int:
 
 def _load(store: Store, arguments: Namespace) -> None:
     """Load the new files of a folder, refresh the summary and print how the loads ended."""
-    with store.transaction() as transaction:
-        create_tables(transaction)
-        last_before = ingest.last_load_id(transaction)
+    setup.set_up(store)
+    last_before = last_load_id(store.snapshot())
     landing = LandingFolder(store.spark, arguments.folder, arguments.suffix)
     ingest.atomic_load_refresh(store, landing, arguments.as_of, arguments.quarantine, arguments.files_per_commit)
     reconcile.outcome_counts(store.snapshot(), after_load=last_before).show()
@@ -81,6 +84,17 @@ def _summary(store: Store, arguments: Namespace) -> int:
     return int(answer["status_code"] != status.OK)
 
 
+def _reconcile(store: Store, arguments: Namespace) -> None:
+    """Count the stored rows and the commits of every loaded file."""
+    _deliver(reconcile.stored_files(store.snapshot()), arguments)
+
+
+def _retract(store: Store, arguments: Namespace) -> None:
+    """Take back the loads with the given numbers."""
+    loads = [(load_id, arguments.reason) for load_id in arguments.load_id]
+    retract.retract_loads(store, store.spark.createDataFrame(loads, "load_id bigint, reason string"), arguments.as_of)
+
+
 def _retract_superseded(store: Store, arguments: Namespace) -> None:
     """Take back the loads whose file was later loaded again."""
     retract.retract_superseded_loads(store, arguments.as_of)
@@ -97,6 +111,11 @@ def _dedupe(store: Store, arguments: Namespace) -> None:
     compact.dedupe_flights(store, table_scan(store.snapshot(), "flights"))
 
 
+def _upsert(store: Store, arguments: Namespace) -> None:
+    """Merge the new loads into the table current_flights."""
+    apply_new_loads(store)
+
+
 def _sketch(store: Store, arguments: Namespace) -> None:
     """Write the daily sketches that the report approx_unique_transponders reads."""
     store_sketches(store, table_scan(store.snapshot(), "flights"))
@@ -148,6 +167,7 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 
 _ARGUMENTS = {
     "folder": {},
+    "load_id": {"type": int, "nargs": "+"},
     "query": {},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to stamp; by default the current UTC time"},
     "--bucket": {"required": True, "help": "the name by which the notifications know the folder"},
@@ -156,6 +176,7 @@ _ARGUMENTS = {
     "--files-per-commit": {"type": int, "help": "commit after so many files, so that a backfill can resume"},
     "--output": {"help": "a new folder for the whole result as Parquet; otherwise the first rows are printed"},
     "--quarantine": {"action": "store_true", "help": "set bad lines aside instead of rolling back their file"},
+    "--reason": {"help": "why, for the record"},
     "--suffix": {"default": CSV, "help": "the ending of the files to load, such as .csv.gz"},
     "--tables": {"help": "a folder of <table>.parquet input tables"},
     "--version": {"type": int, "help": "read this commit instead of the latest"},
@@ -185,9 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_events, "folder", "--suffix", "--bucket", "--as-of").add_argument("tables", **_ARGUMENTS["--tables"])
     add(_refresh, "--as-of")
     add(_summary)
+    add(_reconcile, "--output")
+    add(_retract, "load_id", "--reason", "--as-of")
     add(_retract_superseded, "--as-of")
     add(_compact)
     add(_dedupe)
+    add(_upsert)
     add(_sketch)
     add(_export, "folder")
     add(_feed, "folder")

@@ -4,6 +4,7 @@ A straight line turns distance into time. Each aircraft type then gets a factor
 what is left, such as winds and detours. A factor that rests on few flights is pulled towards 1.
 """
 
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -29,59 +30,82 @@ _FACTOR_KEYS = (["typecode"], _ROUTE)
 _FLIGHTS_FOR_HALF_TRUST = 3
 _OUTLIER_RATIO = 2.0
 _SHORTEST_SECONDS = 60.0
+_CELL_RATIO = 1.05
+
+
+@dataclass(frozen=True)
+class _Line:
+    base_seconds: float
+    seconds_per_km: float
+    typical_km: float
+
+    @classmethod
+    def fit(cls, cells: DataFrame) -> "_Line | None":
+        """Least squares. Without different distances the line is flat, and without flights there is none."""
+        moments = "seconds", "km", "km * km", "km * seconds", "if(km IS NULL, NULL, seconds)", "log1p(km)"
+        all_seconds, km, km_squared, product, seconds, log_km = cells.select(*map(_mean, moments)).first()
+        if km is None:
+            return None if all_seconds is None else cls(all_seconds, 0.0, 0.0)
+        variance = km_squared - km * km
+        slope = max((product - km * seconds) / variance, 0.0) if variance > 1 else 0.0
+        return cls(max(seconds - slope * km, _SHORTEST_SECONDS), slope, math.expm1(log_km))
+
+    def seconds_for(self, km: Column) -> Column:
+        return self.base_seconds + self.seconds_per_km * km
 
 
 @dataclass(frozen=True)
 class DurationModel:
     """The line, the usual distance of each route, and the logarithms of the factors by their keys."""
 
-    base_seconds: float | None
-    seconds_per_km: float
-    typical_km: float
+    line: _Line | None
     route_km: DataFrame
     factors: tuple[DataFrame, ...] = ()
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DurationModel":
         """Learn from rows of :func:`features`. The line is fitted twice, the second time without outliers."""
-        there_and_back = training.selectExpr("stack(2, origin, destination, destination, origin)", "km")
-        route_km = there_and_back.toDF(*_ROUTE, "km").groupBy(_ROUTE).agg(F.avg("km").alias("route_km"))
-        model = cls(*_fit_line(training), materialize(route_km))
-        misfit = F.abs(F.log(F.col("seconds") / model._line(F.col("km"))))
-        line = _fit_line(training.where(misfit < F.log(F.lit(_OUTLIER_RATIO))))
-        if line[0] is not None:
-            model = cls(*line, model.route_km)
+        cells = materialize(_condense(training))
+        there_and_back = cells.selectExpr("stack(2, origin, destination, destination, origin)", "km", "n")
+        route_km = there_and_back.toDF(*_ROUTE, "km", "n").groupBy(_ROUTE).agg(_mean("km").alias("route_km"))
+        model = cls(_Line.fit(cells), materialize(route_km))
+        if model.line is None:
+            return model
+        fits = (F.col("seconds") / model.line.seconds_for(F.col("km"))).between(1 / _OUTLIER_RATIO, _OUTLIER_RATIO)
+        model = replace(model, line=_Line.fit(cells.where(fits)) or model.line)
         for key in _FACTOR_KEYS:
             ratio = F.col("seconds") / F.col("predicted_seconds")
             tamed = F.log(F.greatest(F.least(ratio, F.lit(_OUTLIER_RATIO)), F.lit(1 / _OUTLIER_RATIO)))
-            log_factor = F.sum(tamed) / (F.count("*") + _FLIGHTS_FOR_HALF_TRUST)
-            factor = model.predict(training).groupBy(key).agg(log_factor.alias("log_factor"))
+            log_factor = F.sum(F.col("n") * tamed) / (F.sum("n") + _FLIGHTS_FOR_HALF_TRUST)
+            factor = model.predict(cells).groupBy(key).agg(log_factor.alias("log_factor"))
             model = replace(model, factors=(*model.factors, materialize(factor)))
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``. Without positions, the route's usual distance or a typical one stands in."""
+        if self.line is None:
+            return rows.withColumn("predicted_seconds", F.lit(None).cast("double"))
         columns = [*rows.columns, "predicted_seconds"]
-        km = F.coalesce("km", "route_km", F.lit(self.typical_km))
-        rows = rows.join(self.route_km, _ROUTE, "left").withColumn("predicted_seconds", self._line(km))
+        km = F.coalesce("km", "route_km", F.lit(self.line.typical_km))
+        rows = rows.join(self.route_km, _ROUTE, "left").withColumn("predicted_seconds", self.line.seconds_for(km))
         for key, factor in zip(_FACTOR_KEYS, self.factors):
             adjusted = F.col("predicted_seconds") * F.exp(F.zeroifnull("log_factor"))
             rows = rows.join(factor, key, "left").withColumn("predicted_seconds", adjusted).drop("log_factor")
         return rows.select(columns)
 
-    def _line(self, km: Column) -> Column:
-        return km * self.seconds_per_km + F.lit(self.base_seconds)
+
+def _condense(training: DataFrame) -> DataFrame:
+    """Merge flights of one type and route that are within 5% in distance and time, so they are read only once."""
+    steps = (F.floor(F.log(_CELL_RATIO, F.col(name) + 1)) for name in ("km", "seconds"))
+    cells = training.groupBy("typecode", *_ROUTE, *steps).agg(
+        F.count("*").alias("n"), F.avg("km").alias("km"), F.avg("seconds").alias("seconds")
+    )
+    return cells.select("typecode", *_ROUTE, "n", "km", "seconds")
 
 
-def _fit_line(training: DataFrame) -> tuple[float | None, float, float]:
-    """Base seconds, seconds per km and typical km. Without distances the line is flat; without rows it has no base."""
-    slope, mean_seconds, mean_km, typical_km = training.select(
-        F.regr_slope("seconds", "km"), F.avg("seconds"), F.avg("km"), F.expm1(F.avg(F.log1p("km")))
-    ).first()
-    if mean_seconds is None:
-        return None, 0.0, 0.0
-    slope = max(slope or 0.0, 0.0)
-    return max(mean_seconds - slope * (mean_km or 0.0), _SHORTEST_SECONDS), slope, typical_km or 0.0
+def _mean(value: str) -> Column:
+    """The mean over the flights behind the cells, skipping nulls."""
+    return F.expr(f"sum(n * ({value})) / sum(if(({value}) IS NULL, NULL, n))")
 
 
 def features(flights: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from airledger.operators.batches import split_in_order
 from airledger.plans import trial_store
 from airledger.plans.upsert import upsert_by_week
 from airledger.schema import FLIGHT_COLUMNS, FLIGHTS
-from airledger.sources.store import Store
+from airledger.sources.database import last_load_id, table_scan
+from airledger.sources.store import Store, Transaction
 from airledger.sources.tables import read_table
 
 CURRENT_FLIGHTS = "current_flights"
@@ -19,6 +20,8 @@ UNKEYED_FLIGHTS = "unkeyed_flights"
 
 KEY = ("transponder", "firstseen")
 
+_APPLIED_UP_TO = "last_load_in_current_flights"
+
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per key the whole row of the greatest load, then the greatest ``lastseen``, then the greatest other values."""
@@ -32,12 +35,25 @@ def apply_loads(store: Store, flights: DataFrame) -> None:
 
     Rows without a transponder have no key and are set aside in ``unkeyed_flights``.
     """
-    keyed = flights.where(is_known("icao24")).select(transponder(), *FLIGHTS.names)
     with store.transaction() as transaction:
-        upsert_by_week(transaction, CURRENT_FLIGHTS, keyed, "firstseen", latest_versions)
-        transaction.create(UNKEYED_FLIGHTS, FLIGHTS)
-        applied = transaction.read(UNKEYED_FLIGHTS).select("load_id").distinct()
-        transaction.append(UNKEYED_FLIGHTS, flights.where(~is_known("icao24")).join(applied, "load_id", "left_anti"))
+        _merge(transaction, flights)
+
+
+def apply_new_loads(store: Store) -> None:
+    """Bring ``current_flights`` up to date with the loads that the store's own ``flights`` have gained."""
+    with store.transaction() as transaction:
+        flights, applied = table_scan(transaction, "flights"), transaction.marks.get(_APPLIED_UP_TO)
+        transaction.marks[_APPLIED_UP_TO] = newest = last_load_id(transaction)
+        if newest != applied:
+            _merge(transaction, flights if applied is None else flights.where(F.col("load_id") > applied))
+
+
+def _merge(transaction: Transaction, flights: DataFrame) -> None:
+    keyed = flights.where(is_known("icao24")).select(transponder(), *FLIGHTS.names)
+    upsert_by_week(transaction, CURRENT_FLIGHTS, keyed, "firstseen", latest_versions)
+    transaction.create(UNKEYED_FLIGHTS, FLIGHTS)
+    applied = transaction.read(UNKEYED_FLIGHTS).select("load_id").distinct()
+    transaction.append(UNKEYED_FLIGHTS, flights.where(~is_known("icao24")).join(applied, "load_id", "left_anti"))
 
 
 def run_current_flights(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -10,8 +10,8 @@ from airledger import status
 from airledger.operators.joins import as_of_join, look_up
 from airledger.operators.notifications import parse_notifications
 from airledger.plans import TRIAL_TIME, trial_store
-from airledger.plans.ingest import last_load_id, load, still_waiting
-from airledger.sources.database import create_tables
+from airledger.plans.ingest import load, still_waiting
+from airledger.sources.database import create_tables, last_load_id
 from airledger.sources.landing import Landing, LandingTables
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction

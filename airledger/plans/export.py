@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.fields import NULL_MARKERS
 from airledger.operators.lines import sound_rows
-from airledger.plans.ingest import last_load_id
 from airledger.schema import FLIGHT_COLUMNS, POSITION_COLUMNS
-from airledger.sources.database import table_scan
+from airledger.sources.database import last_load_id, table_scan
 from airledger.sources.folder import Folder
 from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.scratch import Scratch

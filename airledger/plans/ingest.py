@@ -5,6 +5,7 @@ rows, their entries in ``load_log`` and the new summary become visible in one co
 is never loaded again, so after any failure the job can simply be rerun.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,11 +18,13 @@ from airledger.operators.outcomes import load_outcomes
 from airledger.operators.timeline import SLICE, SlicedTimeline, running_sum
 from airledger.plans import TRIAL_TIME, trial_store
 from airledger.plans.refresh import append_load
-from airledger.sources.database import LAST_LOAD_ID, create_tables
+from airledger.sources.database import LAST_LOAD_ID, create_tables, last_load_id
 from airledger.sources.landing import Landing, LandingTables
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Snapshot, Store, Transaction
 
+logger = logging.getLogger(__name__)
+
 
 def atomic_load_refresh(
     store: Store,
@@ -70,6 +73,7 @@ def load(
     outcomes = outcomes.observe(seen, F.count("*").alias("uploads"), F.count_if(is_accepted).alias("accepted"))
     logged = transaction.append("load_log", outcomes.withColumn("loaded_at", time_literal(as_of)))
     transaction.marks[LAST_LOAD_ID] = last_before + seen.get["uploads"]
+    logger.info("Accepted %(accepted)d of %(uploads)d uploads", seen.get)
     if not seen.get["accepted"]:
         return
     accepted = logged.where(is_accepted).select(F.col("file_id").cast(checked.schema["file_id"].dataType), "load_id")
@@ -79,14 +83,6 @@ def load(
     append_load(transaction, sound_rows(lines), as_of)
 
 
-def last_load_id(snapshot: Snapshot) -> int:
-    """The greatest load number in use. Only the first load after an import has to search for it."""
-    if LAST_LOAD_ID in snapshot.marks:
-        return snapshot.marks[LAST_LOAD_ID]
-    used = snapshot.read("flights").select("load_id").union(snapshot.read("load_log").select("load_id"))
-    return used.select(F.max("load_id")).first()[0] or 0
-
-
 def _number(uploads: DataFrame, after: int) -> DataFrame:
     sliced = uploads.withColumn(SLICE, time_slice("landed_at", MINUTE))
     counted = SlicedTimeline([], ["landed_at", "file_id"]).running(sliced, load_id=running_sum(F.lit(1)))

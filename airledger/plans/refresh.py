@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.operators.joins import replace_by_key
 from airledger.operators.summary import add_up, as_totals, summary_row, tally
 from airledger.plans import TRIAL_TIME, trial_store
 from airledger.plans.setup import import_tables
+from airledger.schema import SUMMARY_ID
 from airledger.sources.database import TOTALS, create_tables, table_scan
 from airledger.sources.store import Store, Transaction
 
@@ -41,8 +42,10 @@ def append_load(transaction: Transaction, flights: DataFrame, as_of: datetime |
 
 
 def _publish(transaction: Transaction, totals: DataFrame, as_of: datetime | None) -> None:
+    """Store the totals and replace the summary row by its key, which is a constant and so needs no join."""
     summary = summary_row(transaction.replace(TOTALS, totals), as_of)
-    transaction.replace("flight_metrics", replace_by_key(transaction.read("flight_metrics"), summary, ["id"]))
+    other_rows = transaction.read("flight_metrics").where(F.col("id") != SUMMARY_ID)
+    transaction.replace("flight_metrics", other_rows.unionByName(summary))
 
 
 def refreshed_trial_store(spark: SparkSession, data_dir: str, as_of: datetime | None) -> Store:

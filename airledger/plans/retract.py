@@ -16,15 +16,19 @@ from airledger.plans.refresh import recompute_summary
 from airledger.plans.serve import summary_lookup
 from airledger.plans.setup import import_tables
 from airledger.schema import FIGURES
-from airledger.sources.database import TOTALS, create_tables, table_scan
+from airledger.sources.database import TOTALS, create_tables, last_load_id, table_scan
 from airledger.sources.store import Snapshot, Store
 
 
 def retract_loads(store: Store, loads: DataFrame, as_of: datetime | None = None) -> None:
-    """Remove the loads (``load_id``, ``reason``) and refresh the summary, in one commit. Safe to repeat."""
+    """Remove the loads (``load_id``, ``reason``) and refresh the summary, in one commit. Safe to repeat.
+
+    Numbers that haven't been given out yet are passed over, so that they can't hide a future load.
+    """
     as_of = wall_clock(as_of)
     with store.transaction() as transaction:
         create_tables(transaction)
+        loads = loads.where(F.col("load_id") <= last_load_id(transaction)).dropDuplicates(["load_id"])
         loads = loads.join(transaction.read("retracted_loads"), "load_id", "left_anti")
         if TOTALS in transaction and loads.isEmpty():
             return

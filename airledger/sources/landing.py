@@ -4,6 +4,7 @@ Both kinds list their uploads as ``file_id``, ``bucket``, ``object_key``, ``land
 true if the key lacks the wanted ending. Both fetch data lines with their ``file_id`` and ``line_no``.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from airledger.sources.folder import Folder
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import EVERY_NEW_FILE, read_tables
 
+logger = logging.getLogger(__name__)
+
 CSV = ".csv"
 GZIP_CSV = ".csv.gz"
 
@@ -113,6 +116,7 @@ class LandingFolder:
                 path = _damaged_archive(error)
                 if path is None or path in damaged:
                     raise
+                logger.warning("Reading again without the damaged archive %s", path)
                 damaged.append(path)
         if not damaged:
             return lines

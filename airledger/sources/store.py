@@ -8,6 +8,7 @@ One job at a time should write to a store. A job that finds its commit overtaken
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from airledger.sources.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 _PART = "part"
 _WHOLE = ""
 
@@ -145,6 +148,7 @@ class Store:
     def publish(self, transaction: Transaction) -> None:
         """The commit point. Raises ``FileExistsError`` if another job has committed in the meantime."""
         self._commits.write_new(_record_name(transaction.version), transaction.to_json())
+        logger.info("Committed version %d of %s", transaction.version, self.root.location)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed runs, which only readers of earlier snapshots can still need.

@@ -2,13 +2,14 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import airledger
 from airledger.crosscheck import duckdb_sql
-from tests.comparing import assert_matches_sql, side_by_side
+from tests.comparing import assert_matches_sql
 
 
 def stated_queries():
@@ -16,9 +17,26 @@ def stated_queries():
         module = importlib.import_module(found.name)
         for statement in sorted(Path(module.__file__).parent.glob("*.sql")):
             if run := getattr(module, f"run_{statement.stem}", None):
-                yield pytest.param(run, statement.stem, id=statement.stem)
+                yield statement.stem, run
 
 
-@pytest.mark.parametrize(("run", "name"), list(stated_queries()))
-def test_query_matches_its_sql(spark, all_inputs, run, name):
-    side_by_side(lambda folder: assert_matches_sql(run(spark, folder), duckdb_sql(name), folder), all_inputs)
+QUERIES = dict(stated_queries())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, all_inputs):
+    """Start the comparisons of all selected tests at once, since one alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), duckdb_sql(name), folder)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {name: [pool.submit(compare, name, folder) for folder in all_inputs] for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    for comparison in comparisons[name]:
+        comparison.result()

@@ -24,11 +24,12 @@ def run(store, capsys):
 
 def test_from_first_archive_to_a_stream_that_follows_the_store(run, store, inbox, tmp_path):
     assert run("summary")[0] == 1
-    land(inbox, "january.csv.gz", line())
+    land(inbox, "january.csv.gz", line(), at=NOON)
     exit_status, printed = run("bootstrap", inbox, "--as-of", "2024-02-01")
     assert (exit_status, json.loads(printed)["last_updated"]) == (0, "2024-02-01 00:00:00")
 
     run("feed", tmp_path / "feed")
+    run("upsert")
     land(inbox, "february.csv", line(), line())
     assert "loaded" in run("load", inbox)[1]
     run("feed", tmp_path / "feed")
@@ -36,6 +37,12 @@ def test_from_first_archive_to_a_stream_that_follows_the_store(run, store, inbox
     run("follow", "hourly_arrivals", tmp_path / "feed")
     assert tuples(store.snapshot().read("hourly_arrivals").select("arrivals")) == [(3,)]
     assert json.loads(run("summary")[1])["row_count"] == 3
+    run("upsert")
+    assert tuples(store.snapshot().read("current_flights").select("load_id")) == [(3,)]
+
+    run("retract", 1, 1, 99, "--reason", "wrong month")
+    assert tuples(store.snapshot().read("retracted_loads").drop("retracted_at")) == [(1, "wrong month", 1)]
+    assert json.loads(run("summary")[1])["row_count"] == 2
 
 
 def test_from_imported_tables_to_reports(run, spark, inbox, tmp_path):
@@ -45,7 +52,7 @@ def test_from_imported_tables_to_reports(run, spark, inbox, tmp_path):
     run("setup")
     run("import", tables)
     run("events", inbox, tables, "--bucket", "inbox")
-    for command in ("refresh", "retract-superseded", "compact", "dedupe", "sketch"):
+    for command in ("refresh", "reconcile", "retract-superseded", "compact", "dedupe", "sketch"):
         assert run(command)[0] == 0
     run("export", tmp_path / "export")
     assert (tmp_path / "export" / "month=2024-01").is_dir()

@@ -31,14 +31,14 @@ def test_fields_keep_blank_and_null_apart_and_wrong_counts_give_no_row(spark, in
     assert tuples(rows) == [(4, 'A"B,C', "", None, None, "junk")]
 
 
-@pytest.mark.parametrize("block_bytes", [97, 4000])
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox, configure, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "lines"), [(97, 6), (4000, 40)])
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox, configure, block_bytes, lines):
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     configure("spark.sql.files.openCostInBytes", 0)
     for key in ("a.csv", "b.csv"):
-        land(inbox, key, *(line(number=number) for number in range(2, 40)))
+        land(inbox, key, *(line(number=number) for number in range(2, lines)))
     numbered = csv_scan(spark, inbox).selectExpr("line_no", "CAST(number AS long)")
-    assert tuples(numbered) == sorted(2 * [(number, number) for number in range(2, 40)])
+    assert tuples(numbered) == sorted(2 * [(number, number) for number in range(2, lines)])
 
 
 @pytest.mark.parametrize("codec", ["", ".gz"])

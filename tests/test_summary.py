@@ -5,11 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from airledger.operators.summary import figures, tally
+from airledger.operators.summary import add_up, figures, tally
 from airledger.plans.incremental import incremental_summary, take_loads
 from airledger.plans.refresh import refresh_summary
 from airledger.plans.serve import NO_SUMMARY, serve_summary, summary_json
 from airledger.plans.setup import import_tables, set_up
+from airledger.sources.tables import read_table
 from tests.comparing import tuples
 from tests.making import AS_OF, flight, frame, table, write_tables
 
@@ -35,6 +36,12 @@ def test_blank_is_a_transponder_and_null_is_none(spark):
     assert figures(tally(flights)).first()["count_of_unique_transponders"] == 3
 
 
+@pytest.mark.parametrize("split", ["load_id", "day", "callsign"])
+def test_any_split_of_the_flights_adds_up_to_the_same_summary(spark, awkward_tables, split):
+    flights = read_table(spark, awkward_tables, "flights")
+    assert tuples(figures(add_up(tally(flights, [split])))) == tuples(figures(tally(flights)))
+
+
 def test_a_refresh_displaces_row_one_and_keeps_the_others(store, tmp_path):
     stale, other = (1, 99, None, 99, "OLD", None), (2, 7, None, None, "", AS_OF)
     tables = {"flights": [flight(destination=None)], "flight_metrics": [stale, other]}
