@@ -1,7 +1,8 @@
 """How many flights will arrive at each airport?
 
 The forecast is the network's traffic on that weekday times the airport's share of it. The first is a median over
-recent weeks, which a lost day or a repeated load doesn't move. The second favours recent days.
+recent weeks, which a lost day or a repeated load doesn't move. The second favours recent days. The busier an
+airport is, the more its own median for the weekday counts instead, since chance then blurs it less.
 """
 
 from datetime import date, timedelta
@@ -16,6 +17,7 @@ from airledger.sources.tables import read_table
 
 _RECENT_WEEKS = 5
 _SHARE_HALF_LIFE_DAYS = 21
+_DAILY_ARRIVALS_FOR_HALF_TRUST = 120
 
 
 def arrivals_forecast(flights: DataFrame, first_day: date = HELD_OUT_FROM, days: int = 14) -> DataFrame:
@@ -30,22 +32,24 @@ def arrivals_forecast(flights: DataFrame, first_day: date = HELD_OUT_FROM, days:
 def _forecast(history: DataFrame, first_day: date, days: int) -> DataFrame:
     (last_day,) = history.select(F.max("day")).first()
     age = F.datediff(F.lit(last_day).cast("date"), "day")
-    weekdays = (
-        history.where(age < 7 * _RECENT_WEEKS)
-        .groupBy("day")
-        .agg(F.sum("actual").alias("total"))
-        .groupBy(F.dayofweek("day").alias("weekday"))
-        .agg(F.median("total").alias("total"))
-    )
+    recent, weekday = history.where(age < 7 * _RECENT_WEEKS), F.dayofweek("day").alias("weekday")
+    daily_totals = recent.groupBy("day").agg(F.sum("actual").alias("total"))
+    network = daily_totals.groupBy(weekday).agg(F.median("total").alias("network"))
+    own = recent.groupBy("airport", weekday).agg(F.median("actual").alias("own"))
+
     weight = F.sum(F.col("actual") * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).alias("weight")
     share = F.col("weight") / history.agg(weight).scalar()
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
+    pooled = F.col("share") * F.zeroifnull("network")
+    trust = pooled / (pooled + _DAILY_ARRIVALS_FOR_HALF_TRUST)
     return (
         history.groupBy("airport")
         .agg(weight)
         .select("airport", share.alias("share"), F.explode(horizon).alias("day"))
-        .join(weekdays, F.dayofweek("day") == F.col("weekday"), "left")
-        .select("airport", "day", _poisson_median(F.col("share") * F.zeroifnull("total")).alias("forecast"))
+        .select("*", weekday)
+        .join(network, "weekday", "left")
+        .join(own, ["airport", "weekday"], "left")
+        .select("airport", "day", _poisson_median(trust * F.zeroifnull("own") + (1 - trust) * pooled).alias("forecast"))
     )
 
 

@@ -100,6 +100,14 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(flights):
     assert sum(abs(actual - guess) for *_, actual, guess in forecast) < 0.85 * naive_error
 
 
+def test_a_busy_airport_keeps_its_own_weekly_rhythm(spark):
+    days = spark.range(1, 36).select(F.date_sub(F.lit(HELD_OUT_FROM), F.col("id").cast("int")).alias("day"))
+    volumes = "stack(2, 'CITY', 2000, 'ISLE', if(dayofweek(day) = 2, 3000, 1000)) AS (destination, n)"
+    flights = days.selectExpr("day", volumes).select("*", F.explode(F.sequence(F.lit(1), "n")))
+    monday = tuples(arrivals_forecast(flights, days=1).select("airport", "forecast"))
+    assert monday == [("CITY", pytest.approx(2000, rel=0.03)), ("ISLE", pytest.approx(3000, rel=0.03))]
+
+
 def test_usage_clusters_are_tight_and_settled(flights):
     rows = tuples(aircraft_usage_clusters(flights))
     usage = select("""
