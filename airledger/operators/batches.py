@@ -9,7 +9,8 @@ from airledger.functions import ColumnOrName, as_column
 def split_in_order(rows: DataFrame, by: ColumnOrName, batches: int) -> list[DataFrame]:
     """Up to ``batches`` ranges of the whole number ``by``, of similar size, which together hold every row once.
 
-    Rows with the same number stay together, and a range on a stored column is pushed down to the scan.
+    The number is never null. Rows with the same one stay together, and a range on a stored column is pushed down
+    to the scan.
     """
     if batches < 2:
         return [rows]

@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             first = _first_label(salt=len(levels))
             arcs = edges.union(_turned(edges))
             near = arcs.selectExpr("target AS node", "explode(array(source, target)) AS label")
-            near = near.groupBy("node").agg(first)
+            near = scratch.save(near.groupBy("node").agg(first))
             levels.append(scratch.save(near.union(_passed_on(near, arcs)).groupBy("node").agg(first)))
             edges = _with_labels(edges, levels[-1]).selectExpr("source_label AS source", "target_label AS target")
 

@@ -70,9 +70,14 @@ def load(
     as_of, last_before = wall_clock(as_of), last_load_id(transaction)
     outcomes = load_outcomes(_number(uploads, after=last_before), checked, quarantine)
     is_accepted, seen = F.col("status") == status.LOADED, Observation()
-    outcomes = outcomes.observe(seen, F.count("*").alias("uploads"), F.count_if(is_accepted).alias("accepted"))
-    logged = transaction.append("load_log", outcomes.withColumn("loaded_at", time_literal(as_of)))
-    transaction.marks[LAST_LOAD_ID] = last_before + seen.get["uploads"]
+    outcomes = outcomes.withColumn("loaded_at", time_literal(as_of)).observe(
+        seen,
+        F.count("*").alias("uploads"),
+        F.count_if(is_accepted).alias("accepted"),
+        F.coalesce(F.max("load_id"), F.lit(last_before)).alias("last_load_id"),
+    )
+    logged = transaction.append("load_log", outcomes)
+    transaction.marks[LAST_LOAD_ID] = seen.get["last_load_id"]
     logger.info("Accepted %(accepted)d of %(uploads)d uploads", seen.get)
     if not seen.get["accepted"]:
         return

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.times import from_epoch_seconds
 from airledger.operators.lines import check_lines, data_lines, raw_rows, split_lines
@@ -105,23 +106,19 @@ class LandingFolder:
         return self._identify(files.selectExpr(*_FILE_COLUMNS).groupBy(self._upload()).agg(*times))
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        """A damaged archive gives one bad line in place of its text. Any other read error is raised."""
-        text = self._text(self.spark.read).where(_modified_like(uploads.where("NOT ignored")))
-        damaged = []
-        while True:
-            try:
-                lines = self.receive(text.where(~F.col("path").isin(damaged)), scratch).lines
-                break
-            except Py4JJavaError as error:
-                path = _damaged_archive(error)
-                if path is None or path in damaged:
-                    raise
-                logger.warning("Reading again without the damaged archive %s", path)
-                damaged.append(path)
+        """A damaged archive gives one bad line in place of its text. Any other read error is raised.
+
+        So is the loss of an upload since it was listed, which would otherwise pass for a file without lines.
+        """
+        wanted = uploads.where("NOT ignored")
+        (found, lines), damaged = self._receive_readable(_modified_like(wanted), scratch)
+        without_text = wanted.join(found, "file_id", "left_anti")
+        if not without_text.isEmpty() and (lost := without_text.join(self.uploads(), "file_id", "left_anti").first()):
+            raise FileNotFoundError(f"{lost['object_key']} was removed or replaced during the load. Run it again.")
         if not damaged:
             return lines
         broken = self.spark.createDataFrame(zip(damaged), "path string").select(self._upload())
-        stand_ins = uploads.join(broken, "upload", "left_semi").selectExpr(
+        stand_ins = wanted.join(broken, "upload", "left_semi").selectExpr(
             "file_id", "object_key", "1L AS line_no", "'' AS line", "'file: damaged_archive' AS problems"
         )
         return lines.unionByName(stand_ins, allowMissingColumns=True)
@@ -162,7 +159,20 @@ class LandingFolder:
         )
         return Delivery(blocks.select(*UPLOAD_COLUMNS).distinct(), data_lines(lines))
 
-    def _text(self, reader) -> DataFrame:
+    def _receive_readable(self, files: Column, scratch: Scratch) -> tuple[Delivery, list[str]]:
+        """Receive the files that meet a condition, starting over without each archive that proves damaged."""
+        text, damaged = self._text(self.spark.read).where(files), []
+        while True:
+            try:
+                return self.receive(text.where(~F.col("path").isin(damaged)), scratch), damaged
+            except Py4JJavaError as error:
+                path = _damaged_archive(error)
+                if path is None or path in damaged:
+                    raise
+                logger.warning("Reading again without the damaged archive %s", path)
+                damaged.append(path)
+
+    def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         names = f"{{*{self.suffix},part-*[0-9]{self._codec}}}"
         text = reader.text(self.folder.location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
         text = text.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS line")

@@ -66,3 +66,14 @@ def test_fetching_leaves_other_files_unopened(spark, inbox, monkeypatch, most_fi
     folder = LandingFolder(spark, inbox, GZIP_CSV)
     lines = folder.fetch(folder.uploads().where("object_key < 'u'"), Scratch(spark))
     assert tuples(lines.select("object_key")) == [("a.csv.gz",), ("b.csv.gz",)]
+
+
+def test_an_upload_replaced_after_the_listing_is_not_taken_for_an_empty_one(spark, inbox):
+    land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 1))
+    land(inbox, "empty.csv.gz", header=None)
+    folder, scratch = LandingFolder(spark, inbox, GZIP_CSV), Scratch(spark)
+    listed = scratch.save(folder.uploads())
+    assert folder.fetch(listed, scratch).count() == 1
+    land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 2))
+    with pytest.raises(FileNotFoundError, match="a.csv.gz"):
+        folder.fetch(listed, scratch)
