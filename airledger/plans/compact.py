@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.pruning import possibly_among
 from airledger.plans import trial_store
 from airledger.plans.retract import retract_superseded_loads
 from airledger.plans.setup import import_tables
 from airledger.schema import FLIGHT_COLUMNS
-from airledger.sources.database import table_scan
-from airledger.sources.store import Store
+from airledger.sources.database import create_tables, without_retracted
+from airledger.sources.folder import Folder
+from airledger.sources.store import Snapshot, Store, part_of_row
 from airledger.sources.tables import read_table
 
 DISTINCT_FLIGHTS = "distinct_flights"
@@ -27,16 +29,39 @@ def dedupe_flights(store: Store, flights: DataFrame) -> None:
         transaction.replace(DISTINCT_FLIGHTS, distinct_flights(flights))
 
 
-def compact(store: Store) -> None:
-    """Fold the many small folders of a store into few large files, without the rows of retracted loads.
+def compact(store: Store, small_bytes: int = 2**30) -> None:
+    """Fold the small writes of a store's tables into one, and drop the rows of retracted loads for good.
 
-    Readers see the same rows before and after. The flights aren't shuffled: Spark packs small files into
-    full-sized tasks as it reads them.
+    Readers see the same rows before and after. Large writes without retracted rows are left alone, so the cost
+    follows what has changed and not the size of the store.
     """
     with store.transaction() as transaction:
-        for table in ("flights", "load_log", "quarantine", "retracted_loads"):
-            if transaction.folders(table):
-                transaction.replace(table, table_scan(transaction, table))
+        create_tables(transaction)
+        if parts := _small_parts(transaction, "flights", small_bytes) | _parts_with_retracted_rows(transaction):
+            kept = without_retracted(transaction, transaction.read("flights", parts))
+            transaction.replace("flights", kept, parts=parts)
+        for table in ("load_log", "quarantine", "retracted_loads"):
+            if parts := _small_parts(transaction, table, small_bytes):
+                transaction.replace(table, transaction.read(table, parts), parts=parts)
+
+
+def _small_parts(snapshot: Snapshot, table: str, small_bytes: int) -> set[str]:
+    """The parts that are worth folding together, which one alone isn't."""
+
+    def size(part: str) -> int:
+        return sum(Folder(snapshot.spark, location).size() for location in snapshot.folders(table, [part]))
+
+    small = {part for part in snapshot.parts(table) if size(part) < small_bytes}
+    return small if len(small) > 1 else set()
+
+
+def _parts_with_retracted_rows(snapshot: Snapshot) -> set[str]:
+    if not snapshot.parts("flights"):
+        return set()
+    located = snapshot.read("flights").select("load_id", part_of_row().alias("part"))
+    retracted = snapshot.read("retracted_loads").select("load_id")
+    found = located.where(possibly_among(retracted)).join(retracted, "load_id", "left_semi")
+    return {part for (part,) in found.select("part").distinct().collect()}
 
 
 def run_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:

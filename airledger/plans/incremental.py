@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.pruning import possibly_among
 from airledger.plans.refresh import extend_summary
 from airledger.plans.serve import summary_lookup
 from airledger.schema import FIGURES, FLIGHT_METRICS
@@ -21,7 +22,7 @@ TAKEN_LOADS = "taken_loads"
 def take_loads(store: Store, flights: DataFrame, offered: DataFrame, as_of: datetime | None = None) -> None:
     """Add to the summary those loads in ``offered.load_id`` that it doesn't cover yet, in any order.
 
-    The range of the new load numbers is pushed down to the scan, so the files of other loads are skipped.
+    The new load numbers are pushed down to the scan, so the files of other loads are skipped.
     """
     offered = offered.select("load_id").distinct()
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
@@ -30,12 +31,10 @@ def take_loads(store: Store, flights: DataFrame, offered: DataFrame, as_of: date
         transaction.create("flight_metrics", FLIGHT_METRICS)
         transaction.create(TAKEN_LOADS, offered.schema)
         new = offered.join(transaction.read(TAKEN_LOADS), "load_id", "left_anti")
-        new, span = scratch.save_and_measure(new, first=F.min("load_id"), last=F.max("load_id"))
-        if span["first"] is None and TOTALS in transaction:
-            return
-        in_span = flights.where(F.col("load_id").between(span["first"], span["last"]))
-        transaction.append(TAKEN_LOADS, new)
-        extend_summary(transaction, in_span.join(new, "load_id", "left_semi"), as_of)
+        new, found = scratch.save_and_measure(new, loads=F.count("*"))
+        if found["loads"] or TOTALS not in transaction:
+            transaction.append(TAKEN_LOADS, new)
+            extend_summary(transaction, flights.where(possibly_among(new)).join(new, "load_id", "left_semi"), as_of)
 
 
 def incremental_summary(snapshot: Snapshot) -> DataFrame:

@@ -14,6 +14,8 @@ from airledger.sources.database import LAST_LOAD_ID, TOTALS, create_tables, tabl
 from airledger.sources.store import Snapshot, Store
 from airledger.sources.tables import read_table, table_path
 
+_DATA_TABLES = ("flights", "flight_metrics")
+
 
 def set_up(store: Store) -> None:
     """Create the database and its tables if they are missing. Safe to repeat."""
@@ -46,8 +48,8 @@ def import_tables(store: Store, data_dir: str, tables: Sequence[str], copy: bool
             transaction.replace("flight_metrics", replace_by_key(transaction.read("flight_metrics"), metrics, ["id"]))
 
 
-def describe_tables(snapshot: Snapshot, tables: Sequence[str] = ("flights", "flight_metrics")) -> DataFrame:
-    """One row per declared column of the stored tables, with its type, its limits and its table's row count."""
+def describe_tables(snapshot: Snapshot) -> DataFrame:
+    """One row per stored column, other than bookkeeping, with its type, its limits and its table's row count."""
 
     def describe(table: str) -> DataFrame:
         declared = [field for field in snapshot.schema(table) if not field.metadata.get("bookkeeping")]
@@ -55,7 +57,7 @@ def describe_tables(snapshot: Snapshot, tables: Sequence[str] = ("flights", "fli
         size = table_scan(snapshot, table).agg(F.count("*").alias("table_rows"))
         return size.select(F.lit(table).alias("table_name"), F.inline(columns), "table_rows")
 
-    return reduce(DataFrame.unionByName, map(describe, tables))
+    return reduce(DataFrame.unionByName, (describe(table) for table in snapshot.tables() if table in _DATA_TABLES))
 
 
 def _describe_column(field: StructField, position: int) -> Column:

@@ -28,14 +28,18 @@ def table_scan(snapshot: Snapshot, table: str) -> DataFrame:
     ``flights`` lacks the loads that were retracted. ``flight_loads`` is a view of the loads that succeeded.
     """
     if table == "flights":
-        stored = snapshot.read(table)
-        return stored.join(snapshot.read("retracted_loads"), "load_id", "left_anti").select(stored.columns)
+        return without_retracted(snapshot, snapshot.read(table))
     if table == "flight_loads":
         loaded = snapshot.read("load_log").where(F.col("status") == status.LOADED)
         return loaded.select("load_id", "object_key", "loaded_at")
     return snapshot.read(table)
 
 
+def without_retracted(snapshot: Snapshot, flights: DataFrame) -> DataFrame:
+    """Those stored flights whose load hasn't been taken back."""
+    return flights.join(snapshot.read("retracted_loads"), "load_id", "left_anti").select(flights.columns)
+
+
 def last_load_id(snapshot: Snapshot) -> int:
     """The greatest load number in use. Only the first load after an import has to search for it."""
     if LAST_LOAD_ID in snapshot.marks:

@@ -31,6 +31,10 @@ class Folder:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._entry(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """The names of the entries, or of those that start with ``prefix``."""
         entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else ()

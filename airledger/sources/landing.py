@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.times import from_epoch_seconds
 from airledger.operators.lines import check_lines, data_lines, raw_rows, split_lines
+from airledger.operators.pruning import possibly_among
 from airledger.sources.folder import Folder
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import EVERY_NEW_FILE, read_tables
@@ -29,7 +30,6 @@ GZIP_CSV = ".csv.gz"
 UPLOAD_COLUMNS = ("file_id", "bucket", "object_key", "landed_at", "ignored")
 
 _LINES_PER_CHUNK = 4096
-_MOST_FILE_TIMES = 10_000
 _FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
 
 # How Spark names a file that it failed to read, and how the gzip decoders complain of a damaged archive.
@@ -111,7 +111,9 @@ class LandingFolder:
         So is the loss of an upload since it was listed, which would otherwise pass for a file without lines.
         """
         wanted = uploads.where("NOT ignored")
-        (found, lines), damaged = self._receive_readable(_modified_like(wanted), scratch)
+        # Spark applies this condition to its file listing, so the files of earlier runs aren't even opened.
+        their_files = possibly_among(wanted.select(F.explode("file_times").alias("modified")))
+        (found, lines), damaged = self._receive_readable(their_files, scratch)
         without_text = wanted.join(found, "file_id", "left_anti")
         if not without_text.isEmpty() and (lost := without_text.join(self.uploads(), "file_id", "left_anti").first()):
             raise FileNotFoundError(f"{lost['object_key']} was removed or replaced during the load. Run it again.")
@@ -196,15 +198,6 @@ class LandingFolder:
         )
 
 
-def _modified_like(uploads: DataFrame) -> Column:
-    """A condition that the uploads' files meet. Spark applies it to its listing, so other files aren't opened."""
-    times = uploads.select(F.explode("file_times").alias("modified"))
-    listed = [str(time) for (time,) in times.take(_MOST_FILE_TIMES + 1)]
-    if len(listed) > _MOST_FILE_TIMES:
-        return F.col("modified").between(*times.select(F.min("modified"), F.max("modified")).first())
-    return F.expr(f"modified IN ({', '.join(listed)})" if listed else "false")
-
-
 def _damaged_archive(error: Py4JJavaError) -> str | None:
     """The path, as a scan spells it, of the archive whose damage caused the error; None for any other error."""
     message = str(error)

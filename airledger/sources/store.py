@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.sources.folder import Folder
@@ -21,7 +22,7 @@ from airledger.sources.folder import Folder
 logger = logging.getLogger(__name__)
 
 _PART = "part"
-_WHOLE = ""
+_ATTACHED = ""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,6 +30,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def part_of_row() -> Column:
+    """For a row just read from a table whose parts are its writes, the label of its part."""
+    return F.regexp_extract("_metadata.file_path", r"/(\d{8}-\p{XDigit}{32})/[^/]+$", 1)
+
+
 class Snapshot:
     """The tables as one commit left them.
 
@@ -90,20 +96,21 @@ class Transaction(Snapshot):
 
     def attach(self, table: str, location: str) -> None:
         """Count existing Parquet files as rows of the table, without copying them. They must not change."""
-        self._tables[table]["parts"].setdefault(_WHOLE, []).append(Folder(self.spark, location).location)
+        self._tables[table]["parts"].setdefault(_ATTACHED, []).append(Folder(self.spark, location).location)
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Add rows to a table, created if need be, and return them as read back.
 
-        ``part`` is a date or a number that divides the table into parts.
+        ``part`` is a date or a number that divides the table into parts. Without it each write is a part of its own.
         """
         self.create(table, rows.schema)
         rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema(table)))
-        folder = f"{table}/{self.version:08d}-{uuid.uuid4().hex}"
+        write = f"{self.version:08d}-{uuid.uuid4().hex}"
+        folder = f"{table}/{write}"
         location = self._root.child(folder)
         if part is None:
             rows.write.parquet(location)
-            written = {_WHOLE: folder}
+            written = {write: folder}
         else:
             rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(location)
             names = Folder(self.spark, location).names(f"{_PART}=")

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -30,7 +31,7 @@ def comparisons(request, spark, all_inputs):
     def compare(name, folder):
         assert_matches_sql(QUERIES[name](spark, folder), duckdb_sql(name), folder)
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {name: [pool.submit(compare, name, folder) for folder in all_inputs] for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -40,3 +41,9 @@ def comparisons(request, spark, all_inputs):
 def test_query_matches_its_sql(comparisons, name):
     for comparison in comparisons[name]:
         comparison.result()
+
+
+def test_no_statement_goes_unused():
+    statements = {path.stem: path.read_text() for path in Path(airledger.__file__).parent.rglob("*.sql")}
+    included = set(re.findall(r"{{(\w+)}}", "".join(statements.values())))
+    assert set(statements) == set(QUERIES) | included

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from airledger.operators import pruning
 from airledger.sources import landing
 from airledger.sources.landing import GZIP_CSV, LandingFolder, csv_scan, gzip_csv_scan
 from airledger.sources.scratch import Scratch
@@ -58,7 +59,7 @@ def test_bytes_that_are_not_utf8_are_a_problem(spark, inbox):
 
 @pytest.mark.parametrize("most_file_times", [1, 10])
 def test_fetching_leaves_other_files_unopened(spark, inbox, monkeypatch, most_file_times):
-    monkeypatch.setattr(landing, "_MOST_FILE_TIMES", most_file_times)
+    monkeypatch.setattr(pruning, "MOST_LISTED", most_file_times)
     land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 1))
     land(inbox, "b.csv.gz", line(), at=datetime(2024, 1, 2))
     (inbox / "unwanted.csv.gz").write_text("reading this would fail")

@@ -40,6 +40,19 @@ def test_retraction_rewrites_no_flights_and_later_loads_build_on_it(spark, store
     assert tuples(retraction_report(store.snapshot())) == [(1, 2, 3, flight()["lastseen"], 1, "KLAX")]
 
 
+def test_compaction_leaves_large_writes_without_retracted_rows_alone(spark, store):
+    with store.transaction() as transaction:
+        for load_ids in ([1, 2], [3]):
+            transaction.append("flights", table(spark, "flights", [flight(load_id=number) for number in load_ids]))
+    retract_loads(store, frame(spark, "load_id reason", [(1, "wrong file")]))
+    before = store.snapshot()
+    compact(store, small_bytes=0)
+    compact(store, small_bytes=0)
+    assert store.snapshot().version == before.version + 1
+    assert tuples(store.snapshot().read("flights").select("load_id")) == [(2,), (3,)]
+    assert len(set(store.snapshot().folders("flights")) & set(before.folders("flights"))) == 1
+
+
 def test_a_retracted_load_supersedes_nothing(spark, store, tmp_path):
     import_reloaded_key(store, tmp_path)
     retract_loads(store, frame(spark, "load_id reason", [(3, "wrong file")]))
