@@ -38,6 +38,12 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return add_seconds(F.expr(_EPOCH), as_column(seconds))
 
 
+def whole_second(time: ColumnOrName) -> Column:
+    """The time without its fraction of a second."""
+    seconds = F.extract(F.lit("second"), as_column(time))
+    return add_seconds(time, F.floor(seconds) - seconds)
+
+
 def time_slice(time: ColumnOrName, seconds: int) -> Column:
     """The number of the slice that holds ``time``, when all time is cut into slices of equal length."""
     return F.floor(epoch_seconds(time) / seconds)

@@ -1,42 +1,74 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+No group is sorted whole. A histogram tells which bin holds each wanted rank. While such a bin is too full for one
+task, it gets a finer histogram of its own. A last pass counts the values in the wanted bins only, and ranks them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from airledger.sources.scratch import Scratch
+
+MOST_VALUES_RANKED = 100_000
+
+_EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS size")
 
-from airledger.sources.scratch import materialize
+# Halving keeps the span of huge values finite. The highest value gets a bin of its own, so every pass makes progress.
+_FINER_BIN = "if(value = high, -1, floor(4096 * try_divide(value / 2 - low / 2, high / 2 - low / 2)))"
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str, bin_width: float, **percents: int) -> DataFrame:
     """Per group: the number ``n`` of its values, their ``mean``, and one exact quantile per keyword.
 
-    A quantile is the value at rank ``ceil(n * percent / 100)``. Null values are left out, and the ``by`` columns
-    are never null.
-
-    No group is sorted whole. A first pass builds a histogram, which tells the bin that holds each wanted rank. A
-    second pass counts the values of those bins only, and ranks them. ``bin_width`` decides how the work is divided
-    between the passes, never the result.
+    A quantile is the value at rank ``ceil(n * percent / 100)``. Values are finite, null ones are left out, and the
+    ``by`` columns are never null. ``bin_width``, that of the first histogram, affects only the number of passes.
     """
-    rows = rows.where(F.col(value).isNotNull()).select(*by, value, F.floor(F.col(value) / bin_width).alias("bin"))
-    group = Window.partitionBy(*by)
+    values = rows.select(*by, F.col(value).alias("value")).where("value IS NOT NULL")
     ranks = {name: f"(n * {percent:d} + 99) div 100" for name, percent in percents.items()}
-    wanted_bins = (
-        rows.groupBy(*by, "bin")
-        .agg(F.count("*").alias("size"), F.sum(F.col(value).cast("double")).alias("sum"))
-        .withColumns({"n": F.sum("size").over(group), "sum": F.sum("sum").over(group)})
-        .withColumn("before", F.sum("size").over(group.orderBy("bin")) - F.col("size"))
-        .where(" OR ".join(f"{rank} BETWEEN before + 1 AND before + size" for rank in ranks.values()))
-    )
+    is_wanted = " OR ".join(f"{rank} BETWEEN before + 1 AND before + size" for rank in ranks.values())
+    whole_numbers = isinstance(values.schema["value"].dataType, IntegralType)
+    distinct_at_most = "least(size, high - low + 1)" if whole_numbers else "if(low < high, size, 1)"
+
+    scratch, bins = Scratch(rows.sparkSession), _first_bins(values, by, bin_width)
+    while True:
+        wanted, found = scratch.save_and_measure(bins.where(is_wanted), fullest=F.max(F.expr(distinct_at_most)))
+        candidates = values.join(wanted, list(by)).where("value BETWEEN low AND high")
+        if (found["fullest"] or 0) <= MOST_VALUES_RANKED:
+            break
+        bins = _split_bins(candidates, by, _FINER_BIN)
+
+    picks = (F.expr(f"min(if(before + size >= {rank}, low, NULL))").alias(name) for name, rank in ranks.items())
+    ranked = _split_bins(candidates, by, "value")
+    return ranked.groupBy(*by).agg(F.first("n").alias("n"), F.first("mean").alias("mean"), *picks)
+
+
+def _first_bins(values: DataFrame, by: Sequence[str], width: float) -> DataFrame:
+    """Bins with their ``low`` and ``high`` value, their ``size``, and the number of values ``before`` them."""
+    group = Window.partitionBy(*by)
     return (
-        rows.join(materialize(wanted_bins), [*by, "bin"])
-        .groupBy(*by, "bin", value)
-        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("n", "sum", "before")))
-        .withColumn("reached", F.col("before") + F.sum("copies").over(Window.partitionBy(*by, "bin").orderBy(value)))
-        .groupBy(*by)
-        .agg(
-            F.expr("first(n) AS n"),
-            F.expr("first(sum / n) AS mean"),
-            *(F.expr(f"min(if(reached >= {rank}, `{value}`, NULL))").alias(name) for name, rank in ranks.items()),
+        values.groupBy(*by, F.floor(F.col("value") / width))
+        .agg(*map(F.expr, _EXTENT), F.expr("sum(CAST(value AS double)) AS total"))
+        .select(
+            *by,
+            "low",
+            "high",
+            "size",
+            (F.sum("size").over(group.orderBy("low")) - F.col("size")).alias("before"),
+            F.sum("size").over(group).alias("n"),
+            (F.sum("total").over(group) / F.sum("size").over(group)).alias("mean"),
         )
     )
+
+
+def _split_bins(candidates: DataFrame, by: Sequence[str], finer_bin: str) -> DataFrame:
+    """Divide the bin that each value is joined to. Within a group, a bin is known by its ``before``."""
+    in_order = Window.partitionBy(*by, "before").orderBy("low")
+    return (
+        candidates.groupBy(*by, "before", F.expr(finer_bin).alias("finer"))
+        .agg(*map(F.expr, _EXTENT), F.first("n").alias("n"), F.first("mean").alias("mean"))
+        .withColumn("before", F.col("before") + F.sum("size").over(in_order) - F.col("size"))
+        .drop("finer")
+    )

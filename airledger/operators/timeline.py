@@ -4,6 +4,7 @@ A window puts all rows of a key in one task. :class:`SlicedTimeline` gives the s
 slices, and :func:`along_timelines` uses it for just the keys that need it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions import ColumnOrName
-from airledger.functions.times import HOUR, time_slice
+from airledger.functions.times import DAY, HOUR, time_slice
 
 SLICE = "_slice"
 _LANE = "_lane"
 _OPENS_SLICE = "_opens_slice"
+_TYPICAL_HISTORY_SECONDS = 90 * DAY
 
 HOT_KEY_ROWS = 20_000
 """Keys with more rows than this are sliced."""
@@ -138,14 +140,19 @@ def along_timelines(
 ) -> DataFrame:
     """Run ``work`` on the timeline of every key. The key is never null, and ``order`` starts with a time.
 
-    One count over the key column finds the hot keys, such as the default address that many aircraft send. Their
-    rows are sliced by the hour. All other rows are shuffled just once, however many steps ``work`` takes.
+    One count over the key column finds the hot keys, such as the default address that many aircraft send, and only
+    their rows are sliced. All other rows are shuffled just once, however many steps ``work`` takes.
     """
     sizes = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot_keys = [row[key] for row in sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    hot_keys = dict(sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS))
     if not hot_keys:
         return work(rows.repartition(key), Timeline([key], order))
-    is_hot = F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isin(*hot_keys)
+    sliced = rows.where(is_hot).withColumn(SLICE, time_slice(order[0], _slice_seconds(max(hot_keys.values()))))
     ordinary = work(rows.where(~is_hot).repartition(key), Timeline([key], order))
-    hot = work(rows.where(is_hot).withColumn(SLICE, time_slice(order[0], HOUR)), SlicedTimeline([key], order))
-    return ordinary.unionByName(hot.drop(SLICE))
+    return ordinary.unionByName(work(sliced, SlicedTimeline([key], order)).drop(SLICE))
+
+
+def _slice_seconds(key_rows: int) -> int:
+    """An hour, or less for a huge key: work is most even with about as many slices as each has rows."""
+    return min(HOUR, math.ceil(_TYPICAL_HISTORY_SECONDS / math.sqrt(key_rows)))

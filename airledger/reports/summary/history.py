@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger import status
 from airledger.functions.flights import code, transponder
-from airledger.functions.times import DAY, seconds_between, time_literal, time_slice
+from airledger.functions.times import DAY, seconds_between, time_literal, time_slice, whole_second
 from airledger.operators.joins import as_of_join
 from airledger.operators.summary import standing
 from airledger.operators.timeline import SLICE, SlicedTimeline, running_max, running_min, running_sum
@@ -39,7 +39,9 @@ def summary_at_request(summary_requests: DataFrame, flights: DataFrame, flight_l
     loads = flight_loads.select("load_id", F.col("loaded_at").alias("step"))
     history = _figures_after_each_step(flights, loads, time_slice("step", DAY))
     versions = history.select(F.col("step").alias("last_updated"), *FIGURES)
-    return as_of_join(summary_requests, versions, [], at="requested_at", valid_from="last_updated").select(
+    # Loads commit at whole seconds, so the requests of one second share an answer, however many they are.
+    requests = summary_requests.withColumn("requested_at", whole_second("requested_at"))
+    return as_of_join(requests, versions, [], at="requested_at", valid_from="last_updated").select(
         "request_id",
         F.when(F.col("last_updated").isNull(), status.NOT_FOUND).otherwise(status.OK).alias("status_code"),
         *FIGURES,

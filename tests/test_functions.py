@@ -73,6 +73,7 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     skipped = datetime(2024, 3, 10, 2, 30)
     assert_maps(spark, times.epoch_seconds, {skipped: 1710037800})
     assert_maps(spark, times.from_epoch_seconds, {1710037800: skipped, -1: datetime(1969, 12, 31, 23, 59, 59)})
+    assert_maps(spark, times.whole_second, {skipped + timedelta(seconds=0.999999): skipped})
     assert_maps(spark, times.time_text, {skipped: "2024-03-10 02:30:00"})
     assert_maps(spark, times.week_of, {skipped: date(2024, 3, 4)})
     assert_maps(spark, lambda time: times.add_seconds(time, 3600), {skipped - timedelta(hours=1): skipped})

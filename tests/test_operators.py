@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.crosscheck import duckdb_sql
+from airledger.operators import quantiles
 from airledger.operators.batches import split_in_order
 from airledger.operators.intervals import look_ahead, merge_sessions
 from airledger.operators.joins import as_of_join, replace_by_key
@@ -59,11 +60,13 @@ def test_slicing_hot_transponders_changes_no_report(spark, awkward_tables, repor
     side_by_side(check, [awkward_tables, supplied_tables("sf0.01")])
 
 
-@pytest.mark.parametrize("bin_width", [0.001, 3, 1e9])
-def test_quantiles_do_not_depend_on_the_bin_width(spark, bin_width):
+@pytest.mark.parametrize(("bin_width", "most_ranked"), [(0.001, 1000), (3, 1000), (1e9, 1000), (1e9, 1)])
+def test_quantiles_do_not_depend_on_the_bins(spark, monkeypatch, bin_width, most_ranked):
+    monkeypatch.setattr(quantiles, "MOST_VALUES_RANKED", most_ranked)
     random = Random(2)
     rows = [(random.choice("aaaaab"), random.choice([None, 1.0, random.gauss(0, 20)])) for _ in range(500)]
     rows += [("lone", 4.0), ("void", None)]
+    rows += [("extreme", value) for value in (0.0, 5e-324, 1e-9, 7.0, 1e300, 1e301)]
     groups = defaultdict(list)
     for key, value in in_order(row for row in rows if row[1] is not None):
         groups[key].append(value)
