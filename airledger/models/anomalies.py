@@ -1,6 +1,6 @@
 """Which flights should someone look at?
 
-Each flight is compared with its peers on three counts. A deviation is measured in spreads from the peers' median,
+Each flight is compared with its peers on four counts. A deviation is measured in spreads from the peers' median,
 on a logarithmic scale, so half as long is as odd as twice as long. Medians and quartiles keep the odd flights
 themselves from shifting what counts as usual.
 """
@@ -32,6 +32,7 @@ _COMPARISONS = (
     _Comparison("duration_for_route", "route", "seconds", 0.05),
     _Comparison("distance_for_route", "route", "km", 0.05),
     _Comparison("duration_for_aircraft", "aircraft", "seconds", 0.4),
+    _Comparison("speed_for_aircraft", "aircraft", "speed", 0.2),
 )
 
 # Added before taking logarithms, so that a few minutes or kilometres don't make a short hop look odd.
@@ -54,7 +55,7 @@ def flight_anomaly_scores(flights: DataFrame) -> DataFrame:
     deviations = {name: F.expr(f"({measure} - {name}.median) / {name}.spread") for name, _, measure, _ in _COMPARISONS}
     largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in deviations))
     return scored.withColumns(deviations).select(
-        *rows.drop("seconds", "km", "route", "aircraft").columns,
+        *rows.drop("seconds", "km", "speed", "route", "aircraft").columns,
         *deviations,
         F.sqrt(sum(F.zeroifnull(name) ** 2 for name in deviations)).alias("score"),
         F.when(largest["size"] > 0, largest["name"]).alias("reason"),
@@ -62,6 +63,7 @@ def flight_anomaly_scores(flights: DataFrame) -> DataFrame:
 
 
 def _features(flights: DataFrame) -> DataFrame:
+    """What tells a flight apart, the logarithms of its measures, and its groups of peers."""
     return flights.select(
         transponder(),
         callsign(),
@@ -74,7 +76,7 @@ def _features(flights: DataFrame) -> DataFrame:
         F.log(track_km() + _SLACK_KM).alias("km"),
         F.when(has_route(), F.struct(code("origin"), code("destination"))).alias("route"),
         F.when(is_known("icao24"), transponder()).alias("aircraft"),
-    )
+    ).withColumn("speed", F.col("km") - F.col("seconds"))
 
 
 def _usual(rows: DataFrame, peers: str, comparisons: list[_Comparison]) -> DataFrame:

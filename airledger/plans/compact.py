@@ -1,4 +1,4 @@
-"""Rewrite the append-only flights into a tidier form."""
+"""Rewrite append-only tables into a tidier form."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from airledger.plans.setup import import_tables
 from airledger.schema import FLIGHT_COLUMNS
 from airledger.sources.database import create_tables, without_retracted
 from airledger.sources.folder import Folder
-from airledger.sources.store import Snapshot, Store, part_of_row
+from airledger.sources.store import Snapshot, Store, Transaction, part_of_row
 from airledger.sources.tables import read_table
 
 DISTINCT_FLIGHTS = "distinct_flights"
+SMALL_BYTES = 2**30
 
 
 def distinct_flights(flights: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def dedupe_flights(store: Store, flights: DataFrame) -> None:
         transaction.replace(DISTINCT_FLIGHTS, distinct_flights(flights))
 
 
-def compact(store: Store, small_bytes: int = 2**30) -> None:
+def compact(store: Store, small_bytes: int = SMALL_BYTES) -> None:
     """Fold the small writes of a store's tables into one, and drop the rows of retracted loads for good.
 
     Readers see the same rows before and after. Large writes without retracted rows are left alone, so the cost
@@ -37,22 +38,20 @@ def compact(store: Store, small_bytes: int = 2**30) -> None:
     """
     with store.transaction() as transaction:
         create_tables(transaction)
-        if parts := _small_parts(transaction, "flights", small_bytes) | _parts_with_retracted_rows(transaction):
+        if parts := _parts_with_retracted_rows(transaction):
             kept = without_retracted(transaction, transaction.read("flights", parts))
             transaction.replace("flights", kept, parts=parts)
-        for table in ("load_log", "quarantine", "retracted_loads"):
-            if parts := _small_parts(transaction, table, small_bytes):
-                transaction.replace(table, transaction.read(table, parts), parts=parts)
+        fold_small_writes(transaction, small_bytes)
 
 
-def _small_parts(snapshot: Snapshot, table: str, small_bytes: int) -> set[str]:
-    """The parts that are worth folding together, which one alone isn't."""
-
-    def size(part: str) -> int:
-        return sum(Folder(snapshot.spark, location).size() for location in snapshot.folders(table, [part]))
-
-    small = {part for part in snapshot.parts(table) if size(part) < small_bytes}
-    return small if len(small) > 1 else set()
+def fold_small_writes(transaction: Transaction, small_bytes: int = SMALL_BYTES) -> None:
+    """Merge each table's small writes. Spark packs small files into full-sized tasks, so there is no shuffle."""
+    for table in transaction.tables():
+        writes = transaction.writes(table)
+        sizes = (Folder(transaction.spark, location).size() for location in transaction.folders(table, writes))
+        small = [write for write, size in zip(writes, sizes) if size < small_bytes]
+        if len(small) > 1:
+            transaction.replace(table, transaction.read(table, small), parts=small)
 
 
 def _parts_with_retracted_rows(snapshot: Snapshot) -> set[str]:

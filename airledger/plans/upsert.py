@@ -18,8 +18,8 @@ def upsert_by_week(
 ) -> None:
     """Rewrite the weeks that ``changes`` touch and leave all others alone.
 
-    ``merge`` gets the stored rows of those weeks together with the changes, and gives one row per key. All rows of
-    a key must have the same ``time``.
+    ``merge`` gets the stored rows of those weeks together with the changes, and gives the rows to keep. It may
+    only merge rows that have the same ``time``.
     """
     transaction.create(table, changes.schema)
     if weeks := weeks_in(changes, time):

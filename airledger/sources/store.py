@@ -9,6 +9,7 @@ One job at a time should write to a store. A job that finds its commit overtaken
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 _PART = "part"
 _ATTACHED = ""
+_WRITE = r"\d{8}-[0-9a-f]{32}"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,7 +34,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def part_of_row() -> Column:
     """For a row just read from a table whose parts are its writes, the label of its part."""
-    return F.regexp_extract("_metadata.file_path", r"/(\d{8}-\p{XDigit}{32})/[^/]+$", 1)
+    return F.regexp_extract("_metadata.file_path", f"/({_WRITE})/[^/]+$", 1)
 
 
 class Snapshot:
@@ -63,6 +65,10 @@ class Snapshot:
         """The labels of the table's parts, which can be read and replaced one by one."""
         return sorted(self._tables[table]["parts"])
 
+    def writes(self, table: str) -> list[str]:
+        """The labels of those parts that are single writes, and so can be merged at will."""
+        return [label for label in self.parts(table) if re.fullmatch(_WRITE, label)]
+
     def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         """Where the rows of the table, or of some of its parts, lie."""
         stored = self._tables[table]["parts"]

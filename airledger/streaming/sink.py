@@ -5,9 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.plans.compact import fold_small_writes
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction
 
+BATCHES_BETWEEN_FOLDS = 100
+"""Every batch adds small files, and no other job may write while the stream runs, so it tidies up after itself."""
+
 Apply = Callable[[Transaction, DataFrame, Scratch], None]
 
 
@@ -32,12 +36,15 @@ def commit_batch(store: Store, job: str, apply: Apply, batch: DataFrame, batch_i
     Spark offers a batch again if it stopped between our commit and its own. The batch's number is committed with
     its changes, so that case can be told.
     """
-    mark = f"last_batch_of_{job}"
+    mark, fold_mark = f"last_batch_of_{job}", f"last_fold_by_{job}"
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
         committed = transaction.marks.get(mark, -1)
         if batch_id > committed:
             apply(transaction, batch, scratch)
             transaction.marks[mark] = batch_id
+            if batch_id - transaction.marks.get(fold_mark, 0) >= BATCHES_BETWEEN_FOLDS:
+                fold_small_writes(transaction)
+                transaction.marks[fold_mark] = batch_id
         elif batch_id == committed:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

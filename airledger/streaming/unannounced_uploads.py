@@ -12,7 +12,7 @@ from airledger.operators.intervals import look_ahead
 from airledger.operators.joins import look_up
 from airledger.operators.notifications import parse_notifications
 from airledger.plans import trial_store
-from airledger.plans.upsert import weeks_in
+from airledger.plans.upsert import upsert_by_week, weeks_in
 from airledger.sources.landing import CSV
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction
@@ -70,7 +70,7 @@ def _apply(transaction: Transaction, batch: DataFrame, scratch: Scratch) -> None
     if not weeks:
         return
     announced = batch.where("received_at IS NOT NULL").select(*_KEY, "received_at")
-    transaction.append(ANNOUNCEMENTS, announced, week_of("received_at"))
+    upsert_by_week(transaction, ANNOUNCEMENTS, announced, "received_at", merge=lambda all_of_them: all_of_them)
 
     landed = batch.where("landed_at IS NOT NULL").drop("received_at")
     uploads = transaction.read(TABLE, weeks).select(landed.columns).unionByName(landed)

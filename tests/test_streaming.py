@@ -12,6 +12,7 @@ from airledger.sources.store import Store
 from airledger.sources.tables import stream_table
 from airledger.streaming import (
     hourly_arrivals,
+    sink,
     transponder_sessions,
     transponder_state,
     unannounced_uploads,
@@ -19,7 +20,6 @@ from airledger.streaming import (
 )
 from airledger.streaming.arrivals import STAGING, file_arrival_stream, refresh_on_arrival
 from airledger.streaming.backfill import backfill
-from airledger.streaming.sink import commit_batch
 from tests.comparing import tuples
 from tests.making import NOON, arrow_table, event, flight, land, line, table
 
@@ -98,9 +98,22 @@ def test_a_live_feed_goes_on_from_a_backfill(spark, store, tmp_path):
 
 
 def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, store):
-    commit_batch(store, "job", lambda *_: None, spark.range(1), 5)
+    sink.commit_batch(store, "job", lambda *_: None, spark.range(1), 5)
     with pytest.raises(RuntimeError, match="checkpoint"):
-        commit_batch(store, "job", lambda *_: None, spark.range(1), 0)
+        sink.commit_batch(store, "job", lambda *_: None, spark.range(1), 0)
+
+
+def test_a_long_running_stream_folds_its_small_writes(spark, store, monkeypatch):
+    def append(transaction, batch, scratch):
+        transaction.append("numbers", batch)
+
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_FOLDS", 2)
+    folders = []
+    for batch_id in range(5):
+        sink.commit_batch(store, "job", append, spark.range(batch_id, batch_id + 1), batch_id)
+        folders.append(len(store.snapshot().folders("numbers")))
+    assert folders == [1, 2, 1, 2, 1]
+    assert tuples(store.snapshot().read("numbers")) == list(zip(range(5)))
 
 
 def test_a_late_flight_merges_sessions_of_two_weeks(spark, store, tmp_path):
