@@ -4,15 +4,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airledger.functions.fields import NULL_MARKERS
-from airledger.operators.lines import sound_rows
-from airledger.schema import FLIGHT_COLUMNS, POSITION_COLUMNS
+from airledger.operators.lines import typed_projection
+from airledger.schema import FLIGHT, FLIGHT_COLUMNS, POSITION_COLUMNS
 from airledger.sources.database import last_load_id, table_scan
 from airledger.sources.folder import Folder
-from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Store
+from airledger.sources.store import Store, no_rows
 from airledger.sources.tables import read_table
 
 _FEED_PREFIX = "loads-up-to-"
@@ -48,9 +48,11 @@ def monthly_csv_export(flights: DataFrame, location: str) -> None:
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """The exported flights with their ``month``, read just as a load would read them."""
-    rows = sound_rows(LandingFolder(spark, location, GZIP_CSV).scan())
-    return rows.select(F.regexp_extract("object_key", "^month=([^/]+)/", 1).alias("month"), *FLIGHT_COLUMNS)
+    """The exported flights with their ``month``, typed just as a load would. Headers drop out, being no flights."""
+    if not Folder(spark, location).names("month="):
+        return no_rows(spark, StructType([StructField("month", StringType()), *FLIGHT]))
+    text = spark.read.schema("value string, month string").text(location, lineSep="\n")
+    return typed_projection(text.withColumnRenamed("value", "line"))
 
 
 def feed_new_loads(store: Store, location: str) -> None:

@@ -29,6 +29,7 @@ GZIP_CSV = ".csv.gz"
 
 UPLOAD_COLUMNS = ("file_id", "bucket", "object_key", "landed_at", "ignored")
 
+_LARGE_ARCHIVE_BYTES = 16 * 2**20
 _LINES_PER_CHUNK = 4096
 _FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
 
@@ -139,10 +140,12 @@ class LandingFolder:
         Large files are read by many tasks, a block each. Rows get consecutive numbers within their block, and a
         table with one row per block turns those into line numbers. So no file is sorted or gathered in one task.
         """
-        text = text.withColumn("row", F.monotonically_increasing_id())
         if self._codec:
-            # One task must unpack an archive, but all can share the parsing, which is most of the work.
-            text = text.repartition("path", F.floor(F.col("row") / _LINES_PER_CHUNK))
+            # One task must unpack a large archive, but all can share the parsing, which is most of the work.
+            is_large, chunk = F.col("size") > _LARGE_ARCHIVE_BYTES, F.floor(F.col("row") / _LINES_PER_CHUNK)
+            text = _count_off(text.where(is_large)).repartition("path", chunk).union(_count_off(text.where(~is_large)))
+        else:
+            text = _count_off(text)
         parsed = scratch.save(parse(text))
 
         upload = Window.partitionBy("upload")
@@ -177,7 +180,9 @@ class LandingFolder:
     def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         names = f"{{*{self.suffix},part-*[0-9]{self._codec}}}"
         text = reader.text(self.folder.location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-        text = text.selectExpr(*_FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS line")
+        text = text.selectExpr(
+            *_FILE_COLUMNS, "_metadata.file_size AS size", "_metadata.file_block_start AS block_start", "value AS line"
+        )
         return text.where(F.col("path").endswith(self.suffix) | F.col("path").contains(f"{self.suffix}/part-"))
 
     def _upload(self) -> Column:
@@ -198,6 +203,11 @@ class LandingFolder:
         )
 
 
+def _count_off(text: DataFrame) -> DataFrame:
+    """Number the rows as they are read. A rerun of the task reads the same blocks and gives the same numbers."""
+    return text.drop("size").withColumn("row", F.monotonically_increasing_id())
+
+
 def _damaged_archive(error: Py4JJavaError) -> str | None:
     """The path, as a scan spells it, of the archive whose damage caused the error; None for any other error."""
     message = str(error)

@@ -42,6 +42,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox, configure,
     assert tuples(numbered) == sorted(2 * [(number, number) for number in range(2, lines)])
 
 
+def test_a_large_archive_keeps_its_line_numbers_when_its_parsing_is_shared(spark, inbox, monkeypatch):
+    monkeypatch.setattr(landing, "_LARGE_ARCHIVE_BYTES", 1000)
+    for key, last in {"small.csv.gz": 3, "large.csv.gz": 10_000}.items():
+        land(inbox, key, *(line(number=number) for number in range(2, last + 1)))
+    in_place = gzip_csv_scan(spark, inbox).selectExpr("object_key", "line_no = number AS in_place")
+    counts = tuples(in_place.groupBy("object_key", "in_place").count())
+    assert counts == [("large.csv.gz", True, 9_999), ("small.csv.gz", True, 2)]
+
+
 @pytest.mark.parametrize("codec", ["", ".gz"])
 def test_a_folder_of_pieces_is_one_upload(spark, inbox, codec):
     land(inbox, f"big.csv{codec}/part-01{codec}", line(number=2), at=datetime(2024, 3, 10, 2, 10))
