@@ -1,8 +1,8 @@
 """The main job: load uploads into ``flights`` and refresh the summary, all or nothing per file.
 
-All waiting uploads are handled as one set, so the number of Spark jobs doesn't grow with the number of files. Their
-rows, their entries in ``load_log`` and the new summary become visible in one commit. An upload that has an entry
-is never loaded again, so after any failure the job can simply be rerun.
+Waiting uploads are handled as a set and not file by file. Their rows, their entries in ``load_log`` and the new
+summary become visible in one commit. An upload that has an entry is never loaded again, so after any failure the
+job can simply be rerun.
 """
 
 import logging
@@ -39,19 +39,20 @@ def atomic_load_refresh(
         as_of: The time to stamp on loads and summary; by default the current UTC time.
         quarantine: Load the sound rows of a faulty file and put its bad lines into the ``quarantine`` table,
             instead of rolling it back. Files that an earlier run rolled back are taken up again.
-        files_per_commit: Commit after so many uploads, so that a long backfill can resume where it stopped.
+        files_per_commit: Commit after so many uploads, so that a long backfill can resume where it stopped. By
+            default the source decides.
     """
-    more = True
+    files_per_commit, more = files_per_commit or landing.files_per_commit, True
     while more:
         with store.transaction() as transaction, Scratch(store.spark) as scratch:
             create_tables(transaction)
             waiting = still_waiting(transaction, landing.uploads(), quarantine)
-            if files_per_commit:
-                waiting = waiting.orderBy("landed_at", "file_id").limit(files_per_commit)
             uploads, found = scratch.save_and_measure(waiting, uploads=F.count("*"))
+            more = files_per_commit is not None and found["uploads"] > files_per_commit
+            if more:
+                uploads = scratch.save(uploads.orderBy("landed_at", "file_id").limit(files_per_commit))
             if found["uploads"]:
                 load(transaction, uploads, landing.fetch(uploads, scratch), as_of, quarantine)
-            more = 0 < found["uploads"] == files_per_commit
 
 
 def still_waiting(snapshot: Snapshot, uploads: DataFrame, quarantine: bool = False) -> DataFrame:

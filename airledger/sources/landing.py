@@ -46,6 +46,9 @@ Parse = Callable[[DataFrame], DataFrame]
 class Landing(Protocol):
     """What the load jobs need of a source."""
 
+    files_per_commit: int | None
+    """How many uploads are best fetched at a time, or None for all at once."""
+
     def uploads(self) -> DataFrame:
         """One row per upload."""
 
@@ -67,6 +70,7 @@ class LandingTables:
     files: DataFrame
     lines: DataFrame
     suffix: str = CSV
+    files_per_commit: int | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, suffix: str = CSV) -> "LandingTables":
@@ -77,7 +81,8 @@ class LandingTables:
         return self.files.withColumn("ignored", ~F.col("object_key").endswith(self.suffix))
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        lines = data_lines(self.lines).join(uploads.where("NOT ignored"), "file_id", "left_semi")
+        wanted = uploads.where("NOT ignored").select("file_id")
+        lines = data_lines(self.lines).where(possibly_among(wanted)).join(wanted, "file_id", "left_semi")
         return scratch.save(check_lines(lines))
 
 
@@ -93,6 +98,9 @@ class LandingFolder:
     empty lines, reads blank fields as null and can't say on which line a fault is.
     """
 
+    files_per_commit = 100_000
+    """With no more files than this, the tables that describe them are small enough to join without a shuffle."""
+
     def __init__(self, spark: SparkSession, location: str, suffix: str = CSV, bucket: str = ""):
         """``bucket`` is the name by which notifications know this folder."""
         self.spark = spark

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.plans.ingest import atomic_load_refresh
-from airledger.sources.landing import LandingFolder
+from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.store import Store
 from airledger.sources.tables import stream_table
 from airledger.streaming import (
@@ -50,6 +50,13 @@ def test_each_csv_file_is_staged_once_across_restarts_however_old(spark, store,
     assert tuples(staged) == [("a.csv", 2), ("restored.csv", 2), ("sub/b.csv", 2)]
 
 
+def test_archives_can_be_watched_too(spark, store, inbox):
+    for key in ("a.csv", "b.csv.gz"):
+        land(inbox, key, line())
+    file_arrival_stream(store, LandingFolder(spark, inbox, GZIP_CSV)).awaitTermination()
+    assert tuples(store.snapshot().read(STAGING).select("object_key", "line_no")) == [("b.csv.gz", 2)]
+
+
 def test_a_running_stream_takes_over_from_a_backfill_and_outlives_a_bad_file(spark, store, inbox, tmp_path):
     folder = LandingFolder(spark, inbox)
     land(inbox, "backfilled.csv", line())
