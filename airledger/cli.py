@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger import status
 from airledger.catalog import REPORTS, STREAMS, tables_read_by
@@ -91,8 +92,8 @@ def _reconcile(store: Store, arguments: Namespace) -> None:
 
 def _retract(store: Store, arguments: Namespace) -> None:
     """Take back the loads with the given numbers."""
-    loads = [(load_id, arguments.reason) for load_id in arguments.load_id]
-    retract.retract_loads(store, store.spark.createDataFrame(loads, "load_id bigint, reason string"), arguments.as_of)
+    load_id, reason = F.explode(F.lit(arguments.load_id)).alias("load_id"), F.lit(arguments.reason).alias("reason")
+    retract.retract_loads(store, store.spark.range(1).select(load_id, reason), arguments.as_of)
 
 
 def _retract_superseded(store: Store, arguments: Namespace) -> None:

@@ -128,7 +128,7 @@ class LandingFolder:
             raise FileNotFoundError(f"{lost['object_key']} was removed or replaced during the load. Run it again.")
         if not damaged:
             return lines
-        broken = self.spark.createDataFrame(zip(damaged), "path string").select(self._upload())
+        broken = self.spark.range(1).select(F.explode(F.lit(damaged)).alias("path")).select(self._upload())
         stand_ins = wanted.join(broken, "upload", "left_semi").selectExpr(
             "file_id", "object_key", "1L AS line_no", "'' AS line", "'file: damaged_archive' AS problems"
         )

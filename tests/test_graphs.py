@@ -12,8 +12,7 @@ from airledger.operators.components import connected_components, strong_componen
 from airledger.operators.pagerank import pagerank
 from airledger.reports.network import structure
 from airledger.reports.network.journeys import earliest_arrival
-from airledger.sources.tables import read_table
-from tests.comparing import side_by_side, supplied_tables, tuples
+from tests.comparing import run_sql, side_by_side, supplied_tables, tuples
 from tests.making import NOON, flight, frame, table
 
 
@@ -106,9 +105,14 @@ def test_communities_rival_greedy_merging_also_without_structure(spark):
         assert_good_grouping(rows, links)
 
 
-def test_the_supplied_network_is_ranked_and_divided(spark):
-    folder = supplied_tables("sf0.01")
-    links = tuples(structure.route_links(read_table(spark, folder, "flights")))
+@pytest.mark.parametrize("supplied", [True, False])
+def test_the_route_network_is_ranked_and_divided(spark, awkward_tables, supplied):
+    folder = supplied_tables("sf0.01") if supplied else awkward_tables
+    links_sql = """
+        SELECT upper(origin), upper(destination), count(*) FROM flights
+        WHERE origin <> '' AND destination <> '' AND upper(origin) <> upper(destination) GROUP BY ALL
+    """
+    links = tuples(run_sql(links_sql, folder))
     jobs = [structure.run_airport_pagerank, structure.run_airport_communities]
     ranked, divided = side_by_side(lambda run: tuples(run(spark, folder)), jobs)
     assert [(airport, score) for airport, _, score in ranked] == exact_pagerank(links)

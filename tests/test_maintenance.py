@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date, timedelta
+from random import Random
 
 from airledger.plans.compact import compact
 from airledger.plans.current_flights import CURRENT_FLIGHTS, UNKEYED_FLIGHTS, apply_loads
@@ -9,6 +10,7 @@ from airledger.plans.export import monthly_csv_export, read_export
 from airledger.plans.ingest import atomic_load_refresh
 from airledger.plans.retract import retract_loads, retract_superseded_loads, retraction_report
 from airledger.plans.setup import import_tables
+from airledger.schema import POSITION_COLUMNS, TEXT_COLUMNS
 from airledger.sources.database import table_scan
 from airledger.sources.landing import LandingFolder
 from tests.comparing import tuples
@@ -83,3 +85,16 @@ def test_an_export_has_the_landing_format_and_a_rerun_replaces_only_its_months(s
     (archive,) = (folder / "month=2024-02").glob("*.csv.gz")
     text = line(day=february, callsign='" A,""B"', number="", icao24="\\N", altitude_2="")
     assert gzip.decompress(archive.read_bytes()).decode() == f"{HEADER}\n{text}\n"
+
+
+def test_any_text_and_number_survives_an_export(spark, tmp_path):
+    random, characters = Random(0), ' \t",\\#\'N\0\x1a\xa0\ufeffé🛫'
+
+    def made_up():
+        text = {name: "".join(random.choices(characters, k=random.randrange(5))) for name in TEXT_COLUMNS}
+        numbers = {name: random.uniform(-1, 1) * 10.0 ** random.randint(-320, 308) for name in POSITION_COLUMNS}
+        return flight(**{name: value for name, value in text.items() if value != "\\N"}, **numbers)
+
+    flights = table(spark, "flights", [made_up() for _ in range(3000)])
+    monthly_csv_export(flights, str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path)).drop("month")) == tuples(flights.drop("load_id"))
