@@ -8,7 +8,6 @@ EVENT_SCHEMA = """
     Records array<struct<s3: struct<bucket: struct<name: string>, object: struct<key: string, sequencer: string>>>>
 """
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
 
@@ -39,6 +38,11 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
 
 
 def _parse_with_end_mark(body: Column) -> Column:
-    """Spark's parser overlooks text after a JSON value. In a list, the mark comes second only if there is none."""
+    """The body and a mark after it as a list, or null if the body has a syntax error or repeats a name.
+
+    ``from_json`` alone reads past some syntax errors, and no parser of Spark's minds text after a complete value.
+    The mark comes second in the list only if there is no such text.
+    """
     listed = F.concat(F.lit("["), body, F.lit(', {"is_end": true}]'))
-    return F.from_json(listed, f"array<struct<{EVENT_SCHEMA}, is_end boolean>>", _STRICT_JSON)
+    parsed = F.from_json(listed, f"array<struct<{EVENT_SCHEMA}, is_end boolean>>")
+    return F.when(F.try_parse_json(listed).isNotNull(), parsed)
