@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_LISTED = 10_000
+MOST_LISTED = 1_000
 
 
 def possibly_among(numbers: DataFrame) -> Column:

@@ -42,6 +42,9 @@ def rolling_transponders(flights: DataFrame) -> DataFrame:
 def aircraft_utilisation(flights: DataFrame) -> DataFrame:
     """Per aircraft and date: its seconds in the air, each counted once, and in how many separate spells.
 
+    Repeated and overlapping records would inflate a plain sum of durations. Flights that overlap or touch form one
+    spell, and a flight over midnight adds to both dates.
+
     Of the flights that start in one second only the longest matters, so a window holds at most 86,400 rows.
     """
     flown = flights.where(is_known("icao24") & has_plausible_duration())

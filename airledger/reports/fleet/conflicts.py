@@ -9,7 +9,11 @@ from airledger.sources.tables import read_table
 
 
 def transponder_conflicts(flights: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Each transponder with overlapping tracks under different callsigns: how many, and when they first overlap."""
+    """Each transponder with overlapping tracks under different callsigns: how many, and when they first overlap.
+
+    ``tracks`` counts all its distinct tracks that have a callsign, and ``conflicting_tracks`` those in any overlap.
+    Tracks that only touch don't conflict.
+    """
     tracks = (
         flights.where(is_known("icao24") & has_duration())
         .select(transponder(), "firstseen", "lastseen", callsign())

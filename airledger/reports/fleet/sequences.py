@@ -15,7 +15,11 @@ LONGEST_SIGNAL_LOSS_SECONDS = 30 * MINUTE
 
 
 def aircraft_turnarounds(flights: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per airport, how long aircraft stay between landing there and leaving again within a day."""
+    """Per airport, how long aircraft stay between landing there and leaving again within a day.
+
+    Two consecutive flights of an aircraft make a turnaround if the second leaves from where the first arrived.
+    Otherwise a flight between them is missing, and the gap says nothing about the airport.
+    """
     legs = flights.where(is_known("icao24") & has_duration()).select(
         transponder(), "firstseen", "lastseen", code_or_blank("origin"), code_or_blank("destination")
     )

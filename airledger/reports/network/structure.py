@@ -23,7 +23,11 @@ def route_links(flights: DataFrame) -> DataFrame:
 
 
 def airport_pagerank(flights: DataFrame) -> DataFrame:
-    """Each airport's PageRank, with links weighted by their flights, beside its plain number of arrivals."""
+    """Each airport's PageRank, with links weighted by their flights, beside its plain number of arrivals.
+
+    An airport ranks high if busy airports send much of their traffic to it. Flights back to their origin don't
+    count.
+    """
     links = route_links(flights)
     arrivals = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arrivals"))
     ranked = pagerank(links).join(arrivals, "node", "left")
@@ -31,7 +35,11 @@ def airport_pagerank(flights: DataFrame) -> DataFrame:
 
 
 def airport_components(flights: DataFrame) -> DataFrame:
-    """Each airport's group of airports connected at all, and its group of those connected both ways."""
+    """Each airport's group of airports connected at all, and its group of those connected both ways.
+
+    Groups bear their smallest code. A small ``component`` is cut off from the network, and an airport that is alone
+    in its ``strong_component`` has no way there and back.
+    """
     links = route_links(flights)
     airports = links.selectExpr("explode(array(source, target)) AS node").distinct()
     strong = strong_components(airports, links).selectExpr("node AS airport", "component AS strong_component")
@@ -44,7 +52,11 @@ def airport_components(flights: DataFrame) -> DataFrame:
 
 
 def airport_communities(flights: DataFrame) -> DataFrame:
-    """Regional markets whose flights mostly stay inside, and the modularity of that division."""
+    """Regional markets whose flights mostly stay inside, and the modularity of that division.
+
+    A market bears its smallest code. Modularity is the share of flights that stay inside a market, less the share
+    that would by chance.
+    """
     markets = communities(route_links(flights)).withColumnRenamed("node", "airport")
     named = _name_groups(markets, "community", "community_size")
     return named.select("airport", "community", "community_size", "modularity")

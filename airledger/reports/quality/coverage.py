@@ -15,7 +15,11 @@ _AIRPORT_POSITION = ("airport_latitude", "airport_longitude")
 
 
 def coverage_grid(flights: DataFrame) -> DataFrame:
-    """Per one-degree cell in which tracks end: how many do, how many got no destination, and at what height."""
+    """Per one-degree cell in which tracks end: how many do, how many got no destination, and at what height.
+
+    Many unmatched ends at cruising height mark the edge of the receivers' range; near the ground they mark an
+    airfield that the feed doesn't know. A cell is named after its south-west corner.
+    """
     cell = ["lat_cell", "lon_cell"]
     ends = flights.where(is_usable(LAST_POSITION)).withColumns(
         {name: F.floor(coordinate).cast("int") for name, coordinate in zip(cell, LAST_POSITION)}
@@ -44,6 +48,9 @@ def airport_locations(flights: DataFrame) -> DataFrame:
 def infer_missing_destinations(flights: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """For each track end without a destination, the nearest airport within ``radius_km``, if there is one.
 
+    Rows with the same time and position are one track end, and ``n`` counts them. Of equally near airports the
+    smallest code wins.
+
     Space is cut into cubes, which have no seam at the poles or the 180th meridian. An airport is entered in the at
     most eight cubes that its radius touches, so a track end is compared only with the airports of its own cube.
     """

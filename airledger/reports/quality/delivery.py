@@ -11,7 +11,11 @@ BASELINE_DAYS = 7
 
 
 def load_lateness(flights: DataFrame, flight_loads: DataFrame) -> DataFrame:
-    """Per reporting day, how long its rows took from the last signal to their load's commit."""
+    """Per reporting day, how long its rows took from the last signal to their load's commit.
+
+    It tells how long to wait before a day can be taken as complete. Quantiles are exact, delays may be negative,
+    and rows of unknown loads are left out.
+    """
     delays = flights.join(flight_loads, "load_id").withColumn("delay", seconds_between("lastseen", "loaded_at"))
     days = (
         flights.groupBy("day", "load_id")
@@ -30,7 +34,11 @@ def load_lateness(flights: DataFrame, flight_loads: DataFrame) -> DataFrame:
 
 
 def daily_volume_gaps(flights: DataFrame) -> DataFrame:
-    """Every date from the first to the last day: ``missing``, ``low`` against the week before it, or ``ok``."""
+    """Every date from the first to the last day: ``missing``, ``low`` against the week before it, or ``ok``.
+
+    The ``baseline`` is the mean of the seven dates before, empty ones included, and low is under half of it. The
+    first seven dates have no baseline.
+    """
     volumes = flights.groupBy("day").agg(F.count("*").alias("n"))
     span = volumes.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     calendar = span.select("first_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))

@@ -13,7 +13,11 @@ from airledger.sources.tables import read_table
 
 
 def column_profile(flights: DataFrame) -> DataFrame:
-    """Always 16 rows: the nulls, blanks, exact distinct values and range of each flight column."""
+    """Always 16 rows: the nulls, blanks, exact distinct values and range of each flight column.
+
+    Values count as they are stored, so case and spaces matter. Text has a ``max_length``, positions a range of
+    numbers, and the time columns a range of times; the other measures are null.
+    """
     text = _profile(
         flights.select(*TEXT_COLUMNS),
         F.expr("sum(if(value = '', n, 0)) AS blank_count"),
@@ -55,7 +59,12 @@ def _profile(columns: DataFrame, *measures: Column) -> DataFrame:
 
 
 def plausibility_audit(flights: DataFrame) -> DataFrame:
-    """Per load, how many rows break each rule of common sense, and how many break any."""
+    """Per load, how many rows break each rule of common sense, and how many break any.
+
+    An address is six hex digits. A flight lasts from a second to 24 hours. Its day is the date of its first or last
+    signal. Its positions lie on the globe and aren't (0, 0); a missing coordinate breaks nothing. A load that
+    stands out points to a fault in the feed.
+    """
     rules = {
         "bad_address": ~F.coalesce(F.col("icao24").rlike(r"\A[0-9A-Fa-f]{6}\z"), F.lit(False)),
         "bad_duration": ~has_plausible_duration(),

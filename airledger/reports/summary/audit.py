@@ -10,7 +10,10 @@ from airledger.sources.tables import read_tables
 
 
 def summary_audit(flights: DataFrame, flight_metrics: DataFrame) -> DataFrame:
-    """Always four rows: each figure as stored and as it actually is, in text, and whether the two match."""
+    """Always four rows: each figure as stored and as it actually is, in text, and whether the two match.
+
+    Without a stored summary every stored value is null. Two nulls match, and so do texts that differ only in case.
+    """
     actual = _one_row_per_figure(figures(tally(flights)), "actual")
     stored = _one_row_per_figure(summary_lookup(flight_metrics), "stored")
     matches = F.upper("stored").eqNullSafe(F.upper("actual"))

@@ -18,7 +18,11 @@ _LOADS_PER_SLICE = 10_000
 
 
 def table_scan_as_of(flights: DataFrame, flight_loads: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The rows of the loads that were committed by ``as_of``, to reproduce an old report."""
+    """The rows of the loads that were committed by ``as_of``, to reproduce an old report.
+
+    A load is visible whole or not at all, however old its flights are. Loads that aren't listed never were
+    committed.
+    """
     visible = flight_loads.where(F.col("loaded_at") <= time_literal(as_of))
     # The bound reaches the scan, which skips the files of later loads by their statistics.
     (last_visible,) = visible.select(F.max("load_id")).first()
@@ -35,7 +39,10 @@ def summary_history(flights: DataFrame, flight_loads: DataFrame) -> DataFrame:
 
 
 def summary_at_request(summary_requests: DataFrame, flights: DataFrame, flight_loads: DataFrame) -> DataFrame:
-    """The summary that each request got, and how old it was. Before the first load the answer is 404."""
+    """The summary that each request got, and how old it was. Before the first load the answer is 404.
+
+    A request sees the loads that were committed at or before its time, whatever their numbers.
+    """
     loads = flight_loads.select("load_id", F.col("loaded_at").alias("step"))
     history = _figures_after_each_step(flights, loads, time_slice("step", DAY))
     versions = history.select(F.col("step").alias("last_updated"), *FIGURES)

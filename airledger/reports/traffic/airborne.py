@@ -12,6 +12,8 @@ from airledger.sources.tables import read_table
 def airborne_peaks(flights: DataFrame) -> DataFrame:
     """Per clock hour: the flights in the air during it, the most at one instant, and when that first was.
 
+    Only flights of a believable duration count. One that lands as another takes off doesn't overlap it.
+
     Flights are cut at the hours, which makes each hour independent. Its starts and ends are counted per second
     before the shuffle, so the sweep through an hour sees at most 3600 rows, however many flights there are.
     """

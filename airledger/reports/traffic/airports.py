@@ -18,7 +18,11 @@ def movements(flights: DataFrame) -> DataFrame:
 
 
 def airport_daily_traffic(flights: DataFrame) -> DataFrame:
-    """Departures and arrivals per airport and date, with the mean movements of the week ending on that date."""
+    """Departures and arrivals per airport and date, with the mean movements of the week ending on that date.
+
+    A departure counts on the date of ``firstseen`` and an arrival on that of ``lastseen``. Dates without movements
+    have no row, but count as zero in the mean.
+    """
     daily = (
         movements(flights)
         .groupBy("airport", F.col("time").cast("date").alias("traffic_date"))
@@ -29,7 +33,10 @@ def airport_daily_traffic(flights: DataFrame) -> DataFrame:
 
 
 def airport_peak_hour(flights: DataFrame) -> DataFrame:
-    """Each airport's busiest 60 minutes, wherever they start; the earliest if several are equally busy."""
+    """Each airport's busiest 60 minutes, wherever they start; the earliest if several are equally busy.
+
+    Clock hours would understate a rush that straddles one, so every movement is tried as the start of an hour.
+    """
     per_second = movements(flights).groupBy("airport", "time").agg(F.count("*").alias("events"))
     # Times are whole seconds, so the last one of an hour lies 3599 seconds ahead.
     hours = look_ahead(per_second, ["airport"], HOUR - 1)

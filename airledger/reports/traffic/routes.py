@@ -13,7 +13,11 @@ ROUTE = ["origin", "destination"]
 
 
 def top_destinations_per_origin(flights: DataFrame, top: int = 3) -> DataFrame:
-    """The most popular destinations from every airport, with their share of its flights."""
+    """The most popular destinations from every airport, with their share of its flights.
+
+    Ties go to the smaller code. Flights are counted per route first, so even a hub has only one row per airport to
+    rank.
+    """
     origin = Window.partitionBy("origin")
     return (
         flights.where(has_route())
@@ -31,7 +35,10 @@ def top_destinations_per_origin(flights: DataFrame, top: int = 3) -> DataFrame:
 
 
 def route_changes(flights: DataFrame) -> DataFrame:
-    """Which routes opened, closed, grew or shrank, for each month that has flights and follows one that has."""
+    """Which routes opened, closed, grew or shrank, for each month that has flights and follows one that has.
+
+    A route has a row if it was flown in either month: ``n`` times in this one and ``n_before`` times in the last.
+    """
     month = F.trunc("day", "month").alias("month")
     months = flights.select(month).distinct()
     compared = months.join(months.select(F.add_months("month", 1).alias("month")), "month", "left_semi")
@@ -56,7 +63,11 @@ def route_changes(flights: DataFrame) -> DataFrame:
 
 
 def route_statistics(flights: DataFrame) -> DataFrame:
-    """Per route: flights, aircraft, exact median and 90th-percentile duration, and mean distance flown."""
+    """Per route: flights, aircraft, exact median and 90th-percentile duration, and mean distance flown.
+
+    Flights that don't end after they start are left out. The distance is the great circle from first to last
+    position, over the flights that have both.
+    """
     flown = flights.where(has_route() & has_duration()).select(*map(code, ROUTE), transponder(), duration(), track_km())
     routes = flown.groupBy(ROUTE).agg(
         F.count_distinct(F.when(is_known("transponder"), F.col("transponder"))).alias("transponders"),

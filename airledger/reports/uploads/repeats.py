@@ -19,6 +19,9 @@ _WORDS_PER_FINGERPRINT = 3
 def duplicate_uploads(landing_files: DataFrame, landing_lines: DataFrame) -> DataFrame:
     """For each file with data lines, the first file that had the same ones, each as often, in any order.
 
+    Headers and line ends don't matter. ``kind`` is ``original`` for that first file, ``same_key`` for a repeat
+    under its bucket and key, and ``other_key`` for any other.
+
     A file's fingerprint is its line count and the sum of 180 bits of each line's SHA-256. Sums are built before
     the shuffle, so no text is shuffled and a huge file is no slower than many small ones.
     """
@@ -46,6 +49,9 @@ def duplicate_uploads(landing_files: DataFrame, landing_lines: DataFrame) -> Dat
 def landing_overlap(landing_files: DataFrame, landing_lines: DataFrame, flights: DataFrame) -> DataFrame:
     """Per ``.csv`` file, its well-formed lines that are stored already, changed versions of a flight, or fresh.
 
+    A line is stored already if a flight equals it in all 16 columns. Otherwise it is a changed version if a flight
+    has its transponder and ``firstseen``.
+
     Only flights that start in the same second as some line can match. Narrowing to those keeps the stored table,
     which is by far the larger side, out of the wide comparison.
     """
