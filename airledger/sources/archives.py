@@ -1,0 +1,34 @@
+"""Telling a damaged gzip archive, which no retry will mend, from any other failure to read."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+
+# How Spark names a file that it failed to read, and how the gzip decoders complain of damage.
+_UNREAD_FILE = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+\.gz)\.\s")
+_DAMAGE = re.compile(
+    "not a gzip file|Unexpected end of input stream|gzip stream CRC failure|stored gzip size doesn't match"
+    "|incorrect (header|data|length) check|invalid (distance|code|literal|block|stored block|bit length)"
+)
+
+
+class DamagedArchive(OSError):
+    """An archive is cut off, corrupt or no archive at all. ``path`` is its URI, as a file scan spells it."""
+
+    def __init__(self, path: str):
+        super().__init__(f"The archive {path} is damaged.")
+        self.path = path
+
+
+@contextmanager
+def naming_damaged_archives() -> Iterator[None]:
+    """Turn the failure of a Spark job into :class:`DamagedArchive`, if that is its cause."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        message = str(error)
+        if (unread := _UNREAD_FILE.search(message)) and _DAMAGE.search(message):
+            raise DamagedArchive(unread[1].replace(":///", ":/", 1)) from error
+        raise

@@ -5,12 +5,10 @@ true if the key lacks the wanted ending. Both fetch data lines with their ``file
 """
 
 import logging
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from airledger.functions.times import from_epoch_seconds
 from airledger.operators.lines import check_lines, data_lines, raw_rows, split_lines
 from airledger.operators.pruning import possibly_among
+from airledger.sources.archives import DamagedArchive, naming_damaged_archives
 from airledger.sources.folder import Folder
 from airledger.sources.scratch import Scratch
 from airledger.sources.tables import EVERY_NEW_FILE, read_tables
@@ -33,13 +32,6 @@ _LARGE_ARCHIVE_BYTES = 16 * 2**20
 _LINES_PER_CHUNK = 4096
 _FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
 
-# How Spark names a file that it failed to read, and how the gzip decoders complain of a damaged archive.
-_UNREAD_FILE = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+\.gz)\.\s")
-_DAMAGE = re.compile(
-    "not a gzip file|Unexpected end of input stream|gzip stream CRC failure|stored gzip size doesn't match"
-    "|incorrect (header|data|length) check|invalid (distance|code|literal|block|stored block|bit length)"
-)
-
 Parse = Callable[[DataFrame], DataFrame]
 
 
@@ -154,7 +146,8 @@ class LandingFolder:
             text = _count_off(text.where(is_large)).repartition("path", chunk).union(_count_off(text.where(~is_large)))
         else:
             text = _count_off(text)
-        parsed = scratch.save(parse(text))
+        with naming_damaged_archives():
+            parsed = scratch.save(parse(text))
 
         upload = Window.partitionBy("upload")
         last_line_no = F.sum("lines").over(upload.orderBy("path", "block_start"))
@@ -178,12 +171,11 @@ class LandingFolder:
         while True:
             try:
                 return self.receive(text.where(~F.col("path").isin(damaged)), scratch), damaged
-            except Py4JJavaError as error:
-                path = _damaged_archive(error)
-                if path is None or path in damaged:
+            except DamagedArchive as archive:
+                if archive.path in damaged:
                     raise
-                logger.warning("Reading again without the damaged archive %s", path)
-                damaged.append(path)
+                logger.warning("%s Reading again without it.", archive)
+                damaged.append(archive.path)
 
     def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         names = f"{{*{self.suffix},part-*[0-9]{self._codec}}}"
@@ -216,13 +208,6 @@ def _count_off(text: DataFrame) -> DataFrame:
     return text.drop("size").withColumn("row", F.monotonically_increasing_id())
 
 
-def _damaged_archive(error: Py4JJavaError) -> str | None:
-    """The path, as a scan spells it, of the archive whose damage caused the error; None for any other error."""
-    message = str(error)
-    unread = _UNREAD_FILE.search(message)
-    return unread[1].replace(":///", ":/", 1) if unread and _DAMAGE.search(message) else None
-
-
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """The lines with 16 fields of all ``.csv`` files under a folder, as text, each with its file and line number."""
     return raw_rows(LandingFolder(spark, location, CSV).scan(split_lines))

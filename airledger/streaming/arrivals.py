@@ -9,6 +9,7 @@ from airledger.operators.lines import raw_rows, split_lines
 from airledger.plans.ingest import load, still_waiting
 from airledger.plans.setup import set_up
 from airledger.schema import RAW_FLIGHTS
+from airledger.sources.archives import DamagedArchive
 from airledger.sources.landing import LandingFolder
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction
@@ -42,8 +43,14 @@ def refresh_on_arrival(
     """
 
     def load_batch(transaction: Transaction, text: DataFrame, scratch: Scratch) -> None:
-        uploads, lines = landing.receive(text, scratch)
-        load(transaction, still_waiting(transaction, uploads, quarantine), lines, as_of, quarantine)
+        try:
+            arrived, lines = landing.receive(text, scratch)
+            uploads = still_waiting(transaction, arrived, quarantine)
+        except DamagedArchive:
+            # No file can be left out of a stream's batch, so this once the folder is read as the batch job reads it.
+            uploads = scratch.save(still_waiting(transaction, landing.uploads().where("NOT ignored"), quarantine))
+            lines = landing.fetch(uploads, scratch)
+        load(transaction, uploads, lines, as_of, quarantine)
 
     set_up(store)
     return into_store(landing.stream(), store, "refresh_on_arrival", load_batch, every)

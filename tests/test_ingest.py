@@ -99,13 +99,14 @@ def test_loads_are_numbered_in_landing_order_after_the_imported_ones(store, inbo
     assert (store.snapshot().version, summary(store)[0][0]) == (3, 3)
 
 
-def test_archives_are_loaded_though_ignored_before_and_damaged_ones_are_rolled_back(store, inbox):
+def test_archives_are_loaded_though_ignored_before_and_damaged_ones_are_rolled_back(store, inbox, caplog):
     whole = land(inbox, "sound.csv.gz", *FIRST).read_bytes()
     (inbox / "cut off.csv.gz").write_bytes(whole[:-30])
     (inbox / "plain.csv.gz").write_text(f"{HEADER}\n")
     load(store, inbox)
     served = bootstrap_first_load(store, inbox, AS_OF)
     assert tuples(served) == [(4, "2024-01-02 23:30:00", 2, "KLAX", "2024-02-01 00:00:00")]
+    assert caplog.text.count("is damaged") == 2
     assert sorted(log(store, "status")[3:]) == [
         ("cut off.csv.gz", "rolled_back"),
         ("plain.csv.gz", "rolled_back"),

@@ -67,15 +67,15 @@ def test_bytes_that_are_not_utf8_are_a_problem(spark, inbox):
 
 
 @pytest.mark.parametrize("most_file_times", [1, 10])
-def test_fetching_leaves_other_files_unopened(spark, inbox, monkeypatch, most_file_times):
+def test_fetching_leaves_other_files_unopened(spark, inbox, monkeypatch, caplog, most_file_times):
     monkeypatch.setattr(pruning, "MOST_LISTED", most_file_times)
     land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 1))
     land(inbox, "b.csv.gz", line(), at=datetime(2024, 1, 2))
     (inbox / "unwanted.csv.gz").write_text("reading this would fail")
-    monkeypatch.setattr(landing, "_damaged_archive", lambda error: None)
     folder = LandingFolder(spark, inbox, GZIP_CSV)
     lines = folder.fetch(folder.uploads().where("object_key < 'u'"), Scratch(spark))
     assert tuples(lines.select("object_key")) == [("a.csv.gz",), ("b.csv.gz",)]
+    assert "damaged" not in caplog.text
 
 
 def test_an_upload_replaced_after_the_listing_is_not_taken_for_an_empty_one(spark, inbox):

@@ -4,10 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.functions.times import from_epoch_seconds
 from airledger.operators.joins import look_up
 from airledger.operators.lines import constraint_check, typed_projection
 from airledger.operators.summary import figures, tally
+from airledger.operators.timeline import along_timelines, running_sum
 from airledger.plans.serve import run_summary_json
 from airledger.reports.fleet.sequences import stitch_split_tracks
 from airledger.reports.summary.history import table_scan_as_of
@@ -57,6 +60,18 @@ def test_ordinary_transponders_are_shuffled_once(spark, awkward_tables, explain)
     assert explain(stitch_split_tracks(read_table(spark, awkward_tables, "flights"))).count("Exchange") == 1
 
 
+def test_a_hot_transponder_is_spread_over_all_tasks(spark, configure):
+    def number_and_locate(rows, timeline):
+        return timeline.running(rows, place=running_sum(F.lit(1))).withColumn("task", F.spark_partition_id())
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(30_000).withColumns({"key": F.lit("000000"), "at": from_epoch_seconds(F.expr("id * 60"))})
+    tasks = along_timelines(rows, "key", ["at"], number_and_locate).where("place = id + 1").groupBy("task").count()
+    total, largest = tasks.select(F.sum("count"), F.max("count")).first()
+    assert total == 30_000
+    assert largest < total / 5
+
+
 def test_a_hot_key_is_split_when_a_look_up_is_too_large_to_broadcast(spark, configure, explain):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -57,6 +57,14 @@ def test_archives_can_be_watched_too(spark, store, inbox):
     assert tuples(store.snapshot().read(STAGING).select("object_key", "line_no")) == [("b.csv.gz", 2)]
 
 
+def test_a_damaged_archive_does_not_stop_the_stream(spark, store, inbox):
+    land(inbox, "sound.csv.gz", line())
+    (inbox / "damaged.csv.gz").write_text("made up for the test, and no archive")
+    refresh_on_arrival(store, LandingFolder(spark, inbox, GZIP_CSV)).awaitTermination()
+    outcomes = store.snapshot().read("load_log").select("object_key", "status", "rows_loaded")
+    assert tuples(outcomes) == [("damaged.csv.gz", "rolled_back", 0), ("sound.csv.gz", "loaded", 1)]
+
+
 def test_a_running_stream_takes_over_from_a_backfill_and_outlives_a_bad_file(spark, store, inbox, tmp_path):
     folder = LandingFolder(spark, inbox)
     land(inbox, "backfilled.csv", line())
