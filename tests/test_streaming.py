@@ -1,15 +1,19 @@
 """Streams count every row once, whatever the order, the batches and the restarts."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airledger.crosscheck import duckdb_sql
+from airledger.plans import TRIAL_TIME
 from airledger.plans.ingest import atomic_load_refresh
 from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.store import Store
-from airledger.sources.tables import stream_table
+from airledger.sources.tables import stream_table, table_path
 from airledger.streaming import (
     hourly_arrivals,
     sink,
@@ -20,8 +24,8 @@ from airledger.streaming import (
 )
 from airledger.streaming.arrivals import STAGING, file_arrival_stream, refresh_on_arrival
 from airledger.streaming.backfill import backfill
-from tests.comparing import tuples
-from tests.making import NOON, arrow_table, event, flight, land, line, table
+from tests.comparing import assert_matches_sql, side_by_side, tuples
+from tests.making import NOON, arrow_table, event, flight, land, line, line_of, table
 
 
 class Feed:
@@ -50,6 +54,28 @@ def test_each_csv_file_is_staged_once_across_restarts_however_old(spark, store,
     assert tuples(staged) == [("a.csv", 2), ("restored.csv", 2), ("sub/b.csv", 2)]
 
 
+def test_any_split_into_files_and_runs_stores_the_same_flights_and_summary(spark, awkward_tables, tmp_path):
+    flights = pq.read_table(table_path(awkward_tables, "flights")).to_pylist()
+    jobs = {
+        "batch": lambda store, folder: atomic_load_refresh(store, folder, TRIAL_TIME),
+        "stream": lambda store, folder: refresh_on_arrival(store, folder, as_of=TRIAL_TIME).awaitTermination(),
+    }
+
+    def check(name):
+        random, inbox, store = Random(name), tmp_path / name, Store(spark, str(tmp_path / f"{name} store"))
+        lines = [line_of(row) for row in random.sample(flights, len(flights))]
+        files = list(pairwise([0, *sorted(random.sample(range(1, len(lines)), 7)), len(lines)]))
+        for arrivals in (files[:3], files[3:]):
+            for start, end in arrivals:
+                land(inbox, f"{start}.csv", *lines[start:end])
+            jobs[name](store, LandingFolder(spark, inbox))
+        stored, metrics = store.snapshot().read("flights"), store.snapshot().read("flight_metrics")
+        assert_matches_sql(stored.drop("load_id"), "SELECT * EXCLUDE (load_id) FROM flights", awkward_tables)
+        assert_matches_sql(metrics, duckdb_sql("flight_summary"), awkward_tables)
+
+    side_by_side(check, jobs)
+
+
 def test_archives_can_be_watched_too(spark, store, inbox):
     for key in ("a.csv", "b.csv.gz"):
         land(inbox, key, line())
