@@ -8,7 +8,7 @@ job can simply be rerun.
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import status
@@ -70,17 +70,12 @@ def load(
     """Log an outcome for each upload, append the rows of those accepted, and refresh the summary if any was."""
     as_of, last_before = wall_clock(as_of), last_load_id(transaction)
     outcomes = load_outcomes(_number(uploads, after=last_before), checked, quarantine)
-    is_accepted, seen = F.col("status") == status.LOADED, Observation()
-    outcomes = outcomes.withColumn("loaded_at", time_literal(as_of)).observe(
-        seen,
-        F.count("*").alias("uploads"),
-        F.count_if(is_accepted).alias("accepted"),
-        F.coalesce(F.max("load_id"), F.lit(last_before)).alias("last_load_id"),
-    )
-    logged = transaction.append("load_log", outcomes)
-    transaction.marks[LAST_LOAD_ID] = seen.get["last_load_id"]
-    logger.info("Accepted %(accepted)d of %(uploads)d uploads", seen.get)
-    if not seen.get["accepted"]:
+    logged = transaction.append("load_log", outcomes.withColumn("loaded_at", time_literal(as_of)))
+    is_accepted = F.col("status") == status.LOADED
+    files, files_accepted = logged.select(F.count("*"), F.count_if(is_accepted)).first()
+    transaction.marks[LAST_LOAD_ID] = last_before + files
+    logger.info("Accepted %d of %d uploads", files_accepted, files)
+    if not files_accepted:
         return
     accepted = logged.where(is_accepted).select(F.col("file_id").cast(checked.schema["file_id"].dataType), "load_id")
     lines = checked.join(accepted, "file_id")

@@ -14,7 +14,7 @@ class Folder:
         self.spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
         self.location: str = self._path.toString()
 

@@ -7,7 +7,7 @@ size, so that it is broadcast in a join only while it is small.
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airledger.sources.folder import Folder
 
@@ -47,10 +47,12 @@ class Scratch(Folder):
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def save_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-        """Like :meth:`save`, also giving the named aggregates of the rows, without a second job."""
-        observation = Observation()
-        saved = self.save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-        return saved, observation.get
+        """Like :meth:`save`, also giving the named aggregates of the rows.
+
+        An ``Observation`` would save a small job, but waits forever if a busy cluster drops the event it needs.
+        """
+        saved = self.save(rows)
+        return saved, saved.select(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
