@@ -77,7 +77,8 @@ def chain(nodes):
 
 def test_pagerank_converges_with_dead_ends_cycles_and_islands(spark):
     mixed = random_links(0, 20, 40) + chain([0, 30, 31, 32, 30]) + chain([40, 41, 40])
-    graphs = [chain([0, 1]), chain([0, 1, 0]), mixed]
+    stalls_extrapolation = [(feeder, 0, 1) for feeder in range(100, 400)] + chain(range(10))
+    graphs = [chain([0, 1]), chain([0, 1, 0]), mixed, stalls_extrapolation]
     results = side_by_side(lambda links: tuples(pagerank(frame(spark, "source target weight", links))), graphs)
     assert results == [exact_pagerank(links) for links in graphs]
 
