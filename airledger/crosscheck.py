@@ -9,7 +9,20 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def statement_paths(*more_folders: Path) -> dict[str, Path]:
+    """The files of all statements in the library and in further folders, by name."""
+    paths = [path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")]
+    by_name = {path.stem: path for path in paths}
+    if len(by_name) < len(paths):
+        raise ValueError("Two statements have the same name.")
+    return by_name
+
+
 def duckdb_sql(name: str, *more_folders: Path) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by the statement of that name."""
-    (path,) = (path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob(f"{name}.sql"))
-    return _INCLUDE.sub(lambda match: duckdb_sql(match[1], *more_folders), path.read_text(encoding="utf-8"))
+    paths = statement_paths(*more_folders)
+
+    def text_of(statement: str) -> str:
+        return _INCLUDE.sub(lambda match: text_of(match[1]), paths[statement].read_text(encoding="utf-8"))
+
+    return text_of(name)
