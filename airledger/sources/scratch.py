@@ -58,3 +58,11 @@ class Scratch(Folder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""
     return Scratch(rows.sparkSession).save(rows)
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind tables that have been saved.
+
+    Spark removes such files only once a garbage collection shows that no plan needs them, which may take half an hour.
+    """
+    spark._jvm.System.gc()

@@ -10,19 +10,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airledger.sources.tables import SCHEMAS, table_path
-
 
 def supplied_tables(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the tables in sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement on the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{table_path(data_dir, table)}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
 
 

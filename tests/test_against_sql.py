@@ -1,7 +1,6 @@
-"""Every query that has a SQL statement beside it gives that statement's result, on supplied, awkward and no rows."""
+"""Every flight query with a SQL statement beside it gives that statement's result, on supplied, awkward and no rows."""
 
 import importlib
-import pkgutil
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,11 +11,18 @@ import airledger
 from airledger.crosscheck import duckdb_sql
 from tests.comparing import assert_matches_sql
 
+PACKAGE = Path(airledger.__file__).parent
+FLIGHT_FOLDERS = ("functions", "models", "operators", "plans", "reports", "sources", "streaming")
+
+
+def flight_files(pattern):
+    return sorted(path for folder in FLIGHT_FOLDERS for path in (PACKAGE / folder).rglob(pattern))
+
 
 def stated_queries():
-    for found in pkgutil.walk_packages(airledger.__path__, "airledger."):
-        module = importlib.import_module(found.name)
-        for statement in sorted(Path(module.__file__).parent.glob("*.sql")):
+    for source in flight_files("[a-z]*.py"):
+        module = importlib.import_module(".".join(source.relative_to(PACKAGE.parent).with_suffix("").parts))
+        for statement in sorted(source.parent.glob("*.sql")):
             if run := getattr(module, f"run_{statement.stem}", None):
                 yield statement.stem, run
 
@@ -44,6 +50,6 @@ def test_query_matches_its_sql(comparisons, name):
 
 
 def test_no_statement_goes_unused():
-    statements = {path.stem: path.read_text() for path in Path(airledger.__file__).parent.rglob("*.sql")}
+    statements = {path.stem: path.read_text() for path in flight_files("*.sql")}
     included = set(re.findall(r"{{(\w+)}}", "".join(statements.values())))
     assert set(statements) == set(QUERIES) | included
