@@ -68,7 +68,8 @@ def test_many_clusters_come_from_several_codebooks_and_keep_near_vectors_togethe
 
 def test_against_brute_force(spark, tmp_path):
     vectors = corpus(3, loners=2500)
-    folder = write_corpus(tmp_path, embeddings=[(number, own, number % 3) for number, own in enumerate(vectors.tolist())])
+    rows = [(number, own, number % 3) for number, own in enumerate(vectors.tolist())]
+    folder = write_corpus(tmp_path, embeddings=rows)
     assert_nearly_all_and_only_true_links(by_id(run_embedding_dedup(spark, folder), "vec_id"), vectors)
 
 

@@ -61,7 +61,8 @@ def test_sets_on_the_threshold_share_a_signature_that_leaves_room(threshold):
         levels = np.sort(levels)[::-1] if random.random() < 0.5 else levels
         side = np.where(np.arange(len(tokens)) < shared, 2, random.random(len(tokens)) < random.random())
         order = np.argsort(tokens)
-        one, other = (signatures(tokens[own], levels[own], threshold) for own in (order[side[order] != s] for s in (0, 1)))
+        sets = order[side[order] != 0], order[side[order] != 1]
+        one, other = (signatures(tokens[own], levels[own], threshold) for own in sets)
         assert any(min(one[key], other[key]) >= shared for key in one.keys() & other.keys())
 
 

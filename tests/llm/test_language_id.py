@@ -50,7 +50,8 @@ def test_switches_are_found_at_their_words(tagger):
     random = Random(2)
     text = f"{prose(random, 30, 'south')}, {prose(random, 8, 'north')} - {prose(random, 12, 'east').upper()}"
     (found,) = tagger.tag(pa.array([text])).to_pylist()
-    assert [tuple(span.values()) for span in found["lang_spans"]] == [("south", 0, 30), ("north", 30, 38), ("east", 38, 50)]
+    spans = [tuple(span.values()) for span in found["lang_spans"]]
+    assert spans == [("south", 0, 30), ("north", 30, 38), ("east", 38, 50)]
     assert (found["lang_pred"], round(found["score"], 1)) == ("south", 0.6)
 
 
@@ -81,5 +82,6 @@ def test_held_out_and_null_labels_teach_nothing(spark, tmp_path):
 
 def test_held_out_accuracy_on_the_supplied_documents(spark):
     folder = supplied_tables("sf0.01")
-    judged = run_language_id(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "documents"), "doc_id")
+    truth = read_corpus_table(spark, folder, "documents")
+    judged = run_language_id(spark, folder).where("held_out").join(truth, "doc_id")
     assert judged.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95

@@ -19,7 +19,17 @@ from airledger.llm.toxicity import (
     score_toxicity,
 )
 from tests.comparing import supplied_tables
-from tests.llm.corpora import ODD_TEXTS, as_documents, by_id, documents, prose, rows_of, with_clashing, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    arrow_rows,
+    as_documents,
+    by_id,
+    documents,
+    prose,
+    rows_of,
+    with_clashing,
+    write_corpus,
+)
 
 
 def with_phrase(random, phrase):
@@ -33,8 +43,7 @@ def examples(seed, count):
 
 
 def model_of(network, unseen_scores=()):
-    columns = {"doc_id": pa.array(range(len(unseen_scores)), "int64"), "unseen_score": pa.array(unseen_scores, "double")}
-    return ToxicityModel(network, pa.table(columns))
+    return ToxicityModel(network, arrow_rows("doc_id bigint, unseen_score double", list(enumerate(unseen_scores))))
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +134,7 @@ def test_without_labels_or_documents(spark, tmp_path):
 
 def test_held_out_accuracy_on_the_supplied_documents(spark):
     folder = supplied_tables("sf0.1")
-    judged = run_toxicity_scores(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    truth = read_corpus_table(spark, folder, "labels")
+    judged = run_toxicity_scores(spark, folder).where("held_out").join(truth, "doc_id")
     (f1,) = judged.select(2 * F.sum(F.expr("predicted * toxic")) / (F.sum("predicted") + F.sum("toxic"))).first()
     assert f1 > 0.85
