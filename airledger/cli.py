@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from airledger import status
 from airledger.catalog import REPORTS, STREAMS, tables_read_by
 from airledger.plans import bootstrap, compact, events, export, ingest, reconcile, refresh, retract, serve, setup
+from airledger.plans.checked_import import checked_import, import_report
 from airledger.plans.current_flights import apply_new_loads
+from airledger.plans.portions import CommitBound
 from airledger.reports.estimates.transponders import store_sketches
 from airledger.session import session_builder
 from airledger.sources.database import last_load_id, register_views, table_scan
@@ -56,14 +58,31 @@ def _load(store: Store, arguments: Namespace) -> None:
     setup.set_up(store)
     last_before = last_load_id(store.snapshot())
     landing = LandingFolder(store.spark, arguments.folder, arguments.suffix)
-    ingest.atomic_load_refresh(store, landing, arguments.as_of, arguments.quarantine, arguments.files_per_commit)
+    ingest.atomic_load_refresh(store, landing, arguments.as_of, arguments.quarantine, _bound(arguments))
     reconcile.outcome_counts(store.snapshot(), after_load=last_before).show()
 
 
 def _watch(store: Store, arguments: Namespace) -> None:
     """Load the files of a folder as they arrive."""
     landing = LandingFolder(store.spark, arguments.folder, arguments.suffix)
-    refresh_on_arrival(store, landing, arguments.every, arguments.as_of, arguments.quarantine).awaitTermination()
+    options = arguments.every, arguments.as_of, arguments.quarantine, _bound(arguments)
+    refresh_on_arrival(store, landing, *options).awaitTermination()
+
+
+def _salvage(store: Store, arguments: Namespace) -> None:
+    """Load the sound rows of the files of a folder that were rolled back, and quarantine their other lines."""
+    ingest.salvage_rolled_back(store, LandingFolder(store.spark, arguments.folder, arguments.suffix), arguments.as_of)
+
+
+def _append(store: Store, arguments: Namespace) -> None:
+    """Add the typed flights of a Parquet folder, each file whole or not at all, and print the verdicts."""
+    flights = store.spark.read.parquet(arguments.folder).withColumn("batch", F.col("_metadata.file_path"))
+    checked_import(store, flights, arguments.as_of)
+    _deliver(import_report(store.snapshot()), arguments)
+
+
+def _bound(arguments: Namespace) -> CommitBound:
+    return CommitBound(arguments.files_per_commit, arguments.bytes_per_commit)
 
 
 def _events(store: Store, arguments: Namespace) -> None:
@@ -172,13 +191,14 @@ _ARGUMENTS = {
     "query": {},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to stamp; by default the current UTC time"},
     "--bucket": {"required": True, "help": "the name by which the notifications know the folder"},
+    "--bytes-per-commit": {"type": int, "default": CommitBound.size, "help": "commit after so many bytes"},
     "--copy": {"action": "store_true", "help": "copy the flights instead of using them where they lie"},
     "--every": {"help": "keep running, with this trigger interval, such as '1 minute'"},
-    "--files-per-commit": {"type": int, "help": "commit after so many files, so that a backfill can resume"},
+    "--files-per-commit": {"type": int, "default": CommitBound.files, "help": "commit after so many files"},
     "--output": {"help": "a new folder for the whole result as Parquet; otherwise the first rows are printed"},
     "--quarantine": {"action": "store_true", "help": "set bad lines aside instead of rolling back their file"},
     "--reason": {"help": "why, for the record"},
-    "--suffix": {"default": CSV, "help": "the ending of the files to load, such as .csv.gz"},
+    "--suffix": {"default": CSV, "nargs": "+", "help": "the endings of the files to load, such as .csv.gz"},
     "--tables": {"help": "a folder of <table>.parquet input tables"},
     "--version": {"type": int, "help": "read this commit instead of the latest"},
 }
@@ -202,8 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_setup)
     add(_import, "folder", "--copy")
     add(_bootstrap, "folder", "--as-of")
-    add(_load, "folder", "--suffix", "--quarantine", "--files-per-commit", "--as-of")
-    add(_watch, "folder", "--suffix", "--quarantine", "--every", "--as-of")
+    loading = "folder", "--suffix", "--quarantine", "--files-per-commit", "--bytes-per-commit", "--as-of"
+    add(_load, *loading)
+    add(_watch, *loading, "--every")
+    add(_salvage, "folder", "--suffix", "--as-of")
+    add(_append, "folder", "--as-of", "--output")
     add(_events, "folder", "--suffix", "--bucket", "--as-of").add_argument("tables", **_ARGUMENTS["--tables"])
     add(_refresh, "--as-of")
     add(_summary)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airledger.llm.arrays import lists, offsets_of, owners, ranges, records, run_starts
+from airledger.llm.arrays import lists, offsets_of, owners, records, run_starts
 from airledger.llm.batches import annotate, whole_text
 from airledger.llm.bpe_words import WordSplitter, byte_letters, fragments
 from airledger.llm.tables import read_corpus_table

@@ -139,12 +139,14 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch)
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = annotate(items, whole_text(), hashed, "words array<bigint>, shingles array<bigint>")
-    items = items.where(F.size("words") >= shingle_words).groupBy("words", "shingles")
-    items = scratch.save(items.agg(F.min("item_id").alias("item_id")).withColumn("row", F.monotonically_increasing_id()))
+    items = items.where(F.size("words") >= shingle_words)
+    items = items.groupBy("words", "shingles").agg(F.min("item_id").alias("item_id"))
+    items = scratch.save(items.withColumn("row", F.monotonically_increasing_id()))
     uses = items.select("row", F.explode("shingles").alias("shingle"))
     weighted = look_up(uses, uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), ["shingle"])
     per_item = weighted.groupBy("row").agg(F.collect_list(F.struct("shingle", "weight")).alias("own"))
-    return items.join(per_item, "row").selectExpr("item_id", "words", "own.shingle AS shingles", "own.weight AS weights")
+    per_item = per_item.selectExpr("row", "own.shingle AS shingles", "own.weight AS weights")
+    return items.drop("shingles").join(per_item, "row")
 
 
 def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple[BenchmarkBlock, bool]]:

@@ -130,7 +130,8 @@ def _search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFram
 
     def grouped(rows: DataFrame, *keys: str):
         """These tasks take long for their bytes, so their number is set here and not left to adaptive execution."""
-        tasks = max((found["members"] or 0) // (8 * search.shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max((found["members"] or 0) // (8 * search.shard_rows), cores)
         return rows.repartition(tasks, *keys).groupBy(*keys)
 
     pieces = in_pieces(nodes).select("shard", "length", "piece", "node", "draw", "vector")

@@ -49,9 +49,10 @@ def mention_pattern(text: Column) -> Column:
     """
     numbers = rf"(?=[\d+(])(?<![A-Za-z0-9])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?![A-Za-z0-9]|\.\d)"
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    name_words = F.array_join(F.array_distinct(F.split(full_names, "[ -]")), "|")
-    start = rf"(?<!{_IN_MAILBOX}){_EMAIL}|{numbers}|(?=\p{{Lu}})(?<!\p{{L}})(?:"
-    return F.concat(F.lit(start), name_words, F.lit(r")(?![\p{L}\p{M}])"))
+    name_words = F.array_remove(F.array(F.array_join(F.array_distinct(F.split(full_names, "[ -]")), "|")), "")
+    names = F.concat(F.lit(r"(?=\p{Lu})(?<!\p{L})(?:"), F.get(name_words, 0), F.lit(r")(?![\p{L}\p{M}])"))
+    # Every alternative is tried at every character, so those that can't match in this text are left out.
+    return F.concat_ws("|", F.when(text.contains("@"), f"(?<!{_IN_MAILBOX}){_EMAIL}"), F.lit(numbers), names)
 
 
 def kind_of(mention: Column) -> Column:

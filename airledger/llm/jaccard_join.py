@@ -100,7 +100,8 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> tu
         for end in ("source", "target"):
             links = links.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
         ends = "least(source_id, target_id) AS left_id", "greatest(source_id, target_id) AS right_id"
-        return materialize(links.selectExpr(*ends, "similarity")), materialize(_per_document(profiles, nodes, "first_id"))
+        members = _per_document(profiles, nodes, "first_id")
+        return materialize(links.selectExpr(*ends, "similarity")), materialize(members)
 
 
 def remove_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -123,12 +124,13 @@ def _profile(join: JaccardJoin, block: Block) -> pa.Table:
         counts.append(len(own))
         found.append(np.array(list(own.items()), np.int64).reshape(-1, 2))
     counts, (signature, reach) = np.array(counts), np.concatenate(found).T
+    kept_shingles = block.shingles[np.repeat(counts > 0, block.sizes)].view(np.int64)
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "size": block.sizes.astype(np.int32),
             "digest": digests,
-            "shingles": lists(block.sizes * (counts > 0), block.shingles[np.repeat(counts > 0, block.sizes)].view("i8")),
+            "shingles": lists(block.sizes * (counts > 0), kept_shingles),
             "signatures": lists(counts, records(signature=signature, reach=reach.astype(np.int32))),
         }
     )
@@ -138,20 +140,26 @@ def _index(documents: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[D
     """The documents' profiles, one node for each distinct set, and the postings of signatures that nodes share.
 
     A posting comes with the number of its signature's ``members``, and with their leader as the ``other_`` columns.
+    The leader is the member with the least share of rarer shingles, which is the likeliest to link with the others.
     """
     profiles = map_with_levels(documents, join.shingle_words, join.block_bytes, partial(_profile, join), _PROFILES)
     profiles = scratch.save(profiles.withColumn("node", F.monotonically_increasing_id()))
     release_shuffle_files(documents.sparkSession)
-    nodes = profiles.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
-    nodes = scratch.save(nodes)
+    copies = profiles.where("size > 0").groupBy("digest")
+    nodes = scratch.save(copies.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")))
 
     postings = profiles.where(F.size("signatures") > 0).join(nodes, "node", "left_semi")
     postings = postings.select("node", "size", F.inline("signatures"))
-    leader = (F.min_by(name, "node").alias(f"other_{name}") for name in ("node", "size", "reach"))
-    shared = postings.groupBy("signature").agg(F.count("*").alias("members"), *leader).where("members > 1")
+    leader = F.max(F.struct(F.expr("reach / size AS typical"), *_as_other("node", "size", "reach")))
+    shared = postings.groupBy("signature").agg(F.count("*").alias("members"), leader.alias("leader"))
+    shared = shared.where("members > 1").select("signature", "members", "leader.*").drop("typical")
     return profiles, nodes, scratch.save(look_up(postings, shared, ["signature"], "inner"))
 
 
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
+
 def _may_link(join: JaccardJoin) -> Column:
     """Whether two postings leave room for enough shared shingles. It holds at a linked pair's first signature."""
     return join.is_enough(F.least("reach", "other_reach"))
@@ -170,12 +178,13 @@ def _across_groups(postings: DataFrame, join: JaccardJoin, scratch: Scratch) ->
         F.count("*").alias("groups"),
     )
     own = ("node", "size", "reach", "group")
-    postings = scratch.save(look_up(postings.select("signature", *own), mixed.where("groups > 1"), ["signature"], "inner"))
+    postings = postings.select("signature", *own)
+    postings = scratch.save(look_up(postings, mixed.where("groups > 1"), ["signature"], "inner"))
 
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     own_slice = F.pmod(F.xxhash64("node"), "slices").alias("slice")
     visitors = postings.where("group != largest").select("signature", every_slice, "largest", *own)
-    hosts = postings.select("signature", own_slice, *(F.col(name).alias(f"other_{name}") for name in own))
+    hosts = postings.select("signature", own_slice, *_as_other(*own))
     pairs = visitors.join(hosts, ["signature", "slice"])
     return pairs.where("other_group = largest OR group < other_group").where(_may_link(join))
 

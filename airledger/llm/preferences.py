@@ -7,12 +7,12 @@ bounded length, so no conversation has to fit into one task.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import look_up
+from airledger.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
 
@@ -78,18 +78,16 @@ def format_preferences(
     or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and empty tables
     give no rows.
     """
-    parts = _gathered(chosen, rejected, turns_per_part)
-    parts = parts.withColumn("common", _common_prefix_length(F.col("chosen"), F.col("rejected")))
-
-    # Only later parts can lie behind a fork, so only the ids of long conversations are looked at again.
-    later = parts.where("part > 0")
-    long_ids = reduce(DataFrame.union, (side.select("conv_id", "turn") for side in (chosen, rejected)))
-    long_ids = long_ids.where(F.col("turn") >= turns_per_part).select(F.struct("conv_id").alias("pair")).distinct()
-    forked = parts.where(F.col("common") < F.greatest(*map(F.size, _SIDES))).join(long_ids, "pair", "left_semi")
-    later = look_up(later, forked.groupBy("pair").agg(F.min("part").alias("fork")), ["pair"])
+    turns = _turns(chosen, "chosen", turns_per_part).union(_turns(rejected, "rejected", turns_per_part))
+
+    # Only later parts can lie behind a fork, so only the pairs that have any are searched for theirs.
+    long_pairs = materialize(turns.where("part > 0").select("pair").distinct())
+    long_parts = _gathered(turns.join(long_pairs, "pair", "left_semi"))
+    forks = long_parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork"))
+    later = look_up(long_parts.where("part > 0"), forks, ["pair"])
     later = later.withColumn("common", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common")))
 
-    parts = parts.where("part = 0").unionByName(later.drop("fork"))
+    parts = _gathered(turns.where("part = 0")).unionByName(later.drop("fork"))
     parts = parts.withColumns({side: _defused(F.col(side), template) for side in _SIDES})
     rest = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in _SIDES}
     return parts.select(
@@ -102,18 +100,23 @@ def format_preferences(
     )
 
 
-def _gathered(chosen: DataFrame, rejected: DataFrame, turns_per_part: int) -> DataFrame:
-    """One row per ``pair`` and ``part``, with the turns of each side in order. The id is in a struct, so null joins."""
+def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
+    """The id is wrapped in a struct, ``pair``, so that a null one joins like any other."""
     number = F.col("turn").cast("long")
     content = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    columns = (
+    return rows.select(
         F.struct("conv_id").alias("pair"),
         F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
+        F.lit(side).alias("side"),
         F.struct(number.alias("number"), *content).alias("turn"),
     )
-    turns = chosen.select(*columns, F.lit("chosen").alias("side")).union(rejected.select(*columns, F.lit("rejected")))
-    own_turns = (F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in _SIDES)
-    return turns.groupBy("pair", "part").agg(*(F.sort_array(own).alias(side) for own, side in zip(own_turns, _SIDES)))
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    """One row per ``pair`` and ``part``, with the turns of each side in order and the number of ``common`` ones."""
+    own_turns = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))) for side in _SIDES)
+    parts = turns.groupBy("pair", "part").agg(*(own.alias(side) for own, side in zip(own_turns, _SIDES)))
+    return parts.withColumn("common", _common_prefix_length(F.col("chosen"), F.col("rejected")))
 
 
 def _common_prefix_length(left: Column, right: Column) -> Column:

@@ -126,9 +126,8 @@ def _robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     """
     candidates = _without_repeats(candidates)
     vectors, rows = points[candidates], np.arange(len(nodes))
-    distance = np.where(
-        (candidates == NOBODY) | (candidates == nodes[:, None]), np.inf, _distances(vectors @ points[nodes, :, None])[..., 0]
-    )
+    distance = _distances(vectors @ points[nodes, :, None])[..., 0]
+    distance[(candidates == NOBODY) | (candidates == nodes[:, None])] = np.inf
     between = _distances(vectors @ vectors.transpose(0, 2, 1))
     chosen, count = np.full((len(nodes), degree), NOBODY), np.zeros(len(nodes), np.int64)
     to_chosen = np.full(candidates.shape, np.inf, np.float32)

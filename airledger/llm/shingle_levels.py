@@ -37,14 +37,15 @@ class Block(NamedTuple):
 def map_with_levels(
     documents: DataFrame, width: int, block_bytes: int, compute: Callable[[Block], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``compute`` to all documents, in blocks of about ``block_bytes`` of text, with ``width`` words a shingle."""
+    """Apply ``compute`` to all documents, about ``block_bytes`` of text at a time, with ``width`` words a shingle."""
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     total_bytes = texts.select(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
 
     def sets_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sizes of the sets, their shingles, and the keys to count these by: a cell, then 32 bits of the hash."""
-        parts = [shingle_sets(ascii_words(part, NON_BLANK), width) for part in in_slices(block["text"].combine_chunks())]
+        slices = in_slices(block["text"].combine_chunks())
+        parts = [shingle_sets(ascii_words(part, NON_BLANK), width) for part in slices]
         shingles, sizes = map(np.concatenate, zip(*parts))
         return sizes, shingles, (shingles >> _HALF) % np.uint64(n_blocks) << _HALF | shingles.astype(np.uint32)
 

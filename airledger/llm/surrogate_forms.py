@@ -31,7 +31,8 @@ def given_name_swaps(key: str) -> dict[str, str]:
 
 
 def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
-    """The surrogate that an entity of any kind but ``given_name`` tries at this attempt."""
+    """The surrogate that an entity tries at this attempt."""
+    swaps = given_name_swaps(key)
     secret = F.lit(hashlib.sha256(f"{attempt}:{key}".encode()).hexdigest())
     seed = F.concat_ws(":", secret, kind, entity)
     crowding = max(0, attempt + 2 - _ATTEMPTS_IN_FORMAT) // 2
@@ -40,6 +41,7 @@ def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         F.when(kind == "email", _email(entity, more_digits, seed, key))
         .when(kind == "ip", _ip_address(entity, seed, attempt))
         .when(kind == "card", _card_number(entity, more_digits, seed))
+        .when(kind == "given_name", F.str_to_map(F.lit(",".join(map(":".join, swaps.items()))))[entity])
         .when(kind == "surname", _surname(entity, seed, syllables=3 + attempt // 2))
         .otherwise(_plain_number(entity, more_digits, seed))
     )
@@ -133,5 +135,6 @@ def _surname(real: Column, seed: Column, syllables: int) -> Column:
         )
         for script, (consonants, vowels, masculine, feminine) in _SCRIPTS.items()
     }
-    form = F.coalesce(*(F.when(real.rlike(rf"^\p{{Is{script}}}"), own) for script, own in forms.items()), forms["Latin"])
+    in_script = (F.when(real.rlike(rf"^\p{{Is{script}}}"), own) for script, own in forms.items())
+    form = F.coalesce(*in_script, forms["Latin"])
     return F.concat(F.initcap(_scrambled(form.shape, seed)), form.ending)

@@ -3,6 +3,8 @@
 Mentions are reduced to distinct entities. Each entity proposes a surrogate, and proposals that collide with a real
 value or with one another are drawn again until none do. So all mentions of an entity get one surrogate
 (coreference), different entities get different ones (distinctness), and none is made up that is someone's real data.
+
+A first proposal can be worked out where the text lies. So only those that were drawn again are joined to the texts.
 """
 
 import itertools
@@ -14,7 +16,6 @@ from pyspark.sql import functions as F
 from airledger.llm.entities import entity_of, kind_of, mention_pattern
 from airledger.llm.surrogate_forms import given_name_swaps, proposal, spelt_like
 from airledger.llm.tables import read_corpus_table
-from airledger.operators.joins import look_up
 from airledger.sources.scratch import Scratch, materialize
 
 KEY_SETTING = "spark.airledger.surrogates.secret"
@@ -25,29 +26,25 @@ def configured_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, "for trials only")
 
 
-def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """Add a ``surrogate`` to each distinct ``kind`` and ``entity``. Of rivals for one value, the smallest wins.
+def resolve_collisions(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Of distinct ``kind`` and ``entity`` pairs, those that can't have their first proposal, with their ``surrogate``.
 
-    Given names are swapped among the listed names of their script and gender, which can't collide.
+    Of rivals for one value, the smallest wins. Given names are swapped among themselves, and so never collide.
     """
     kind, entity = F.col("kind"), F.col("entity")
-    swaps = given_name_swaps(key)
-    swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[entity]
-    settled = [entities.where(kind == "given_name").withColumn("surrogate", swapped)]
-    real, waiting = entities.select("kind", entity.alias("surrogate")), entities.where(kind != "given_name")
-
     # A value that is taken has no entity, so it sorts first among the claims to it.
     is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity")) == 1
+    wins = (kind == "given_name") | is_first & ~F.col("surrogate").isin(list(given_name_swaps(key)))
+
+    taken, waiting, winners = entities.select("kind", entity.alias("surrogate")), entities, []
     for attempt in itertools.count():
-        taken = reduce(DataFrame.union, (part.select("kind", "surrogate") for part in settled), real)
         claims = waiting.withColumn("surrogate", proposal(kind, entity, key, attempt))
-        claims = claims.unionByName(taken, allowMissingColumns=True)
-        claims = claims.withColumn("won", is_first & ~F.col("surrogate").isin(list(swaps))).where(entity.isNotNull())
+        claims = claims.unionByName(taken, allowMissingColumns=True).withColumn("won", wins).where(entity.isNotNull())
         claims, found = scratch.save_and_measure(claims, lost=F.count_if(~F.col("won")))
-        settled.append(claims.where("won").drop("won"))
+        winners.append(claims.where("won").drop("won"))
         if not found["lost"]:
-            return reduce(DataFrame.unionByName, settled)
-        waiting = claims.where("NOT won").select("kind", "entity")
+            return reduce(DataFrame.union, winners[1:], winners[0].limit(0))
+        taken, waiting = taken.union(winners[-1].drop("entity")), claims.where("NOT won").select("kind", "entity")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -65,12 +62,19 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
 
 def _replaced(documents: DataFrame, key: str) -> DataFrame:
-    """Each ``document`` as a struct, with its new ``text`` and the ``surrogates`` in it, or null if there are none."""
+    """Each ``document`` as a struct, with its new ``text`` and the number of mentions, ``n_replaced``."""
+
+    def replacement(found: Column, place: Column) -> Column:
+        surrogate = F.coalesce(F.col("redrawn")[place], proposal(found.kind, found.entity, key, attempt=0))
+        return spelt_like(found.mention, found.kind, surrogate)
+
     text = F.col("document.text")
-    rows = documents.select(_row_key(), F.struct("*").alias("document")).join(_edits(documents, key), "row", "left")
+    rows = documents.select(_row_key(), F.struct("*").alias("document")).join(_redrawn(documents, key), "row", "left")
+    rows = rows.select("document", F.explode(F.array(F.transform(_mentions(text), replacement))).alias("surrogates"))
     pieces = F.zip_with(F.split(text, mention_pattern(text)), "surrogates", lambda gap, new: F.concat_ws("", gap, new))
-    new_text = F.when(F.col("surrogates").isNull(), text).otherwise(F.array_join(pieces, ""))
-    return rows.select("document", new_text.alias("text"), "surrogates")
+    n_replaced = F.zeroifnull(F.array_size("surrogates"))
+    new_text = F.when(n_replaced > 0, F.array_join(pieces, "")).otherwise(text)
+    return rows.select("document", new_text.alias("text"), n_replaced.alias("n_replaced"))
 
 
 def _row_key() -> Column:
@@ -78,21 +82,27 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
 
-def _edits(documents: DataFrame, key: str) -> DataFrame:
-    """For each ``row`` with mentions, their ``surrogates`` in order. Working tables with real values are removed."""
-    text, mention = F.col("text"), F.col("mention")
-    with Scratch(documents.sparkSession) as scratch:
-        found = F.posexplode(F.regexp_extract_all(text, mention_pattern(text), 0)).alias("place", "mention")
-        mentions = documents.select(_row_key(), "text").select("row", found).withColumn("kind", kind_of(mention))
-        mentions = scratch.save(mentions.withColumn("entity", entity_of(mention, F.col("kind"))))
-        assigned = assign_surrogates(scratch.save(mentions.select("kind", "entity").distinct()), key, scratch)
+def _mentions(text: Column) -> Column:
+    """Each ``mention`` in the text, in order, with its ``kind`` and ``entity``."""
+    found = F.regexp_extract_all(text, mention_pattern(text), 0)
+    typed = F.transform(found, lambda mention: F.struct(mention.alias("mention"), kind_of(mention).alias("kind")))
+    return F.transform(typed, lambda one: one.withField("entity", entity_of(one.mention, one.kind)))
+
+
+def _redrawn(documents: DataFrame, key: str) -> DataFrame:
+    """For each ``row`` that has any, the surrogates that were ``redrawn``, by the place of their mention.
 
-        edit = F.struct("place", spelt_like(mention, F.col("kind"), F.col("surrogate")).alias("surrogate"))
-        per_row = look_up(mentions, assigned, ["kind", "entity"]).groupBy("row")
-        return materialize(per_row.agg(F.sort_array(F.collect_set(edit)).surrogate.alias("surrogates")))
+    The working tables, which hold real values, are removed at once.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        mentions = documents.select(_row_key(), "text").select("row", F.posexplode(_mentions(F.col("text"))))
+        mentions = scratch.save(mentions.selectExpr("row", "pos AS place", "col.kind", "col.entity"))
+        resolved = resolve_collisions(scratch.save(mentions.select("kind", "entity").distinct()), key, scratch)
+        by_place = F.map_from_entries(F.collect_set(F.struct("place", "surrogate"))).alias("redrawn")
+        return materialize(mentions.join(resolved, ["kind", "entity"]).groupBy("row").agg(by_place))
 
 
 def run_surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and how many mentions were replaced."""
     rows = _replaced(read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text"), configured_key(spark))
-    return rows.select("document.doc_id", "text", F.zeroifnull(F.array_size("surrogates")).alias("n_replaced"))
+    return rows.select("document.doc_id", "text", "n_replaced")

@@ -3,21 +3,26 @@
 Each flight is compared with its peers on four counts. A deviation is measured in spreads from the peers' median,
 on a logarithmic scale, so half as long is as odd as twice as long. Medians and quartiles keep the odd flights
 themselves from shifting what counts as usual.
+
+The fewer other flights a route or an aircraft has, the more it is judged by its aircraft type instead, and a rare
+type in turn by all flights. So the first flight of a new aircraft on a new route is compared too.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.flights import callsign, code, duration, has_route, is_known, transponder
 from airledger.functions.geo import track_km
+from airledger.operators.joins import salted_join
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import read_table
 
-FEWEST_PEERS = 5
-
 _QUARTILES_PER_SPREAD = 1.349
+_PEERS_FOR_HALF_TRUST = 2
+_MEASURES = ("seconds", "km", "speed")
 
 
 class _Comparison(NamedTuple):
@@ -43,19 +48,22 @@ _SLACK_KM = 50
 def flight_anomaly_scores(flights: DataFrame) -> DataFrame:
     """Every flight with its signed deviations, their combined ``score``, and the largest of them as ``reason``.
 
-    A deviation is null where the flight has too few peers or lacks the measure. Ordinary flights score below about
-    3. A flight that ends before it starts is treated as taking no time.
+    A deviation is null only where the flight lacks the measure. Ordinary flights score below about 3. A flight that
+    ends before it starts is treated as taking no time.
     """
     rows = _features(flights)
     scored = rows
-    for peers in dict.fromkeys(comparison.peers for comparison in _COMPARISONS):
-        comparisons = [comparison for comparison in _COMPARISONS if comparison.peers == peers]
-        scored = scored.join(materialize(_usual(rows, peers, comparisons)), peers, "left")
-
-    deviations = {name: F.expr(f"({measure} - {name}.median) / {name}.spread") for name, _, measure, _ in _COMPARISONS}
+    for peers in ("type", "route", "aircraft"):
+        measures = [comparison.measure for comparison in _COMPARISONS if comparison.peers == peers] or _MEASURES
+        usual = rows.where(F.col(peers).isNotNull()).groupBy(peers).agg(_norms(measures), F.count("*"))
+        usual = materialize(usual.toDF(peers, f"of_{peers}", "flights"))
+        scored = salted_join(scored, usual, [peers], "flights", "left").drop("flights")
+    scored = scored.withColumn("of_all", materialize(rows.select(_norms(_MEASURES))).scalar())
+
+    deviations = {comparison.name: _deviation(comparison) for comparison in _COMPARISONS}
     largest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in deviations))
     return scored.withColumns(deviations).select(
-        *rows.drop("seconds", "km", "speed", "route", "aircraft").columns,
+        *rows.drop(*_MEASURES, "type", "route", "aircraft").columns,
         *deviations,
         F.sqrt(sum(F.zeroifnull(name) ** 2 for name in deviations)).alias("score"),
         F.when(largest["size"] > 0, largest["name"]).alias("reason"),
@@ -74,20 +82,33 @@ def _features(flights: DataFrame) -> DataFrame:
         "load_id",
         F.log(F.greatest(duration(), F.lit(0)) + _SLACK_SECONDS).alias("seconds"),
         F.log(track_km() + _SLACK_KM).alias("km"),
+        F.when(is_known("typecode"), code("typecode")).alias("type"),
         F.when(has_route(), F.struct(code("origin"), code("destination"))).alias("route"),
         F.when(is_known("icao24"), transponder()).alias("aircraft"),
     ).withColumn("speed", F.col("km") - F.col("seconds"))
 
 
-def _usual(rows: DataFrame, peers: str, comparisons: list[_Comparison]) -> DataFrame:
-    """The median and spread of each comparison, per group of peers."""
+def _norms(measures: Sequence[str]) -> Column:
+    """For each measure, a group's count of values ``n``, their ``median`` and their ``spread``."""
     norms = []
-    for name, _, measure, least_spread in comparisons:
+    for measure in measures:
         low, median, high = (F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000)[i] for i in range(3))
-        spread = F.greatest((high - low) / _QUARTILES_PER_SPREAD, F.lit(least_spread))
-        norm = F.struct(median.alias("median"), spread.alias("spread"))
-        norms.append(F.when(F.count(measure) >= FEWEST_PEERS, norm).alias(name))
-    return rows.where(F.col(peers).isNotNull()).groupBy(peers).agg(*norms)
+        spread = ((high - low) / _QUARTILES_PER_SPREAD).alias("spread")
+        norms.append(F.struct(F.count(measure).alias("n"), median.alias("median"), spread).alias(measure))
+    return F.struct(*norms).alias("norms")
+
+
+def _deviation(comparison: _Comparison) -> Column:
+    """Blend the norms from all flights down to the flight's own peers, each by how many other flights it rests on."""
+    overall = F.col("of_all")[comparison.measure]
+    median, variance = overall["median"], overall["spread"] ** 2
+    for group in ("type", comparison.peers):
+        own = F.col(f"of_{group}")[comparison.measure]
+        others = F.greatest(own["n"] - 1, F.lit(0)) ** 2
+        trust = others / (others + _PEERS_FOR_HALF_TRUST**2)
+        median = trust * F.zeroifnull(own["median"]) + (1 - trust) * median
+        variance = trust * F.zeroifnull(own["spread"]) ** 2 + (1 - trust) * variance
+    return (F.col(comparison.measure) - median) / F.greatest(F.sqrt(variance), F.lit(comparison.least_spread))
 
 
 def run_flight_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

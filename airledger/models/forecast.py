@@ -15,24 +15,30 @@ from airledger.models import HELD_OUT_FROM
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import read_table
 
-_RECENT_WEEKS = 5
 _SHARE_HALF_LIFE_DAYS = 21
 _DAILY_ARRIVALS_FOR_HALF_TRUST = 120
 
 
-def arrivals_forecast(flights: DataFrame, first_day: date = HELD_OUT_FROM, days: int = 14) -> DataFrame:
-    """Forecast daily arrivals from ``first_day`` on, from earlier days only, beside the actual arrivals."""
+def arrivals_forecast(
+    flights: DataFrame, first_day: date = HELD_OUT_FROM, days: int = 14, recent_weeks: int = 5
+) -> DataFrame:
+    """Forecast daily arrivals from ``first_day`` on, from earlier days only, beside the actual arrivals.
+
+    The medians are taken over the last ``recent_weeks`` of the history, in which a day without arrivals counts as 0.
+    """
     arrivals = flights.where(is_known("destination")).groupBy(code("destination").alias("airport"), "day")
     arrivals = materialize(arrivals.agg(F.count("*").alias("actual")))
-    forecast = _forecast(arrivals.where(F.col("day") < first_day), first_day, days)
+    forecast = _forecast(arrivals.where(F.col("day") < first_day), first_day, days, recent_weeks)
     compared = forecast.join(arrivals, ["airport", "day"], "left")
     return compared.select("airport", "day", F.zeroifnull("actual").alias("actual"), "forecast")
 
 
-def _forecast(history: DataFrame, first_day: date, days: int) -> DataFrame:
-    (last_day,) = history.select(F.max("day")).first()
-    age = F.datediff(F.lit(last_day).cast("date"), "day")
-    recent, weekday = history.where(age < 7 * _RECENT_WEEKS), F.dayofweek("day").alias("weekday")
+def _forecast(history: DataFrame, first_day: date, days: int, recent_weeks: int) -> DataFrame:
+    oldest, latest = (F.lit(day).cast("date") for day in history.select(F.min("day"), F.max("day")).first())
+    age, weekday = F.datediff(latest, "day"), F.dayofweek("day").alias("weekday")
+    recent_days = F.sequence(F.greatest(oldest, F.date_sub(latest, 7 * recent_weeks - 1)), latest)
+    calendar = history.select("airport").distinct().select("airport", F.explode(recent_days).alias("day"))
+    recent = calendar.join(history, ["airport", "day"], "left").fillna({"actual": 0})
     daily_totals = recent.groupBy("day").agg(F.sum("actual").alias("total"))
     network = daily_totals.groupBy(weekday).agg(F.median("total").alias("network"))
     own = recent.groupBy("airport", weekday).agg(F.median("actual").alias("own"))

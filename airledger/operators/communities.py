@@ -1,145 +1,106 @@
-"""Communities of a weighted graph by the Louvain method, as repeated joins.
+"""Communities of a weighted graph, as repeated joins, by the same search at every size.
 
-Nodes move to the neighbouring community that raises modularity most, many at a time. When that stops paying, each
-community becomes one node of a coarser graph, and the moves start again (Blondel and others, "Fast unfolding of
-communities in large networks", 2008). At the end single nodes may move once more, to mend early mistakes.
+Two kinds of sweep take turns. In one, whole communities merge into the neighbour that raises modularity most. In the
+other, single nodes move that way, which takes apart merges that proved bad. A random half may move in each sweep,
+since moves made together can undo one another. One such search can be unlucky, so a dozen run side by side in the
+same joins, and the best grouping that any of them ever reached is taken.
 
 It is meant for graphs like the airports', with far more links than nodes: links are spread over the cluster, but
 the nodes of one community meet in one task.
 """
 
-from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.sources.scratch import Scratch, materialize
 
-# The gain that another step must promise, as a share of the modularity reached so far.
-_WORTH_A_SWEEP = 0.06
-_WORTH_A_LEVEL = 0.01
-_WORTH_MENDING = 0.02
+SEARCHES = 12
 
-# Moves made together can undo each other, so after the first sweep at most this share of the nodes may move.
-_MOVING_SHARE = 0.7
+# The searches end when so many sweeps have raised the best modularity by no more than this share.
+_PATIENCE, _WORTH_GOING_ON = 4, 0.02
+_ROUNDING = 1e-12
 
-# In a graph this small a single unlucky move costs much, so only the best merge is made each time.
-_FEW_NODES = 16
+
+class _Grouping(NamedTuple):
+    modularity: float
+    members: DataFrame
 
 
-def communities(links: DataFrame) -> DataFrame:
+def communities(links: DataFrame, searches: int = SEARCHES) -> DataFrame:
     """The ``community`` of each ``node`` of the links (``source``, ``target``, ``weight``), direction ignored.
 
-    Every row also has the ``modularity`` of the whole grouping.
+    Every row also has the ``modularity`` of the whole grouping. Weights are positive.
     """
-    turned = links.selectExpr("target AS source", "source AS target", "weight")
+    both_ways = links.unionByName(links.selectExpr("target AS source", "source AS target", "weight"))
     with Scratch(links.sparkSession) as scratch:
-        graph = coarse = _Graph.saved(links.unionByName(turned), scratch)
-        members, size = scratch.save_and_measure(graph.nodes_alone(), nodes=F.count("*"))
-        while True:
-            grouping = coarse.assess(coarse.nodes_alone(), only_upwards=True)
-            if size["nodes"] <= _FEW_NODES and grouping.promises(0):
-                members = scratch.save(_regroup(members, grouping.after_moves(share=0, seed=0)))
-            elif grouping.promises(_WORTH_A_LEVEL):
-                members = scratch.save(_regroup(members, coarse.improve(grouping, share=1)))
-            elif (grouping := graph.assess(members)).promises(_WORTH_MENDING):
-                members = graph.improve(grouping, _MOVING_SHARE)
-            else:
-                return materialize(members.drop("degree").withColumn("modularity", F.lit(grouping.modularity)))
-            coarse = graph.contracted(members)
-
-
-@dataclass(frozen=True)
-class _Grouping:
-    """Nodes with their ``community``, and the ``better`` one with its ``gain`` for those that have one."""
-
-    nodes: DataFrame
-    modularity: float
-    promised_gain: float
-    best_node: object
+        links = both_ways.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        links, found = scratch.save_and_measure(links, ends=F.sum("weight"))
+        degrees = links.groupBy("source").agg(F.sum("weight").alias("degree"))
+        each_search = f"explode(sequence(1, {searches:d})) AS search"
+        members = degrees.selectExpr(each_search, "source AS node", "degree", "source AS community")
 
-    def promises(self, share: float) -> bool:
-        return self.promised_gain > share * max(self.modularity, 0)
+        best_so_far: list[_Grouping] = []
+        for sweep in count():
+            swept = scratch.save(_sweep(links, members, found["ends"] or 1, sweep))
+            best = max([*best_so_far[-1:], _best_search(swept)], key=lambda grouping: grouping.modularity)
+            best_so_far.append(best)
+            if _has_settled([grouping.modularity for grouping in best_so_far]):
+                return materialize(best.members.withColumn("modularity", F.lit(best.modularity)))
+            members = swept.selectExpr("search", "node", "degree", "moved AS community")
 
-    def after_moves(self, share: float, seed: int) -> DataFrame:
-        """The nodes after the best move and a random share of the others."""
-        drawn = F.abs(F.xxhash64(F.lit(seed), "node") / 2.0**63) <= share
-        moves = F.col("gain").isNotNull() & (drawn | (F.col("node") == self.best_node))
-        community = F.when(moves, F.col("better")).otherwise(F.col("community"))
-        return self.nodes.select("node", "degree", community.alias("community"))
 
+def _has_settled(best: list[float]) -> bool:
+    """Below 0 some merge still gains, because one community of all nodes has 0."""
+    if len(best) <= _PATIENCE or best[-1] < -_ROUNDING:
+        return False
+    return best[-1] - best[-1 - _PATIENCE] <= _WORTH_GOING_ON * best[-1] + _ROUNDING
 
-@dataclass(frozen=True)
-class _Graph:
-    """Links in both directions, and their total weight."""
 
-    links: DataFrame
-    ends: int
-    scratch: Scratch
+def _best_search(swept: DataFrame) -> _Grouping:
+    per_search = swept.groupBy("search").agg(F.sum("merit").alias("modularity"))
+    search, modularity = per_search.orderBy(F.round("modularity", 12).desc(), "search").first() or (0, 0.0)
+    return _Grouping(round(modularity, 13) + 0.0, swept.where(F.col("search") == search).select("node", "community"))
 
-    @classmethod
-    def saved(cls, links: DataFrame, scratch: Scratch) -> "_Graph":
-        links = links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        links, found = scratch.save_and_measure(links, ends=F.sum("weight"))
-        return cls(links, found["ends"] or 1, scratch)
-
-    def nodes_alone(self) -> DataFrame:
-        degrees = self.links.groupBy("source").agg(F.sum("weight").alias("degree"))
-        return degrees.selectExpr("source AS node", "degree", "source AS community")
-
-    def contracted(self, members: DataFrame) -> "_Graph":
-        links = self.links
-        for end in ("source", "target"):
-            links = links.join(members.selectExpr(f"node AS {end}", "community"), end)
-            links = links.drop(end).withColumnRenamed("community", end)
-        return _Graph.saved(links, self.scratch)
-
-    def improve(self, best: _Grouping, share: float) -> DataFrame:
-        """Sweep while it pays. If the moves get in each other's way, fewer are tried, down to the best alone."""
-        for seed in count():
-            nodes = best.after_moves(share, seed)
-            tried = self.assess(nodes)
-            gained = tried.modularity - best.modularity
-            if gained <= 0:
-                share /= 4
-                continue
-            if not tried.promises(_WORTH_A_SWEEP):
-                return nodes
-            disappointing = gained < share * best.promised_gain / 4
-            best, share = tried, min(share / 2 if disappointing else share, _MOVING_SHARE)
-
-    def assess(self, nodes: DataFrame, only_upwards: bool = False) -> _Grouping:
-        """Weigh each node's ties to the communities around it. Lone nodes move only upwards, so that none swap."""
-        nodes = nodes.withColumn("volume", F.sum("degree").over(Window.partitionBy("community")))
-        neighbours = nodes.selectExpr("node AS target", "community AS other", "volume AS other_volume")
-        allowed = "(other_volume, other) > (volume, community)" if only_upwards else "other != community"
-        pull = f"tie - degree / {self.ends} * other_volume"
-        hold = f"own_tie - degree / {self.ends} * (volume - degree)"
-        assessed = (
-            self.links.join(neighbours, "target")
-            .groupBy(F.col("source").alias("node"), "other", "other_volume")
-            .agg(F.expr("sum(if(source != target, weight, 0)) AS tie"), F.sum("weight").alias("with_loop"))
-            .join(nodes, "node")
-            .groupBy("node", "degree", "community", "volume")
-            .agg(
-                F.expr("sum(if(other = community, tie, 0)) AS own_tie"),
-                F.expr("sum(if(other = community, with_loop, 0)) AS inside"),
-                F.expr(f"max(if({allowed}, struct({pull} AS pull, other), NULL)) AS offer"),
-            )
-            .selectExpr("*", "offer.other AS better", f"2 * (offer.pull - ({hold})) / {self.ends} AS gain")
-            .withColumn("gain", F.expr("if(gain > 1e-12, gain, NULL)"))
-        )
-        saved, found = self.scratch.save_and_measure(
-            assessed,
-            modularity=F.expr(f"coalesce(sum(inside - degree / {self.ends} * volume) / {self.ends}, 0)"),
-            promised_gain=F.expr("coalesce(sum(gain), 0)"),
-            best_node=F.expr("max(struct(gain, node)).node"),
-        )
-        return _Grouping(saved, **found)
 
+def _sweep(links: DataFrame, members: DataFrame, ends: float, sweep: int) -> DataFrame:
+    """Add to each node its ``merit``, its part of the present modularity, and the community that it has ``moved`` to.
 
-def _regroup(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """Move the members of each community to where that community, as a node of the coarser graph, has gone."""
-    moves = merged.selectExpr("node AS community", "community AS merged")
-    return members.join(moves, "community").selectExpr("node", "degree", "merged AS community")
+    What moves as one is the ``unit``: a whole community in even sweeps, and a single node in odd ones.
+    """
+    merging = sweep % 2 == 0
+    members = members.withColumn("volume", F.sum("degree").over(Window.partitionBy("search", "community")))
+    unit, size = ("community", "volume") if merging else ("node", "degree")
+    members = members.withColumns({"unit": F.col(unit), "size": F.col(size)})
+    neighbours = members.selectExpr("search", "node AS target", "community AS other", "volume AS other_volume")
+    pull = f"tie - size / {ends} * other_volume"
+    per_unit = (
+        links.join(neighbours, "target")
+        .join(members.withColumnRenamed("node", "source"), ["search", "source"])
+        .groupBy("search", "unit", "size", "community", "other", "other_volume")
+        .agg(F.sum("weight").alias("tie"), F.expr("sum(if(source = target, weight, 0)) AS loops"))
+        .groupBy("search", "unit")
+        .agg(
+            F.expr("sum(if(other = community, tie, 0)) AS inside"),
+            F.sum("loops").alias("loops"),
+            F.expr(f"max(if(other != community, struct({pull} AS pull, other), NULL)) AS offer"),
+        )
+    )
+
+    def is_drawn(name: str) -> Column:
+        return F.xxhash64(F.lit(sweep), "search", name) > 0
+
+    hold = F.lit(0) if merging else F.expr(f"inside - loops - size / {ends} * (volume - size)")
+    moves = is_drawn("unit") & ((F.col("offer.pull") - hold) / ends > _ROUNDING)
+    if merging:
+        moves &= ~is_drawn("offer.other")
+    return members.join(per_unit, ["search", "unit"]).select(
+        "search",
+        "node",
+        "degree",
+        "community",
+        F.expr(f"(inside / size - volume / {ends}) * degree / {ends}").alias("merit"),
+        F.when(moves, F.col("offer.other")).otherwise(F.col("community")).alias("moved"),
+    )

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from airledger.functions.times import HOUR, time_slice
 from airledger.operators.timeline import SLICE, SlicedTimeline, running_max
 
+_LANES = 1024
+
 
 def replace_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``target`` with ``rows`` inserted, each displacing any whole row that has the same key."""
@@ -23,6 +27,25 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(key), how)
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join rows to a saved table that has a few rows per key, whose column ``size`` tells how many rows the key has.
+
+    Unlike :func:`look_up`, this splits hot keys under any settings and whatever follows the join. A key gets one lane
+    for each 1,024th of all rows, so fewer than 1,024 keys have several, and only the list of those is broadcast. Rows
+    with a null key, which match nothing, are spread over all lanes.
+    """
+    sizes = per_key.groupBy(*key).agg(F.max(size).alias("_size"))
+    lanes = F.ceil(F.col("_size") / sizes.select(F.sum("_size")).scalar() * _LANES)
+    hot = F.broadcast(sizes.select(*key, lanes.alias("_lanes")).where("_lanes > 1"))
+
+    keyless = reduce(or_, (F.col(name).isNull() for name in key))
+    lanes = F.when(keyless, _LANES).otherwise(F.coalesce("_lanes", F.lit(1)))
+    rows = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns)).join(hot, list(key), "left")
+    rows = rows.withColumn("_lane", F.pmod("_salt", lanes)).drop("_salt", "_lanes")
+    copies = per_key.join(hot, list(key), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.join(copies.drop("_lanes"), [*key, "_lane"], how).drop("_lane")
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], at: str, valid_from: str) -> DataFrame:
     """Give each row the columns of the latest version of its key that starts at or before its time ``at``.
 

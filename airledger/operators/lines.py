@@ -27,6 +27,14 @@ _CONVERSIONS = {
 _BETWEEN_PROBLEMS = "; "
 _BEFORE_RULE = ": "
 
+OF_WHOLE_FILE = f"file{_BEFORE_RULE}"
+NOT_UTF8 = f"line{_BEFORE_RULE}bad_encoding"
+
+
+def file_problem(fault: str) -> Column:
+    """The ``problems`` of a line that stands for a fault of its whole file; null where that column is."""
+    return F.concat(F.lit(OF_WHOLE_FILE), fault)
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but each file's first, which is the header whatever it holds."""
@@ -125,8 +133,8 @@ def _problems() -> Column:
         F.when(broken, f"{field.name}{_BEFORE_RULE}{rule}") for field in FLIGHT for rule, broken in _rules(field)
     )
     return (
-        F.when(F.col("field_count") != len(FLIGHT), f"line{_BEFORE_RULE}field_count")
-        .when(~F.is_valid_utf8("line"), f"line{_BEFORE_RULE}bad_encoding")
+        F.when(~F.is_valid_utf8("line"), NOT_UTF8)
+        .when(F.col("field_count") != len(FLIGHT), f"line{_BEFORE_RULE}field_count")
         .otherwise(F.concat_ws(_BETWEEN_PROBLEMS, *of_fields))
     )
 

@@ -18,7 +18,7 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     A body without records gives one invalid row, so no event goes unnoticed. Works on a stream too.
     """
     kept = [name for name in notifications.columns if name != "body"]
-    records = F.expr("if(size(parsed) = 2 AND get(parsed, 1).is_end, parsed[0].Records, NULL)")
+    records = F.expr("if(size(parsed) = 2 AND get(parsed, 1).end_mark = sha2(body, 256), parsed[0].Records, NULL)")
     bucket, encoded, key = F.col("record.s3.bucket.name"), F.col("record.s3.object.key"), F.col("decoded")
     valid = F.coalesce((bucket != "") & (key != ""), F.lit(False))
     return (
@@ -41,8 +41,8 @@ def _parse_with_end_mark(body: Column) -> Column:
     """The body and a mark after it as a list, or null if the body has a syntax error or repeats a name.
 
     ``from_json`` alone reads past some syntax errors, and no parser of Spark's minds text after a complete value.
-    The mark comes second in the list only if there is no such text.
+    The mark comes second in the list only if there is no such text. It is the body's hash, so no body can hold it.
     """
-    listed = F.concat(F.lit("["), body, F.lit(', {"is_end": true}]'))
-    parsed = F.from_json(listed, f"array<struct<{EVENT_SCHEMA}, is_end boolean>>")
+    listed = F.concat(F.lit("["), body, F.lit(', {"end_mark": "'), F.sha2(body, 256), F.lit('"}]'))
+    parsed = F.from_json(listed, f"array<struct<{EVENT_SCHEMA}, end_mark string>>")
     return F.when(F.try_parse_json(listed).isNotNull(), parsed)

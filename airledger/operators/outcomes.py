@@ -1,18 +1,23 @@
 """The verdict on each upload, from its checked lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger import status
+from airledger.operators.lines import NOT_UTF8, OF_WHOLE_FILE
 
 
 def load_outcomes(uploads: DataFrame, checked: DataFrame, quarantine: bool = False) -> DataFrame:
     """Add to each upload how its load ends, and why.
 
-    One bad line rolls back its whole file, unless bad lines go to ``quarantine``. A file without data lines loads
-    no rows and is fine. Uploads marked ``ignored`` get no verdict. No file's outcome depends on another file.
+    One bad line rolls back its whole file, unless bad lines go to ``quarantine``. A file that couldn't be read to its
+    end is always rolled back, with that fault as its ``reason``. Else the reason is ``bad_encoding`` if any line isn't
+    UTF-8, or ``bad_line``. A file without data lines loads no rows and is fine. Uploads marked ``ignored`` get no
+    verdict. No file's outcome depends on another file.
     """
-    is_bad = F.col("problems").isNotNull()
+    problems = F.col("problems")
+    is_bad = problems.isNotNull()
+    fault = F.when(problems.startswith(OF_WHOLE_FILE), F.replace(problems, F.lit(OF_WHOLE_FILE)))
     counts = (
         checked.groupBy("file_id", "problems")
         .agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
@@ -21,11 +26,13 @@ def load_outcomes(uploads: DataFrame, checked: DataFrame, quarantine: bool = Fal
             F.sum("n").alias("data_lines"),
             F.sum(F.when(is_bad, F.col("n"))).alias("bad_lines"),
             F.min(F.when(is_bad, F.struct("line_no", "problems"))).alias("first_bad"),
+            F.max(fault).alias("fault"),
+            F.when(F.bool_or(problems == NOT_UTF8), status.BAD_ENCODING).otherwise(status.BAD_LINE).alias("flaw"),
         )
     )
     judged = ~F.col("ignored")
     lines, bad_lines = F.zeroifnull("data_lines"), F.zeroifnull("bad_lines")
-    accepted = judged if quarantine else judged & (bad_lines == 0)
+    accepted = judged & (F.col("fault").isNull() if quarantine else bad_lines == 0)
     return uploads.join(counts, "file_id", "left").select(
         *uploads.columns,
         F.when(accepted, status.LOADED).when(judged, status.ROLLED_BACK).otherwise(status.IGNORED).alias("status"),
@@ -35,4 +42,10 @@ def load_outcomes(uploads: DataFrame, checked: DataFrame, quarantine: bool = Fal
         F.col("first_bad.line_no").alias("first_bad_line"),
         F.when(accepted, lines - bad_lines).otherwise(0).alias("rows_loaded"),
         F.expr("concat('line ', first_bad.line_no, ' (', first_bad.problems, ')')").alias("error"),
+        F.when(judged & ~accepted, F.coalesce("fault", "flaw")).alias("reason"),
     )
+
+
+def is_salvageable() -> Column:
+    """Whether an outcome is a rollback for bad lines alone, so that the file's other lines can be trusted."""
+    return F.coalesce(F.col("reason").isin(status.BAD_ENCODING, status.BAD_LINE), F.lit(False))

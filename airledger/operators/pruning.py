@@ -1,19 +1,28 @@
-"""Turning a table of wanted numbers into a condition by which a scan can skip files."""
+"""Turning a table of wanted numbers into conditions by which a scan can skip files."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_LISTED = 1_000
+NUMBERS_AT_ONCE = 100_000
+
+
+def among(numbers: DataFrame) -> Column:
+    """A condition on the one column of ``numbers`` that just its whole numbers meet. Their count must be bounded."""
+    return _is_one_of(numbers.columns[0], [number for (number,) in numbers.collect()])
+
 
+def among_in_portions(numbers: DataFrame, most: int = NUMBERS_AT_ONCE) -> Iterator[Column]:
+    """Like :func:`among`, for any count of numbers: one condition for each ``most`` of them, in rising order."""
+    (name,), rest = numbers.columns, numbers
+    while listed := [number for (number,) in rest.orderBy(name).take(most)]:
+        yield _is_one_of(name, listed)
+        if len(listed) < most:
+            return
+        rest = numbers.where(F.col(name) > listed[-1])
 
-def possibly_among(numbers: DataFrame) -> Column:
-    """A condition on the one column of ``numbers`` that all its whole numbers meet.
 
-    It lists them while they are few, and otherwise gives their range. So a join must still follow where only those
-    numbers may pass.
-    """
-    (name,) = numbers.columns
-    listed = [f"{number:d}" for (number,) in numbers.take(MOST_LISTED + 1)]
-    if len(listed) > MOST_LISTED:
-        return F.col(name).between(*numbers.select(F.min(name), F.max(name)).first())
-    return F.expr(f"`{name}` IN ({', '.join(listed)})" if listed else "false")
+def _is_one_of(name: str, listed: list[int]) -> Column:
+    """As SQL text, because ``isin`` makes a call into the JVM for every value."""
+    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}' for number in listed)})" if listed else "false")

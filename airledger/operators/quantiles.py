@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from airledger.operators.joins import salted_join
 from airledger.sources.scratch import Scratch
 
 MOST_VALUES_RANKED = 100_000
@@ -35,7 +36,7 @@ def distribution(rows: DataFrame, by: Sequence[str], value: str, bin_width: floa
     scratch, bins = Scratch(rows.sparkSession), _first_bins(values, by, bin_width)
     while True:
         wanted, found = scratch.save_and_measure(bins.where(is_wanted), fullest=F.max(F.expr(distinct_at_most)))
-        candidates = values.join(wanted, list(by)).where("value BETWEEN low AND high")
+        candidates = salted_join(values, wanted, by, "n").where("value BETWEEN low AND high")
         if (found["fullest"] or 0) <= MOST_VALUES_RANKED:
             break
         bins = _split_bins(candidates, by, _FINER_BIN)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions import ColumnOrName
 from airledger.functions.times import DAY, HOUR, time_slice
+from airledger.sources.scratch import Scratch
 
 SLICE = "_slice"
 _LANE = "_lane"
@@ -22,9 +23,6 @@ _TYPICAL_HISTORY_SECONDS = 90 * DAY
 HOT_KEY_ROWS = 20_000
 """Keys with more rows than this are sliced."""
 
-MOST_HOT_KEYS = 1_000
-"""Only so many keys are sliced, the largest. Any other key then holds under a thousandth of the rows."""
-
 
 @dataclass(frozen=True)
 class Running:
@@ -144,12 +142,11 @@ def along_timelines(
     their rows are sliced. All other rows are shuffled just once, however many steps ``work`` takes.
     """
     sizes = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot_keys = dict(sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS))
-    if not hot_keys:
+    hot, found = Scratch(rows.sparkSession).save_and_measure(sizes, largest=F.max("count"))
+    if not found["largest"]:
         return work(rows.repartition(key), Timeline([key], order))
-    is_hot = F.col(key).isin(*hot_keys)
-    sliced = rows.where(is_hot).withColumn(SLICE, time_slice(order[0], _slice_seconds(max(hot_keys.values()))))
-    ordinary = work(rows.where(~is_hot).repartition(key), Timeline([key], order))
+    sliced = rows.join(hot, key, "left_semi").withColumn(SLICE, time_slice(order[0], _slice_seconds(found["largest"])))
+    ordinary = work(rows.join(hot, key, "left_anti").repartition(key), Timeline([key], order))
     return ordinary.unionByName(work(sliced, SlicedTimeline([key], order)).drop(SLICE))
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.pruning import possibly_among
+from airledger.operators.pruning import among_in_portions
 from airledger.plans import trial_store
 from airledger.plans.retract import retract_superseded_loads
-from airledger.plans.setup import import_tables
+from airledger.plans.setup import trial_store_with
+from airledger.plans.upsert import delete_rows
 from airledger.schema import FLIGHT_COLUMNS
-from airledger.sources.database import create_tables, without_retracted
+from airledger.sources.database import create_tables
 from airledger.sources.folder import Folder
-from airledger.sources.store import Snapshot, Store, Transaction, part_of_row
+from airledger.sources.store import Store, Transaction, rerun_if_overtaken
 from airledger.sources.tables import read_table
 
 DISTINCT_FLIGHTS = "distinct_flights"
@@ -24,43 +25,38 @@ def distinct_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+@rerun_if_overtaken
 def dedupe_flights(store: Store, flights: DataFrame) -> None:
     """Store the flights without the repeats that re-uploads left, as ``distinct_flights``. The source stays."""
     with store.transaction() as transaction:
         transaction.replace(DISTINCT_FLIGHTS, distinct_flights(flights))
 
 
+@rerun_if_overtaken
 def compact(store: Store, small_bytes: int = SMALL_BYTES) -> None:
     """Fold the small writes of a store's tables into one, and drop the rows of retracted loads for good.
 
-    Readers see the same rows before and after. Large writes without retracted rows are left alone, so the cost
-    follows what has changed and not the size of the store.
+    Readers see the same rows before and after. Of a large write, only the files with retracted rows are rewritten,
+    so the cost follows what has changed and not the size of the store.
     """
     with store.transaction() as transaction:
         create_tables(transaction)
-        if parts := _parts_with_retracted_rows(transaction):
-            kept = without_retracted(transaction, transaction.read("flights", parts))
-            transaction.replace("flights", kept, parts=parts)
+        for is_retracted in among_in_portions(transaction.read("retracted_loads").select("load_id")):
+            delete_rows(transaction, "flights", is_retracted)
         fold_small_writes(transaction, small_bytes)
 
 
 def fold_small_writes(transaction: Transaction, small_bytes: int = SMALL_BYTES) -> None:
-    """Merge each table's small writes. Spark packs small files into full-sized tasks, so there is no shuffle."""
-    for table in transaction.tables():
-        writes = transaction.writes(table)
-        sizes = (Folder(transaction.spark, location).size() for location in transaction.folders(table, writes))
-        small = [write for write, size in zip(writes, sizes) if size < small_bytes]
-        if len(small) > 1:
-            transaction.replace(table, transaction.read(table, small), parts=small)
+    """Merge the small writes of each part. Spark packs small files into full-sized tasks, so there is no shuffle."""
 
+    def is_small(write: list[str]) -> bool:
+        return sum(Folder(transaction.spark, location).size() for location in write) < small_bytes
 
-def _parts_with_retracted_rows(snapshot: Snapshot) -> set[str]:
-    if not snapshot.parts("flights"):
-        return set()
-    located = snapshot.read("flights").select("load_id", part_of_row().alias("part"))
-    retracted = snapshot.read("retracted_loads").select("load_id")
-    found = located.where(possibly_among(retracted)).join(retracted, "load_id", "left_semi")
-    return {part for (part,) in found.select("part").distinct().collect()}
+    for table in transaction.tables():
+        for part, writes in transaction.writes(table).items():
+            if len(writes) > 1 and len(small := list(filter(is_small, writes))) > 1:
+                rows = transaction.take_out(table, [location for write in small for location in write])
+                transaction.append(table, rows, None if part is None else F.lit(part))
 
 
 def run_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +68,7 @@ def run_dedupe_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_compact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract the superseded loads, compact the store, and count per load the rows that its files still hold."""
-    store = trial_store(spark)
-    import_tables(store, data_dir, ["flights", "flight_loads"])
+    store = trial_store_with(spark, data_dir, ["flights", "flight_loads"])
     retract_superseded_loads(store)
     compact(store)
     return store.snapshot().read("flights").groupBy("load_id").agg(F.count("*").alias("row_count"))

@@ -3,16 +3,17 @@
 A flight is known by its transponder and ``firstseen``. Later loads may bring it again, corrected.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.flights import is_known, transponder
+from airledger.functions.times import week_of
 from airledger.operators.batches import split_in_order
 from airledger.plans import trial_store
-from airledger.plans.upsert import upsert_by_week
+from airledger.plans.upsert import delete_rows, upsert_by_week
 from airledger.schema import FLIGHT_COLUMNS, FLIGHTS
 from airledger.sources.database import last_load_id, table_scan
-from airledger.sources.store import Store, Transaction
+from airledger.sources.store import Store, Transaction, rerun_if_overtaken
 from airledger.sources.tables import read_table
 
 CURRENT_FLIGHTS = "current_flights"
@@ -30,6 +31,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return winners.select(*KEY, "winner.*").select(versions.columns)
 
 
+@rerun_if_overtaken
 def apply_loads(store: Store, flights: DataFrame) -> None:
     """Merge a batch of whole loads into ``current_flights``, in one commit. Applying it again changes nothing.
 
@@ -39,6 +41,7 @@ def apply_loads(store: Store, flights: DataFrame) -> None:
         _merge(transaction, flights)
 
 
+@rerun_if_overtaken
 def apply_new_loads(store: Store) -> None:
     """Bring ``current_flights`` up to date with the loads that the store's own ``flights`` have gained."""
     with store.transaction() as transaction:
@@ -48,9 +51,26 @@ def apply_new_loads(store: Store) -> None:
             _merge(transaction, flights if applied is None else flights.where(F.col("load_id") > applied))
 
 
+def forget_loads(transaction: Transaction, is_retracted: Column) -> None:
+    """Take the rows of loads that were just retracted out, and put back the versions that they had displaced."""
+    if _APPLIED_UP_TO not in transaction.marks:
+        return
+    delete_rows(transaction, UNKEYED_FLIGHTS, is_retracted)
+    vacant = delete_rows(transaction, CURRENT_FLIGHTS, is_retracted, week_of("firstseen")).select(*KEY)
+    first, last = vacant.select(*(extreme("firstseen").cast("string") for extreme in (F.min, F.max))).first()
+    if first:
+        in_reach = F.col("firstseen").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
+        applied = table_scan(transaction, "flights").where(F.col("load_id") <= transaction.marks[_APPLIED_UP_TO])
+        versions = _keyed(applied.where(in_reach)).join(vacant, list(KEY), "left_semi")
+        transaction.append(CURRENT_FLIGHTS, latest_versions(versions), week_of("firstseen"))
+
+
+def _keyed(flights: DataFrame) -> DataFrame:
+    return flights.where(is_known("icao24")).select(transponder(), *FLIGHTS.names)
+
+
 def _merge(transaction: Transaction, flights: DataFrame) -> None:
-    keyed = flights.where(is_known("icao24")).select(transponder(), *FLIGHTS.names)
-    upsert_by_week(transaction, CURRENT_FLIGHTS, keyed, "firstseen", latest_versions)
+    upsert_by_week(transaction, CURRENT_FLIGHTS, _keyed(flights), KEY, "firstseen", latest_versions)
     transaction.create(UNKEYED_FLIGHTS, FLIGHTS)
     applied = transaction.read(UNKEYED_FLIGHTS).select("load_id").distinct()
     transaction.append(UNKEYED_FLIGHTS, flights.where(~is_known("icao24")).join(applied, "load_id", "left_anti"))

@@ -11,16 +11,18 @@ from airledger.operators.joins import as_of_join, look_up
 from airledger.operators.notifications import parse_notifications
 from airledger.plans import TRIAL_TIME, trial_store
 from airledger.plans.ingest import load, still_waiting
+from airledger.plans.portions import CommitBound, in_portions
 from airledger.sources.database import create_tables, last_load_id
 from airledger.sources.landing import Landing, LandingTables
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Store, Transaction
+from airledger.sources.store import Store, Transaction, rerun_if_overtaken
 from airledger.sources.tables import read_table
 
 EVENT_LOG = "event_log"
 _EVENT_LOG_COLUMNS = "notification_id bigint, position int, status_code int, file_id string, rows_loaded bigint"
 
 
+@rerun_if_overtaken
 def notification_ingest(
     store: Store, landing: Landing, notifications: DataFrame, as_of: datetime | None = None
 ) -> None:
@@ -41,13 +43,13 @@ def handle_notifications(
     create_tables(transaction)
     transaction.create(EVENT_LOG, StructType.fromDDL(_EVENT_LOG_COLUMNS))
     unhandled = notifications.join(transaction.read(EVENT_LOG), "notification_id", "left_anti")
-    uploads = landing.uploads().where("NOT ignored")
+    uploads = scratch.save(landing.uploads().where("NOT ignored"))
     records, found = scratch.save_and_measure(_name_uploads(unhandled, uploads), records=F.count("*"))
     if not found["records"]:
         return
     last_before = last_load_id(transaction)
-    named = scratch.save(still_waiting(transaction, uploads.join(records, "file_id", "left_semi")))
-    load(transaction, named, landing.fetch(named, scratch), as_of)
+    for named in in_portions(still_waiting(transaction, uploads.join(records, "file_id", "left_semi")), CommitBound()):
+        load(transaction, named, landing.fetch(named, scratch), as_of)
     transaction.append(EVENT_LOG, _answer(records, transaction.read("load_log"), last_before))
 
 

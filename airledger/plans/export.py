@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airledger.functions.fields import NULL_MARKERS
-from airledger.operators.lines import typed_projection
-from airledger.schema import FLIGHT, FLIGHT_COLUMNS, POSITION_COLUMNS
+from airledger.operators.lines import check_lines
+from airledger.schema import FLIGHT, FLIGHT_COLUMNS, POSITION_COLUMNS, TEXT_COLUMNS
 from airledger.sources.database import last_load_id, table_scan
 from airledger.sources.folder import Folder
 from airledger.sources.scratch import Scratch
@@ -16,6 +16,7 @@ from airledger.sources.store import Store, no_rows
 from airledger.sources.tables import read_table
 
 _FEED_PREFIX = "loads-up-to-"
+_SWAPPING = "swapping-"
 
 _LANDING_FORMAT = {
     "header": True,
@@ -33,26 +34,43 @@ def monthly_csv_export(flights: DataFrame, location: str) -> None:
     """Write the flights to one folder ``month=YYYY-MM`` per month of ``day``.
 
     The months that occur in ``flights`` are replaced and all others stay. The folder isn't this job's own, so nothing
-    is deleted: a replaced month is kept as ``_replaced-...``, a name that Spark skips. Every task writes its own
-    files, so there is no shuffle and no month passes through one task.
+    is deleted: replaced months go to ``<location>.replaced``, out of the way of a load. If a run dies while it swaps a
+    month, the next one puts the old month back. Every task writes its own files, so there is no shuffle and no month
+    passes through one task. The format can't hold a line feed inside a text, so that becomes a space.
     """
     text = flights.selectExpr(*(f"CAST({name} AS string)" for name in FLIGHT_COLUMNS)).fillna("", POSITION_COLUMNS)
+    text = text.withColumns({name: F.replace(name, F.lit("\n"), F.lit(" ")) for name in TEXT_COLUMNS})
     writer = text.withColumn("month", F.substring("day", 1, 7)).write.partitionBy("month").options(**_LANDING_FORMAT)
     export = Folder(flights.sparkSession, location)
-    with export.draft() as draft:
-        writer.csv(export.child(draft))
-        for month in Folder(export.spark, export.child(draft)).names("month="):
+    aside = Folder(export.spark, f"{export.location}.replaced")
+    _finish_swaps(export, aside)
+    with aside.draft() as draft:
+        writer.csv(aside.child(draft))
+        for month in Folder(export.spark, aside.child(draft)).names("month="):
             if export.holds(month):
-                export.rename(month, f"_replaced-{month.removeprefix('month=')}-{uuid.uuid4().hex}")
-            export.rename(f"{draft}/{month}", month)
+                export.rename(month, f"{_SWAPPING}{month}", into=aside)
+            aside.rename(f"{draft}/{month}", month, into=export)
+    _finish_swaps(export, aside)
+
+
+def _finish_swaps(export: Folder, aside: Folder) -> None:
+    """Keep each month that was moved aside as a replaced one, or put it back if no new one took its place."""
+    for name in aside.names(_SWAPPING):
+        month = name.removeprefix(_SWAPPING)
+        if export.holds(month):
+            aside.rename(name, f"{month}-{uuid.uuid4().hex}")
+        else:
+            aside.rename(name, month, into=export)
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """The exported flights with their ``month``, typed just as a load would. Headers drop out, being no flights."""
+    """The exported flights with their ``month``, typed as a load would. A line that it would refuse is an error."""
     if not Folder(spark, location).names("month="):
         return no_rows(spark, StructType([StructField("month", StringType()), *FLIGHT]))
     text = spark.read.schema("value string, month string").text(location, lineSep="\n")
-    return typed_projection(text.withColumnRenamed("value", "line"))
+    checked = check_lines(text.withColumnRenamed("value", "line").where(F.col("line") != ",".join(FLIGHT_COLUMNS)))
+    complaint = F.format_string("The export of %s has a bad line (%s): %s", "month", "problems", "line")
+    return checked.where(F.assert_true(F.col("problems").isNull(), complaint).isNull()).drop("line", "problems")
 
 
 def feed_new_loads(store: Store, location: str) -> None:
@@ -72,6 +90,6 @@ def feed_new_loads(store: Store, location: str) -> None:
 
 def run_monthly_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all flights to scratch space and read the files back."""
-    location = Scratch(spark).location
+    location = Scratch(spark).child("export")
     monthly_csv_export(read_table(spark, data_dir, "flights"), location)
     return read_export(spark, location)

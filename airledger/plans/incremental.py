@@ -8,21 +8,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.pruning import possibly_among
+from airledger.operators.pruning import among_in_portions
 from airledger.plans.refresh import extend_summary
 from airledger.plans.serve import summary_lookup
 from airledger.schema import FIGURES, FLIGHT_METRICS
 from airledger.sources.database import TOTALS
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Snapshot, Store
+from airledger.sources.store import Snapshot, Store, rerun_if_overtaken
 
 TAKEN_LOADS = "taken_loads"
 
 
+@rerun_if_overtaken
 def take_loads(store: Store, flights: DataFrame, offered: DataFrame, as_of: datetime | None = None) -> None:
     """Add to the summary those loads in ``offered.load_id`` that it doesn't cover yet, in any order.
 
-    The new load numbers are pushed down to the scan, so the files of other loads are skipped.
+    However many the new load numbers are, exactly they are pushed down to the scan, so other loads aren't read.
     """
     offered = offered.select("load_id").distinct()
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
@@ -30,11 +31,12 @@ def take_loads(store: Store, flights: DataFrame, offered: DataFrame, as_of: date
             raise ValueError("This store has a flights table of its own, which its summary stands for.")
         transaction.create("flight_metrics", FLIGHT_METRICS)
         transaction.create(TAKEN_LOADS, offered.schema)
-        new = offered.join(transaction.read(TAKEN_LOADS), "load_id", "left_anti")
-        new, found = scratch.save_and_measure(new, loads=F.count("*"))
-        if found["loads"] or TOTALS not in transaction:
-            transaction.append(TAKEN_LOADS, new)
-            extend_summary(transaction, flights.where(possibly_among(new)).join(new, "load_id", "left_semi"), as_of)
+        new = scratch.save(offered.join(transaction.read(TAKEN_LOADS), "load_id", "left_anti"))
+        for is_new in among_in_portions(new):
+            transaction.append(TAKEN_LOADS, new.where(is_new))
+            extend_summary(transaction, flights.where(is_new), as_of)
+        if TOTALS not in transaction:
+            extend_summary(transaction, flights.limit(0), as_of)
 
 
 def incremental_summary(snapshot: Snapshot) -> DataFrame:

@@ -2,26 +2,27 @@
 
 Waiting uploads are handled as a set and not file by file. Their rows, their entries in ``load_log`` and the new
 summary become visible in one commit. An upload that has an entry is never loaded again, so after any failure the
-job can simply be rerun.
+job can simply be rerun, and several jobs may be offered the same uploads at the same time.
 """
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import status
-from airledger.functions.times import MINUTE, time_literal, time_slice, wall_clock
+from airledger.functions.times import time_literal, wall_clock
 from airledger.operators.lines import sound_rows
-from airledger.operators.outcomes import load_outcomes
-from airledger.operators.timeline import SLICE, SlicedTimeline, running_sum
+from airledger.operators.outcomes import is_salvageable, load_outcomes
 from airledger.plans import TRIAL_TIME, trial_store
+from airledger.plans.portions import CommitBound, in_landing_order, in_portions
 from airledger.plans.refresh import append_load
+from airledger.plans.setup import set_up
 from airledger.sources.database import LAST_LOAD_ID, create_tables, last_load_id
 from airledger.sources.landing import Landing, LandingTables
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Snapshot, Store, Transaction
+from airledger.sources.store import Snapshot, Store, Transaction, rerun_if_overtaken
 
 logger = logging.getLogger(__name__)
 
@@ -31,46 +32,76 @@ def atomic_load_refresh(
     landing: Landing,
     as_of: datetime | None = None,
     quarantine: bool = False,
-    files_per_commit: int | None = None,
+    bound: CommitBound = CommitBound(),
+    uploads: DataFrame | None = None,
 ) -> None:
-    """Load every upload that the store hasn't dealt with, in the order of landing.
+    """Load every upload that the store hasn't dealt with, in the order of landing. The source is listed once.
 
     Args:
         as_of: The time to stamp on loads and summary; by default the current UTC time.
         quarantine: Load the sound rows of a faulty file and put its bad lines into the ``quarantine`` table,
-            instead of rolling it back. Files that an earlier run rolled back are taken up again.
-        files_per_commit: Commit after so many uploads, so that a long backfill can resume where it stopped. By
-            default the source decides.
+            instead of rolling it back. Files that an earlier run rolled back for bad lines are taken up again.
+        bound: How much to commit at a time, so that a long backfill can resume where it stopped.
+        uploads: Those of the source's uploads that this run is offered; by default all.
     """
-    files_per_commit, more = files_per_commit or landing.files_per_commit, True
-    while more:
-        with store.transaction() as transaction, Scratch(store.spark) as scratch:
-            create_tables(transaction)
-            waiting = still_waiting(transaction, landing.uploads(), quarantine)
-            uploads, found = scratch.save_and_measure(waiting, uploads=F.count("*"))
-            more = files_per_commit is not None and found["uploads"] > files_per_commit
-            if more:
-                uploads = scratch.save(uploads.orderBy("landed_at", "file_id").limit(files_per_commit))
-            if found["uploads"]:
-                load(transaction, uploads, landing.fetch(uploads, scratch), as_of, quarantine)
+
+    @rerun_if_overtaken
+    def commit(portion: DataFrame, lines: DataFrame, version_if_alone: int) -> None:
+        with store.transaction() as transaction:
+            if transaction.version != version_if_alone:
+                portion = still_waiting(transaction, portion, quarantine)
+            load(transaction, portion, lines, as_of, quarantine)
+
+    listed = store.snapshot()
+    waiting = still_waiting(listed, landing.uploads() if uploads is None else uploads, quarantine)
+    for number, portion in enumerate(in_portions(waiting, bound), start=1):
+        with Scratch(store.spark) as scratch:
+            commit(portion, landing.fetch(portion, scratch), listed.version + number)
+    set_up(store)
+
+
+def salvage_rolled_back(store: Store, landing: Landing, as_of: datetime | None = None) -> None:
+    """Load the sound rows of the uploads that the log shows as rolled back for bad lines, and quarantine the others.
+
+    No other upload is touched. Each gets a second entry in the log, so another run finds nothing to do.
+    """
+    set_up(store)
+    uploads, rolled_back = landing.uploads(), store.snapshot().read("load_log").where(is_salvageable())
+    offered = uploads.join(rolled_back, _is_same_upload(uploads, rolled_back), "left_semi").where("NOT ignored")
+    atomic_load_refresh(store, landing, as_of, quarantine=True, uploads=offered)
 
 
 def still_waiting(snapshot: Snapshot, uploads: DataFrame, quarantine: bool = False) -> DataFrame:
     """The uploads that the log hasn't settled. One that was ignored under another ending gets its turn."""
+    if "load_log" not in snapshot:
+        return uploads
     settled = snapshot.read("load_log").withColumn("ignored", F.col("status") == status.IGNORED)
     if quarantine:
-        settled = settled.where(F.col("status") != status.ROLLED_BACK)
-    same = (uploads["file_id"].cast("string") == settled["file_id"]) & (uploads["ignored"] == settled["ignored"])
+        settled = settled.where(~is_salvageable())
+    same = _is_same_upload(uploads, settled) & (uploads["ignored"] == settled["ignored"])
     return uploads.join(settled, same, "left_anti")
 
 
+def _is_same_upload(uploads: DataFrame, log: DataFrame) -> Column:
+    return uploads["file_id"].cast("string") == log["file_id"]
+
+
 def load(
     transaction: Transaction, uploads: DataFrame, checked: DataFrame, as_of: datetime | None, quarantine: bool = False
 ) -> None:
-    """Log an outcome for each upload, append the rows of those accepted, and refresh the summary if any was."""
+    """Log an outcome for each upload, append the rows of those accepted, and refresh the summary if any was.
+
+    The uploads are those of one commit. That bounds their number, so the rows meet their load without a shuffle.
+    """
+    create_tables(transaction)
     as_of, last_before = wall_clock(as_of), last_load_id(transaction)
-    outcomes = load_outcomes(_number(uploads, after=last_before), checked, quarantine)
-    logged = transaction.append("load_log", outcomes.withColumn("loaded_at", time_literal(as_of)))
+    numbered = in_landing_order(uploads.select("file_id", "object_key", "landed_at", "ignored"), number=F.lit(1))
+    entry = {
+        "load_id": F.col("number") + last_before,
+        "loaded_at": time_literal(as_of),
+        "commit_no": F.lit(transaction.version),
+    }
+    logged = transaction.append("load_log", load_outcomes(numbered, checked, quarantine).withColumns(entry))
     is_accepted = F.col("status") == status.LOADED
     files, files_accepted = logged.select(F.count("*"), F.count_if(is_accepted)).first()
     transaction.marks[LAST_LOAD_ID] = last_before + files
@@ -78,21 +109,15 @@ def load(
     if not files_accepted:
         return
     accepted = logged.where(is_accepted).select(F.col("file_id").cast(checked.schema["file_id"].dataType), "load_id")
-    lines = checked.join(accepted, "file_id")
+    lines = checked.join(F.broadcast(accepted), "file_id")
     if quarantine:
         transaction.append("quarantine", lines.where("problems IS NOT NULL"))
     append_load(transaction, sound_rows(lines), as_of)
 
 
-def _number(uploads: DataFrame, after: int) -> DataFrame:
-    sliced = uploads.withColumn(SLICE, time_slice("landed_at", MINUTE))
-    counted = SlicedTimeline([], ["landed_at", "file_id"]).running(sliced, load_id=running_sum(F.lit(1)))
-    return counted.withColumn("load_id", F.col("load_id") + after).drop(SLICE)
-
-
 def run_load_outcomes(spark: SparkSession, data_dir: str, as_of: datetime | None = TRIAL_TIME) -> DataFrame:
     """Load the uploads of the landing tables and return the log: what became of each file, and why."""
     store = trial_store(spark)
     atomic_load_refresh(store, LandingTables.read(spark, data_dir), as_of)
     log = store.snapshot().read("load_log")
-    return log.withColumn("file_id", F.col("file_id").cast("long")).drop("load_id", "loaded_at")
+    return log.withColumn("file_id", F.col("file_id").cast("long")).drop("load_id", "loaded_at", "reason", "commit_no")

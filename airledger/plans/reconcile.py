@@ -1,19 +1,34 @@
-"""Account for the files that a store has dealt with."""
+"""Account for the files that a store has dealt with. The rows themselves are counted, not what the log claims."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import status
 from airledger.plans import TRIAL_TIME, trial_store
-from airledger.plans.ingest import atomic_load_refresh
+from airledger.plans.ingest import atomic_load_refresh, salvage_rolled_back
 from airledger.plans.serve import summary_lookup
 from airledger.sources.database import table_scan
 from airledger.sources.landing import LandingTables
 from airledger.sources.store import Snapshot
 
 
+def with_stored_rows(snapshot: Snapshot, loads: DataFrame) -> DataFrame:
+    """Add to each ``load_id`` its visible rows as ``rows_stored``, and their latest sighting as ``last_seen``."""
+    figures = F.count("*").alias("rows_stored"), F.max("lastseen").alias("last_seen")
+    found = table_scan(snapshot, "flights").groupBy("load_id").agg(*figures)
+    return loads.join(found, "load_id", "left").fillna({"rows_stored": 0})
+
+
+def summary_row_count(snapshot: Snapshot) -> Column:
+    """The row count of the stored summary as a constant column, or 0 without a summary."""
+    stored = summary_lookup(snapshot.read("flight_metrics")).select("row_count")
+    return F.zeroifnull(stored.scalar()).alias("summary_row_count")
+
+
 def outcome_counts(snapshot: Snapshot, after_load: int = 0) -> DataFrame:
     """The files, loaded rows and bad lines per status, for the loads after a given one."""
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_loaded", "bad_lines"))
@@ -24,16 +39,25 @@ def outcome_counts(snapshot: Snapshot, after_load: int = 0) -> DataFrame:
 def stored_files(snapshot: Snapshot) -> DataFrame:
     """Per loaded file: its visible rows and how often it was committed, beside the summary's row count.
 
-    The rows themselves are counted, not what the log claims. Run it after a crash: every file must have one
-    commit, and the rows must add up to the summary's.
+    Run it after a crash: every file must have one commit, and the rows must add up to the summary's.
     """
-    summary_row_count = summary_lookup(snapshot.read("flight_metrics")).select("row_count").scalar()
-    return (
-        _loads_with_rows(snapshot)
-        .groupBy("file_id", "object_key")
-        .agg(F.sum("rows").alias("rows_stored"), F.max("last_seen").alias("last_seen"), F.count("*").alias("commits"))
-        .withColumn("summary_row_count", summary_row_count)
-    )
+    per_file = _loads_with_rows(snapshot).groupBy("file_id", "object_key")
+    figures = F.sum("rows_stored").alias("rows_stored"), F.max("last_seen").alias("last_seen")
+    return per_file.agg(*figures, F.count("*").alias("commits")).select("*", summary_row_count(snapshot))
+
+
+def published_loads(snapshot: Snapshot, commits: Iterable[Snapshot]) -> DataFrame:
+    """The files that the given commits loaded, each with the row count that its commit published.
+
+    Run it after jobs have overlapped: each commit's count must be that of all rows up to it.
+    """
+    counts = [
+        summary_lookup(commit.read("flight_metrics")).select(F.lit(commit.version).cast("long"), "row_count")
+        for commit in commits
+    ]
+    published = reduce(DataFrame.union, counts).toDF("commit_no", "rows_at_commit")
+    loads = _loads_with_rows(snapshot).join(published, "commit_no")
+    return loads.select("file_id", "object_key", "rows_stored", *published.columns)
 
 
 def quarantine_report(snapshot: Snapshot) -> DataFrame:
@@ -45,7 +69,7 @@ def quarantine_report(snapshot: Snapshot) -> DataFrame:
         .join(set_aside, "load_id", "left")
         .select(
             "file_id",
-            F.col("rows").alias("rows_loaded"),
+            F.col("rows_stored").alias("rows_loaded"),
             F.size(line_nos).cast("long").alias("lines_quarantined"),
             line_nos.alias("quarantined_line_nos"),
             "last_seen",
@@ -53,11 +77,30 @@ def quarantine_report(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def salvage_report(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per loaded file: whether it was ``loaded`` at once or ``salvaged``, its rows then and now, and its bad lines."""
+    rolled_back = after.read("load_log").where(F.col("status") == status.ROLLED_BACK)
+    salvaged = rolled_back.select("file_id", F.lit(status.SALVAGED).alias("status")).distinct()
+    set_aside = after.read("quarantine").groupBy("file_id").agg(F.count("*").alias("lines"))
+    return (
+        stored_files(after)
+        .join(stored_files(before).selectExpr("file_id", "rows_stored AS earlier"), "file_id", "left")
+        .join(salvaged, "file_id", "left")
+        .join(set_aside, "file_id", "left")
+        .select(
+            "file_id",
+            F.coalesce("status", F.lit(status.LOADED)).alias("status"),
+            F.zeroifnull("earlier").alias("rows_before"),
+            F.col("rows_stored").alias("rows_after"),
+            F.zeroifnull("lines").alias("lines_quarantined"),
+            "last_seen",
+            "summary_row_count",
+        )
+    )
+
+
 def _loads_with_rows(snapshot: Snapshot) -> DataFrame:
-    loads = snapshot.read("load_log").where(F.col("status") == status.LOADED).select("load_id", "file_id", "object_key")
-    flights = table_scan(snapshot, "flights")
-    found = flights.groupBy("load_id").agg(F.count("*").alias("rows"), F.max("lastseen").alias("last_seen"))
-    return loads.join(found, "load_id", "left").fillna({"rows": 0})
+    return with_stored_rows(snapshot, snapshot.read("load_log").where(F.col("status") == status.LOADED))
 
 
 def run_quarantine_load(spark: SparkSession, data_dir: str, as_of: datetime | None = TRIAL_TIME) -> DataFrame:
@@ -65,3 +108,13 @@ def run_quarantine_load(spark: SparkSession, data_dir: str, as_of: datetime | No
     store = trial_store(spark)
     atomic_load_refresh(store, LandingTables.read(spark, data_dir), as_of, quarantine=True)
     return quarantine_report(store.snapshot()).withColumn("file_id", F.col("file_id").cast("long"))
+
+
+def run_salvage_rolled_back(spark: SparkSession, data_dir: str, as_of: datetime | None = TRIAL_TIME) -> DataFrame:
+    """Load the landing tables strictly, salvage twice, as a job that is scheduled would, and report on each file."""
+    store, landing = trial_store(spark), LandingTables.read(spark, data_dir)
+    atomic_load_refresh(store, landing, as_of)
+    strict = store.snapshot()
+    for _ in range(2):
+        salvage_rolled_back(store, landing, as_of)
+    return salvage_report(strict, store.snapshot()).withColumn("file_id", F.col("file_id").cast("long"))

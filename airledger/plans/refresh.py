@@ -5,14 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.summary import add_up, as_totals, summary_row, tally
-from airledger.plans import TRIAL_TIME, trial_store
-from airledger.plans.setup import import_tables
+from airledger.operators.summary import DESTINATION, TRANSPONDER, add_up, as_totals, summary_row, tally
+from airledger.plans import TRIAL_TIME
+from airledger.plans.setup import trial_store_with
 from airledger.schema import SUMMARY_ID
 from airledger.sources.database import TOTALS, create_tables, table_scan
-from airledger.sources.store import Store, Transaction
+from airledger.sources.store import Store, Transaction, rerun_if_overtaken
 
 
+@rerun_if_overtaken
 def refresh_summary(store: Store, as_of: datetime | None = None) -> None:
     """Recompute the summary from all flights and store it, stamped ``as_of`` or with the current UTC time."""
     with store.transaction() as transaction:
@@ -22,14 +23,19 @@ def refresh_summary(store: Store, as_of: datetime | None = None) -> None:
 
 def recompute_summary(transaction: Transaction, as_of: datetime | None) -> None:
     """The full refresh, as one step of a larger change. It reads three columns of the flights, each once."""
-    _publish(transaction, tally(table_scan(transaction, "flights")), as_of)
+    _publish(transaction, tally(table_scan(transaction, "flights")), as_of, replaced=[DESTINATION, TRANSPONDER])
 
 
 def extend_summary(transaction: Transaction, new_flights: DataFrame, as_of: datetime | None) -> None:
-    """Add flights to the stored totals. The summary stays exact, and no earlier flight is read."""
+    """Add flights to the stored totals. The summary stays exact, and no earlier flight is read.
+
+    The destinations' totals are rewritten. Transponders only need to be counted, so just the new ones are appended.
+    """
     totals = as_totals(new_flights)
     transaction.create(TOTALS, totals.schema)
-    _publish(transaction, add_up(transaction.read(TOTALS).unionByName(totals)), as_of)
+    added = add_up(transaction.read(TOTALS, [DESTINATION]).unionByName(totals))
+    changed = added.join(transaction.read(TOTALS, [TRANSPONDER]), ["kind", "code"], "left_anti")
+    _publish(transaction, changed, as_of, replaced=[DESTINATION])
 
 
 def append_load(transaction: Transaction, flights: DataFrame, as_of: datetime | None) -> None:
@@ -41,17 +47,17 @@ def append_load(transaction: Transaction, flights: DataFrame, as_of: datetime |
         recompute_summary(transaction, as_of)
 
 
-def _publish(transaction: Transaction, totals: DataFrame, as_of: datetime | None) -> None:
+def _publish(transaction: Transaction, totals: DataFrame, as_of: datetime | None, replaced: list[str]) -> None:
     """Store the totals and replace the summary row by its key, which is a constant and so needs no join."""
-    summary = summary_row(transaction.replace(TOTALS, totals), as_of)
+    transaction.replace(TOTALS, totals, F.col("kind"), replaced)
+    summary = summary_row(transaction.read(TOTALS), as_of)
     other_rows = transaction.read("flight_metrics").where(F.col("id") != SUMMARY_ID)
     transaction.replace("flight_metrics", other_rows.unionByName(summary))
 
 
 def refreshed_trial_store(spark: SparkSession, data_dir: str, as_of: datetime | None) -> Store:
     """A trial store with the given flights and a fresh summary of them."""
-    store = trial_store(spark)
-    import_tables(store, data_dir, ["flights"])
+    store = trial_store_with(spark, data_dir, ["flights"])
     refresh_summary(store, as_of)
     return store
 

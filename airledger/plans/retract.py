@@ -1,7 +1,7 @@
 """Take loads back.
 
-A retraction only records the load in ``retracted_loads``, which hides its rows from every reader. So no file is
-rewritten, however many loads share it. The next compaction leaves the rows out for good.
+A retraction only records the load in ``retracted_loads``, which hides its rows from every reader. So no file of
+``flights`` is rewritten, however many loads share it. The next compaction leaves the rows out for good.
 """
 
 from datetime import datetime
@@ -11,31 +11,40 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import time_literal, wall_clock
 from airledger.operators.joins import look_up
-from airledger.plans import TRIAL_TIME, trial_store
+from airledger.operators.pruning import among_in_portions
+from airledger.plans import TRIAL_TIME
+from airledger.plans.current_flights import forget_loads
 from airledger.plans.refresh import recompute_summary
 from airledger.plans.serve import summary_lookup
-from airledger.plans.setup import import_tables
+from airledger.plans.setup import trial_store_with
 from airledger.schema import FIGURES
 from airledger.sources.database import TOTALS, create_tables, last_load_id, table_scan
-from airledger.sources.store import Snapshot, Store
+from airledger.sources.scratch import Scratch
+from airledger.sources.store import Snapshot, Store, rerun_if_overtaken
 
 
+@rerun_if_overtaken
 def retract_loads(store: Store, loads: DataFrame, as_of: datetime | None = None) -> None:
     """Remove the loads (``load_id``, ``reason``) and refresh the summary, in one commit. Safe to repeat.
 
-    Numbers that haven't been given out yet are passed over, so that they can't hide a future load.
+    ``current_flights`` forgets them too. Numbers that haven't been given out yet are passed over, so that they can't
+    hide a future load.
     """
     as_of = wall_clock(as_of)
-    with store.transaction() as transaction:
+    with store.transaction() as transaction, Scratch(store.spark) as scratch:
         create_tables(transaction)
         loads = loads.where(F.col("load_id") <= last_load_id(transaction)).dropDuplicates(["load_id"])
-        loads = loads.join(transaction.read("retracted_loads"), "load_id", "left_anti")
-        if TOTALS in transaction and loads.isEmpty():
-            return
-        sizes = transaction.read("flights").groupBy("load_id").count()
+        loads = scratch.save(loads.join(transaction.read("retracted_loads"), "load_id", "left_anti"))
         details = {"rows_deleted": F.zeroifnull("count"), "retracted_at": time_literal(as_of)}
-        transaction.append("retracted_loads", loads.join(sizes, "load_id", "left").withColumns(details))
-        recompute_summary(transaction, as_of)
+        for is_retracted in among_in_portions(loads.select("load_id")):
+            sizes = transaction.read("flights").where(is_retracted).groupBy("load_id").count()
+            entries = loads.where(is_retracted).join(sizes, "load_id", "left")
+            transaction.append("retracted_loads", entries.withColumns(details))
+            forget_loads(transaction, is_retracted)
+            transaction.drop(TOTALS)
+        # A maximum and a distinct count can't be taken back, so the summary is worked out anew.
+        if TOTALS not in transaction:
+            recompute_summary(transaction, as_of)
 
 
 def superseded_loads(flight_loads: DataFrame) -> DataFrame:
@@ -65,7 +74,6 @@ def retraction_report(snapshot: Snapshot) -> DataFrame:
 
 def run_retract_superseded_loads(spark: SparkSession, data_dir: str, as_of: datetime | None = TRIAL_TIME) -> DataFrame:
     """Retract the superseded loads from a copy of the flights and report on it."""
-    store = trial_store(spark)
-    import_tables(store, data_dir, ["flights", "flight_loads"], copy=True)
+    store = trial_store_with(spark, data_dir, ["flights", "flight_loads"], copy=True)
     retract_superseded_loads(store, as_of)
     return retraction_report(store.snapshot())

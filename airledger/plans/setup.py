@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from airledger import status
+from airledger.operators.constraints import count_breaches
 from airledger.operators.joins import replace_by_key
 from airledger.plans import trial_store
 from airledger.sources.database import LAST_LOAD_ID, TOTALS, create_tables, table_scan
-from airledger.sources.store import Snapshot, Store
+from airledger.sources.store import Snapshot, Store, rerun_if_overtaken
 from airledger.sources.tables import read_table, table_path
 
 _DATA_TABLES = ("flights", "flight_metrics")
 
 
+@rerun_if_overtaken
 def set_up(store: Store) -> None:
     """Create the database and its tables if they are missing. Safe to repeat."""
     with store.transaction() as transaction:
@@ -26,8 +28,23 @@ def set_up(store: Store) -> None:
 def import_tables(store: Store, data_dir: str, tables: Sequence[str], copy: bool = False) -> None:
     """Start a store from existing ``flights``, ``flight_loads`` and ``flight_metrics`` tables, or some of them.
 
-    The flights are used where they lie, so that the import takes no time at any size, unless ``copy`` is set.
+    Every flight is checked first, and one that breaks a limit of the table refuses the import with a ``ValueError``.
+    The flights are then used where they lie, unless ``copy`` is set.
     """
+    if "flights" in tables and (found := count_breaches(read_table(store.spark, data_dir, "flights")).first()).bad_rows:
+        raise ValueError(f"{found.bad_rows} flights break the limits on {', '.join(found.bad_columns)}.")
+    _adopt(store, data_dir, tables, copy)
+
+
+def trial_store_with(spark: SparkSession, data_dir: str, tables: Sequence[str], copy: bool = False) -> Store:
+    """A trial store whose stored tables are the given ones. They stand for a store's own, so they aren't checked."""
+    store = trial_store(spark)
+    _adopt(store, data_dir, tables, copy)
+    return store
+
+
+@rerun_if_overtaken
+def _adopt(store: Store, data_dir: str, tables: Sequence[str], copy: bool) -> None:
     spark = store.spark
     with store.transaction() as transaction:
         create_tables(transaction)

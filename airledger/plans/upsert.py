@@ -1,26 +1,60 @@
-"""Merge changes into a stored table that is divided by week."""
+"""Change some rows of a stored table, rewriting only the files that hold them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from airledger.functions.times import week_of
 from airledger.sources.store import Transaction
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def weeks_in(rows: DataFrame, time: str) -> list[str]:
     """The weeks in which the rows fall, as part labels. The calendar bounds their number, not the data."""
     return [week for (week,) in rows.select(week_of(time).cast("string")).distinct().collect()]
 
 
+def replace_matches(
+    transaction: Transaction,
+    table: str,
+    probes: DataFrame,
+    on: list[str] | Column,
+    replacement: Merge,
+    part: Column | None = None,
+    parts: Sequence[str] | None = None,
+) -> None:
+    """Put what ``replacement`` makes of the stored rows that join with ``probes`` in their place.
+
+    Only the given ``parts`` are searched, and only by their join columns. The other rows of a file with a match are
+    copied as they are.
+    """
+    files = transaction.files_with(table, lambda rows: rows.join(probes, on, "semi"), parts)
+    stored = transaction.take_out(table, files)
+    rows = replacement(stored.join(probes, on, "semi")).unionByName(stored.join(probes, on, "anti"))
+    transaction.append(table, rows, part)
+
+
 def upsert_by_week(
-    transaction: Transaction, table: str, changes: DataFrame, time: str, merge: Callable[[DataFrame], DataFrame]
+    transaction: Transaction, table: str, changes: DataFrame, key: Sequence[str], time: str, merge: Merge
 ) -> None:
-    """Rewrite the weeks that ``changes`` touch and leave all others alone.
+    """Merge changes into a table that is divided by the week of ``time``, one of the columns of its ``key``.
 
-    ``merge`` gets the stored rows of those weeks together with the changes, and gives the rows to keep. It may
-    only merge rows that have the same ``time``.
+    ``merge`` gets the changes together with the stored rows of their keys, and gives the rows to keep.
     """
+
+    def merged(matches: DataFrame) -> DataFrame:
+        return merge(changes.unionByName(matches))
+
     transaction.create(table, changes.schema)
     if weeks := weeks_in(changes, time):
-        transaction.replace(table, merge(transaction.read(table, weeks).unionByName(changes)), week_of(time), weeks)
+        replace_matches(transaction, table, changes.select(*key), list(key), merged, week_of(time), weeks)
+
+
+def delete_rows(transaction: Transaction, table: str, condition: Column, part: Column | None = None) -> DataFrame:
+    """Delete the rows that meet a condition, which is never null, and return them."""
+    files = transaction.files_with(table, lambda rows: rows.where(condition))
+    stored = transaction.take_out(table, files)
+    if files:
+        transaction.append(table, stored.where(~condition), part)
+    return stored.where(condition)

@@ -1,17 +1,19 @@
 """Estimates from a single pass over the flights, in which only sketches are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.flights import code, code_or_blank, duration, has_duration, has_route
 from airledger.sources.tables import read_table
 
-MOST_SKETCHES = 4096
-"""Every task builds a sketch and one task merges them all, so their number mustn't grow with the input."""
-
 POPULAR_ONE_IN = 1000
 ROUTES_TRACKED = 20_000
-QUANTILE_ACCURACY = 2000
+QUANTILE_SKETCH_SIZE = 8192
+
+
+def _lane() -> Column:
+    """Every task of the scan builds a sketch. They are merged in 256 lanes first, so no task has to merge them all."""
+    return (F.spark_partition_id() % 256).alias("lane")
 
 
 def approx_popular_routes(flights: DataFrame) -> DataFrame:
@@ -24,9 +26,13 @@ def approx_popular_routes(flights: DataFrame) -> DataFrame:
     found = (
         flights.where(has_route())
         .select(code("origin"), code("destination"))
-        .select(route.alias("route"))
-        .coalesce(MOST_SKETCHES)
-        .selectExpr(f"approx_top_k(route, {2 * POPULAR_ONE_IN}, {ROUTES_TRACKED}) AS routes", "count(*) AS total")
+        .select(route.alias("route"), _lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(route, {ROUTES_TRACKED}) AS sketch"), F.count("*").alias("n"))
+        # A constant group, unlike no group, gives no row if there is no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {ROUTES_TRACKED}) AS sketch"), F.sum("n").alias("total"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {2 * POPULAR_ONE_IN}) AS routes", "total")
     )
     length, codes = (F.split("item", ":", 2)[part] for part in (0, 1))
     return (
@@ -42,16 +48,19 @@ def approx_popular_routes(flights: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles(flights: DataFrame) -> DataFrame:
-    """Median and tail durations per aircraft type, and overall with a null type. Ranks are off by 0.05% at most."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    estimates = (quantiles[i].alias(f"p{percent}_seconds") for i, percent in enumerate(percents))
+    """Median and tail durations per aircraft type, and overall with a null type. Ranks are off by about 0.04%."""
+    estimates = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_seconds")
+        for percent in (50, 90, 99)
+    )
     return (
         flights.where(has_duration())
-        .select(code_or_blank("typecode"), duration())
-        .coalesce(MOST_SKETCHES)
+        .select(code_or_blank("typecode"), duration(), _lane())
+        .groupBy("typecode", "lane")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("seconds", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .rollup("typecode")
-        .agg(F.count("*").alias("n"), *estimates)
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select("typecode", "n", *estimates)
     )
 
 

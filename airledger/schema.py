@@ -1,6 +1,7 @@
 """The tables of the flight database and the limits on what they may hold."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     IntegerType,
@@ -82,7 +83,21 @@ LOAD_LOG = StructType(
         StructField("first_bad_line", LongType()),
         StructField("rows_loaded", LongType()),
         StructField("error", StringType()),
+        StructField("reason", StringType()),
         StructField("loaded_at", TimestampNTZType(), nullable=False),
+        StructField("commit_no", LongType()),
+    ]
+)
+
+IMPORT_LOG = StructType(
+    [
+        StructField("load_id", LongType(), nullable=False),
+        StructField("batch", StringType(), nullable=False),
+        StructField("status", StringType(), nullable=False),
+        StructField("rows_offered", LongType(), nullable=False),
+        StructField("bad_rows", LongType(), nullable=False),
+        StructField("bad_columns", ArrayType(StringType()), nullable=False),
+        StructField("imported_at", TimestampNTZType(), nullable=False),
     ]
 )
 

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -18,10 +19,9 @@ class Folder:
         self._path = self._fs.makeQualified(path)
         self.location: str = self._path.toString()
 
-    @property
-    def depth(self) -> int:
-        """How many names lie between the file system's root and the folder's contents."""
-        return self._path.depth()
+    def resolved(self) -> str:
+        """The location on the file system that really holds the folder, behind any links and mount tables."""
+        return self._fs.resolvePath(self._path).toString() if self._fs.exists(self._path) else self.location
 
     def child(self, name: str) -> str:
         """The location of an entry."""
@@ -46,11 +46,15 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_new(self, name: str, text: str) -> None:
-        """Make a small file appear whole."""
+        """Make a small file appear whole. Of several jobs that try the same name, all but one fail."""
         with self.draft() as draft:
             with closing(self._fs.create(self._entry(draft), False)) as stream:
                 stream.write(text.encode())
-            self.rename(draft, name)
+            if self.location.startswith("file:"):
+                # A rename would replace a file that appeared just now, but a link never does.
+                os.link(*(self.child(entry).removeprefix("file:") for entry in (draft, name)))
+            else:
+                self.rename(draft, name)
 
     @contextmanager
     def draft(self) -> Iterator[str]:
@@ -61,10 +65,12 @@ class Folder:
         finally:
             self._fs.delete(self._entry(name), True)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry. An existing one is never replaced."""
-        if self.holds(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
-            raise FileExistsError(self.child(new_name))
+    def rename(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename an entry, or move it ``into`` another folder. An existing one is never replaced."""
+        into = into or self
+        self._fs.mkdirs(into._path)
+        if into.holds(new_name) or not self._fs.rename(self._entry(name), into._entry(new_name)):
+            raise FileExistsError(into.child(new_name))
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)

@@ -1,27 +1,24 @@
 """Uploads that wait to be loaded: files in a folder, or their text in tables.
 
-Both kinds list their uploads as ``file_id``, ``bucket``, ``object_key``, ``landed_at`` and ``ignored``, which is
-true if the key lacks the wanted ending. Both fetch data lines with their ``file_id`` and ``line_no``.
+Both kinds list their uploads as ``file_id``, ``bucket``, ``object_key``, ``landed_at``, ``size`` in bytes (0 if it
+isn't known) and ``ignored``, which is true if the key lacks the wanted ending.
 """
 
-import logging
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.times import from_epoch_seconds
-from airledger.operators.lines import check_lines, data_lines, raw_rows, split_lines
-from airledger.operators.pruning import possibly_among
-from airledger.sources.archives import DamagedArchive, naming_damaged_archives
+from airledger.operators.lines import check_lines, data_lines, file_problem, raw_rows, split_lines
+from airledger.operators.pruning import among
+from airledger.sources.file_tree import FileTree
 from airledger.sources.folder import Folder
-from airledger.sources.scratch import Scratch
-from airledger.sources.tables import EVERY_NEW_FILE, read_tables
-
-logger = logging.getLogger(__name__)
+from airledger.sources.scratch import Scratch, materialize
+from airledger.sources.tables import read_tables
 
 CSV = ".csv"
 GZIP_CSV = ".csv.gz"
@@ -30,29 +27,19 @@ UPLOAD_COLUMNS = ("file_id", "bucket", "object_key", "landed_at", "ignored")
 
 _LARGE_ARCHIVE_BYTES = 16 * 2**20
 _LINES_PER_CHUNK = 4096
-_FILE_COLUMNS = ("_metadata.file_path AS path", "unix_millis(_metadata.file_modification_time) AS modified")
-
-Parse = Callable[[DataFrame], DataFrame]
 
 
 class Landing(Protocol):
     """What the load jobs need of a source."""
 
-    files_per_commit: int | None
-    """How many uploads are best fetched at a time, or None for all at once."""
-
     def uploads(self) -> DataFrame:
         """One row per upload."""
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        """The checked data lines of at least these uploads, saved so that they are parsed only once."""
+        """The checked data lines of the uploads for one commit, saved so that they are parsed only once.
 
-
-class Delivery(NamedTuple):
-    """Uploads together with their data lines."""
-
-    uploads: DataFrame
-    lines: DataFrame
+        Every line has its ``file_id``, and at least the bad ones have their ``line_no``.
+        """
 
 
 @dataclass(frozen=True)
@@ -62,7 +49,6 @@ class LandingTables:
     files: DataFrame
     lines: DataFrame
     suffix: str = CSV
-    files_per_commit: int | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, suffix: str = CSV) -> "LandingTables":
@@ -70,149 +56,132 @@ class LandingTables:
         return cls(*read_tables(spark, data_dir, "landing_files", "landing_lines"), suffix)
 
     def uploads(self) -> DataFrame:
-        return self.files.withColumn("ignored", ~F.col("object_key").endswith(self.suffix))
+        return self.files.withColumns({"size": F.lit(0), "ignored": ~F.col("object_key").endswith(self.suffix)})
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        wanted = uploads.where("NOT ignored").select("file_id")
-        lines = data_lines(self.lines).where(possibly_among(wanted)).join(wanted, "file_id", "left_semi")
-        return scratch.save(check_lines(lines))
+        is_wanted = among(uploads.where("NOT ignored").select("file_id"))
+        return scratch.save(check_lines(data_lines(self.lines).where(is_wanted)))
 
 
 class LandingFolder:
-    """A folder tree in which files land.
+    """A folder tree in which files land. Every file counts, whatever its name and even if it is empty.
 
     An upload is a file, or a folder with a file's name that holds its consecutive pieces (``big.csv/part-0001``,
-    ``big.csv.gz/part-0001.gz``). Pieces let many tasks unpack one archive. Uploads must be moved into place whole.
-    Writing to the same key again makes a new upload. Spark doesn't see files of zero bytes, nor names that start
-    with ``_`` or ``.``.
+    ``big.csv.gz/part-0001.gz``), the first with the header. Pieces let many tasks unpack one archive. Uploads must be
+    moved into place whole. An upload is known by its location, modification time and size, so writing to the same
+    key again makes a new one.
 
-    Files are read as text and split by :mod:`airledger.operators.lines`. Spark's CSV reader won't do: it drops
-    empty lines, reads blank fields as null and can't say on which line a fault is.
+    Lines are split by :mod:`airledger.operators.lines`. Spark's CSV reader won't do: it drops empty lines, reads
+    blank fields as null and can't say on which line a fault is.
     """
 
-    files_per_commit = 100_000
-    """With no more files than this, the tables that describe them are small enough to join without a shuffle."""
-
-    def __init__(self, spark: SparkSession, location: str, suffix: str = CSV, bucket: str = ""):
-        """``bucket`` is the name by which notifications know this folder."""
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        suffix: str | Sequence[str] = CSV,
+        bucket: str = "",
+        block_bytes: int = 32 * 2**20,
+    ):
+        """``bucket`` is the name by which notifications know this folder. A task reads about ``block_bytes``."""
+        self.spark, self.bucket, self.block_bytes = spark, bucket, block_bytes
         self.folder = Folder(spark, location)
-        self.suffix = suffix
-        self.bucket = bucket
-        self._codec = ".gz" if suffix.endswith(".gz") else ""
+        self.tree = FileTree.at(self.folder.resolved())
+        self._endings = "|".join(rf"\Q{ending}\E" for ending in ([suffix] if isinstance(suffix, str) else suffix))
 
-    def uploads(self) -> DataFrame:
-        files = self.spark.read.load(self.folder.location, format="binaryFile", recursiveFileLookup=True)
-        times = F.max("modified").alias("modified"), F.collect_set("modified").alias("file_times")
-        return self._identify(files.selectExpr(*_FILE_COLUMNS).groupBy(self._upload()).agg(*times))
+    def stream(self) -> DataFrame:
+        """A stream in which each batch lists the files that the folder then holds. Hand it to :meth:`uploads`."""
+        return self.tree.files(self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1))
+
+    def uploads(self, files: DataFrame | None = None) -> DataFrame:
+        """One row per upload, with its ``files``. Save it, since the folder is listed each time it is computed."""
+        files = self.tree.files(self.spark.range(1, numPartitions=1)) if files is None else files
+        piece = rf"(?<={self._endings})(?:(?<=\.gz)/part-[^/]*\d\.gz|(?<!\.gz)/part-[^/]*\d)\z"
+        uploads = files.groupBy(F.regexp_replace("path", piece, "").alias("object_key")).agg(
+            F.max("modified").alias("modified"),
+            F.sum("size").alias("size"),
+            F.sort_array(F.collect_list(F.struct(*files.columns))).alias("files"),
+        )
+        file_id = F.format_string("%s%s@%d+%d", F.lit(self.folder.child("")), "object_key", "modified", "size")
+        return uploads.select(
+            file_id.alias("file_id"),
+            F.lit(self.bucket).alias("bucket"),
+            "object_key",
+            from_epoch_seconds(F.expr("modified div 1000")).alias("landed_at"),
+            "size",
+            (~F.col("object_key").rlike(rf"(?:{self._endings})\z")).alias("ignored"),
+            "files",
+        )
 
     def fetch(self, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-        """A damaged archive gives one bad line in place of its text. Any other read error is raised.
-
-        So is the loss of an upload since it was listed, which would otherwise pass for a file without lines.
-        """
-        wanted = uploads.where("NOT ignored")
-        # Spark applies this condition to its file listing, so the files of earlier runs aren't even opened.
-        their_files = possibly_among(wanted.select(F.explode("file_times").alias("modified")))
-        (found, lines), damaged = self._receive_readable(their_files, scratch)
-        without_text = wanted.join(found, "file_id", "left_anti")
-        if not without_text.isEmpty() and (lost := without_text.join(self.uploads(), "file_id", "left_anti").first()):
-            raise FileNotFoundError(f"{lost['object_key']} was removed or replaced during the load. Run it again.")
-        if not damaged:
-            return lines
-        broken = self.spark.range(1).select(F.explode(F.lit(damaged)).alias("path")).select(self._upload())
-        stand_ins = wanted.join(broken, "upload", "left_semi").selectExpr(
-            "file_id", "object_key", "1L AS line_no", "'' AS line", "'file: damaged_archive' AS problems"
+        """An archive that is damaged, and a file that was replaced since it was listed, get one more bad line."""
+        checked = check_lines(self._text(uploads, "file_id"))
+        checked = scratch.save(checked.withColumn("problems", F.coalesce(file_problem("fault"), "problems")))
+        bad = _numbered(checked.where("problems IS NOT NULL"), _blocks_of(checked))
+        lines = bad.unionByName(checked.where("problems IS NULL"), allowMissingColumns=True)
+        return lines.drop("block", "row", "fault")
+
+    def fetch_raw(self, uploads: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The raw rows of readable uploads with their line numbers, and the ``fault`` of each other ``file_id``."""
+        split = scratch.save(split_lines(self._text(uploads, "file_id", "object_key")))
+        faults = split.where("fault IS NOT NULL").groupBy("file_id").agg(F.max("fault").alias("fault"))
+        return _numbered(raw_rows(split), _blocks_of(split).join(faults, "file_id", "left_anti")), faults
+
+    def scan(self) -> DataFrame:
+        """Every data ``line`` with its ``object_key``, read as it is needed. A faulty file fails the query."""
+        failure = F.raise_error(F.format_string("%s can't be read: %s", "object_key", "fault"))
+        line = F.when(F.col("fault").isNull(), F.col("line")).otherwise(failure)
+        return self._text(materialize(self.uploads()), "object_key").select("object_key", line.alias("line"))
+
+    def _text(self, uploads: DataFrame, *carried: str) -> DataFrame:
+        """The data lines of saved uploads, counted by ``row`` within each ``block``, and headers that aren't UTF-8."""
+        blocks = self._cut(uploads.where("NOT ignored"), carried)
+        is_large = F.col("path").endswith(".gz") & (F.col("size") > _LARGE_ARCHIVE_BYTES)
+        count, large, size = blocks.select(F.count("*"), F.count_if(is_large), F.expr("sum(end - start)")).first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil((size or 0) / self.block_bytes))
+
+        def read(chosen: Column, n_blocks: int) -> DataFrame:
+            return self.tree.lines(blocks.where(chosen).repartition(max(1, min(tasks, n_blocks))), [*carried, "block"])
+
+        text = read(~is_large, count - large)
+        if large:
+            # One task must unpack a large archive, but all can share the parsing, which is most of the work.
+            chunk = F.floor(F.col("row") / _LINES_PER_CHUNK)
+            text = text.union(read(is_large, large).repartition(*carried, "block", chunk))
+        text = text.withColumn("row", F.expr("row - if(block = 0 AND fault IS NULL, 1, 0)"))
+        return text.where((F.col("row") > 0) | ~F.is_valid_utf8("line"))
+
+    def _cut(self, uploads: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """The byte ranges to read. Their ``block`` numbers start at 0 and rise through each upload."""
+        files = uploads.select(*carried, F.posexplode("files").alias("piece", "file")).select("*", "file.*")
+        step = F.when(F.col("path").endswith(".gz"), F.col("size") + 1).otherwise(self.block_bytes)
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), step)
+        return files.select("*", F.posexplode(starts).alias("number", "start")).select(
+            *carried,
+            "file.*",
+            "start",
+            F.least(F.col("start") + step, "size").alias("end"),
+            F.expr("shiftleft(CAST(piece AS bigint), 32) + number AS block"),
         )
-        return lines.unionByName(stand_ins, allowMissingColumns=True)
-
-    def scan(self, parse: Parse = check_lines) -> DataFrame:
-        """The parsed data lines of all uploads with the wanted ending."""
-        return self.receive(self._text(self.spark.read), Scratch(self.spark), parse).lines
-
-    def stream(self) -> DataFrame:
-        """The text of each new upload, once, however old its file is. Hand each batch to :meth:`receive`."""
-        return self._text(self.spark.readStream.options(**EVERY_NEW_FILE))
 
-    def receive(self, text: DataFrame, scratch: Scratch, parse: Parse = check_lines) -> Delivery:
-        """Parse the text of files in one pass, number its lines and drop the headers.
 
-        Large files are read by many tasks, a block each. Rows get consecutive numbers within their block, and a
-        table with one row per block turns those into line numbers. So no file is sorted or gathered in one task.
-        """
-        if self._codec:
-            # One task must unpack a large archive, but all can share the parsing, which is most of the work.
-            is_large, chunk = F.col("size") > _LARGE_ARCHIVE_BYTES, F.floor(F.col("row") / _LINES_PER_CHUNK)
-            text = _count_off(text.where(is_large)).repartition("path", chunk).union(_count_off(text.where(~is_large)))
-        else:
-            text = _count_off(text)
-        with naming_damaged_archives():
-            parsed = scratch.save(parse(text))
-
-        upload = Window.partitionBy("upload")
-        last_line_no = F.sum("lines").over(upload.orderBy("path", "block_start"))
-        blocks = (
-            parsed.groupBy("path", "block_start", "modified")
-            .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-            .select("*", self._upload())
-            .withColumns({"shift": last_line_no - F.col("last_row"), "modified": F.max("modified").over(upload)})
-        )
-        blocks = self._identify(blocks).where("NOT ignored")
-        blocks = scratch.save(blocks.select(*UPLOAD_COLUMNS, "path", "block_start", "shift"))
-        values = parsed.drop("path", "block_start", "modified", "row").columns
-        lines = parsed.join(blocks, ["path", "block_start"]).select(
-            "file_id", "object_key", (F.col("row") + F.col("shift")).alias("line_no"), *values
-        )
-        return Delivery(blocks.select(*UPLOAD_COLUMNS).distinct(), data_lines(lines))
-
-    def _receive_readable(self, files: Column, scratch: Scratch) -> tuple[Delivery, list[str]]:
-        """Receive the files that meet a condition, starting over without each archive that proves damaged."""
-        text, damaged = self._text(self.spark.read).where(files), []
-        while True:
-            try:
-                return self.receive(text.where(~F.col("path").isin(damaged)), scratch), damaged
-            except DamagedArchive as archive:
-                if archive.path in damaged:
-                    raise
-                logger.warning("%s Reading again without it.", archive)
-                damaged.append(archive.path)
-
-    def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        names = f"{{*{self.suffix},part-*[0-9]{self._codec}}}"
-        text = reader.text(self.folder.location, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-        text = text.selectExpr(
-            *_FILE_COLUMNS, "_metadata.file_size AS size", "_metadata.file_block_start AS block_start", "value AS line"
-        )
-        return text.where(F.col("path").endswith(self.suffix) | F.col("path").contains(f"{self.suffix}/part-"))
-
-    def _upload(self) -> Column:
-        """The URI of the upload that a ``path`` is, or is a piece of."""
-        return F.regexp_replace("path", rf"(?<=\Q{self.suffix}\E)/part-[^/]*\d\Q{self._codec}\E$", "").alias("upload")
-
-    def _identify(self, uploads: DataFrame) -> DataFrame:
-        """Add the upload columns. Paths come as URIs, in which a plus is a plus and not a space."""
-        relative = F.regexp_replace("upload", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{self.folder.depth}}}/", "")
-        key = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return uploads.withColumn("object_key", key).withColumns(
-            {
-                "file_id": F.concat_ws("@", "upload", "modified"),
-                "bucket": F.lit(self.bucket),
-                "landed_at": from_epoch_seconds(F.expr("modified div 1000")),
-                "ignored": ~F.col("object_key").endswith(self.suffix),
-            }
-        )
+def _blocks_of(lines: DataFrame) -> DataFrame:
+    """For each ``block`` of each upload, the lines ``before`` it, the header included."""
+    so_far = F.sum("rows").over(Window.partitionBy("file_id").orderBy("block"))
+    blocks = lines.groupBy("file_id", "block").agg(F.max("row").alias("rows"))
+    return blocks.select("file_id", "block", (so_far - F.col("rows") + 1).alias("before"))
 
 
-def _count_off(text: DataFrame) -> DataFrame:
-    """Number the rows as they are read. A rerun of the task reads the same blocks and gives the same numbers."""
-    return text.drop("size").withColumn("row", F.monotonically_increasing_id())
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``line_no``, without sorting a file or gathering it in one task."""
+    return lines.join(blocks, ["file_id", "block"]).withColumn("line_no", F.expr("before + row")).drop("before")
 
 
 def csv_scan(spark: SparkSession, location: str) -> DataFrame:
-    """The lines with 16 fields of all ``.csv`` files under a folder, as text, each with its file and line number."""
-    return raw_rows(LandingFolder(spark, location, CSV).scan(split_lines))
+    """The lines with 16 fields of all ``.csv`` files under a folder, as text, each with its ``object_key``."""
+    return raw_rows(split_lines(LandingFolder(spark, location, CSV).scan()))
 
 
 def gzip_csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """Like :func:`csv_scan`, for the ``.csv.gz`` archives, which the executors unpack as they read."""
-    return raw_rows(LandingFolder(spark, location, GZIP_CSV).scan(split_lines))
+    return raw_rows(split_lines(LandingFolder(spark, location, GZIP_CSV).scan()))

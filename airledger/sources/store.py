@@ -4,15 +4,17 @@ Every write is an ordinary Spark write into a new folder, which no reader knows
 JSON file that lists the folders of every table. Readers go by the latest such file, so they see whole commits, and
 whatever a failed run left behind stays invisible. Nothing is overwritten or deleted.
 
-One job at a time should write to a store. A job that finds its commit overtaken fails and can be run again.
+Jobs may overlap. One that finds its commit overtaken does its step again, on the new snapshot.
 """
 
+import functools
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def part_of_row() -> Column:
-    """For a row just read from a table whose parts are its writes, the label of its part."""
-    return F.regexp_extract("_metadata.file_path", f"/({_WRITE})/[^/]+$", 1)
+class Overtaken(FileExistsError):
+    """Another job has committed since a transaction began, so nothing of that transaction was published."""
+
+
+def rerun_if_overtaken(step: Callable) -> Callable:
+    """Run a function with one transaction until that commits. Each rerun means that another job got its work done."""
+
+    @functools.wraps(step)
+    def persistently(*arguments, **options):
+        while True:
+            try:
+                return step(*arguments, **options)
+            except Overtaken as error:
+                logger.info("%s Running %s again.", error, step.__name__)
+
+    return persistently
 
 
 class Snapshot:
@@ -65,24 +80,41 @@ class Snapshot:
         """The labels of the table's parts, which can be read and replaced one by one."""
         return sorted(self._tables[table]["parts"])
 
-    def writes(self, table: str) -> list[str]:
-        """The labels of those parts that are single writes, and so can be merged at will."""
-        return [label for label in self.parts(table) if re.fullmatch(_WRITE, label)]
+    def writes(self, table: str) -> dict[str | None, list[list[str]]]:
+        """The folders of each write, by the part in which writes can be merged. An undivided table's part is None."""
+        by_part: dict[str | None, dict[str, list[str]]] = {}
+        for label in filter(None, self.parts(table)):
+            writes = by_part.setdefault(None if re.fullmatch(_WRITE, label) else label, {})
+            for name in self._tables[table]["parts"][label]:
+                writes.setdefault(re.search(_WRITE, name)[0], []).append(self._location(name))
+        return {part: list(writes.values()) for part, writes in by_part.items()}
 
     def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """Where the rows of the table, or of some of its parts, lie."""
+        """Where the rows of the table, or of some of its parts, lie: folders, or the files that are left of one."""
         stored = self._tables[table]["parts"]
         names = [name for part in (stored if parts is None else parts) for name in stored.get(part, [])]
-        return [name if ":" in name else self._root.child(name) for name in names]
+        return list(map(self._location, names))
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its parts."""
         return self._scan(table, self.folders(table, parts))
 
+    def files_with(
+        self, table: str, choose: Callable[[DataFrame], DataFrame], parts: Iterable[str] | None = None
+    ) -> list[str]:
+        """The files that hold any of the rows which ``choose`` keeps of the table, or of some of its parts."""
+        if not (folders := self.folders(table, parts)):
+            return []
+        chosen = choose(self._scan(table, folders).withColumn("_file", F.col("_metadata.file_path")))
+        return [_plain(uri) for (uri,) in chosen.select("_file").distinct().collect()]
+
     def to_json(self) -> str:
         """The commit record."""
         return json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)
 
+    def _location(self, name: str) -> str:
+        return name if ":" in name else self._root.child(name)
+
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema(table))
@@ -134,6 +166,19 @@ class Transaction(Snapshot):
             self._tables[table]["parts"].pop(label, None)
         return self.append(table, rows, part)
 
+    def take_out(self, table: str, locations: list[str]) -> DataFrame:
+        """Stop counting some files or folders as part of the table, and return their rows. They stay where they are."""
+        gone, parts = set(locations), self._tables[table]["parts"]
+        above = {location[: slash.start()] for location in gone for slash in re.finditer("/", location)}
+        for label in list(parts):
+            left = []
+            for folder in self.folders(table, [label]):
+                left += sorted(map(_plain, self._scan(table, [folder]).inputFiles())) if folder in above else [folder]
+            parts[label] = [location.removeprefix(self._root.child("")) for location in left if location not in gone]
+            if not parts[label]:
+                del parts[label]
+        return self._scan(table, locations)
+
 
 class Store:
     """A database in a folder."""
@@ -159,8 +204,11 @@ class Store:
             self.publish(transaction)
 
     def publish(self, transaction: Transaction) -> None:
-        """The commit point. Raises ``FileExistsError`` if another job has committed in the meantime."""
-        self._commits.write_new(_record_name(transaction.version), transaction.to_json())
+        """The commit point. Raises :class:`Overtaken` if another job has committed in the meantime."""
+        try:
+            self._commits.write_new(_record_name(transaction.version), transaction.to_json())
+        except FileExistsError as error:
+            raise Overtaken(f"Another job has committed version {transaction.version}.") from error
         logger.info("Committed version %d of %s", transaction.version, self.root.location)
 
     def unused_folders(self) -> list[str]:
@@ -191,5 +239,10 @@ class Store:
         return version
 
 
+def _plain(uri: str) -> str:
+    """A file's location as a folder spells it, from the URI by which a scan knows it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _record_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -10,6 +10,7 @@ SCHEMAS = {
     "flight_loads": "load_id bigint, object_key string, loaded_at timestamp_ntz",
     "landing_files": "file_id bigint, bucket string, object_key string, landed_at timestamp_ntz",
     "landing_lines": "file_id bigint, line_no bigint, line string",
+    "landing_objects": "object_id bigint, bucket string, object_key string, landed_at timestamp_ntz, content binary",
     "notifications": "notification_id bigint, received_at timestamp_ntz, body string",
     "summary_requests": "request_id bigint, requested_at timestamp_ntz, path string",
 }

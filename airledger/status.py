@@ -8,3 +8,11 @@ FAILED = 500
 LOADED = "loaded"
 ROLLED_BACK = "rolled_back"
 IGNORED = "ignored"
+SALVAGED = "salvaged"
+
+IMPORTED = "imported"
+REFUSED = "refused"
+
+# Why a file that could be read to its end is rolled back.
+BAD_ENCODING = "bad_encoding"
+BAD_LINE = "bad_line"

@@ -1,32 +1,58 @@
-"""Jobs that watch a landing folder."""
+"""Jobs that watch a landing folder.
 
+Each trigger lists the folder on the executors. Which uploads are new is decided by the store's own tables and not by
+a checkpoint, so a file that was overwritten is seen again, and no process has to remember every path. A backlog is
+committed in portions.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from airledger.operators.lines import raw_rows, split_lines
-from airledger.plans.ingest import load, still_waiting
-from airledger.plans.setup import set_up
+from airledger.plans.ingest import atomic_load_refresh
+from airledger.plans.portions import CommitBound, in_portions
 from airledger.schema import RAW_FLIGHTS
-from airledger.sources.archives import DamagedArchive
 from airledger.sources.landing import LandingFolder
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Store, Transaction
-from airledger.streaming.sink import into_store
+from airledger.sources.store import Store, rerun_if_overtaken
+from airledger.streaming.sink import fold_now_and_then, start
 
 STAGING = "raw_flights"
+STAGED_UPLOADS = "staged_uploads"
+
+
+def file_arrival_stream(
+    store: Store, landing: LandingFolder, every: str | None = None, bound: CommitBound = CommitBound()
+) -> StreamingQuery:
+    """Append the raw rows of each new upload to ``raw_flights``, exactly once, with their file and line number.
+
+    ``staged_uploads`` lists every upload that was taken, with the ``fault`` of one that couldn't be read.
+    """
 
+    @rerun_if_overtaken
+    def create_tables() -> None:
+        with store.transaction() as transaction:
+            transaction.create(STAGING, RAW_FLIGHTS)
+            transaction.create(STAGED_UPLOADS, StructType.fromDDL("file_id string, object_key string, fault string"))
 
-def file_arrival_stream(store: Store, landing: LandingFolder, every: str | None = None) -> StreamingQuery:
-    """Append the raw rows of each new file to ``raw_flights``, exactly once, with their file and line number."""
+    @rerun_if_overtaken
+    def commit(portion: DataFrame) -> None:
+        with store.transaction() as transaction, Scratch(store.spark) as scratch:
+            new = scratch.save(portion.join(transaction.read(STAGED_UPLOADS), "file_id", "left_anti"))
+            rows, faults = landing.fetch_raw(new, scratch)
+            transaction.append(STAGING, rows)
+            transaction.append(STAGED_UPLOADS, new.join(faults, "file_id", "left"))
 
-    def stage(transaction: Transaction, text: DataFrame, scratch: Scratch) -> None:
-        transaction.append(STAGING, raw_rows(landing.receive(text, scratch, split_lines).lines))
+    def stage(uploads: DataFrame) -> None:
+        waiting = uploads.where("NOT ignored").join(store.snapshot().read(STAGED_UPLOADS), "file_id", "left_anti")
+        for portion in in_portions(waiting, bound):
+            commit(portion)
 
-    with store.transaction() as transaction:
-        transaction.create(STAGING, RAW_FLIGHTS)
-    return into_store(landing.stream(), store, "file_arrivals", stage, every)
+    create_tables()
+    return _watch(store, landing, stage, every)
 
 
 def refresh_on_arrival(
@@ -35,22 +61,30 @@ def refresh_on_arrival(
     every: str | None = None,
     as_of: datetime | None = None,
     quarantine: bool = False,
+    bound: CommitBound = CommitBound(),
 ) -> StreamingQuery:
-    """Load files as they arrive. Each batch is published together with a summary of everything loaded so far.
+    """Load files as they arrive or are overwritten. Each commit comes with a summary of everything loaded so far.
 
-    Every file is accepted or rolled back alone, and a faulty one doesn't stop the stream. Files that the batch job
-    has loaded are skipped, so the stream can take over after a backfill.
+    Every upload is accepted or rolled back alone, and a faulty one doesn't stop the stream. Uploads that the batch
+    job has loaded are skipped, so the stream can take over after a backfill.
     """
 
-    def load_batch(transaction: Transaction, text: DataFrame, scratch: Scratch) -> None:
-        try:
-            arrived, lines = landing.receive(text, scratch)
-            uploads = still_waiting(transaction, arrived, quarantine)
-        except DamagedArchive:
-            # No file can be left out of a stream's batch, so this once the folder is read as the batch job reads it.
-            uploads = scratch.save(still_waiting(transaction, landing.uploads().where("NOT ignored"), quarantine))
-            lines = landing.fetch(uploads, scratch)
-        load(transaction, uploads, lines, as_of, quarantine)
-
-    set_up(store)
-    return into_store(landing.stream(), store, "refresh_on_arrival", load_batch, every)
+    def load(uploads: DataFrame) -> None:
+        atomic_load_refresh(store, landing, as_of, quarantine, bound, uploads.where("NOT ignored"))
+
+    return _watch(store, landing, load, every)
+
+
+def _watch(
+    store: Store, landing: LandingFolder, take: Callable[[DataFrame], None], every: str | None
+) -> StreamingQuery:
+    @rerun_if_overtaken
+    def tidy() -> None:
+        with store.transaction() as transaction:
+            fold_now_and_then(transaction, "watcher", transaction.version)
+
+    def handle(files: DataFrame, batch_id: int) -> None:
+        take(landing.uploads(files))
+        tidy()
+
+    return start(landing.stream(), handle, Scratch(store.spark).location, every)

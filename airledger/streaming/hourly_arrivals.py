@@ -16,9 +16,11 @@ from airledger.streaming.sink import into_store
 
 TABLE = "hourly_arrivals"
 
+_KEY = ("destination", "hour_start")
+
 
 def hourly_arrivals(store: Store, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``hourly_arrivals`` current. A late row corrects its old hour, and only that week is rewritten.
+    """Keep ``hourly_arrivals`` current. A late row corrects its old hour, and only that file is rewritten.
 
     The stored table is the only state, so executors hold nothing for the ever-growing past.
     """
@@ -32,11 +34,11 @@ def hourly_arrivals(store: Store, flights: DataFrame, every: str | None = None)
 
 
 def _apply(transaction: Transaction, arrivals: DataFrame, scratch: Scratch) -> None:
-    upsert_by_week(transaction, TABLE, scratch.save(_add_up(arrivals)), "hour_start", _add_up)
+    upsert_by_week(transaction, TABLE, scratch.save(_add_up(arrivals)), _KEY, "hour_start", _add_up)
 
 
 def _add_up(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("destination", "hour_start").agg(
+    return arrivals.groupBy(*_KEY).agg(
         F.sum("arrivals").alias("arrivals"), F.max("last_load_id").alias("last_load_id")
     )
 

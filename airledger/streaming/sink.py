@@ -1,16 +1,17 @@
 """A sink that applies each batch of a stream to a store exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.plans.compact import fold_small_writes
 from airledger.sources.scratch import Scratch
-from airledger.sources.store import Store, Transaction
+from airledger.sources.store import Store, Transaction, rerun_if_overtaken
 
 BATCHES_BETWEEN_FOLDS = 100
-"""Every batch adds small files, and no other job may write while the stream runs, so it tidies up after itself."""
+"""Every batch adds small files, so a stream tidies up after itself."""
 
 Apply = Callable[[Transaction, DataFrame, Scratch], None]
 
@@ -20,31 +21,40 @@ def into_store(stream: DataFrame, store: Store, job: str, apply: Apply, every: s
 
     The stream's progress is saved in the store under the name of the ``job``, so a restart goes on from there.
     """
+    return start(stream, partial(commit_batch, store, job, apply), store.root.child(f"checkpoints/{job}"), every)
+
+
+def start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``handle``, at an interval or else until all that has arrived is done."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.root.child(f"checkpoints/{job}"))
-        .foreachBatch(lambda batch, batch_id: commit_batch(store, job, apply, batch, batch_id))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+def fold_now_and_then(transaction: Transaction, job: str, batches: int) -> None:
+    """Fold the store's small writes if the job's count of batches has grown enough since it last did."""
+    mark = f"last_fold_by_{job}"
+    if batches - transaction.marks.get(mark, 0) >= BATCHES_BETWEEN_FOLDS:
+        fold_small_writes(transaction)
+        transaction.marks[mark] = batches
 
 
+@rerun_if_overtaken
 def commit_batch(store: Store, job: str, apply: Apply, batch: DataFrame, batch_id: int) -> None:
     """Apply a batch unless it is committed already.
 
     Spark offers a batch again if it stopped between our commit and its own. The batch's number is committed with
     its changes, so that case can be told.
     """
-    mark, fold_mark = f"last_batch_of_{job}", f"last_fold_by_{job}"
+    mark = f"last_batch_of_{job}"
     with store.transaction() as transaction, Scratch(store.spark) as scratch:
         committed = transaction.marks.get(mark, -1)
         if batch_id > committed:
             apply(transaction, batch, scratch)
             transaction.marks[mark] = batch_id
-            if batch_id - transaction.marks.get(fold_mark, 0) >= BATCHES_BETWEEN_FOLDS:
-                fold_small_writes(transaction)
-                transaction.marks[fold_mark] = batch_id
+            fold_now_and_then(transaction, job, batch_id)
         elif batch_id == committed:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -8,6 +8,7 @@ from airledger.functions.flights import is_known, transponder
 from airledger.functions.times import HOUR, add_seconds, week_of
 from airledger.operators.intervals import merge_sessions
 from airledger.plans import trial_store
+from airledger.plans.upsert import replace_matches
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction
 from airledger.sources.tables import read_table
@@ -31,14 +32,22 @@ def transponder_sessions(store: Store, flights: DataFrame, every: str | None = N
 
 
 def _apply(transaction: Transaction, sessions: DataFrame, scratch: Scratch) -> None:
-    """Merge the batch into the weeks in reach. Sessions that ended before those can't be touched by it."""
+    """Merge the batch with the stored sessions of its transponders that lie within a gap of their new flights."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return merge_sessions(stored.unionByName(sessions), ["transponder"], GAP_SECONDS)
+
     transaction.create(TABLE, sessions.schema)
     (first_week,) = sessions.select(week_of(add_seconds(F.min("session_start"), -GAP_SECONDS)).cast("string")).first()
     if first_week is None:
         return
     weeks = [week for week in transaction.parts(TABLE) if week >= first_week]
-    merged = merge_sessions(transaction.read(TABLE, weeks).unionByName(sessions), ["transponder"], GAP_SECONDS)
-    transaction.replace(TABLE, merged, week_of("session_end"), weeks)
+    reach = sessions.groupBy(F.col("transponder").alias("active")).agg(
+        add_seconds(F.min("session_start"), -GAP_SECONDS).alias("since"),
+        add_seconds(F.max("session_end"), GAP_SECONDS).alias("until"),
+    )
+    in_reach = F.expr("transponder = active AND session_end >= since AND session_start <= until")
+    replace_matches(transaction, TABLE, scratch.save(reach), in_reach, merged, week_of("session_end"), weeks)
 
 
 def run_transponder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.flights import code, is_known, transponder
-from airledger.operators.joins import replace_by_key
+from airledger.functions.times import week_of
 from airledger.plans import trial_store
+from airledger.plans.upsert import replace_matches
 from airledger.sources.scratch import Scratch
 from airledger.sources.store import Store, Transaction
 from airledger.sources.tables import read_table
@@ -41,8 +42,10 @@ def transponder_state(store: Store, flights: DataFrame, every: str | None = None
 
 
 def _apply(transaction: Transaction, changed: DataFrame, scratch: Scratch) -> None:
+    """The table is divided by the week of the last sighting, so the files of idle transponders are left alone."""
     transaction.create(TABLE, changed.schema)
-    transaction.replace(TABLE, replace_by_key(transaction.read(TABLE), scratch.save(changed), ["transponder"]))
+    changed = scratch.save(changed)
+    replace_matches(transaction, TABLE, changed, ["transponder"], lambda outdated: changed, week_of("last_seen"))
 
 
 def run_transponder_state(spark: SparkSession, data_dir: str) -> DataFrame:

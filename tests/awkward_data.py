@@ -4,11 +4,13 @@ Values come from short lists, so ties and repeats abound. Times lie on a quarter
 so gaps fall on and just beside every limit. They span a month's end and the hour that New York's clocks skip.
 """
 
+import gzip
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 from airledger.schema import POSITION_COLUMNS
-from tests.making import HEADER, event, flight, line, line_of
+from tests.making import HEADER, event, flight, land, line, line_of
 
 _DAYS = ["2023-11-30", "2024-01-31", "2024-02-28", "2024-03-09", "2024-03-10", "2024-03-17"]
 _AIRPORTS = ["HUB", "HUB", "hub", "HUB ", "AAAA", "BBBB", "cccc", "DDDD", "Ézé", 'Q",\\', "", "", None]
@@ -71,6 +73,7 @@ MALFORMED_BODIES = [
     event("a.csv")[:-2],
     event("a.csv") + " trailing",
     event("a.csv") + "}",
+    event("a.csv") + ', {"is_end": true, "end_mark": ""}] junk',
     event("a.csv") + event("a.csv"),
     event("a.csv").replace('"', "'"),
     event("a.csv").replace("Records", "records"),
@@ -81,6 +84,17 @@ MALFORMED_BODIES = [
     event(""),
 ]
 
+AWKWARD_NAMES = [".d.csv", "T10:00.csv", "_b.csv", "_dir/c.csv", "a.csv"]
+AWKWARD_NAMES_LOADED = [*((key, "loaded", 1) for key in AWKWARD_NAMES), ("zero.csv", "loaded", 0)]
+
+
+def land_awkward_names(folder: Path) -> Path:
+    """Write files that Spark's own file sources pass over or fail on."""
+    for key in AWKWARD_NAMES:
+        land(folder, key, line())
+    (folder / "zero.csv").touch()
+    return folder
+
 
 def tables(seed: int) -> dict[str, list]:
     """The rows of all input tables."""
@@ -97,6 +111,7 @@ def tables(seed: int) -> dict[str, list]:
         "flight_metrics": [(1, 5, datetime(2024, 3, 10, 2, 30), 8, "hub", None), (2, None, None, None, None, None)],
         "landing_files": files,
         "landing_lines": lines,
+        "landing_objects": _objects(),
         "notifications": _notifications(random, files),
         "summary_requests": [(number, time, None) for number, time in enumerate(asked_at)],
     }
@@ -177,6 +192,24 @@ def _uploads(random: Random, flights: list[dict]) -> tuple[list[tuple], list[tup
     return files, lines
 
 
+def _objects() -> list[tuple]:
+    text = f"{HEADER}\n{line()}\n".encode()
+    contents = [
+        ("a.csv", text + b"short"),
+        ("a.csv", text),
+        ("a.csv", text),
+        ("_dir/.T10:00 [x].csv", text[:-1]),
+        ("zero.csv", b""),
+        ("latin.csv", b"\xd8" + text),
+        ("packed.csv", gzip.compress(text)),
+        ("sound.csv.gz", gzip.compress(text[:200]) + gzip.compress(text[200:])),
+        ("junk.csv.gz", gzip.compress(text) + b"x"),
+        ("zero.csv.gz", b""),
+        ("other.txt", text),
+    ]
+    return [(number, "inbox", key, datetime(2024, 4, 1), content) for number, (key, content) in enumerate(contents)]
+
+
 def _notifications(random: Random, files: list[tuple]) -> list[tuple]:
     deliveries = [(_time(random), body) for body in MALFORMED_BODIES]
     for _, bucket, key, landed_at in files * 3:

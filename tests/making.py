@@ -25,6 +25,9 @@ _SCHEMAS = {
     "flight_loads": pa.schema({"load_id": "int64", "object_key": "string", "loaded_at": _TIME}),
     "landing_files": pa.schema({"file_id": "int64", "bucket": "string", "object_key": "string", "landed_at": _TIME}),
     "landing_lines": pa.schema({"file_id": "int64", "line_no": "int64", "line": "string"}),
+    "landing_objects": pa.schema(
+        {"object_id": "int64", "bucket": "string", "object_key": "string", "landed_at": _TIME, "content": "binary"}
+    ),
     "notifications": pa.schema({"notification_id": "int64", "received_at": _TIME, "body": "string"}),
     "summary_requests": pa.schema({"request_id": "int64", "requested_at": _TIME, "path": "string"}),
 }

@@ -106,6 +106,15 @@ def test_communities_rival_greedy_merging_also_without_structure(spark):
         assert_good_grouping(rows, links)
 
 
+def test_communities_rival_greedy_merging_with_a_heavy_core_and_at_any_size(spark):
+    core = [(1, 0, 280), (2, 1, 250), (3, 0, 110), (3, 1, 250), (3, 2, 300), (4, 2, 130), (4, 3, 80)]
+    leaves = [(leaf, hub, 1) for leaf, hub in enumerate([2, 1, 0, 3, 2, 3, 2, 3, 4, 2, 4, 1], start=5)]
+    graphs = [core + leaves, *(random_links(nodes, nodes, 3 * nodes) for nodes in (3, 5, 8, 16, 17, 45, 60))]
+    results = side_by_side(lambda links: tuples(communities(frame(spark, "source target weight", links))), graphs)
+    for rows, links in zip(results, graphs):
+        assert_good_grouping(rows, links)
+
+
 @pytest.mark.parametrize("supplied", [True, False])
 def test_the_route_network_is_ranked_and_divided(spark, awkward_tables, supplied):
     folder = supplied_tables("sf0.01") if supplied else awkward_tables

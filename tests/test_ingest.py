@@ -7,14 +7,16 @@ import pytest
 from airledger.functions.times import wall_clock
 from airledger.plans.bootstrap import bootstrap_first_load
 from airledger.plans.events import EVENT_LOG, notification_ingest
-from airledger.plans.ingest import atomic_load_refresh
+from airledger.plans.ingest import atomic_load_refresh, salvage_rolled_back
+from airledger.plans.portions import CommitBound
 from airledger.plans.reconcile import stored_files
 from airledger.plans.serve import summary_lookup
 from airledger.plans.setup import import_tables
 from airledger.schema import FIGURES
-from airledger.sources.database import table_scan
+from airledger.sources.database import TOTALS, table_scan
 from airledger.sources.landing import LandingFolder, LandingTables
 from airledger.sources.store import Store, Transaction
+from tests.awkward_data import AWKWARD_NAMES_LOADED, land_awkward_names
 from tests.comparing import side_by_side, tuples
 from tests.making import AS_OF, HEADER, NOON, event, flight, land, line, table, write_tables
 
@@ -41,6 +43,13 @@ def log(store, *columns):
     return [row[1:] for row in tuples(store.snapshot().read("load_log").select("load_id", "object_key", *columns))]
 
 
+def counted(monkeypatch, owner, method):
+    """A list that gains an entry whenever the method is called."""
+    calls, original = [], getattr(owner, method)
+    monkeypatch.setattr(owner, method, lambda *arguments: calls.append(arguments) or original(*arguments))
+    return calls
+
+
 def test_loads_accumulate_and_a_retry_changes_nothing(store, inbox):
     land(inbox, "first.csv", *FIRST)
     load(store, inbox)
@@ -93,27 +102,86 @@ def test_loads_are_numbered_in_landing_order_after_the_imported_ones(store, inbo
     import_tables(store, write_tables(tmp_path / "tables", {"flights": [flight(load_id=40)]}), ["flights"])
     for days, key in enumerate(("c.csv", "a.csv", "b.txt")):
         land(inbox, key, line(), at=NOON + timedelta(days=days))
-    load(store, inbox, files_per_commit=2)
+    load(store, inbox, bound=CommitBound(files=2))
     numbered = [("c.csv", 41, "loaded"), ("a.csv", 42, "loaded"), ("b.txt", 43, "ignored")]
     assert log(store, "load_id", "status") == numbered
     assert (store.snapshot().version, summary(store)[0][0]) == (3, 3)
 
 
-def test_archives_are_loaded_though_ignored_before_and_damaged_ones_are_rolled_back(store, inbox, caplog):
+def test_archives_are_loaded_though_ignored_before_and_damaged_ones_are_rolled_back(store, inbox):
     whole = land(inbox, "sound.csv.gz", *FIRST).read_bytes()
     (inbox / "cut off.csv.gz").write_bytes(whole[:-30])
     (inbox / "plain.csv.gz").write_text(f"{HEADER}\n")
     load(store, inbox)
     served = bootstrap_first_load(store, inbox, AS_OF)
     assert tuples(served) == [(4, "2024-01-02 23:30:00", 2, "KLAX", "2024-02-01 00:00:00")]
-    assert caplog.text.count("is damaged") == 2
-    assert sorted(log(store, "status")[3:]) == [
-        ("cut off.csv.gz", "rolled_back"),
-        ("plain.csv.gz", "rolled_back"),
-        ("sound.csv.gz", "loaded"),
+    assert sorted(log(store, "status", "reason")[3:]) == [
+        ("cut off.csv.gz", "rolled_back", "bad_archive"),
+        ("plain.csv.gz", "rolled_back", "bad_archive"),
+        ("sound.csv.gz", "loaded", None),
     ]
 
 
+def test_many_damaged_archives_cost_one_listing_and_one_read_and_are_never_salvaged(store, inbox, monkeypatch):
+    whole = land(inbox, "sound.csv.gz", *FIRST).read_bytes()
+    for number in range(10):
+        (inbox / f"{number}.csv.gz").write_bytes(whole + b"junk" if number % 2 else whole[: -1 - number])
+    listings, reads = counted(monkeypatch, LandingFolder, "uploads"), counted(monkeypatch, LandingFolder, "_text")
+    folder = LandingFolder(store.spark, inbox, ".csv.gz")
+    atomic_load_refresh(store, folder, quarantine=True)
+    assert (len(listings), len(reads)) == (1, 1)
+    salvage_rolled_back(store, folder)
+    assert summary(store) == [AFTER_FIRST]
+    assert [reason for _, reason in sorted(log(store, "reason"))] == ["bad_archive"] * 10 + [None]
+
+
+def test_every_file_is_accounted_for_whatever_its_name(store, inbox):
+    load(store, land_awkward_names(inbox))
+    assert sorted(log(store, "status", "rows_loaded")) == AWKWARD_NAMES_LOADED
+    assert summary(store)[0][0] == 5
+
+
+def test_a_backlog_is_listed_once_and_committed_by_its_bytes(store, inbox, monkeypatch):
+    sizes = [land(inbox, f"{number}.csv", *FIRST, at=NOON).stat().st_size for number in range(5)]
+    listings = counted(monkeypatch, LandingFolder, "uploads")
+    load(store, inbox, bound=CommitBound(size=2 * sizes[0]))
+    assert [commit for _, commit in log(store, "commit_no")] == [1, 1, 2, 2, 3]
+    assert (len(listings), summary(store)[0][0]) == (1, 20)
+
+
+def test_an_overtaken_load_finishes_without_repeating_the_other_job_s_files(spark, store, inbox):
+    class Slow(Store):
+        def publish(self, transaction):
+            if transaction.version == 1:
+                atomic_load_refresh(store, folder, uploads=folder.uploads().where("object_key = 'second.csv'"))
+            super().publish(transaction)
+
+    land(inbox, "first.csv", *FIRST)
+    land(inbox, "second.csv", *SECOND)
+    folder = LandingFolder(spark, inbox)
+    atomic_load_refresh(Slow(spark, store.root.location), folder)
+    assert log(store, "load_id", "commit_no") == [("second.csv", 1, 1), ("first.csv", 2, 2)]
+    assert summary(store) == [AFTER_BOTH]
+
+
+def test_salvage_takes_only_what_was_rolled_back(store, inbox):
+    land(inbox, "bad.csv", *FIRST, "short")
+    load(store, inbox)
+    land(inbox, "not tried yet.csv", *SECOND)
+    salvage_rolled_back(store, LandingFolder(store.spark, inbox))
+    assert log(store, "status", "reason") == [("bad.csv", "rolled_back", "bad_line"), ("bad.csv", "loaded", None)]
+    assert summary(store) == [AFTER_FIRST]
+
+
+def test_a_load_appends_only_its_new_transponders_to_the_totals(store, inbox):
+    for key, lines in {"first.csv": FIRST, "second.csv": [*FIRST, *SECOND]}.items():
+        land(inbox, key, *lines)
+        load(store, inbox)
+    earlier, later = (store.snapshot(version).folders(TOTALS, ["transponder"]) for version in (1, 2))
+    assert later[:-1] == earlier
+    assert tuples(store.spark.read.parquet(later[-1]).select("code")) == [("",), ("c00003",)]
+
+
 def test_a_crash_after_any_write_shows_nothing_and_the_rerun_loads_once(spark, tmp_path, monkeypatch):
     lines = [(file, at, text) for file, texts in enumerate([FIRST, SECOND]) for at, text in enumerate(texts, start=2)]
     files = table(spark, "landing_files", [(0, "inbox", "a.csv", NOON), (1, "inbox", "a.csv", NOON)])
@@ -131,7 +199,7 @@ def test_a_crash_after_any_write_shows_nothing_and_the_rerun_loads_once(spark, t
         fatal_folder = store.root.child(f"{name}/00000002-")
         doomed.add(fatal_folder)
         with pytest.raises(ConnectionError):
-            atomic_load_refresh(store, both, files_per_commit=1)
+            atomic_load_refresh(store, both, bound=CommitBound(files=1))
         assert (summary(store), store.snapshot().read("flights").count()) == ([AFTER_FIRST], 4)
 
         doomed.remove(fatal_folder)

@@ -1,10 +1,11 @@
 """Reading real files. The damaged archives and bytes are made up for the tests."""
 
+import gzip
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from airledger.operators import pruning
 from airledger.sources import landing
 from airledger.sources.landing import GZIP_CSV, LandingFolder, csv_scan, gzip_csv_scan
 from airledger.sources.scratch import Scratch
@@ -12,6 +13,16 @@ from tests.comparing import tuples
 from tests.making import HEADER, land, line
 
 
+def fetched(folder):
+    scratch = Scratch(folder.spark)
+    return folder.fetch(scratch.save(folder.uploads()), scratch)
+
+
+def numbered_rows(folder):
+    scratch = Scratch(folder.spark)
+    return folder.fetch_raw(scratch.save(folder.uploads()), scratch)[0]
+
+
 def test_only_the_wanted_ending_is_read_at_any_depth(spark, inbox):
     for key in ("a.csv", "día=1/deep/a+b 100% [x].csv", "c.CSV", "d.txt", "e.csv.gz", "f.csv.tmp", "other/part-1"):
         land(inbox, key, line())
@@ -22,23 +33,24 @@ def test_only_the_wanted_ending_is_read_at_any_depth(spark, inbox):
 def test_the_first_line_is_dropped_whatever_it_holds(spark, inbox):
     for key, header in {"named.csv": HEADER, "blank.csv": "", "data.csv": line(), "marked.csv": "﻿x"}.items():
         land(inbox, key, line(), line(), header=header)
-    assert tuples(csv_scan(spark, inbox).groupBy("line_no").count()) == [(2, 4), (3, 4)]
+    assert csv_scan(spark, inbox).count() == 8
+    assert tuples(numbered_rows(LandingFolder(spark, inbox)).groupBy("line_no").count()) == [(2, 4), (3, 4)]
 
 
 def test_fields_keep_blank_and_null_apart_and_wrong_counts_give_no_row(spark, inbox):
     text = line(callsign='"A""B,C"', number="", icao24="\\N", registration='"NULL"', altitude_2="junk") + "\r"
     land(inbox, "a.csv", "", "short,line", text, line() + ",long")
-    rows = csv_scan(spark, inbox).select("line_no", "callsign", "number", "icao24", "registration", "altitude_2")
-    assert tuples(rows) == [(4, 'A"B,C', "", None, None, "junk")]
+    rows = csv_scan(spark, inbox).select("callsign", "number", "icao24", "registration", "altitude_2")
+    assert tuples(rows) == [('A"B,C', "", None, None, "junk")]
+    assert tuples(numbered_rows(LandingFolder(spark, inbox)).select("line_no")) == [(4,)]
 
 
-@pytest.mark.parametrize(("block_bytes", "lines"), [(97, 6), (4000, 40)])
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox, configure, block_bytes, lines):
-    configure("spark.sql.files.maxPartitionBytes", block_bytes)
-    configure("spark.sql.files.openCostInBytes", 0)
+@pytest.mark.parametrize(("block_bytes", "lines"), [(1, 4), (97, 6), (4000, 40)])
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox, block_bytes, lines):
     for key in ("a.csv", "b.csv"):
         land(inbox, key, *(line(number=number) for number in range(2, lines)))
-    numbered = csv_scan(spark, inbox).selectExpr("line_no", "CAST(number AS long)")
+    numbered = numbered_rows(LandingFolder(spark, inbox, block_bytes=block_bytes))
+    numbered = numbered.selectExpr("line_no", "CAST(number AS long)")
     assert tuples(numbered) == sorted(2 * [(number, number) for number in range(2, lines)])
 
 
@@ -46,7 +58,8 @@ def test_a_large_archive_keeps_its_line_numbers_when_its_parsing_is_shared(spark
     monkeypatch.setattr(landing, "_LARGE_ARCHIVE_BYTES", 1000)
     for key, last in {"small.csv.gz": 3, "large.csv.gz": 10_000}.items():
         land(inbox, key, *(line(number=number) for number in range(2, last + 1)))
-    in_place = gzip_csv_scan(spark, inbox).selectExpr("object_key", "line_no = number AS in_place")
+    numbered = numbered_rows(LandingFolder(spark, inbox, GZIP_CSV))
+    in_place = numbered.selectExpr("object_key", "line_no = number AS in_place")
     counts = tuples(in_place.groupBy("object_key", "in_place").count())
     assert counts == [("large.csv.gz", True, 9_999), ("small.csv.gz", True, 2)]
 
@@ -58,24 +71,30 @@ def test_a_folder_of_pieces_is_one_upload(spark, inbox, codec):
     folder = LandingFolder(spark, inbox, f".csv{codec}", bucket="inbox")
     ((file_id, *upload),) = tuples(folder.uploads().select(*landing.UPLOAD_COLUMNS))
     assert upload == ["inbox", f"big.csv{codec}", datetime(2024, 3, 10, 2, 30), False]
-    assert tuples(folder.scan().select("file_id", "line_no", "number")) == [(file_id, 2, "2"), (file_id, 3, "3")]
+    rows = numbered_rows(folder).select("file_id", "line_no", "number")
+    assert tuples(rows) == [(file_id, 2, "2"), (file_id, 3, "3")]
 
 
 def test_bytes_that_are_not_utf8_are_a_problem(spark, inbox):
     (inbox / "a.csv").write_bytes(f"{HEADER}\n{line(callsign='Ø1')}".encode("latin-1"))
-    assert tuples(LandingFolder(spark, inbox).scan().select("problems")) == [("line: bad_encoding",)]
+    assert tuples(fetched(LandingFolder(spark, inbox)).select("problems")) == [("line: bad_encoding",)]
 
 
-@pytest.mark.parametrize("most_file_times", [1, 10])
-def test_fetching_leaves_other_files_unopened(spark, inbox, monkeypatch, caplog, most_file_times):
-    monkeypatch.setattr(pruning, "MOST_LISTED", most_file_times)
-    land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 1))
-    land(inbox, "b.csv.gz", line(), at=datetime(2024, 1, 2))
-    (inbox / "unwanted.csv.gz").write_text("reading this would fail")
-    folder = LandingFolder(spark, inbox, GZIP_CSV)
-    lines = folder.fetch(folder.uploads().where("object_key < 'u'"), Scratch(spark))
-    assert tuples(lines.select("object_key")) == [("a.csv.gz",), ("b.csv.gz",)]
-    assert "damaged" not in caplog.text
+def test_fetching_leaves_other_files_unopened_however_many_are_wanted(spark, inbox):
+    land(inbox, "straggler.csv.gz", line(), at=datetime(2020, 1, 1))
+    (inbox / "unwanted.csv.gz").write_text("reading this would show as a problem")
+    for number in range(1100):
+        land(inbox, f"{number}.csv.gz", line())
+    folder, scratch = LandingFolder(spark, inbox, GZIP_CSV), Scratch(spark)
+    lines = folder.fetch(scratch.save(folder.uploads().where("object_key < 'u'")), scratch)
+    assert tuples(lines.groupBy("problems").count()) == [(None, 1101)]
+
+
+def test_a_tree_of_many_folders_is_listed_whole(spark, inbox):
+    keys = [f"_{number % 300}/deeper/{number}.csv" for number in range(600)] + ["top.csv"]
+    for key in keys:
+        land(inbox, key)
+    assert tuples(LandingFolder(spark, inbox).uploads().select("object_key")) == sorted(zip(keys))
 
 
 def test_an_upload_replaced_after_the_listing_is_not_taken_for_an_empty_one(spark, inbox):
@@ -85,5 +104,15 @@ def test_an_upload_replaced_after_the_listing_is_not_taken_for_an_empty_one(spar
     listed = scratch.save(folder.uploads())
     assert folder.fetch(listed, scratch).count() == 1
     land(inbox, "a.csv.gz", line(), at=datetime(2024, 1, 2))
-    with pytest.raises(FileNotFoundError, match="a.csv.gz"):
-        folder.fetch(listed, scratch)
+    faulty = folder.fetch(listed, scratch).where("problems IS NOT NULL").join(listed, "file_id")
+    assert tuples(faulty.select("object_key", "problems")) == [("a.csv.gz", "file: replaced")]
+
+
+def test_a_scan_reads_the_files_themselves_and_fails_on_a_damaged_one(spark, inbox, capsys):
+    (inbox / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line()}\n".encode())[:-1])
+    rows = gzip_csv_scan(spark, inbox)
+    rows.explain()
+    above_the_reader = capsys.readouterr().out.partition("MapInArrow")[0]
+    assert not any(step in above_the_reader for step in ("Exchange", "Join", "FileScan"))
+    with pytest.raises(SparkRuntimeException, match="a.csv.gz can't be read: bad_archive"):
+        rows.count()

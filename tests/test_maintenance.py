@@ -4,14 +4,21 @@ import gzip
 from datetime import date, timedelta
 from random import Random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
+from airledger.plans.checked_import import checked_import, import_report
 from airledger.plans.compact import compact
-from airledger.plans.current_flights import CURRENT_FLIGHTS, UNKEYED_FLIGHTS, apply_loads
+from airledger.plans.current_flights import CURRENT_FLIGHTS, UNKEYED_FLIGHTS, apply_loads, apply_new_loads
 from airledger.plans.export import monthly_csv_export, read_export
+from airledger.plans.incremental import incremental_summary, take_loads
 from airledger.plans.ingest import atomic_load_refresh
 from airledger.plans.retract import retract_loads, retract_superseded_loads, retraction_report
 from airledger.plans.setup import import_tables
 from airledger.schema import POSITION_COLUMNS, TEXT_COLUMNS
 from airledger.sources.database import table_scan
+from airledger.sources.folder import Folder
 from airledger.sources.landing import LandingFolder
 from tests.comparing import tuples
 from tests.making import AS_OF, HEADER, NOON, flight, frame, land, line, table, write_tables
@@ -55,6 +62,57 @@ def test_compaction_leaves_large_writes_without_retracted_rows_alone(spark, stor
     assert len(set(store.snapshot().folders("flights")) & set(before.folders("flights"))) == 1
 
 
+def test_compaction_rewrites_only_the_files_of_a_write_that_hold_retracted_rows(spark, store):
+    with store.transaction() as transaction:
+        flights = table(spark, "flights", [flight(load_id=number) for number in range(1, 7)])
+        before = set(transaction.append("flights", flights.repartitionByRange(3, "load_id")).inputFiles())
+    retract_loads(store, frame(spark, "load_id reason", [(3, "wrong file")]))
+    compact(store, small_bytes=0)
+    after = store.snapshot().read("flights")
+    assert tuples(after.select("load_id")) == list(zip([1, 2, 4, 5, 6]))
+    assert (len(before), len(before & set(after.inputFiles()))) == (3, 2)
+    assert not any("/flights/" in folder for folder in store.unused_folders())
+
+
+def test_current_flights_forget_a_retracted_load_and_get_the_displaced_version_back(spark, store, tmp_path):
+    flights = [flight(callsign="OLD"), *(flight(icao24=address, load_id=2) for address in ("a00001", "new", ""))]
+    import_tables(store, write_tables(tmp_path / "tables", {"flights": flights}), ["flights"])
+    apply_new_loads(store)
+    retract_loads(store, frame(spark, "load_id reason", [(2, "wrong file")]))
+    assert tuples(store.snapshot().read(CURRENT_FLIGHTS).select("callsign", "load_id")) == [("OLD", 1)]
+    assert store.snapshot().read(UNKEYED_FLIGHTS).isEmpty()
+
+
+def test_over_a_thousand_new_loads_and_a_straggler_read_no_other_load(spark, store, tmp_path):
+    folder = tmp_path / "flights"
+    table(spark, "flights", [flight(load_id=1), flight(load_id=5000)]).write.partitionBy("load_id").parquet(str(folder))
+    land(folder, "load_id=2/unreadable.parquet", "made up for the test, and no Parquet")
+    offered = frame(spark, "load_id", list(zip([1, *range(4000, 5200)])))
+    take_loads(store, spark.read.schema(table(spark, "flights", []).schema).parquet(str(folder)), offered)
+    assert tuples(incremental_summary(store.snapshot()).select("row_count", "loads_taken")) == [(2, 1201)]
+
+
+def test_an_import_that_breaks_a_limit_is_refused(spark, store, tmp_path):
+    flights = table(spark, "flights", [flight(), flight(number="never seen"), flight(origin="TOOLONG")])
+    flights = flights.withColumn("lastseen", F.expr("if(number = 'never seen', NULL, lastseen)"))
+    flights.write.parquet(str(tmp_path / "flights.parquet"))
+    with pytest.raises(ValueError, match="2 flights break the limits on lastseen, origin"):
+        import_tables(store, str(tmp_path), ["flights"])
+    assert store.snapshot().version == 0
+
+
+def test_batches_are_imported_once_and_a_refused_one_can_be_mended(spark, store):
+    flights = table(spark, "flights", [flight(number=None), flight(number="b"), flight(number="b", load_id=2)])
+    mended = flights.withColumn("batch", F.col("number"))
+    for offered in (mended.withColumn("day", F.expr("if(load_id = 2, NULL, day)")), mended):
+        checked_import(store, offered)
+    assert tuples(import_report(store.snapshot())) == [
+        ("", "imported", 1, 0, [], 1, 3),
+        ("b", "imported", 2, 0, [], 2, 3),
+        ("b", "refused", 2, 1, ["day"], 0, 3),
+    ]
+
+
 def test_a_retracted_load_supersedes_nothing(spark, store, tmp_path):
     import_reloaded_key(store, tmp_path)
     retract_loads(store, frame(spark, "load_id reason", [(3, "wrong file")]))
@@ -87,6 +145,27 @@ def test_an_export_has_the_landing_format_and_a_rerun_replaces_only_its_months(s
     assert gzip.decompress(archive.read_bytes()).decode() == f"{HEADER}\n{text}\n"
 
 
+def test_a_month_that_a_crash_left_missing_is_put_back_by_the_next_export(spark, tmp_path, monkeypatch):
+    def crash_before_the_new_month(source, name, *arguments, **options):
+        if "/" in name:
+            raise ConnectionError
+        rename(source, name, *arguments, **options)
+
+    folder, rename = str(tmp_path / "export"), Folder.rename
+    monthly_csv_export(table(spark, "flights", [flight()]), folder)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", crash_before_the_new_month)
+        monthly_csv_export(table(spark, "flights", [flight(), flight()]), folder)
+    monthly_csv_export(table(spark, "flights", [flight(day=date(2024, 2, 1))]), folder)
+    assert tuples(read_export(spark, folder).groupBy("month").count()) == [("2024-01", 1), ("2024-02", 1)]
+
+
+def test_a_bad_line_in_an_export_is_an_error(spark, tmp_path):
+    monthly_csv_export(table(spark, "flights", [flight(), flight(origin="TOOLONG")]), str(tmp_path / "export"))
+    with pytest.raises(SparkRuntimeException, match="origin: too_long"):
+        read_export(spark, str(tmp_path / "export")).count()
+
+
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
     random, characters = Random(0), ' \t",\\#\'N\0\x1a\xa0\ufeffé🛫'
 

@@ -151,6 +151,23 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     }
 
 
+def test_flights_without_peers_are_judged_by_all_flights(spark, flights):
+    new = {"icao24": "new", "typecode": "NEW", "origin": "NEW1", "destination": "NEW2"}
+    nine_days = table(spark, "flights", [flight(lastseen=NOON + timedelta(days=9), **new)])
+    scores = flight_anomaly_scores(flights.unionByName(nine_days))
+    rows = tuples(scores.select("transponder", "score", "reason", "duration_for_route", "duration_for_aircraft"))
+    ((_, score, reason, *_),) = (row for row in rows if row[0] == "new")
+    assert score > 3 and reason is not None
+    assert all(None not in row[3:] for row in rows)
+
+
+def test_days_without_arrivals_count_in_the_forecast(spark):
+    days = spark.range(1, 36).select("id", F.date_sub(F.lit(HELD_OUT_FROM), F.col("id").cast("int")).alias("day"))
+    volumes = "stack(2, 'CITY', 2000, 'FAIR', if(id = 35, 20000, 0)) AS (destination, n)"
+    flights = days.selectExpr("day", volumes).where("n > 0").select("*", F.explode(F.sequence(F.lit(1), "n")))
+    assert dict(tuples(arrivals_forecast(flights, days=1).select("airport", "forecast")))["FAIR"] < 200
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_models_give_finite_numbers_for_awkward_rows_and_nothing_for_none(spark, awkward_tables, empty_tables, model):
     folders = [awkward_tables, empty_tables]

@@ -15,6 +15,7 @@ from airledger.operators import quantiles
 from airledger.operators.batches import split_in_order
 from airledger.operators.intervals import look_ahead, merge_sessions
 from airledger.operators.joins import as_of_join, replace_by_key
+from airledger.operators.pruning import among_in_portions
 from airledger.operators.quantiles import distribution
 from airledger.operators.timeline import SLICE, SlicedTimeline, Timeline, running_max, running_sum
 from airledger.reports.fleet.conflicts import transponder_conflicts
@@ -102,6 +103,13 @@ def test_as_of_join_takes_the_latest_version_however_old(spark):
     assert [row[-1] for row in tuples(joined)] == [None, 2, 2, 2, 0, None]
 
 
+@pytest.mark.parametrize("most", [2, 3, 7])
+def test_portions_select_each_wanted_number_once(spark, most):
+    wanted = frame(spark, "id", list(zip([90, 3, 4, 50, 0, 7])))
+    portions = [tuples(spark.range(100).where(condition)) for condition in among_in_portions(wanted, most)]
+    assert sum(portions, []) == tuples(wanted) and max(map(len, portions)) <= most
+
+
 def test_replace_by_key_displaces_whole_rows(spark):
     target = frame(spark, "value id", [("old", 1), ("kept", 2)])
     rows = frame(spark, "value id", [(None, 1), ("new", 3)])

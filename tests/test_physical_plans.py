@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions.times import from_epoch_seconds
-from airledger.operators.joins import look_up
+from airledger.operators.joins import look_up, salted_join
 from airledger.operators.lines import constraint_check, typed_projection
 from airledger.operators.summary import figures, tally
 from airledger.operators.timeline import along_timelines, running_sum
 from airledger.plans.serve import run_summary_json
+from airledger.reports.estimates.one_pass import approx_duration_quantiles, approx_popular_routes
 from airledger.reports.fleet.sequences import stitch_split_tracks
 from airledger.reports.summary.history import table_scan_as_of
 from airledger.sources.tables import read_table, read_tables
@@ -56,6 +57,12 @@ def test_an_earlier_time_is_pushed_down_to_the_flights(spark, awkward_tables, ex
     assert "LessThanOrEqual(load_id," in explain(rows)
 
 
+@pytest.mark.parametrize("report", [approx_popular_routes, approx_duration_quantiles])
+def test_sketches_are_built_at_the_full_width_of_the_scan(spark, awkward_tables, explain, report):
+    plan = explain(report(read_table(spark, awkward_tables, "flights")))
+    assert "Coalesce " not in plan and (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
 def test_ordinary_transponders_are_shuffled_once(spark, awkward_tables, explain):
     assert explain(stitch_split_tracks(read_table(spark, awkward_tables, "flights"))).count("Exchange") == 1
 
@@ -72,6 +79,19 @@ def test_a_hot_transponder_is_spread_over_all_tasks(spark, configure):
     assert largest < total / 5
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_salted_join_spreads_a_hot_key_in_any_session(spark, configure, hot):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(30_000).selectExpr("id", f"if(id < 28000, {hot}, id) AS key")
+    joined = salted_join(rows, rows.dropna().groupBy("key").count(), ["key"], "count", "left")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("count").alias("met"))
+    total, met, largest = per_task.select(F.sum("rows"), F.sum("met"), F.max("rows")).first()
+    assert (total, met) == (30_000, 2_000 if hot == "NULL" else 30_000)
+    assert largest < total / 5
+
+
 def test_a_hot_key_is_split_when_a_look_up_is_too_large_to_broadcast(spark, configure, explain):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

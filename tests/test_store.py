@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from airledger.plans.setup import import_tables, set_up
 from airledger.schema import DATABASE
 from airledger.sources.scratch import Scratch, shared_folder
-from tests.comparing import tuples
+from airledger.sources.store import rerun_if_overtaken
+from tests.comparing import side_by_side, tuples
 from tests.making import frame
 
 
@@ -51,6 +52,16 @@ def test_an_overtaken_writer_fails_and_changes_nothing(spark, store):
     assert tuples(store.snapshot().read("table")) == [(2,)]
 
 
+def test_of_writers_that_race_all_commit_and_none_is_lost(store):
+    @rerun_if_overtaken
+    def count_one(_):
+        with store.transaction() as transaction:
+            transaction.marks["count"] = transaction.marks.get("count", 0) + 1
+
+    side_by_side(count_one, range(40))
+    assert (store.snapshot().version, store.snapshot().marks) == (40, {"count": 40})
+
+
 def test_replacing_parts_leaves_the_other_parts_files_alone(spark, store):
     tens = F.expr("number div 10")
     with store.transaction() as transaction:

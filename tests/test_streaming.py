@@ -1,5 +1,6 @@
 """Streams count every row once, whatever the order, the batches and the restarts."""
 
+import time
 from datetime import datetime, timedelta
 from itertools import pairwise
 from random import Random
@@ -11,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from airledger.crosscheck import duckdb_sql
 from airledger.plans import TRIAL_TIME
 from airledger.plans.ingest import atomic_load_refresh
+from airledger.plans.portions import CommitBound
+from airledger.plans.retract import retract_loads
 from airledger.sources.landing import GZIP_CSV, LandingFolder
 from airledger.sources.store import Store
 from airledger.sources.tables import stream_table, table_path
@@ -24,8 +27,9 @@ from airledger.streaming import (
 )
 from airledger.streaming.arrivals import STAGING, file_arrival_stream, refresh_on_arrival
 from airledger.streaming.backfill import backfill
+from tests.awkward_data import AWKWARD_NAMES, AWKWARD_NAMES_LOADED, land_awkward_names
 from tests.comparing import assert_matches_sql, side_by_side, tuples
-from tests.making import NOON, arrow_table, event, flight, land, line, line_of, table
+from tests.making import NOON, arrow_table, event, flight, frame, land, line, line_of, table
 
 
 class Feed:
@@ -44,6 +48,79 @@ class Feed:
         job(store, *(stream_table(self.spark, str(self.folder), name) for name in self.names)).awaitTermination()
 
 
+def wait_for_a_whole_batch(query):
+    """A watcher always has another listing to make, so it never counts as having processed all that is available."""
+    wanted = len(query.recentProgress) + 2
+    while len(query.recentProgress) < wanted:
+        assert query.isActive, query.exception()
+        time.sleep(0.1)
+
+
+def watch(store, inbox, **options):
+    refresh_on_arrival(store, LandingFolder(store.spark, inbox), **options).awaitTermination()
+    return store.snapshot()
+
+
+def test_watchers_take_every_file_whatever_its_name_and_commit_a_backlog_in_portions(spark, store, inbox):
+    snapshot = watch(store, land_awkward_names(inbox), bound=CommitBound(files=4))
+    assert tuples(snapshot.read("load_log").select("object_key", "status", "rows_loaded")) == AWKWARD_NAMES_LOADED
+    assert tuples(snapshot.read("load_log").groupBy("commit_no").count()) == [(1, 4), (2, 2)]
+    assert snapshot.read("flight_metrics").first()["row_count"] == 5
+
+    file_arrival_stream(store, LandingFolder(spark, inbox), bound=CommitBound(files=4)).awaitTermination()
+    assert tuples(store.snapshot().read(STAGING).select("object_key")) == list(zip(AWKWARD_NAMES))
+
+
+def test_a_rolled_back_file_that_is_overwritten_by_a_mended_one_loads_once_across_restarts(store, inbox):
+    land(inbox, "a.csv", line(), "short")
+    watch(store, inbox)
+    land(inbox, "a.csv", line(), line())
+    assert watch(store, inbox).version == watch(store, inbox).version
+    log = store.snapshot().read("load_log").select("load_id", "status", "rows_loaded")
+    assert tuples(log) == [(1, "rolled_back", 0), (2, "loaded", 2)]
+
+
+def test_a_watcher_outlives_a_retraction_that_overtakes_it(spark, store, inbox):
+    class Slow(Store):
+        def publish(self, transaction):
+            retract_loads(store, frame(spark, "load_id reason", [(1, "wrong file")]))
+            super().publish(transaction)
+
+    land(inbox, "a.csv", line())
+    watch(store, inbox)
+    land(inbox, "b.csv", line(), line())
+    assert watch(Slow(spark, store.root.location), inbox).read("flight_metrics").first()["row_count"] == 2
+
+
+def test_a_stateful_stream_that_is_overtaken_counts_its_batch_once(spark, store, tmp_path):
+    class Slow(Store):
+        def publish(self, transaction):
+            with store.transaction() as other:
+                other.marks["another job"] = 1
+            super().publish(transaction)
+
+    feed = Feed(spark, tmp_path, "flights")
+    for _ in range(2):
+        feed.add("flights", flight())
+        feed.run(transponder_state.transponder_state, Slow(spark, store.root.location))
+    assert tuples(store.snapshot().read(transponder_state.TABLE).select("n")) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [hourly_arrivals.hourly_arrivals, transponder_sessions.transponder_sessions, transponder_state.transponder_state],
+)
+def test_one_late_row_rewrites_one_file(spark, store, tmp_path, job):
+    starts = [NOON + timedelta(weeks=week) for week in range(12)]
+    flights = [flight(icao24=f"{start:%j}", firstseen=start, lastseen=start) for start in starts]
+    feed, files = Feed(spark, tmp_path, "flights"), []
+    for batch in (flights, flights[:1]):
+        feed.add("flights", *batch)
+        feed.run(job, store)
+        files.append(set(store.snapshot().read(job.__name__).inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1]), len(files[1] - files[0])) == (12, 1, 1)
+
+
 def test_each_csv_file_is_staged_once_across_restarts_however_old(spark, store, inbox):
     for key in ("a.csv", "sub/b.csv", "c.CSV", "d.txt", "e.csv.gz"):
         land(inbox, key, line(), "short")
@@ -99,10 +176,10 @@ def test_a_running_stream_takes_over_from_a_backfill_and_outlives_a_bad_file(spa
     land(inbox, "good.csv", line(), line())
     query = refresh_on_arrival(store, folder, every="1 second")
     try:
-        query.processAllAvailable()
+        wait_for_a_whole_batch(query)
         assert store.snapshot().read("flight_metrics").first()["row_count"] == 3
         land(tmp_path, "later.csv", line()).rename(inbox / "later.csv")
-        query.processAllAvailable()
+        wait_for_a_whole_batch(query)
     finally:
         query.stop()
     assert store.snapshot().read("flight_metrics").first()["row_count"] == 4
