@@ -40,6 +40,10 @@ class MergeTable:
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.ranks = np.append(order, _NO_RANK).astype(np.int32)
+        sizes = [1] * len(made_at)
+        for first, second, merged in merges.tolist():
+            sizes[merged] = sizes[first] + sizes[second]
+        self.reach = max(sizes) + 1
 
     @staticmethod
     def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -60,12 +64,15 @@ class MergeTable:
         tokens, token_words = [symbols[:0]], [word[:0]]
         while len(symbols):
             firsts = np.flatnonzero(run_starts(word))
-            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(word)))
+            sizes = np.diff(firsts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, firsts), sizes)
             finished = lowest == _NO_RANK
             tokens.append(symbols[finished])
             token_words.append(word[finished])
 
-            places = _without_overlaps(np.flatnonzero((ranks == lowest) & ~finished))
+            if sizes.max() > 2 * self.reach:
+                lowest = self._lowest_nearby(ranks, word)
+            places = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_RANK)), ranks)
             symbols[places] = self.merged[ranks[places]]
             ranks[places] = -1
             finished[places + 1] = True
@@ -78,12 +85,24 @@ class MergeTable:
         word = np.concatenate(token_words)
         return np.concatenate(tokens)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(lengths))
 
+    def _lowest_nearby(self, ranks: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The lowest rank in each symbol's stretch of its word, and in the stretches on either side.
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of pairs that follow one another, as in ``aaaa``, every second one from the left."""
+        No token is as long as a stretch, so no merge further off can take a symbol away from a pair of that rank. All
+        parts of a very long word can therefore advance in the same round, with the same result.
+        """
+        firsts = np.flatnonzero(run_starts(word, np.arange(len(word)) // self.reach))
+        own, goes_on = np.minimum.reduceat(ranks, firsts), ~run_starts(word[firsts])
+        before = np.where(goes_on, np.roll(own, 1), _NO_RANK)
+        after = np.roll(np.where(goes_on, own, _NO_RANK), -1)
+        return np.repeat(np.minimum.reduce([before, own, after]), np.diff(firsts, append=len(word)))
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of equal pairs that follow one another, as in ``aaaa``, every second one, once the first is among the places."""
     numbers = np.arange(len(places))
     run_start = np.maximum.accumulate(numbers * run_starts(places - numbers))
-    return places[(numbers - run_start) % 2 == 0]
+    return places[((numbers - run_start) % 2 == 0) & (ranks[places[run_start] - 1] != ranks[places])]
 
 
 class BytePairCodec:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from pathlib import Path
 from random import Random
 
@@ -50,6 +51,16 @@ def test_long_words_and_runs_of_one_letter(tokenizers):
     assert_agree(tokenizers, [letters, "ab" * 3000, *("a" * count for count in range(40)), "!" * 100_001])
 
 
+def test_distant_parts_of_a_long_word_merge_side_by_side(tokenizers):
+    random = Random(4)
+
+    def runs(units):
+        return "".join(random.choice(units) * random.choice([1, 1, 2, 3, 64, 333]) for _ in range(150))
+
+    texts = [runs(units) for units in (["a", "o", "z", "ha", "the", "漢"], [*"!.-=*"]) for _ in range(8)]
+    assert_agree(tokenizers, [*texts, "".join(random.choices(string.ascii_lowercase, k=50_000))])
+
+
 def test_only_blanks(tokenizers):
     assert_agree(tokenizers, [""])
     assert_agree(tokenizers, [" ", ""])
