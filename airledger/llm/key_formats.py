@@ -4,12 +4,18 @@ Public keys, certificates and random bytes look the same as text, but fail these
 """
 
 import json
+import math
+import re
 
 # DER tags.
 _INTEGER, _OCTETS, _IDENTIFIER, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
 # The object identifiers under which PKCS #5 and PKCS #12 list their password-based ciphers.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# A DER key is a sequence that opens with a version or an algorithm. The group is the length that it declares.
+_DER_OPENING = re.compile(rb"\x30(?:([\x00-\x7f])|\x81(.)|\x82(..))(?:\x02\x01[\x00\x01]|\x30\x81?.\x06)", re.DOTALL)
+# How an OpenSSH key, a PEM file and a JSON object open.
+_FILE_OPENING = re.compile(rb'openssh-key|-----|\{\s*(?:"|\Z)')
 # No key format nests deeper, and crafted input mustn't exhaust the stack.
 _MAX_DEPTH = 12
 
@@ -25,6 +31,13 @@ _SIGNATURE_BYTES = {
 }
 
 
+def largest_key(head: bytes) -> float:
+    """How many bytes a key or key file with these first twelve can have. For nearly all random bytes that is 0."""
+    if opening := _DER_OPENING.match(head):
+        return opening.end(opening.lastindex) + int.from_bytes(opening[opening.lastindex], "big")
+    return math.inf if _FILE_OPENING.match(head) else 0
+
+
 def private_key(data: bytes) -> tuple[str, int] | None:
     """The kind and the length of the private key that ``data`` starts with, if it does."""
     try:

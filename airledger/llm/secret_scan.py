@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import annotate, whole_text
-from airledger.llm.key_formats import is_signed_token, private_key
+from airledger.llm.key_formats import is_signed_token, largest_key, private_key
 from airledger.llm.tables import read_corpus_table
 
 # By kind: a pattern whose group is the secret value, and how many characters that must have.
@@ -37,6 +37,8 @@ _TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{10,})\.[\w-]*\.([\w-]{43,})))",
 _ANY_CANDIDATE = "|".join([*(pattern for pattern, _ in PATTERNS.values()), rf"{_DIGIT}{{32}}"])
 # Twice the largest key in use, RSA with 16,384 bits, in hex.
 _LONGEST_KEY_TEXT = 40_000
+# Two hex digits, and room for line breaks with deep indentation.
+_MOST_TEXT_PER_BYTE = 16
 
 _FIELDS = "secrets array<struct<kind: string, start: bigint, end: bigint, confirmed: boolean>>"
 
@@ -73,9 +75,10 @@ def _private_keys(text: str) -> Iterator[Secret]:
     while line := _LINE_START.search(text, at):
         start, at = line.span(1)
         start += 2 * text.startswith("0x", start)
-        if not _may_start_key(text[start : start + 24]):
+        head = text[start : start + 24]
+        if not (size := max(largest_key(_from_hex(head)), largest_key(_from_base64(head)))):
             continue
-        block = _WRAPPED.match(text, start, start + _LONGEST_KEY_TEXT)
+        block = _WRAPPED.match(text, start, start + min(size * _MOST_TEXT_PER_BYTE, _LONGEST_KEY_TEXT))
         if found := _decoded_key(re.sub(_BREAK, "", block[0])):
             kind, n_digits = found
             digits = (digit for digit in _LINE_DIGITS.finditer(text, start) if digit[1])
@@ -84,11 +87,6 @@ def _private_keys(text: str) -> Iterator[Secret]:
             yield Secret(kind, start, at, True)
 
 
-def _may_start_key(head: str) -> bool:
-    """Whether the first bytes are those of a DER sequence, an OpenSSH key, a PEM file or a JSON document."""
-    return any(data.startswith((b"\x30", b"openssh", b"-----", b"{")) for data in (_from_hex(head), _from_base64(head)))
-
-
 def _decoded_key(digits: str) -> tuple[str, int] | None:
     """The kind of key that hex or base64 text starts with, and how many of its digits the key takes."""
     if found := private_key(_from_hex(digits)):

@@ -96,6 +96,11 @@ def test_keys_on_neighbouring_lines_and_in_an_encoded_file():
     assert confirmed(f"tls.key: {file}\n") == [("encoded_key_file", file)]
 
 
+def test_long_lists_of_keys_and_of_lookalikes_are_read_line_by_line():
+    one = wrapped(KEYS["pkcs8_key"])
+    assert confirmed(f"{'30' * 32}\n" * 20_000 + f"{one}\n" * 3000) == [("pkcs8_key", one)] * 3000
+
+
 def test_tokens_need_an_algorithm_and_a_signature_of_its_size():
     for good in (token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS256"}, 256)):
         assert confirmed(f"Bearer {good}. Next") == [("signed_token", good)]
