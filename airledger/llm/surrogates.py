@@ -8,6 +8,7 @@ A first proposal can be worked out where the text lies. So only those that were
 """
 
 import itertools
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,12 +19,17 @@ from airledger.llm.surrogate_forms import given_name_swaps, proposal, spelt_like
 from airledger.llm.tables import read_corpus_table
 from airledger.sources.scratch import Scratch, materialize
 
+logger = logging.getLogger(__name__)
+
 KEY_SETTING = "spark.airledger.surrogates.secret"
 
 
 def configured_key(spark: SparkSession) -> str:
     """The key in the session's settings. Without one, anybody could test a guess against a surrogate, so set it."""
-    return spark.conf.get(KEY_SETTING, "for trials only")
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    logger.warning("%s isn't set, so surrogates are made with a key that is no secret.", KEY_SETTING)
+    return "for trials only"
 
 
 def resolve_collisions(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
