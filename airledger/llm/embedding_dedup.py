@@ -11,6 +11,7 @@ A shard that is too large for a task is cut into pieces, and the nodes of each p
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ class GraphSearch:
 
     Shards aim at ``shard_rows`` nodes and are cut above twice that. Their centres are fitted on ``sample_rows``
     vectors at most. A node is in up to ``overlap`` shards, has ``degree`` neighbours in each, and is searched for
-    with a ``beam`` of that many. The audit takes every row whose id is a multiple of ``audit_every``, and demands
-    ``min_recall``. Its cost is that share of all pairs, so raise ``audit_every`` with the size of the table.
+    with a ``beam`` of that many. The audit compares ``audit_rows`` nodes, drawn by their hash, with all others, and
+    demands ``min_recall``.
     """
 
     threshold: float = 0.9
@@ -43,7 +44,7 @@ class GraphSearch:
     overlap: int = 3
     degree: int = 16
     beam: int = 16
-    audit_every: int = 100
+    audit_rows: int = 4096
     min_recall: float = 0.9
 
     def widened(self) -> "GraphSearch":
@@ -62,23 +63,19 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
     different lengths. Repeated rows are copies and link with one another. A row with a null id links like any other,
     but is never kept. Other columns are ignored, and an empty table gives no rows.
     """
-    # Adding zero turns a negative zero into the plain one.
-    vector = F.transform("embedding", lambda value: value.cast("double") + 0.0)
+    # Floats are widened only inside the tasks, which halves what is shuffled. Adding zero makes a negative zero plain.
+    kind = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vector = F.transform("embedding", lambda value: value.cast(kind) + F.lit(0).cast(kind))
     rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.coalesce(is_finite & F.exists("vector", lambda value: value != 0), F.lit(False))
 
     with Scratch(embeddings.sparkSession) as scratch:
-        nodes = rows.where(is_usable).groupBy("vector").agg(
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-            F.bool_or(F.col("vec_id") % search.audit_every == 0).alias("audited"),
-        )
-        nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "draw": F.xxhash64("vector")})
-        nodes, found = scratch.save_and_measure(
-            nodes, nodes=F.count("*"), audited=F.count_if("audited"), length=F.mode(F.size("vector"), True)
-        )
-        truth = scratch.save(_true_links(nodes, found["audited"], found["nodes"], search))
+        copies = rows.where(is_usable).groupBy("vector")
+        nodes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), **_hashes()})
+        nodes, found = scratch.save_and_measure(nodes, nodes=F.count("*"), length=F.mode(F.size("vector"), True))
+        truth = scratch.save(_true_links(nodes, found["nodes"], search))
         while True:
             found_links = _search(_with_shards(nodes, found["nodes"], found["length"], search), search, scratch)
             counts = found_links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -88,9 +85,10 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
 
         links = found_links.selectExpr("node AS source", "root AS target")
         classes = with_component_ids(nodes.select("node", "first_id"), links).join(counts, "node", "left")
-        per_vector = nodes.select("node", "vector", "copies").join(classes, "node")
+        per_vector = nodes.select("node", "copies", *_hashes()).join(classes, "node")
         component_id = F.coalesce("component_id", "vec_id")
-        result = look_up(rows, per_vector, ["vector"]).select(
+        keys = (F.when(is_usable, value).alias(name) for name, value in _hashes().items())
+        result = look_up(rows.select("vec_id", *keys), per_vector, list(_hashes())).select(
             "vec_id",
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component_id.alias("component_id"),
@@ -100,13 +98,22 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
         return materialize(result)
 
 
+def _hashes() -> dict[str, Column]:
+    """Two unrelated hashes of the ``vector``. Each gives a random order, and together they stand for it in joins."""
+    return {"draw": F.xxhash64("vector"), "audit_draw": F.xxhash64(F.lit("audit"), "vector")}
+
+
+def _drawn(nodes: DataFrame, n_nodes: int, draw: str, count: int) -> DataFrame:
+    """The first ``count`` nodes by a hash. Tasks pass on only the few that have a chance."""
+    return nodes.where((F.col(draw) / 2.0**64 + 0.5) * n_nodes <= 2 * count + 20).orderBy(draw).limit(count)
+
+
 def _with_shards(nodes: DataFrame, n_nodes: int, length: int | None, search: GraphSearch) -> DataFrame:
     """Add each node's ``shards``. For this alone, vectors are cut or padded to the usual ``length``."""
     if not n_nodes:
         return nodes.withColumn("shards", F.array().cast("array<bigint>"))
     fitted = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), length)), 1, length)
-    is_drawn = (F.col("draw") / 2.0**64 + 0.5) * n_nodes <= 2 * search.sample_rows + 20
-    sample = nodes.where(is_drawn).orderBy("draw").limit(search.sample_rows).select(fitted).toArrow()
+    sample = _drawn(nodes, n_nodes, "draw", search.sample_rows).select(fitted).toArrow()
     count = math.ceil(n_nodes * search.overlap / search.shard_rows)
     clusters = OverlappingClusters(unit_vectors(sample[0]).astype(np.float32), count, search.threshold)
 
@@ -140,34 +147,20 @@ def _search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFram
     )
     united = graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
-    tiles = in_pieces(nodes.join(united, "node")).withColumn("other", F.explode(_numbers_below(F.col("pieces"))))
-    tiles = tiles.withColumns({"host": F.least("piece", "other"), "guest": F.greatest("piece", "other")})
+    tiles = in_pieces(nodes.join(united, "node")).withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
+    sides = F.least("piece", "other").alias("host"), F.greatest("piece", "other").alias("guest")
+    tiles = tiles.select(*pieces.columns, "copies", "shards", "neighbours", *sides)
     found_links = grouped(tiles, "shard", "length", "host", "guest").applyInArrow(
         lambda tile: search_graph(tile, search.threshold, search.beam), "node bigint, n_links bigint, root bigint"
     )
     return scratch.save(found_links)
 
 
-def _numbers_below(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), count - 1)
-
-
-def _true_links(nodes: DataFrame, n_audited: int, n_nodes: int, search: GraphSearch) -> DataFrame:
-    """The ``true_links`` of each audited ``node`` that has any. Every block of them meets every block of all nodes."""
-    blocks = {
-        "query_block": math.ceil(max(n_audited, 1) / search.shard_rows),
-        "row_block": math.ceil(max(n_nodes, 1) / (4 * search.shard_rows)),
-    }
-
-    def dealt(rows: DataFrame, own: str, every: str):
-        rows = rows.withColumns({own: F.pmod("draw", F.lit(blocks[own])), "length": F.size("vector")})
-        rows = rows.withColumn(every, F.explode(_numbers_below(F.lit(blocks[every]))))
-        return rows.select("length", *blocks, "node", "copies", "vector").groupBy("length", *blocks)
-
-    tiles = dealt(nodes.where("audited"), "query_block", "row_block").cogroup(dealt(nodes, "row_block", "query_block"))
-    counts = tiles.applyInArrow(
-        lambda queries, rows: count_exactly(queries, rows, search.threshold), "node bigint, true_links bigint"
-    )
+def _true_links(nodes: DataFrame, n_nodes: int, search: GraphSearch) -> DataFrame:
+    """The ``true_links`` of each audited ``node`` that has any, from one pass over all nodes where they lie."""
+    audited = _drawn(nodes, n_nodes, "audit_draw", search.audit_rows).select("node", "vector").toArrow()
+    compare = partial(count_exactly, queries=audited, least=search.threshold)
+    counts = nodes.select("node", "copies", "vector").mapInArrow(compare, "node bigint, true_links bigint")
     return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
 
 

@@ -4,8 +4,11 @@ Rows have a ``node`` that names them, a ``draw`` that orders them the same way o
 the number of its ``copies``. All vectors of a group have one length.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from airledger.llm import pruned_graph
 from airledger.llm.arrays import lists, owners, positions_in
@@ -13,12 +16,13 @@ from airledger.llm.pruned_graph import NOBODY
 
 # Searches run in single precision, so they keep what misses the threshold by less than this.
 _ROUNDING = 1e-4
+_ROWS_AT_ONCE = 256
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix of doubles, scaled to length one."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
 
@@ -61,13 +65,29 @@ def search_graph(tile: pa.Table, least: float, beam: int) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
 
 
-def count_exactly(queries: pa.Table, rows: pa.Table, least: float) -> pa.Table:
-    """For each query ``node``, by brute force, the copies of other rows that it should be linked with."""
+def count_exactly(batches: Iterable[pa.RecordBatch], queries: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
+    """For each query ``node``, by brute force, the copies of other rows that it should be linked with.
+
+    Here alone, vectors may have different lengths.
+    """
     nodes, true_links = queries["node"].to_numpy(), np.zeros(len(queries), np.int64)
-    if len(queries) and len(rows):
-        close = unit_vectors(queries["vector"]) @ unit_vectors(rows["vector"]).T >= least
-        true_links = (close & (nodes[:, None] != rows["node"].to_numpy())) @ rows["copies"].to_numpy()
-    return pa.table({"node": nodes, "true_links": true_links}).filter(true_links > 0)
+    wanted = _by_length(queries["vector"])
+    for batch in batches:
+        others, copies, offered = batch["node"].to_numpy(), batch["copies"].to_numpy(), _by_length(batch["vector"])
+        for length in wanted.keys() & offered.keys():
+            (own, own_vectors), (rows, vectors) = wanted[length], offered[length]
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                row, query = np.nonzero(vectors[start : start + _ROWS_AT_ONCE] @ own_vectors.T >= least)
+                row, query = rows[start + row], own[query]
+                np.add.at(true_links, query, copies[row] * (others[row] != nodes[query]))
+    yield pa.record_batch({"node": nodes, "true_links": true_links}).filter(true_links > 0)
+
+
+def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the places of such vectors and their matrix of unit vectors."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    places = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
+    return {length: (own, unit_vectors(vectors.take(own))) for length, own in places.items()}
 
 
 def _local_graph(neighbours: pa.ListArray, hosts: np.ndarray) -> np.ndarray:

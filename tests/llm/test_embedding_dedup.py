@@ -1,11 +1,13 @@
 """The graph search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from airledger.llm import embedding_dedup, pruned_graph
 from airledger.llm.clustering import OverlappingClusters
 from airledger.llm.embedding_dedup import GraphSearch, link_embeddings, run_embedding_dedup
+from airledger.llm.shard_tasks import count_exactly
 from tests.llm.corpora import by_id, least_reachable, rows_of, with_clashing, write_corpus
 
 
@@ -75,15 +77,24 @@ def test_against_brute_force(spark, tmp_path):
 
 def test_shards_that_are_cut_into_pieces_lose_no_links(spark):
     vectors = corpus(4)
-    rows = by_id(link_embeddings(table(spark, vectors), GraphSearch(shard_rows=50, audit_every=3)), "vec_id")
+    rows = by_id(link_embeddings(table(spark, vectors), GraphSearch(shard_rows=50, audit_rows=450)), "vec_id")
     assert_nearly_all_and_only_true_links(rows, vectors)
 
 
+def test_the_audit_counts_every_true_link_over_several_batches():
+    vectors = corpus(6)
+    copies = np.arange(len(vectors)) % 3 + 1
+    nodes = pa.table({"node": np.arange(len(vectors)), "copies": copies, "vector": list(vectors)})
+    (found,) = count_exactly(nodes.to_batches(max_chunksize=500), nodes.slice(0, 200), 0.9)
+    wanted = (true_links(vectors) @ copies)[:200]
+    assert found.to_pydict() == {"node": np.flatnonzero(wanted).tolist(), "true_links": wanted[wanted > 0].tolist()}
+
+
 def test_a_failed_audit_widens_the_search(spark, monkeypatch):
     recalls, audit = [], embedding_dedup._recall
     monkeypatch.setattr(embedding_dedup, "_recall", lambda *tables: recalls.append(audit(*tables)) or recalls[-1])
     vectors = corpus(5)
-    search = GraphSearch(shard_rows=60, overlap=1, degree=4, beam=4, audit_every=1, min_recall=0.95)
+    search = GraphSearch(shard_rows=60, overlap=1, degree=4, beam=4, audit_rows=len(vectors), min_recall=0.95)
     rows = by_id(link_embeddings(table(spark, vectors), search), "vec_id")
     assert recalls[0] < 0.95 <= recalls[-1] == rows[0]["audited_recall"]
     assert sum(row["n_links"] for row in rows) >= 0.95 * true_links(vectors).sum()
