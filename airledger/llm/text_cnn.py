@@ -7,10 +7,13 @@ Max pooling passes gradients only to the winning windows, so from a random start
 telling words among thousands. One more channel therefore holds a fixed estimate of how telling each word is.
 """
 
+from collections.abc import Iterable
+from itertools import compress, repeat
+
 import numpy as np
 import pyarrow as pa
 
-from airledger.llm.arrays import distinct, offsets_of, owners, positions_in, ranges
+from airledger.llm.arrays import distinct, offsets_of, positions_in, ranges
 from airledger.llm.batches import in_slices
 from airledger.llm.words import Words, natural_words
 
@@ -111,18 +114,20 @@ def train(
     """
     if labels.all() or not labels.any():
         return TextCnn(prior), np.full(len(texts), prior)
-    parts = [(_forms(words), words.counts) for words in map(natural_words, in_slices(texts))]
-    forms, counts = map(np.hstack, zip(*parts))
-    del parts
-    network, random, firsts = TextCnn(0.5), np.random.default_rng(0), offsets_of(counts)
-    network.telling_forms, network.telling, telling = _telling_channel(forms, counts, labels)
+    vocabulary, numbered = _numbered_forms(texts)
+    overall, telling = _telling_channel(numbered, labels, len(vocabulary))
+    network, random = TextCnn(0.5), np.random.default_rng(0)
+    network.telling_forms, network.telling = vocabulary[overall > 0], np.append(overall[overall > 0], np.float32(0))
     network.output += 0.5
 
+    def inputs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, values = [numbered[row][0] for row in rows], [telling[row] for row in rows]
+        return vocabulary[np.concatenate(words)], np.concatenate(values), np.array(list(map(len, words)))
+
     moments = [(np.zeros(values.shape), np.zeros(values.shape)) for values in network.dense_parameters]
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(np.flatnonzero(labels == side), batch // 2) for side in (True, False)])
-        words = ranges(firsts[rows], counts[rows])
-        dense, buckets, by_embeddings = network.gradients(forms[0, words], telling[words], counts[rows], labels[rows])
+        dense, buckets, by_embeddings = network.gradients(*inputs(rows), labels[rows])
         rate = _LEARNING_RATE * (1 - step / (steps + 1))
         np.subtract.at(network.embeddings, buckets, (rate * by_embeddings).astype(np.float32))
         for values, gradient, (mean, square) in zip(network.dense_parameters, dense, moments):
@@ -130,7 +135,8 @@ def train(
             square += 0.01 * (gradient**2 - square)
             values -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     network.output_bias += _logit(prior)
-    return network, network.forward(forms[0], telling, counts)
+    batches = np.split(np.arange(len(texts)), range(batch, len(texts), batch))
+    return network, np.concatenate([network.forward(*inputs(rows)) for rows in batches])
 
 
 def _forms(words: Words) -> np.ndarray:
@@ -138,39 +144,55 @@ def _forms(words: Words) -> np.ndarray:
     return np.stack([words.hashes(), words.packed(words.starts, np.minimum(words.lengths, _STEM_BYTES))])
 
 
-def _telling_channel(forms: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The telling forms, their values followed by a zero for all others, and a value for every word of the sample.
+def _numbered_forms(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct forms, and for each text the places of its two rows of forms among them."""
+    slices = []
+    for words in map(natural_words, in_slices(texts)):
+        known = pa.array(_forms(words).ravel()).dictionary_encode()
+        slices.append((np.array(known.dictionary), np.array(known.indices).reshape(2, -1), words.counts))
+    vocabulary, numbered = distinct(np.concatenate([forms for forms, _, _ in slices])), []
+    for forms, numbers, counts in slices:
+        numbers[:] = np.searchsorted(vocabulary, forms)[numbers]
+        numbered += np.split(numbers, np.cumsum(counts)[:-1], axis=1)
+    return vocabulary, numbered
+
+
+def _telling_channel(
+    numbered: list[np.ndarray], labels: np.ndarray, n_forms: int
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """How telling each form is, and each word of every text of the sample.
 
     The values for a text of the sample are estimated without its fold, so they are no better than on new texts.
     """
-    known = pa.array(forms.ravel()).dictionary_encode()
-    numbers, vocabulary = known.indices.to_numpy().reshape(forms.shape), known.dictionary.to_numpy()
-    per_text = [distinct(own.ravel()) for own in np.split(numbers, np.cumsum(counts)[:-1], axis=1)]
-    fold_of = (np.arange(len(counts)) % _FOLDS).astype(np.int8)
+    per_text, fold_of = [distinct(own.ravel()) for own in numbered], np.arange(len(numbered)) % _FOLDS
 
     def estimate(texts: np.ndarray) -> np.ndarray:
-        return _blame([per_text[text] for text in np.flatnonzero(texts)], labels[texts], len(vocabulary))
+        return _blame([per_text[text] for text in np.flatnonzero(texts)], labels[texts], n_forms)
 
-    in_sample = np.zeros(forms.shape[1], np.float32)
+    in_sample = {}
     for fold in range(_FOLDS):
-        own = np.repeat(fold_of == fold, counts)
-        in_sample[own] = estimate(fold_of != fold)[numbers[:, own]].max(0)
-    values = estimate(fold_of >= 0)
-    return vocabulary[values > 0], np.append(values[values > 0], np.float32(0)), in_sample
+        values = estimate(fold_of != fold)
+        in_sample |= {text: values[numbered[text]].max(0) for text in np.flatnonzero(fold_of == fold)}
+    return estimate(fold_of >= 0), in_sample
 
 
-def _blame(per_text: list[np.ndarray], labels: np.ndarray, n_words: int) -> np.ndarray:
+def _blame(per_text: list[np.ndarray], labels: np.ndarray, n_forms: int) -> np.ndarray:
     """For each form, the root of the share of its texts that are true because of it, given the forms of each text.
 
     By expectation maximisation: a true text divides its blame among its forms in proportion to their shares so far.
     """
-    word, sizes = np.concatenate(per_text), np.array(list(map(len, per_text)))
-    uses = np.bincount(word, minlength=n_words) + _ASSUMED_HARMLESS_USES
-    text, word = owners(sizes[labels]), word[np.repeat(labels, sizes)]
-    share = np.bincount(word, minlength=n_words) / uses
+    true_texts = list(compress(per_text, labels))
+
+    def summed(texts: list[np.ndarray], amounts: Iterable[np.ndarray | float]) -> np.ndarray:
+        totals = np.zeros(n_forms)
+        for forms, amount in zip(texts, amounts):
+            np.add.at(totals, forms, amount)
+        return totals
+
+    uses = summed(per_text, repeat(1.0)) + _ASSUMED_HARMLESS_USES
+    share = summed(true_texts, repeat(1.0)) / uses
     for _ in range(_BLAME_PASSES):
-        claims = share[word]
-        share = np.bincount(word, claims / np.bincount(text, claims)[text], n_words) / uses
+        share = summed(true_texts, (claims / claims.sum() for claims in map(share.take, true_texts))) / uses
     return np.where(share > 1e-3, np.sqrt(share), 0).astype(np.float32)
 
 
