@@ -19,6 +19,8 @@ from airledger.llm.batches import in_slices, whole_text
 from airledger.llm.words import NON_BLANK, ascii_words, shingle_sets
 
 _HALF = np.uint64(32)
+# Where there are more blocks than this for each core, a task works through several, one after another.
+_TASKS_PER_CORE = 32
 
 
 class Block(NamedTuple):
@@ -40,7 +42,10 @@ def map_with_levels(
     """Apply ``compute`` to all documents, about ``block_bytes`` of text at a time, with ``width`` words a shingle."""
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     total_bytes = texts.select(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_blocks = max(math.ceil(total_bytes / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(total_bytes / block_bytes), cores)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_blocks, max(partitions, cores * _TASKS_PER_CORE))
 
     def sets_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sizes of the sets, their shingles, and the keys to count these by: a cell, then 32 bits of the hash."""
@@ -69,7 +74,7 @@ def map_with_levels(
         return compute(Block(block["doc_id"], sizes, shingles, levels[np.unique(keys, return_inverse=True)[1]]))
 
     def grouped(rows: DataFrame, key: str):
-        return rows.repartitionById(n_blocks, key).groupBy(key)
+        return rows.repartitionById(n_tasks, key).groupBy(key)
 
     # Both passes over the blocks read the same shuffle files.
     blocks = grouped(texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), n_blocks)), "block")
