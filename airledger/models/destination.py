@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.flights import callsign, code, is_known, operator, transponder
 from airledger.models import HELD_OUT_FROM
+from airledger.operators.joins import salted_join
 from airledger.operators.summary import standing
 from airledger.sources.scratch import materialize
 from airledger.sources.tables import read_table
@@ -29,7 +30,7 @@ _DEPARTURE = ["transponder", "firstseen", "origin"]
 
 @dataclass(frozen=True)
 class DestinationModel:
-    """The ``guess`` and ``reliability`` of each clue, and the commonest destination for flights without any."""
+    """Each clue's ``guess``, ``reliability`` and ``uses``, and the commonest destination for flights without any."""
 
     clues: DataFrame
     commonest: str | None
@@ -46,6 +47,7 @@ class DestinationModel:
             .agg(
                 F.min(standing("n", "destination"))["code"].alias("guess"),
                 (F.max("n") / (F.sum("n") + F.col("doubt"))).alias("reliability"),
+                F.sum("n").alias("uses"),
             )
         )
         top = training.groupBy("destination").count().orderBy(standing("count", "destination")).first()
@@ -56,10 +58,9 @@ class DestinationModel:
         # An aircraft's favourite destination says nothing once it is there.
         usable = F.col("guess").isNotNull() & ((F.col("guess") != F.col("origin")) | F.col("knows_origin"))
         best = F.max(F.when(usable, F.struct("reliability", "guess")))["guess"]
+        per_clue = rows.select("*", _clues()).where("clue IS NOT NULL")
         return (
-            rows.select("*", _clues())
-            .where("clue IS NOT NULL")
-            .join(self.clues, "clue", "left")
+            salted_join(per_clue, self.clues, ["clue"], "uses", "left")
             .groupBy(_DEPARTURE)
             .agg(*aggregates, F.coalesce(best, F.lit(self.commonest)).alias("predicted_destination"))
         )
