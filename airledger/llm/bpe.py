@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airledger.llm.arrays import lists, offsets_of, owners, records, run_starts
-from airledger.llm.batches import annotate, whole_text
+from airledger.llm.batches import annotate, in_slices, whole_text
 from airledger.llm.bpe_words import WordSplitter, byte_letters, fragments
 from airledger.llm.tables import read_corpus_table
 
@@ -213,10 +213,19 @@ def decode(encoded: DataFrame, codec: BytePairCodec, token_ids: str = "token_ids
     return annotate(encoded, F.col(token_ids), lambda part: records(decoded=codec.decode(part)), "decoded string")
 
 
+def round_trip(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Add the columns of both :func:`encode` and :func:`decode`, with one Python worker for each task and not two."""
+
+    def compute(texts: pa.Array) -> pa.StructArray:
+        token_ids = codec.encode(texts)
+        return records(token_ids=token_ids, decoded=pa.concat_arrays(list(map(codec.decode, in_slices(token_ids)))))
+
+    return annotate(documents, whole_text(text), compute, "token_ids array<int>, decoded string", _SLICE_SIZE)
+
+
 def run_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both results."""
-    codec = BytePairCodec.from_file()
-    return decode(encode(read_corpus_table(spark, sf_dir, "documents"), codec), codec).select(
+    return round_trip(read_corpus_table(spark, sf_dir, "documents"), BytePairCodec.from_file()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from airledger.llm.bpe import BytePairCodec, MergeTable, decode, encode, run_bpe_round_trip
+from airledger.llm.bpe import BytePairCodec, MergeTable, decode, encode, round_trip, run_bpe_round_trip
 from tests.comparing import supplied_tables
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sha256, with_clashing
 
@@ -68,7 +68,9 @@ def test_only_blanks(tokenizers):
 
 def test_byte_level_round_trip_of_odd_rows(spark):
     codec, texts = BytePairCodec.from_file("byte_bpe_50k.json"), [*ODD_TEXTS, "one", prose(Random(3), 200_000)]
-    rows = by_id(decode(encode(with_clashing(documents(spark, texts), "token_ids decoded kept"), codec), codec))
+    given = with_clashing(documents(spark, texts), "token_ids decoded kept")
+    rows = by_id(decode(encode(given, codec), codec))
+    assert by_id(round_trip(given, codec)) == rows
     assert [(row["decoded"], row["kept"]) for row in rows] == [(text or "", "mine") for text in texts]
     assert encode(documents(spark, []), codec).count() == 0
 
