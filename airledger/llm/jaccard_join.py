@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import lists, offsets_of, records
 from airledger.llm.classes import with_component_ids
 from airledger.llm.combination_prefixes import CLASS_LIMITS, signatures
-from airledger.llm.shingle_levels import Block, map_with_levels
+from airledger.llm.shingle_levels import Block, map_with_levels, text_hash
 from airledger.llm.tables import read_corpus_table
 from airledger.operators.components import connected_components
 from airledger.operators.joins import look_up
 from airledger.sources.scratch import Scratch, materialize, release_shuffle_files
 
 _PROFILES = """
-    doc_id bigint, size int, digest binary, shingles array<bigint>,
+    doc_id bigint, text_hash bigint, size int, digest binary, shingles array<bigint>,
     signatures array<struct<signature: bigint, reach: int>>"""
 
 
@@ -71,19 +71,7 @@ def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin())
     Every row gives one row, and links by its own text even if its id repeats or is null. Other columns are ignored.
     """
     with Scratch(documents.sparkSession) as scratch:
-        profiles, nodes, postings = _index(documents, join, scratch)
-        followers = postings.where("node != other_node")
-        led = _verified(followers.where(_may_link(join)), profiles, join, scratch)
-        groups = connected_components(nodes, led).withColumnRenamed("component", "group")
-
-        group_of = groups.select("node", "group")
-        rest = followers.where("members > 2").join(group_of, "node")
-        bridges = _verified(_across_groups(rest, join, scratch), profiles, join, scratch, "group", "other_group")
-        classes = with_component_ids(
-            groups.selectExpr("group AS node", "first_id", "digest"),
-            bridges.selectExpr("group AS source", "other_group AS target"),
-        )
-        return materialize(_per_document(profiles, classes, "component_id"))
+        return materialize(_with_ids(_classified(documents, join, scratch), "component_id"))
 
 
 def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[DataFrame, DataFrame]:
@@ -98,21 +86,46 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> tu
         candidates = _across_groups(postings.withColumn("group", F.col("node")), join, scratch)
         links = _verified(candidates, profiles, join, scratch)
         for end in ("source", "target"):
-            links = links.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
+            links = links.join(nodes.selectExpr(f"node AS {end}", f"first_row.doc_id AS {end}_id"), end)
         ends = "least(source_id, target_id) AS left_id", "greatest(source_id, target_id) AS right_id"
-        members = _per_document(profiles, nodes, "first_id")
+        members = _with_ids(_per_document(profiles, nodes), "first_id")
         return materialize(links.selectExpr(*ends, "similarity")), materialize(members)
 
 
 def remove_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """The documents with the least id of their class, with all their columns.
+    """Exactly one row of each class, with all its columns: that with the least id, where a null id comes last.
 
-    Texts without words are classes of their own, so they stay. Rows that share an id stay or go together, and rows
-    without an id stay.
+    Each row is judged by its own text, so a repeated row stays once, and unlike texts that share an id both stay.
+    Ties go by a hash of the row. Texts without words are classes of their own, so they all stay.
     """
-    classes = similarity_classes(documents, join).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    surplus = materialize(classes.where("doc_id != component_id").select("doc_id"))
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    with Scratch(documents.sparkSession) as scratch:
+        counted = _classified(documents, join, scratch).where("size > 0").groupBy("row", "first_row").count()
+        contested = materialize(counted.where("row != first_row OR count > 1"))
+    rows = documents.select(_row_key(F.col("doc_id").cast("long"), text_hash()), F.struct("*").alias("document"))
+    repeats = rows.join(materialize(contested.where("row = first_row").select("row")), "row", "left_semi")
+    once = repeats.groupBy("row").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
+    return rows.join(contested, "row", "left_anti").unionByName(once).select("document.*")
+
+
+def _row_key(doc_id: Column, hashed_text: Column) -> Column:
+    """Names a row whatever its id, and sorts rows by their ids with null last."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), hashed_text.alias("text_hash")).alias("row")
+
+
+def _classified(documents: DataFrame, join: JaccardJoin, scratch: Scratch) -> DataFrame:
+    """Each document's ``row``, the ``size`` of its set and the ``first_row`` of its class."""
+    profiles, nodes, postings = _index(documents, join, scratch)
+    followers = postings.where("node != other_node")
+    led = _verified(followers.where(_may_link(join)), profiles, join, scratch)
+    groups = connected_components(nodes, led).withColumnRenamed("component", "group")
+
+    rest = followers.where("members > 2").join(groups.select("node", "group"), "node")
+    bridges = _verified(_across_groups(rest, join, scratch), profiles, join, scratch, "group", "other_group")
+    classes = with_component_ids(
+        groups.selectExpr("group AS node", "first_row AS first_id", "digest"),
+        bridges.selectExpr("group AS source", "other_group AS target"),
+    )
+    return _per_document(profiles, classes.withColumnRenamed("component_id", "first_row"))
 
 
 def _profile(join: JaccardJoin, block: Block) -> pa.Table:
@@ -128,6 +141,7 @@ def _profile(join: JaccardJoin, block: Block) -> pa.Table:
     return pa.table(
         {
             "doc_id": block.doc_ids,
+            "text_hash": block.text_hashes,
             "size": block.sizes.astype(np.int32),
             "digest": digests,
             "shingles": lists(block.sizes * (counts > 0), kept_shingles),
@@ -143,10 +157,11 @@ def _index(documents: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[D
     The leader is the member with the least share of rarer shingles, which is the likeliest to link with the others.
     """
     profiles = map_with_levels(documents, join.shingle_words, join.block_bytes, partial(_profile, join), _PROFILES)
-    profiles = scratch.save(profiles.withColumn("node", F.monotonically_increasing_id()))
+    names = {"node": F.monotonically_increasing_id(), "row": _row_key(F.col("doc_id"), F.col("text_hash"))}
+    profiles = scratch.save(profiles.withColumns(names).drop("doc_id", "text_hash"))
     release_shuffle_files(documents.sparkSession)
     copies = profiles.where("size > 0").groupBy("digest")
-    nodes = scratch.save(copies.agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id")))
+    nodes = scratch.save(copies.agg(F.min("node").alias("node"), F.min("row").alias("first_row")))
 
     postings = profiles.where(F.size("signatures") > 0).join(nodes, "node", "left_semi")
     postings = postings.select("node", "size", F.inline("signatures"))
@@ -200,11 +215,14 @@ def _verified(candidates: DataFrame, profiles: DataFrame, join: JaccardJoin, scr
     return pairs.where(join.is_enough(shared)).select(*ends, similarity, *kept)
 
 
-def _per_document(profiles: DataFrame, per_set: DataFrame, id_column: str) -> DataFrame:
-    """Give each document the id that ``per_set`` has for its ``digest``. A document without shingles keeps its own."""
-    rows = look_up(profiles.select("doc_id", "size", "digest"), per_set.select("digest", id_column), ["digest"])
-    n_shingles = F.col("size").cast("long").alias("n_shingles")
-    return rows.select("doc_id", n_shingles, F.coalesce(id_column, "doc_id").alias(id_column))
+def _per_document(profiles: DataFrame, per_set: DataFrame) -> DataFrame:
+    """Give each document the ``first_row`` that ``per_set`` has for its ``digest``, or its own if it has no set."""
+    rows = look_up(profiles.select("row", "size", "digest"), per_set.select("digest", "first_row"), ["digest"])
+    return rows.select("row", "size", F.coalesce("first_row", "row").alias("first_row"))
+
+
+def _with_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.selectExpr("row.doc_id", "bigint(size) AS n_shingles", f"first_row.doc_id AS {id_column}")
 
 
 def run_jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import offsets_of, run_starts
@@ -31,16 +31,22 @@ class Block(NamedTuple):
     """
 
     doc_ids: pa.ChunkedArray
+    text_hashes: pa.ChunkedArray
     sizes: np.ndarray
     shingles: np.ndarray
     levels: np.ndarray
 
 
+def text_hash() -> Column:
+    """Tells apart documents that share an id or have none."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def map_with_levels(
     documents: DataFrame, width: int, block_bytes: int, compute: Callable[[Block], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``compute`` to all documents, about ``block_bytes`` of text at a time, with ``width`` words a shingle."""
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), text_hash())
     total_bytes = texts.select(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total_bytes / block_bytes), cores)
@@ -71,7 +77,8 @@ def map_with_levels(
     def finish_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, shingles, keys = sets_of(block)
         levels, _ = _unpack(answers.sort_by("cell")["levels"], "u1")
-        return compute(Block(block["doc_id"], sizes, shingles, levels[np.unique(keys, return_inverse=True)[1]]))
+        levels = levels[np.unique(keys, return_inverse=True)[1]]
+        return compute(Block(block["doc_id"], block["text_hash"], sizes, shingles, levels))
 
     def grouped(rows: DataFrame, key: str):
         return rows.repartitionById(n_tasks, key).groupBy(key)

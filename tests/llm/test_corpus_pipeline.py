@@ -44,7 +44,7 @@ def test_each_stage_changes_just_what_it_should(spark, folder, tmp_path):
 
     wanted = BytePairCodec.from_file().encode(pa.array([row["text"] or "" for row in cleaned.values()])).to_pylist()
     assert [(row["token_ids"], row["n_tokens"]) for row in encoded.values()] == [(ids, len(ids)) for ids in wanted]
-    assert docs.count() == len(encoded) + 1 and {row["leaks"] for row in encoded.values()} == {"mine"}
+    assert docs.count() == len(encoded) and {row["leaks"] for row in encoded.values()} == {"mine"}
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

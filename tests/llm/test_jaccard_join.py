@@ -111,10 +111,23 @@ def test_removal_keeps_one_of_each_class_and_all_columns(spark):
     text, other = prose(Random(3), 100), prose(Random(4), 100)
     rows = [(None, text), (1, other), (1, other), (2, f"{text} more"), (3, text.replace("k", "K"))]
     rows += [(4, None), (5, ""), (6, "")]
-    corpus = with_clashing(rows_of(spark, "doc_id bigint, text string", rows), "component_id block size node")
+    corpus = rows_of(spark, "doc_id bigint, text string", rows)
+    corpus = with_clashing(corpus, "component_id block size node row document text_hash")
     kept = remove_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert [row["doc_id"] for row in by_id(kept)] == [None, 1, 1, 2, 4, 5, 6]
+    assert [row["doc_id"] for row in by_id(kept)] == [1, 2, 4, 5, 6]
+
+
+def test_removal_judges_rows_that_share_an_id_or_lack_one_by_their_texts(spark):
+    texts = [prose(Random(seed), 100) for seed in range(5)]
+    rows = [(1, texts[0], "a"), (2, texts[0], "a"), (2, texts[1], "a"), (3, texts[2], "a"), (3, f"{texts[2]} ka", "a")]
+    rows += [(None, texts[3], "a"), (None, f"{texts[3]} ka", "a"), *((4, texts[4], source) for source in "abc" * 200)]
+    corpus = rows_of(spark, "doc_id int, text string, source string", rows)
+    kept = by_id(remove_near_duplicates(corpus))
+    assert [(row["doc_id"], row["text"].split()[:100]) for row in kept] == [
+        (doc_id, texts[number].split()) for doc_id, number in [(None, 3), (1, 0), (2, 1), (3, 2), (4, 4)]
+    ]
+    assert by_id(remove_near_duplicates(corpus.repartition(5))) == kept
 
 
 def test_no_rows(spark):
