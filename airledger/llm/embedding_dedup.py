@@ -6,7 +6,7 @@
 4. An audit compares some nodes with all rows by brute force. If too many links were missed, all is done again with
    more overlap and wider searches.
 
-A shard that is too large for a task is cut into pieces, and the nodes of each piece also search the others.
+A shard that is too large for a task is cut into pieces, as :mod:`airledger.llm.large_shards` describes.
 """
 
 import math
@@ -22,6 +22,7 @@ from airledger.llm.arrays import lists, records
 from airledger.llm.batches import annotate
 from airledger.llm.classes import with_component_ids
 from airledger.llm.clustering import OverlappingClusters
+from airledger.llm.large_shards import core_links, find_cores, in_pieces, in_tiles, plan_cuts
 from airledger.llm.shard_tasks import build_graph, count_exactly, search_graph, unit_vectors
 from airledger.llm.tables import read_corpus_table
 from airledger.operators.joins import look_up
@@ -125,35 +126,31 @@ def _with_shards(nodes: DataFrame, n_nodes: int, length: int | None, search: Gra
 
 
 def _search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFrame:
-    """Build, unite and search the graphs. Gives ``node``, ``n_links`` and ``root`` for each tile with links of it."""
+    """Build, unite and search the graphs. Gives ``node``, ``n_links`` and ``root`` for each tile or core of a node."""
     nodes, found = scratch.save_and_measure(nodes, members=F.sum(F.size("shards")))
-    sizes = nodes.select(F.explode("shards").alias("shard")).groupBy("shard").count()
-    cut_shards = sizes.select("shard", F.ceil(F.col("count") / (2 * search.shard_rows)).alias("pieces"))
-    cut_shards = scratch.save(cut_shards.where("pieces > 1"))
-
-    def in_pieces(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("shard", F.explode("shards")).join(cut_shards, "shard", "left").fillna({"pieces": 1})
-        return rows.withColumns({"piece": F.pmod("draw", "pieces"), "length": F.size("vector")})
+    piece_rows = 2 * search.shard_rows
+    cores = find_cores(nodes, search.threshold, piece_rows, scratch)
+    nodes = nodes.join(cores.select("node", "core"), "node", "left")
+    cuts = scratch.save(plan_cuts(nodes, piece_rows))
 
     def grouped(rows: DataFrame, *keys: str):
         """These tasks take long for their bytes, so their number is set here and not left to adaptive execution."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max((found["members"] or 0) // (8 * search.shard_rows), cores)
+        slots = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max((found["members"] or 0) // (8 * search.shard_rows), slots)
         return rows.repartition(tasks, *keys).groupBy(*keys)
 
-    pieces = in_pieces(nodes).select("shard", "length", "piece", "node", "draw", "vector")
+    pieces = in_pieces(nodes, cuts).where("NOT in_core").select("shard", "length", "piece", "node", "draw", "vector")
     graphs = grouped(pieces, "shard", "length", "piece").applyInArrow(
         lambda piece: build_graph(piece, search.degree, search.beam), "node bigint, neighbours array<bigint>"
     )
     united = graphs.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
-    tiles = in_pieces(nodes.join(united, "node")).withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
-    sides = F.least("piece", "other").alias("host"), F.greatest("piece", "other").alias("guest")
-    tiles = tiles.select(*pieces.columns, "copies", "shards", "neighbours", *sides)
+    tiles = in_tiles(in_pieces(nodes.join(united, "node", "left"), cuts))
+    tiles = tiles.select(*pieces.columns, "copies", "shards", "core", "neighbours", "host", "guest")
     found_links = grouped(tiles, "shard", "length", "host", "guest").applyInArrow(
         lambda tile: search_graph(tile, search.threshold, search.beam), "node bigint, n_links bigint, root bigint"
     )
-    return scratch.save(found_links)
+    return scratch.save(found_links.unionByName(core_links(cores)))
 
 
 def _true_links(nodes: DataFrame, n_nodes: int, search: GraphSearch) -> DataFrame:

@@ -16,6 +16,8 @@ from airledger.llm.pruned_graph import NOBODY
 
 # Searches run in single precision, so they keep what misses the threshold by less than this.
 _ROUNDING = 1e-4
+# Keeps two nodes on opposite edges of a core linked in spite of rounding in double precision.
+_CORE_MARGIN = 1e-9
 _ROWS_AT_ONCE = 256
 
 
@@ -41,7 +43,7 @@ def search_graph(tile: pa.Table, least: float, beam: int) -> pa.Table:
 
     Links aren't given out one by one, as a clump of near copies has far too many. Each linked ``node`` comes with
     ``n_links``, the copies that it is linked with here, and the ``root`` of its connected part. A pair that shares
-    several ``shards`` counts only in the first of them.
+    several ``shards`` counts only in the first of them, and one that shares a ``core`` counts there and not here.
     """
     tile = tile.sort_by([("piece", "ascending"), ("draw", "ascending")])
     nodes, pieces, exact = tile["node"].to_numpy(), tile["piece"].to_numpy(), unit_vectors(tile["vector"])
@@ -54,6 +56,8 @@ def search_graph(tile: pa.Table, least: float, beam: int) -> pa.Table:
         )
         if hosts[0] == queries[0]:
             found = np.triu(found | found.T, 1)
+        cores = tile["core"].fill_null(NOBODY).to_numpy()
+        found &= (cores[queries, None] != cores[hosts]) | (cores[hosts] == NOBODY)
         earlier = _earlier_shards(tile["shards"].combine_chunks(), tile["shard"][0].as_py())
         rows, columns = np.nonzero(found & (earlier[queries] @ earlier[hosts].T == 0))
         is_link = pruned_graph.cosines(exact[queries], exact[hosts], rows, columns) >= least
@@ -65,10 +69,27 @@ def search_graph(tile: pa.Table, least: float, beam: int) -> pa.Table:
     return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
 
 
+def clump_centre(piece: pa.Table, least: float) -> pa.Table:
+    """One row with the ``centre`` of the largest clump in a piece of a ``shard``. Any centre would be correct."""
+    points = unit_vectors(piece.sort_by("draw")["vector"])
+    near = points[:_ROWS_AT_ONCE] @ points.T >= least
+    centre = points[near[near.sum(1).argmax()]].sum(0)
+    return piece.select(["shard", "length"]).slice(0, 1).append_column("centre", pa.array([centre]))
+
+
+def core_members(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The rows so near to their ``centre`` that any two have a cosine of ``least`` or more. Lengths may differ."""
+    half_angle_cosine = np.sqrt((1 + least) / 2) + _CORE_MARGIN
+    for batch in batches:
+        for rows, vectors in _by_length(batch["vector"]).values():
+            cosines = np.einsum("ij,ij->i", vectors, unit_vectors(batch["centre"].take(rows)))
+            yield batch.select(["shard", "length", "node", "copies"]).take(rows[cosines >= half_angle_cosine])
+
+
 def count_exactly(batches: Iterable[pa.RecordBatch], queries: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
     """For each query ``node``, by brute force, the copies of other rows that it should be linked with.
 
-    Here alone, vectors may have different lengths.
+    Vectors may have different lengths.
     """
     nodes, true_links = queries["node"].to_numpy(), np.zeros(len(queries), np.int64)
     wanted = _by_length(queries["vector"])
@@ -93,7 +114,7 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarra
 def _local_graph(neighbours: pa.ListArray, hosts: np.ndarray) -> np.ndarray:
     """For every row, those of its neighbours that are among the ``hosts``, by their places there."""
     targets = positions_in(neighbours.flatten().to_numpy(), hosts)
-    sources = owners(neighbours.value_lengths().to_numpy())
+    sources = owners(neighbours.value_lengths().fill_null(0).to_numpy())
     return pruned_graph.adjacency(sources[targets >= 0], targets[targets >= 0], len(neighbours))
 
 

@@ -7,7 +7,7 @@ import pytest
 from airledger.llm import embedding_dedup, pruned_graph
 from airledger.llm.clustering import OverlappingClusters
 from airledger.llm.embedding_dedup import GraphSearch, link_embeddings, run_embedding_dedup
-from airledger.llm.shard_tasks import count_exactly
+from airledger.llm.shard_tasks import core_members, count_exactly
 from tests.llm.corpora import by_id, least_reachable, rows_of, with_clashing, write_corpus
 
 
@@ -81,6 +81,32 @@ def test_shards_that_are_cut_into_pieces_lose_no_links(spark):
     assert_nearly_all_and_only_true_links(rows, vectors)
 
 
+def test_a_clump_of_near_copies_is_not_searched_pair_by_pair(spark, monkeypatch):
+    searched, tile = [], embedding_dedup.in_tiles
+    monkeypatch.setattr(embedding_dedup, "in_tiles", lambda rows: searched.append(tile(rows).count()) or tile(rows))
+    random = np.random.default_rng(7)
+    lone = unit(random.normal(size=(600, 48)))
+    clump, fringe = (around(random, np.tile(lone[0], (size, 1)), noise) for size, noise in ((4000, 0.15), (30, 0.45)))
+    vectors = np.vstack([clump, clump[:50], fringe, lone]).astype(np.float32)
+    rows = by_id(link_embeddings(table(spark, vectors), GraphSearch(shard_rows=50)), "vec_id")
+
+    wanted, found = true_links(vectors).sum(1), np.array([row["n_links"] for row in rows])
+    assert (found <= wanted).all() and found[:4050].min() >= 4050
+    assert found[4050:4080].sum() >= 0.97 * wanted[4050:4080].sum() > 0
+    assert {row["component_id"] for row in rows if row["n_links"]} == {0}
+    # With all of its 40 pieces searching one another, the clump alone would make 160,000 rows.
+    assert sum(searched) < 10 * len(vectors)
+
+
+def test_a_core_ends_at_half_the_linking_angle():
+    angles = np.arccos(0.9) / 2 * np.array([0, 0.9999, -0.9999, 1, -1.0001])
+    vectors = [*(1e300 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).tolist(), [2.0, 0.0, 0.0]]
+    centres = [[3.0] + [0.0] * (len(vector) - 1) for vector in vectors]
+    same = {name: [1] * len(vectors) for name in ("shard", "length", "copies")}
+    batch = pa.record_batch({"node": range(len(vectors)), "vector": vectors, "centre": centres, **same})
+    assert pa.Table.from_batches(core_members([batch], 0.9))["node"].to_pylist() == [0, 1, 2, 5]
+
+
 def test_the_audit_counts_every_true_link_over_several_batches():
     vectors = corpus(6)
     copies = np.arange(len(vectors)) % 3 + 1
