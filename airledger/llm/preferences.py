@@ -1,17 +1,16 @@
 """Format pairs of a chosen and a rejected conversation for preference training, with DataFrame functions only.
 
 The turns that both conversations start with are rendered once, as the prompt. What follows in each is its
-completion, with a mask of the characters that a model should learn. The turns are shuffled once, in parts of
-bounded length, so no conversation has to fit into one task.
+completion, with a mask of the characters that a model should learn. The turns of an ordinary pair are shuffled
+once. A long pair is sorted over many tasks and cut into parts, so no conversation has to fit into one task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import look_up
 from airledger.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
@@ -71,23 +70,18 @@ def format_preferences(
     Turns are common while their number, role and text agree. Each pair gives ``conv_id``, ``part``,
     ``prompt_turns``, ``prompt``, the completions ``chosen`` and ``rejected``, and their masks ``chosen_mask`` and
     ``rejected_mask``. Prompt and completion together are exactly the rendered conversation. A pair is one row, part
-    0, unless its turn numbers reach ``turns_per_part``; then each column goes on in the rows of further parts.
+    0, unless its two sides have over ``turns_per_part`` different turns in all, however those are numbered; then each
+    column goes on in the rows of further parts.
 
     Equal conversations are all prompt, and one without a partner is all completion. A repeated row counts once.
     Different rows with one number are ordered by role and text, and those with a null number come first. A null role
     or text is empty. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and empty tables
     give no rows.
     """
-    turns = _turns(chosen, "chosen", turns_per_part).union(_turns(rejected, "rejected", turns_per_part))
-
-    # Only later parts can lie behind a fork, so only the pairs that have any are searched for theirs.
-    long_pairs = materialize(turns.where("part > 0").select("pair").distinct())
-    long_parts = _gathered(turns.join(long_pairs, "pair", "left_semi"))
-    forks = long_parts.where("chosen != rejected").groupBy("pair").agg(F.min("part").alias("fork"))
-    later = look_up(long_parts.where("part > 0"), forks, ["pair"])
-    later = later.withColumn("common", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common")))
-
-    parts = _gathered(turns.where("part = 0")).unionByName(later.drop("fork"))
+    turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
+    long_pairs = materialize(turns.groupBy("pair").count().where(F.col("count") > turns_per_part).select("pair"))
+    whole = turns.join(long_pairs, "pair", "left_anti").withColumns({"part": F.lit(0), "forked": F.lit(False)})
+    parts = _gathered(whole.unionByName(_in_parts(turns.join(long_pairs, "pair", "left_semi"), turns_per_part)))
     parts = parts.withColumns({side: _defused(F.col(side), template) for side in _SIDES})
     rest = {side: F.slice(side, F.col("common") + 1, F.size(side)) for side in _SIDES}
     return parts.select(
@@ -100,23 +94,42 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    """The id is wrapped in a struct, ``pair``, so that a null one joins like any other."""
-    number = F.col("turn").cast("long")
+def _turns(rows: DataFrame, own_side: str) -> DataFrame:
+    """Each ``turn`` with a flag for each side. Its id is wrapped in a struct, ``pair``, so that a null one joins."""
     content = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     return rows.select(
         F.struct("conv_id").alias("pair"),
-        F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
-        F.lit(side).alias("side"),
-        F.struct(number.alias("number"), *content).alias("turn"),
+        F.struct(F.col("turn").cast("long").alias("number"), *content).alias("turn"),
+        *(F.lit(side == own_side).alias(side) for side in _SIDES),
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns with their ``part``, and whether the sides of their pair have ``forked`` in an earlier one.
+
+    A sort deals the turns into ranges. A turn's rank is its place in its range plus its pair's turns in earlier ranges.
+    """
+    distinct = turns.groupBy("pair", "turn").agg(*(F.bool_or(side).alias(side) for side in _SIDES))
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialize(distinct.orderBy("pair", "turn").withColumns(places))
+
+    one_sided = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("place"))).alias("one_sided")
+    ranges = ordered.groupBy("pair", "range").agg(F.count("*").alias("turns"), F.min("place").alias("first"), one_sided)
+    of_pair = Window.partitionBy("pair")
+    ranges = ranges.withColumn("shift", F.sum("turns").over(of_pair.orderBy("range")) - F.col("turns") - F.col("first"))
+    fork = F.min(F.col("one_sided") + F.col("shift")).over(of_pair).alias("fork")
+
+    part = F.floor((F.col("place") + F.col("shift")) / turns_per_part)
+    forked = F.coalesce(F.col("fork") < part * turns_per_part, F.lit(False))
+    ranked = ordered.join(materialize(ranges.select("pair", "range", "shift", fork)), ["pair", "range"])
+    return ranked.select(*turns.columns, part.alias("part"), forked.alias("forked"))
+
+
 def _gathered(turns: DataFrame) -> DataFrame:
     """One row per ``pair`` and ``part``, with the turns of each side in order and the number of ``common`` ones."""
-    own_turns = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))) for side in _SIDES)
-    parts = turns.groupBy("pair", "part").agg(*(own.alias(side) for own, side in zip(own_turns, _SIDES)))
-    return parts.withColumn("common", _common_prefix_length(F.col("chosen"), F.col("rejected")))
+    own_turns = (F.sort_array(F.collect_set(F.when(F.col(side), F.col("turn")))).alias(side) for side in _SIDES)
+    common = F.when(F.col("forked"), 0).otherwise(_common_prefix_length(F.col("chosen"), F.col("rejected")))
+    return turns.groupBy("pair", "part", "forked").agg(*own_turns).withColumn("common", common)
 
 
 def _common_prefix_length(left: Column, right: Column) -> Column:
