@@ -52,10 +52,11 @@ class MergeTable:
     def _ranks_at(self, places: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each place. No pair crosses the end of a word."""
         after = np.minimum(places + 1, len(symbols) - 1)
-        keys = self._keys(symbols[places], symbols[after])
+        pairs = pa.array(self._keys(symbols[places], symbols[after])).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self.keys, keys)
-        known = (self.keys[found] == keys) & (word[places] == word[after]) & (after > places)
-        return np.where(known, self.ranks[found], _NO_RANK)
+        ranks = np.where(self.keys[found] == keys, self.ranks[found], _NO_RANK)[pairs.indices.to_numpy()]
+        return np.where((word[places] == word[after]) & (after > places), ranks, _NO_RANK)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words of these lengths until no pair is left. Gives their tokens, and how many each word has."""
@@ -146,15 +147,11 @@ class BytePairCodec:
         return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.binary())
 
     def _encode_fragments(self, parts: pa.Array) -> pa.ListArray:
-        split = list(map(self.splitter.words, parts.to_numpy(zero_copy_only=False)))
-        words = [word for fragment in split for word in fragment]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        (letters, lengths, counts), places = self.splitter.split(parts)
         symbols, finals = self.inner_ids[letters], np.cumsum(lengths) - 1
         symbols[finals] = self.final_ids[letters[finals]]
         tokens, per_word = self.merges.apply(symbols, lengths)
-        first_words = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
-        return lists(np.diff(offsets_of(per_word)[first_words]), tokens)
+        return lists(np.diff(offsets_of(per_word)[offsets_of(counts)]), tokens).take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

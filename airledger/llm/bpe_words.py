@@ -4,9 +4,11 @@ import re
 import unicodedata
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -16,6 +18,8 @@ from airledger.llm.words import SPACE, utf8_bytes
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Anything but Latin, Greek, Cyrillic and common punctuation, on which all versions of Unicode in use agree.
 _UNSETTLED = r"[^\x00-ԯ - ]"
+# Stands between fragments while they are normalised together. No step changes it or reaches across it.
+_SEPARATOR = "\x00"
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -37,11 +41,22 @@ def fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(cuts, offsets)
 
 
+class SplitWords(NamedTuple):
+    """The ``letters`` of many words end to end, the words' ``lengths``, and the ``counts`` of words by fragment.
+
+    A letter is a byte, or ``256 + n`` for added token ``n``.
+    """
+
+    letters: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
+
+
 class WordSplitter:
-    """Normalises and splits fragments. A word has one character per byte; added token ``n`` is ``chr(256 + n)``.
+    """Normalises and splits fragments, many at once.
 
     The tokenizers library has Unicode tables of other versions than Python's. So the rare fragment on which they
-    could disagree is split by the library's own rules, which are five times slower.
+    could disagree is split by the library's own rules, which are far slower.
     """
 
     def __init__(self, spec: dict, parsed: Tokenizer):
@@ -49,20 +64,37 @@ class WordSplitter:
         self.steps = _normalizing_steps(spec["normalizer"])
         self.pattern = regex.compile(_word_pattern(spec["pre_tokenizer"]))
         self.added = {token["content"]: chr(256 + number) for number, token in enumerate(spec["added_tokens"])}
-        any_added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
-        self.added_pattern, self.needs_care = re.compile(f"({any_added})"), re.compile(f"{_UNSETTLED}|{any_added}")
+        added = list(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self.added_pattern = re.compile(f"({'|'.join(added) or '(?!)'})")
+        self.needs_care = "|".join([_UNSETTLED, _SEPARATOR, *added])
         self.letter_bytes = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
-        if self.words("a, b 1") != [word for part in ("a,", " b", " 1") for word in self.words(part)]:
+        if self._words("a, b 1") != [word for part in ("a,", " b", " 1") for word in self._words(part)]:
             raise ValueError("The pre-tokeniser must end a word before a space.")
 
-    def words(self, fragment: str) -> list[str]:
-        """The words of a piece of text."""
-        if self.needs_care.search(fragment):
-            return [word for part in self.added_pattern.split(fragment) for word in self._careful_words(part)]
+    def split(self, parts: pa.Array) -> tuple[SplitWords, np.ndarray]:
+        """The words of the fragments in an order of their own, and the place of each fragment in that order."""
+        needs_care = pc.match_substring_regex(parts, self.needs_care).to_numpy(zero_copy_only=False)
+        texts = parts.to_numpy(zero_copy_only=False)
+        both = self._split_together(texts[~needs_care]), self._split_singly(texts[needs_care])
+        return SplitWords(*map(np.concatenate, zip(*both))), np.argsort(np.argsort(needs_care, kind="stable"))
+
+    def _split_together(self, texts: np.ndarray) -> SplitWords:
+        joined = _SEPARATOR.join([*texts, ""])
         for step in self.steps:
-            fragment = step(fragment)
-        words = self.pattern.findall(fragment)
-        return words if fragment.isascii() else [word.encode().decode("latin-1") for word in words]
+            joined = step(joined)
+        words = pa.array(list(map(self.pattern.findall, joined.split(_SEPARATOR)[:-1])), pa.list_(pa.string()))
+        letters, offsets = utf8_bytes(words.flatten())
+        return SplitWords(letters, np.diff(offsets), words.value_lengths().to_numpy())
+
+    def _split_singly(self, texts: np.ndarray) -> SplitWords:
+        by_fragment = list(map(self._words, texts))
+        words = [word for fragment in by_fragment for word in fragment]
+        lengths, counts = (np.fromiter(map(len, values), np.int64) for values in (words, by_fragment))
+        return SplitWords(np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), lengths, counts)
+
+    def _words(self, fragment: str) -> list[str]:
+        """The words of a fragment by the library's rules, with one character for each letter."""
+        return [word for part in self.added_pattern.split(fragment) for word in self._careful_words(part)]
 
     def _careful_words(self, part: str) -> list[str]:
         if part in self.added:

@@ -61,6 +61,11 @@ def test_distant_parts_of_a_long_word_merge_side_by_side(tokenizers):
     assert_agree(tokenizers, [*texts, "".join(random.choices(string.ascii_lowercase, k=50_000))])
 
 
+def test_fragments_that_are_normalised_together_stay_apart(tokenizers):
+    assert_agree(tokenizers, ["e", "\u0301a", "a ", " ", "\n", "x\x00y \x00", "it", "'s", "漢", "plain"])
+    assert_agree(tokenizers, ["漢", "\x00"])
+
+
 def test_only_blanks(tokenizers):
     assert_agree(tokenizers, [""])
     assert_agree(tokenizers, [" ", ""])
