@@ -107,12 +107,19 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> tu
 def remove_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The documents with the least id of their class, with all their columns.
 
-    Texts without words are classes of their own, so they stay. Rows that share an id stay or go together, and rows
-    without an id stay.
+    Texts without words are classes of their own, so they stay. Of rows with the same id and text, one stays at most.
+    Different texts under one id stay if any of them would, and texts without an id stay.
     """
-    classes = similarity_classes(documents, join).groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    surplus = materialize(classes.where("doc_id != component_id").select("doc_id"))
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    per_id = similarity_classes(documents, join).groupBy(F.col("doc_id").alias("id"))
+    per_id = per_id.agg(F.max("component_id").alias("component_id"), F.count("*").alias("rows"))
+    per_id = per_id.selectExpr("id", "rows", "id IS NULL OR id = component_id AS stays")
+    affected = materialize(per_id.where("rows > 1 OR NOT stays"))
+    # Once saved, the repeated ids are known to be few, and their rows are found without a second shuffle of all texts.
+    repeated = materialize(affected.where("stays"))
+
+    untouched = documents.join(affected, documents["doc_id"].eqNullSafe(affected["id"]), "left_anti")
+    repeats = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["id"]), "left_semi")
+    return untouched.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def _profile(join: JaccardJoin, block: Block) -> pa.Table:

@@ -3,7 +3,7 @@
 Every stage takes the documents that the one before it kept, and a folder with the tables ``labels`` and
 ``benchmark``. Stages are written to the shared folder and read back, so a lost executor repeats only part of one.
 Null and empty texts pass through all stages and end without tokens; an empty table stays empty. Extra columns are
-carried along, and repeated rows are treated alike.
+carried along, and a repeated row is kept once.
 """
 
 from pyspark.sql import DataFrame, SparkSession

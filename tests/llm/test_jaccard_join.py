@@ -1,12 +1,14 @@
 """Signatures, links and classes against brute force."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.crosscheck import duckdb_sql
 from airledger.llm import jaccard_join
@@ -114,7 +116,17 @@ def test_removal_keeps_one_of_each_class_and_all_columns(spark):
     corpus = with_clashing(rows_of(spark, "doc_id bigint, text string", rows), "component_id block size node")
     kept = remove_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert [row["doc_id"] for row in by_id(kept)] == [None, 1, 1, 2, 4, 5, 6]
+    assert [row["doc_id"] for row in by_id(kept)] == [None, 1, 2, 4, 5, 6]
+
+
+def test_removal_keeps_a_repeated_row_once_and_loses_no_text_to_a_shared_id(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    first, second, third, fourth = (prose(Random(seed), 50) for seed in range(4))
+    wanted = [(None, first), (1, second), (2, third), (2, fourth), (3, None)]
+    rows = rows_of(spark, "doc_id bigint, text string", [*wanted, (4, second)] * 3)
+    kept = remove_near_duplicates(with_clashing(rows, "id rows stays").withColumn("tags", F.expr("map('a', 1)")))
+    assert kept.columns == ["doc_id", "text", "id", "rows", "stays", "tags"]
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(wanted)
 
 
 def test_no_rows(spark):
