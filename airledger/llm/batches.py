@@ -26,6 +26,15 @@ def in_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     return (values[part] for part in bounded_slices(sizes.fill_null(0).to_numpy(), size))
 
 
+def release_free_memory() -> None:
+    """Give the memory that Arrow and NumPy have freed back to the system.
+
+    An executor keeps its idle Python workers, several for each core, and each would stay as large as at its peak.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(
     rows: DataFrame, value: Column, compute: Callable, fields: str, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -42,6 +51,7 @@ def annotate(
         for batch in batches:
             for part in in_slices(batch, slice_size):
                 yield pa.array(compute(part), arrow_type)
+            release_free_memory()
 
     results = F.arrow_udf(compute_slices, schema)(value)
     return rows.drop(*schema.names).select("*", F.inline(F.array(results)))

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import offsets_of, run_starts
-from airledger.llm.batches import in_slices, whole_text
+from airledger.llm.batches import in_slices, release_free_memory, whole_text
 from airledger.llm.words import NON_BLANK, ascii_words, shingle_sets
 
 _HALF = np.uint64(32)
+_COUNTS = "cell int, block int, keys binary, counts binary"
 # Where there are more blocks than this for each core, a task works through several, one after another.
 _TASKS_PER_CORE = 32
 
@@ -78,9 +79,16 @@ def map_with_levels(
 
     # Both passes over the blocks read the same shuffle files.
     blocks = grouped(texts.withColumn("block", F.pmod(F.hash("doc_id", "text"), n_blocks)), "block")
-    counts = blocks.applyInArrow(count_block, "cell int, block int, keys binary, counts binary")
+    counts = blocks.applyInArrow(lambda block: _released(count_block(block)), _COUNTS)
     answers = grouped(counts, "cell").applyInArrow(answer_cell, "block int, cell int, levels binary")
-    return blocks.cogroup(grouped(answers, "block")).applyInArrow(finish_block, schema)
+    answered = blocks.cogroup(grouped(answers, "block"))
+    return answered.applyInArrow(lambda block, own: _released(finish_block(block, own)), schema)
+
+
+def _released(result: pa.Table) -> pa.Table:
+    """Pass a block's result on, after giving back the far larger memory that it took to compute."""
+    release_free_memory()
+    return result
 
 
 def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
