@@ -6,6 +6,7 @@ import numpy as np
 
 _LARGEST_CODEBOOK = 1024
 _ROWS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 512
 
 
 def k_means(points: np.ndarray, seeds: np.ndarray, passes: int) -> np.ndarray:
@@ -34,7 +35,7 @@ class OverlappingClusters:
     """
 
     def __init__(self, sample: np.ndarray, count: int, least: float):
-        self.radius, self.codebooks = math.sqrt(2 - 2 * least), []
+        self.least, self.radius, self.codebooks = least, math.sqrt(2 - 2 * least), []
         levels = max(1, math.ceil(math.log(count, _LARGEST_CODEBOOK)))
         size = math.ceil(count ** (1 / levels))
         # Several seeds in one clump of near copies would cut it apart.
@@ -62,3 +63,20 @@ class OverlappingClusters:
         distances = np.linalg.norm(residuals, axis=2)
         is_near = distances <= distances.min(1, keepdims=True) + self.radius
         return clusters[is_near], is_near.sum(1)
+
+    def share_kept_together(self, points: np.ndarray, overlap: int) -> float:
+        """How often a point shares a cluster with a twin that lies at the linking distance, in a random direction.
+
+        Near copies are thinned out first, or a large clump would hide what happens to the other points.
+        """
+        random, together = np.random.default_rng(0), []
+        for part in np.split(points, range(_PAIRS_AT_ONCE, len(points), _PAIRS_AT_ONCE)):
+            part = part[~np.tril(part @ part.T >= self.least, -1).any(1)]
+            aside = random.normal(size=part.shape)
+            aside -= (aside * part).sum(1, keepdims=True) * part
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+            twins = (self.least * part + math.sqrt(1 - self.least**2) * aside).astype(part.dtype)
+            sides = (self.nearest(side, overlap) for side in (part, twins))
+            pairs = zip(*(np.split(clusters, counts.cumsum()[:-1]) for clusters, counts in sides))
+            together += (not set(own).isdisjoint(other) for own, other in pairs)
+        return float(np.mean(together))

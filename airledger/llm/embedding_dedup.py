@@ -1,17 +1,18 @@
 """Link embeddings that point nearly the same way, and keep one of each connected class.
 
-1. Equal vectors become one node. Each node joins a few overlapping clusters, the shards.
+1. Equal vectors become one node. Each node joins overlapping clusters, the shards: as many as it takes to keep
+   trial pairs at the threshold together, which is more the more shards there are.
 2. Every shard builds a robustly pruned graph, and the lists that a node got in its shards are united.
 3. Every node searches the united graph within its shards, and what it finds is verified in double precision.
-4. An audit compares some nodes with all rows by brute force. If too many links were missed, all is done again with
-   more overlap and wider searches.
+4. An audit compares a share of the nodes with all rows by brute force. If too many links were missed, all is done
+   again with more overlap and wider searches.
 
 A shard that is too large for a task is cut into pieces, as :mod:`airledger.llm.large_shards` describes.
 """
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,18 @@ from airledger.llm.tables import read_corpus_table
 from airledger.operators.joins import look_up
 from airledger.sources.scratch import Scratch, materialize
 
+_TRIAL_PAIRS = 4096
+
 
 @dataclass(frozen=True)
 class GraphSearch:
     """Vectors link at a cosine of ``threshold`` or more.
 
     Shards aim at ``shard_rows`` nodes and are cut above twice that. Their centres are fitted on ``sample_rows``
-    vectors at most. A node is in up to ``overlap`` shards, has ``degree`` neighbours in each, and is searched for
-    with a ``beam`` of that many. The audit compares ``audit_rows`` nodes, drawn by their hash, with all others, and
-    demands ``min_recall``.
+    vectors at most. A node is in up to ``overlap`` shards, which is raised if the table needs it, has ``degree``
+    neighbours in each, and is searched for with a ``beam`` of that many. The audit takes every row whose id is a
+    multiple of ``audit_every``, and ``audit_rows`` nodes drawn by their hash. It compares them with all others, in
+    blocks of about ``audit_block_rows``, and demands ``min_recall``.
     """
 
     threshold: float = 0.9
@@ -47,6 +51,8 @@ class GraphSearch:
     beam: int = 16
     audit_rows: int = 4096
     min_recall: float = 0.9
+    audit_every: int = 100
+    audit_block_rows: int = 8192
 
     def widened(self) -> "GraphSearch":
         """A search that costs more and misses less."""
@@ -58,7 +64,8 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
 
     - ``n_links``: the other rows that it was found to be linked with. No link is below the threshold.
     - ``component_id``: the least id that links reach from it, its own included, and ``kept``: whether that is its own.
-    - ``audited_recall``: the same in all rows, and 1 if the audited rows have no links to find.
+    - ``audited_recall``: the same in all rows. If the audited rows have no links to find, it is unknown and so null,
+      unless all rows were audited: then nothing can have been missed, and it is 1.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors of
     different lengths. Repeated rows are copies and link with one another. A row with a null id links like any other,
@@ -73,16 +80,23 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
 
     with Scratch(embeddings.sparkSession) as scratch:
         copies = rows.where(is_usable).groupBy("vector")
-        nodes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        is_audited = F.bool_or((F.col("vec_id") % search.audit_every).eqNullSafe(0))
+        nodes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), is_audited.alias("audited"))
         nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), **_hashes()})
         nodes, found = scratch.save_and_measure(nodes, nodes=F.count("*"), length=F.mode(F.size("vector"), True))
-        truth = scratch.save(_true_links(nodes, found["nodes"], search))
+        audited, n_audited = _audited(nodes, found["nodes"], search, scratch)
+        truth, all_audited = _true_links(nodes, audited, n_audited, search, scratch), n_audited == found["nodes"]
         while True:
-            found_links = _search(_with_shards(nodes, found["nodes"], found["length"], search), search, scratch)
-            counts = found_links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-            if (recall := _recall(truth, counts)) >= search.min_recall:
+            sharded, search = _with_shards(nodes, found["nodes"], found["length"], search, all_audited)
+            found_links = _search(sharded, search, scratch)
+            counts = found_links.groupBy("node").agg(
+                F.sum("n_links").alias("n_links"), F.bool_or("in_core").alias("in_core")
+            )
+            if (recall := _recall(truth, counts)) is None or recall >= search.min_recall:
                 break
             search = search.widened()
+        if recall is None and all_audited:
+            recall = 1.0
 
         links = found_links.selectExpr("node AS source", "root AS target")
         classes = with_component_ids(nodes.select("node", "first_id"), links).join(counts, "node", "left")
@@ -94,7 +108,7 @@ def link_embeddings(embeddings: DataFrame, search: GraphSearch = GraphSearch())
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component_id.alias("component_id"),
             F.coalesce(component_id == F.col("vec_id"), F.lit(False)).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
         return materialize(result)
 
@@ -109,24 +123,52 @@ def _drawn(nodes: DataFrame, n_nodes: int, draw: str, count: int) -> DataFrame:
     return nodes.where((F.col(draw) / 2.0**64 + 0.5) * n_nodes <= 2 * count + 20).orderBy(draw).limit(count)
 
 
-def _with_shards(nodes: DataFrame, n_nodes: int, length: int | None, search: GraphSearch) -> DataFrame:
-    """Add each node's ``shards``. For this alone, vectors are cut or padded to the usual ``length``."""
+def _with_shards(
+    nodes: DataFrame, n_nodes: int, length: int | None, search: GraphSearch, all_audited: bool
+) -> tuple[DataFrame, GraphSearch]:
+    """Add each node's ``shards``, and give the search with the overlap that these needed.
+
+    For this alone, vectors are cut or padded to the usual ``length``. An audit of all nodes sees every missed link,
+    so it needs no trial pairs.
+    """
     if not n_nodes:
-        return nodes.withColumn("shards", F.array().cast("array<bigint>"))
+        return nodes.withColumn("shards", F.array().cast("array<bigint>")), search
     fitted = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), length)), 1, length)
-    sample = _drawn(nodes, n_nodes, "draw", search.sample_rows).select(fitted).toArrow()
-    count = math.ceil(n_nodes * search.overlap / search.shard_rows)
-    clusters = OverlappingClusters(unit_vectors(sample[0]).astype(np.float32), count, search.threshold)
+
+    def drawn(draw: str, count: int) -> np.ndarray:
+        return unit_vectors(_drawn(nodes, n_nodes, draw, count).select(fitted).toArrow()[0]).astype(np.float32)
+
+    trials = None if all_audited else drawn("audit_draw", _TRIAL_PAIRS)
+    clusters, search = _fit_shards(drawn("draw", search.sample_rows), trials, n_nodes, search)
 
     def assign(vectors: pa.Array) -> pa.StructArray:
         shards, counts = clusters.nearest(unit_vectors(vectors).astype(np.float32), search.overlap)
         return records(shards=lists(counts, shards))
 
-    return annotate(nodes, fitted, assign, "shards array<bigint>", slice_size=1024 * length)
+    return annotate(nodes, fitted, assign, "shards array<bigint>", slice_size=1024 * length), search
+
+
+def _fit_shards(
+    sample: np.ndarray, trials: np.ndarray | None, n_nodes: int, search: GraphSearch
+) -> tuple[OverlappingClusters, GraphSearch]:
+    """Raise the overlap until the shards part so few pairs that half the allowed loss is left for the graphs.
+
+    This doesn't rest on the audit, which may meet no link where links are rare. The ``trials`` are drawn apart from
+    the ``sample``, whose vectors lie nearer to the centres than others do.
+    """
+    while True:
+        count = math.ceil(n_nodes * search.overlap / search.shard_rows)
+        clusters = OverlappingClusters(sample, count, search.threshold)
+        if trials is None or clusters.share_kept_together(trials, search.overlap) >= (1 + search.min_recall) / 2:
+            return clusters, search
+        search = replace(search, overlap=search.overlap * 5 // 4 + 1)
 
 
 def _search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFrame:
-    """Build, unite and search the graphs. Gives ``node``, ``n_links`` and ``root`` for each tile or core of a node."""
+    """Build, unite and search the graphs.
+
+    Gives ``node``, ``n_links``, ``root`` and ``in_core`` for each tile or core of a node.
+    """
     nodes, found = scratch.save_and_measure(nodes, members=F.sum(F.size("shards")))
     piece_rows = 2 * search.shard_rows
     cores = find_cores(nodes, search.threshold, piece_rows, scratch)
@@ -150,22 +192,41 @@ def _search(nodes: DataFrame, search: GraphSearch, scratch: Scratch) -> DataFram
     found_links = grouped(tiles, "shard", "length", "host", "guest").applyInArrow(
         lambda tile: search_graph(tile, search.threshold, search.beam), "node bigint, n_links bigint, root bigint"
     )
-    return scratch.save(found_links.unionByName(core_links(cores)))
+    found_links = found_links.withColumn("in_core", F.lit(False))
+    return scratch.save(found_links.unionByName(core_links(cores).withColumn("in_core", F.lit(True))))
+
 
+def _audited(nodes: DataFrame, n_nodes: int, search: GraphSearch, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The nodes to audit, and their number. The drawn ones serve tables that are small or lack the audited ids."""
+    drawn = _drawn(nodes, n_nodes, "audit_draw", search.audit_rows).where("NOT audited")
+    audited = nodes.where("audited").union(drawn).select("node", "draw", "vector")
+    audited, found = scratch.save_and_measure(audited, nodes=F.count("*"))
+    return audited, found["nodes"]
 
-def _true_links(nodes: DataFrame, n_nodes: int, search: GraphSearch) -> DataFrame:
-    """The ``true_links`` of each audited ``node`` that has any, from one pass over all nodes where they lie."""
-    audited = _drawn(nodes, n_nodes, "audit_draw", search.audit_rows).select("node", "vector").toArrow()
-    compare = partial(count_exactly, queries=audited, least=search.threshold)
-    counts = nodes.select("node", "copies", "vector").mapInArrow(compare, "node bigint, true_links bigint")
-    return counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))
 
+def _true_links(
+    nodes: DataFrame, audited: DataFrame, n_audited: int, search: GraphSearch, scratch: Scratch
+) -> DataFrame:
+    """The ``true_links`` of each audited ``node`` that has any. Each block passes over all nodes where they lie."""
+    n_blocks, found = math.ceil(max(n_audited, 1) / search.audit_block_rows), []
+    for number in range(n_blocks):
+        block = audited.where(F.pmod("draw", F.lit(n_blocks)) == number).select("node", "vector").toArrow()
+        compare = partial(count_exactly, queries=block, least=search.threshold)
+        counts = nodes.select("node", "copies", "vector").mapInArrow(compare, "node bigint, true_links bigint")
+        found.append(scratch.save(counts.groupBy("node").agg(F.sum("true_links").alias("true_links"))))
+    return reduce(DataFrame.union, found)
 
-def _recall(truth: DataFrame, counts: DataFrame) -> float:
-    """The share of true links that were found, or the mean share per node if that is lower, as clumps dominate."""
+
+def _recall(truth: DataFrame, counts: DataFrame) -> float | None:
+    """The share of true links that were found, or the mean share per node if that is lower, as clumps dominate.
+
+    Nodes in cores get most links without a search, so the others are measured apart, and the worse figure counts.
+    Without true links there is no figure.
+    """
     found, wanted = F.zeroifnull("n_links"), F.col("true_links")
     recall = F.least(F.sum(found) / F.sum(wanted), F.avg(found / wanted))
-    return truth.join(counts, "node", "left").select(F.coalesce(recall, F.lit(1.0))).first()[0]
+    groups = truth.join(counts, "node", "left").fillna({"in_core": False}).groupBy("in_core")
+    return groups.agg(recall.alias("recall")).select(F.min("recall")).first()[0]
 
 
 def run_embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

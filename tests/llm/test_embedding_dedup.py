@@ -126,6 +126,41 @@ def test_a_failed_audit_widens_the_search(spark, monkeypatch):
     assert sum(row["n_links"] for row in rows) >= 0.95 * true_links(vectors).sum()
 
 
+def test_every_hundredth_id_is_audited_over_several_blocks(spark, monkeypatch):
+    truth, audit = [], embedding_dedup._recall
+    monkeypatch.setattr(embedding_dedup, "_recall", lambda *tables: truth.append(tables[0].collect()) or audit(*tables))
+    random = np.random.default_rng(8)
+    vectors = unit(random.normal(size=(1000, 48)))
+    vectors[1::100] = around(random, vectors[::100], 0.3)
+    # A row is audited even if a copy of it has a smaller id.
+    vectors[50] = vectors[900]
+    link_embeddings(table(spark, vectors), GraphSearch(audit_rows=0, audit_block_rows=4))
+    assert [row.true_links for row in truth[0]] == [1] * 10
+
+
+def test_a_partial_audit_without_links_claims_no_recall(spark):
+    vectors = unit(np.random.default_rng(9).normal(size=(300, 48)))
+    rows = link_embeddings(table(spark, vectors), GraphSearch(audit_rows=10)).collect()
+    assert {row.audited_recall for row in rows} == {None}
+
+
+def test_a_core_does_not_hide_missed_links_outside_it(spark):
+    truth = [*((node, 97) for node in range(98)), (98, 1), (99, 1)]
+    counts = [*((node, 97, True) for node in range(98)), (98, 1, False)]
+    truth = rows_of(spark, "node bigint, true_links bigint", truth)
+    assert embedding_dedup._recall(truth, rows_of(spark, "node bigint, n_links bigint, in_core boolean", counts)) == 0.5
+
+
+@pytest.mark.parametrize("n_nodes", [1_000_000, 10_000_000])
+def test_the_shards_of_a_large_table_keep_barely_linked_pairs_together(n_nodes):
+    random = np.random.default_rng(10)
+    sample, trials, points = (unit(random.normal(size=(rows, 64))).astype(np.float32) for rows in (20_000, 2000, 1000))
+    clusters, search = embedding_dedup._fit_shards(sample, trials, n_nodes, GraphSearch())
+    sides = (clusters.nearest(side, search.overlap) for side in (points, around(random, points, 0.47)))
+    pairs = zip(*(np.split(shards, counts.cumsum()[:-1]) for shards, counts in sides))
+    assert np.mean([np.isin(own, other).any() for own, other in pairs]) >= 0.93
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
     usable = [[1.0, 0.0], [1e300, -0.0], [1e-300, 0.0], [1.0, 0.4843], [1.0, -0.4844], [1.0, 0.0, 0.0], [2.0, 0.1, 0.0]]
