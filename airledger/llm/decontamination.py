@@ -1,10 +1,9 @@
 """Find benchmark items inside documents, and remove the documents that hold one.
 
 Items are sorted into size classes. For each class, windows of nearly the items' size slide over every document, and
-their SimHash fingerprints are looked up among those of all such windows of the items. The stride is short enough
-that one window always lies wholly inside a copy, so a verbatim copy is never missed, and an edited one is found if
-any window stays within the Hamming radius. Each hit says where the item would start, and the document's words from
-there on are compared exactly with the item's shingles.
+their SimHash fingerprints are looked up among those of all such windows of the items. A window starts at every word,
+so a verbatim copy is never missed, and an edited one is found if any window stays within the Hamming radius. Each hit
+says where the item would start, and the document's words from there on are compared exactly with the item's shingles.
 
 The corpus is never shuffled to be searched. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -46,11 +45,14 @@ class LeakSearch:
 
 
 def _size_classes() -> tuple[np.ndarray, np.ndarray]:
-    """Window sizes that grow by a quarter, with their strides. They are odd, so votes never tie."""
+    """Window sizes that grow by a quarter, with the fewest words that an item of each class has.
+
+    Sizes are odd, so votes never tie. They fall short of their items, so that an edited copy has several chances.
+    """
     sizes = [1]
     while (larger := max(sizes[-1] + 2, sizes[-1] * 5 // 4 | 1)) <= LARGEST_WINDOW:
         sizes.append(larger)
-    return np.array(sizes), np.maximum(np.array(sizes) // 4, 1)
+    return np.array(sizes), np.array([size + max(size // 4 - 1, 0) for size in sizes])
 
 
 class BenchmarkBlock:
@@ -71,10 +73,10 @@ class BenchmarkBlock:
         return shingles + mix(item.astype(np.uint64))
 
     @cached_property
-    def classes(self) -> dict[int, tuple[int, HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size: the stride, the index of the items' windows, and the item and offset of each window."""
-        sizes, strides = _size_classes()
-        size_class = np.searchsorted(sizes + strides - 1, self.lengths, "right") - 1
+    def classes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
+        """By window size: the index of the items' windows, and the item and offset of each window."""
+        sizes, shortest = _size_classes()
+        size_class = np.searchsorted(shortest, self.lengths, "right") - 1
         firsts, classes = offsets_of(self.lengths), {}
         for number in distinct(size_class):
             size, items = int(sizes[number]), np.flatnonzero(size_class == number)
@@ -82,7 +84,7 @@ class BenchmarkBlock:
             item, offset = np.repeat(items, counts), ranges(0, counts)
             portions = window_fingerprints(self.words, {size: firsts[item] + offset})
             index = HammingIndex(np.concatenate([found for _, _, found in portions]), self.search.radius)
-            classes[size] = int(strides[number]), index, item, offset
+            classes[size] = index, item, offset
         return classes
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
@@ -102,13 +104,10 @@ class BenchmarkBlock:
 
     def _candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The distinct texts, items and places where these would start, to go by windows with near fingerprints."""
-        windows = {
-            size: ranges(firsts[:-1], np.maximum((np.diff(firsts) - size) // stride + 1, 0), stride)
-            for size, (stride, *_) in self.classes.items()
-        }
+        windows = {size: ranges(firsts[:-1], np.maximum(np.diff(firsts) - size + 1, 0)) for size in self.classes}
         found = [np.zeros((3, 0), np.int64)]
         for size, starts, fingerprints in window_fingerprints(hashes, windows):
-            _, index, item, offset = self.classes[size]
+            index, item, offset = self.classes[size]
             for window, entry in index.near(fingerprints):
                 text = np.searchsorted(firsts, starts[window], "right") - 1
                 found.append(np.stack([text, item[entry], starts[window] - offset[entry]]))

@@ -80,6 +80,21 @@ def test_edited_copies_against_brute_force(spark):
     assert len(leaks) >= 0.95 * sum(value >= 0.8 for value in truth) > 50
 
 
+def test_every_replaced_word_of_short_items_against_brute_force(spark):
+    random, texts = Random(6), []
+    items = [prose(random, size, "south") for size in (*range(15, 30), *[29] * 10)]
+    for item_id, words in enumerate(map(str.split, items)):
+        for at in range(len(words)):
+            # The edits are made up for the test.
+            edited = " ".join([*words[:at], "kato", *words[at + 1 :]])
+            texts.append((item_id, f"{prose(random, random.randint(0, 20))} {edited} {prose(random, 10)}"))
+    uses = Counter(one for item in items for one in shingles(item.split()))
+    truth = {(doc_id, item): best_similarity(text, items[item], uses) for doc_id, (item, text) in enumerate(texts)}
+    leaks = find_leaks(documents(spark, [text for _, text in texts]), benchmark(spark, items)).collect()
+    found = {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks}
+    assert found == pytest.approx({pair: value for pair, value in truth.items() if value >= 0.8})
+
+
 def test_shared_instructions_weigh_little(spark):
     instructions, questions = prose(Random(4), 80, "east"), ITEMS[5:15]
     items = benchmark(spark, [f"{instructions} {question}" for question in questions])
