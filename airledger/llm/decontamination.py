@@ -4,6 +4,7 @@ Items are sorted into size classes. For each class, windows of nearly the items'
 their SimHash fingerprints are looked up among those of all such windows of the items. A window starts at every word,
 so a verbatim copy is never missed, and an edited one is found if any window stays within the Hamming radius. Each hit
 says where the item would start, and the document's words from there on are compared exactly with the item's shingles.
+An item shorter than a shingle is one shingle itself, and is looked up whole at every word.
 
 The corpus is never shuffled to be searched. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -18,7 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import bounded_slices, distinct, lists, mix, offsets_of, owners, ranges, records, run_starts
+from airledger.llm.arrays import (
+    bounded_slices,
+    distinct,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    positions_in,
+    ranges,
+    records,
+    run_starts,
+)
 from airledger.llm.batches import annotate, whole_text
 from airledger.llm.simhash import LARGEST_WINDOW, HammingIndex, window_fingerprints
 from airledger.llm.tables import read_corpus_table
@@ -67,6 +79,7 @@ class BenchmarkBlock:
         order = np.argsort(keys)
         self.keys, self.weights = keys[order], weights[order]
         self.total_weights = np.bincount(item[order], self.weights)
+        self.is_short = self.lengths < search.shingle_words
 
     @staticmethod
     def _keys(item: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -78,8 +91,8 @@ class BenchmarkBlock:
         sizes, shortest = _size_classes()
         size_class = np.searchsorted(shortest, self.lengths, "right") - 1
         firsts, classes = offsets_of(self.lengths), {}
-        for number in distinct(size_class):
-            size, items = int(sizes[number]), np.flatnonzero(size_class == number)
+        for number in distinct(size_class[~self.is_short]):
+            size, items = int(sizes[number]), np.flatnonzero((size_class == number) & ~self.is_short)
             counts = self.lengths[items] - size + 1
             item, offset = np.repeat(items, counts), ranges(0, counts)
             portions = window_fingerprints(self.words, {size: firsts[item] + offset})
@@ -91,9 +104,9 @@ class BenchmarkBlock:
         """For each text, the most similar window of every item that it leaks. Ties go to the earliest."""
         words = natural_words(texts)
         hashes, firsts = words.hashes(), offsets_of(words.counts)
-        text, item, start = self._candidates(hashes, firsts)
+        text, item, start = np.hstack([self._candidates(hashes, firsts), *self._short_copies(hashes, firsts)])
         start, end = np.maximum(start, firsts[text]), np.minimum(start + self.lengths[item], firsts[text + 1])
-        similarity = self._similarities(hashes, item, start, end)
+        similarity = np.where(self.is_short[item], 1.0, self._similarities(hashes, item, start, end))
 
         best = np.lexsort((start, -similarity, item, text))
         best = best[run_starts(text[best], item[best]) & (similarity[best] >= self.search.threshold)]
@@ -113,6 +126,16 @@ class BenchmarkBlock:
                 found.append(np.stack([text, item[entry], starts[window] - offset[entry]]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
+    def _short_copies(self, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[np.ndarray]:
+        """The texts, items and places where all words of an item shorter than a shingle stand in a row."""
+        for length in distinct(self.lengths[self.is_short]):
+            items = np.flatnonzero(self.lengths == length)
+            wanted = shingles_at(self.words, offsets_of(self.lengths)[items], length)
+            starts = ranges(firsts[:-1], np.maximum(np.diff(firsts) - length + 1, 0))
+            entry = positions_in(shingles_at(hashes, starts, length), wanted)
+            starts, entry = starts[entry >= 0], entry[entry >= 0]
+            yield np.stack([np.searchsorted(firsts, starts, "right") - 1, items[entry], starts])
+
     def _similarities(self, hashes: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The share of each item's shingle weight that the words from ``start`` up to ``end`` hold."""
         counts, held = np.maximum(end - start - self.search.shingle_words + 1, 0), np.zeros(len(item))
@@ -138,7 +161,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch)
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     items = annotate(items, whole_text(), hashed, "words array<bigint>, shingles array<bigint>")
-    items = items.where(F.size("words") >= shingle_words)
+    items = items.where(F.size("words") > 0)
     items = items.groupBy("words", "shingles").agg(F.min("item_id").alias("item_id"))
     items = scratch.save(items.withColumn("row", F.monotonically_increasing_id()))
     uses = items.select("row", F.explode("shingles").alias("shingle"))
@@ -166,9 +189,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     share of the item's shingle weight that it holds. A shingle weighs one over the number of items that have it, so
     instructions that many items share count for little. Case, punctuation and spacing are ignored.
 
-    Items with the same words count once, under their smallest id. Null and empty texts, and items shorter than one
-    shingle, match nothing, and an empty table gives no rows. A repeated document is reported again, null ids are
-    passed on, and other columns are ignored.
+    Items with the same words count once, under their smallest id. An item shorter than a shingle matches wherever all
+    its words stand in a row. Texts without words match nothing, and an empty table gives no rows. A repeated document
+    is reported again, null ids are passed on, and other columns are ignored.
     """
     found = [
         annotate(documents.select("doc_id", "text"), whole_text(), block.scan, _LEAKS)

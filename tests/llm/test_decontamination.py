@@ -102,11 +102,24 @@ def test_shared_instructions_weigh_little(spark):
     assert [(leak.doc_id, leak.item_id) for leak in find_leaks(corpus, items).collect()] == [(1, 3)]
 
 
+def test_items_shorter_than_a_shingle_match_only_whole(spark):
+    items = benchmark(spark, ["zebra", "red fox", "an old owl", "one two three four"])
+    copies = ["A ZEBRA, a zebra", "red-fox and an old owl", "zero one two three four five"]
+    corpus = documents(spark, [*copies, "fox red", "fox", "one two three", "an old grey owl", "zebras"])
+    assert sorted(map(tuple, find_leaks(corpus, items).collect())) == [
+        (0, 0, 1, 2, 1.0),
+        (1, 1, 0, 2, 1.0),
+        (1, 2, 3, 6, 1.0),
+        (2, 3, 1, 5, 1.0),
+    ]
+
+
 def test_odd_items_and_documents(spark, tmp_path):
     items = [(7, ITEMS[9]), (3, ITEMS[9].upper()), (None, ITEMS[20]), *enumerate(ODD_TEXTS[:8], 10)]
     folder = write_corpus(tmp_path, documents=as_documents([ITEMS[9], ITEMS[20], *ODD_TEXTS]), benchmark=items)
     rows = [tuple(row.values())[1:] for row in by_id(run_decontamination(spark, folder))]
-    assert rows == [(True, 1, 1.0, 3), (True, 1, 1.0, None), *[(False, 0, 0.0, None)] * len(ODD_TEXTS)]
+    odd = [(True, 1, 1.0, 10 + at) if at in (4, 5, 6) else (False, 0, 0.0, None) for at in range(len(ODD_TEXTS))]
+    assert rows == [(True, 1, 1.0, 3), (True, 1, 1.0, None), *odd]
 
 
 def test_removal_judges_each_row_and_keeps_all_columns(spark):
