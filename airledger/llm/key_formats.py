@@ -38,13 +38,13 @@ def largest_key(head: bytes) -> float:
     return math.inf if _FILE_OPENING.match(head) else 0
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: bytes | memoryview) -> tuple[str, int] | None:
     """The kind and the length of the private key that ``data`` starts with, if it does."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_key", _openssh_length(data)
         tag, content, end = _element(data, 0)
-        kind = _der_key_kind(_children(content)) if tag == _SEQUENCE else None
+        kind = _der_key_kind(_children(bytes(content))) if tag == _SEQUENCE else None
     except ValueError:
         return None
     return (kind, end) if kind else None

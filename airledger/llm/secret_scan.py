@@ -6,8 +6,9 @@ candidate, so Python reads only those. Nothing is shuffled.
 """
 
 import base64
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -33,10 +34,9 @@ _LINE_START = re.compile(rf"(?:\\[rn])?({_DIGIT}{{32,}})")
 _BREAK = r"[ \t]*(?:\r|\n|\\r|\\n){1,2}[ \t]*"
 _WRAPPED = re.compile(rf"(?:{_DIGIT}{{32,}}{_BREAK})*{_DIGIT}*")
 _LINE_DIGITS = re.compile(rf"\\[rn]|({_DIGIT})")
+_HEX_DIGITS = re.compile("[0-9a-fA-F]*")
 _TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{10,})\.[\w-]*\.([\w-]{43,})))", re.ASCII)
 _ANY_CANDIDATE = "|".join([*(pattern for pattern, _ in PATTERNS.values()), rf"{_DIGIT}{{32}}"])
-# Twice the largest key in use, RSA with 16,384 bits, in hex.
-_LONGEST_KEY_TEXT = 40_000
 # Two hex digits, and room for line breaks with deep indentation.
 _MOST_TEXT_PER_BYTE = 16
 
@@ -70,16 +70,22 @@ def _signed_tokens(text: str) -> Iterator[Secret]:
 
 
 def _private_keys(text: str) -> Iterator[Secret]:
-    """Try every long run of encoded text as the start of a key. The key's own lengths say where it ends."""
-    at = 0
+    """Try every long run of encoded text as the start of a key. The key's own lengths say where it ends.
+
+    A file declares no length, so it is read to the end of the encoded text.
+    """
+    at, file = 0, None
     while line := _LINE_START.search(text, at):
         start, at = line.span(1)
         start += 2 * text.startswith("0x", start)
         head = text[start : start + 24]
         if not (size := max(largest_key(_from_hex(head)), largest_key(_from_base64(head)))):
             continue
-        block = _WRAPPED.match(text, start, start + min(size * _MOST_TEXT_PER_BYTE, _LONGEST_KEY_TEXT))
-        if found := _decoded_key(re.sub(_BREAK, "", block[0])):
+        if size < math.inf:
+            block = _EncodedBlock(text, start, start + size * _MOST_TEXT_PER_BYTE)
+        else:
+            block = file = file if file and start < file.end else _EncodedBlock(text, start, len(text))
+        if found := block.key_at(start):
             kind, n_digits = found
             digits = (digit for digit in _LINE_DIGITS.finditer(text, start) if digit[1])
             at = next(islice(digits, n_digits - 1, None)).end()
@@ -87,25 +93,52 @@ def _private_keys(text: str) -> Iterator[Secret]:
             yield Secret(kind, start, at, True)
 
 
-def _decoded_key(digits: str) -> tuple[str, int] | None:
-    """The kind of key that hex or base64 text starts with, and how many of its digits the key takes."""
-    if found := private_key(_from_hex(digits)):
-        return found[0], found[1] * 2
-    data = _from_base64(digits)
-    if found := private_key(data):
-        return found[0], (found[1] * 4 + 2) // 3
-    if b"PRIVATE KEY" in data and any(_private_keys(data.decode("latin-1"))):
-        return "encoded_key_file", len(digits)
-    return None
-
-
-def _from_hex(digits: str) -> bytes:
-    return bytes.fromhex(re.match("(?:[0-9a-fA-F]{2})*", digits)[0])
+class _EncodedBlock:
+    """Hex or base64 text, perhaps wrapped, from ``start`` up to ``limit`` at most.
 
+    Many of its lines may open like a file. Those whose digits group into bytes alike share one decoding and one
+    search, so the work stays in proportion to the block's size.
+    """
 
-def _from_base64(digits: str) -> bytes:
+    def __init__(self, text: str, start: int, limit: int):
+        block = _WRAPPED.match(text, start, limit)
+        self.text, self.at, self.end = text, start, block.end()
+        self.digits, self.passed = re.sub(_BREAK, "", block[0]), 0
+        self.decodings, self.searched = {}, set()
+
+    def key_at(self, start: int) -> tuple[str, int] | None:
+        """The kind of key that starts here, and how many digits it takes. Places must be asked for in order."""
+        self.passed += len(re.sub(_BREAK, "", self.text[self.at : start]))
+        self.at = start
+        if found := private_key(self._rest(_from_hex, 2, 1)):
+            return found[0], found[1] * 2
+        data = self._rest(_from_base64, 4, 3)
+        if found := private_key(data):
+            return found[0], (found[1] * 4 + 2) // 3
+        if self.passed % 4 not in self.searched:
+            self.searched.add(self.passed % 4)
+            file = str(data, "latin-1")
+            if "PRIVATE KEY" in file and any(_private_keys(file)):
+                return "encoded_key_file", len(self.digits) - self.passed
+        return None
+
+    def _rest(self, decode: Callable[[str, int], bytes], n_digits: int, n_bytes: int) -> memoryview:
+        """The bytes from the current place on, in an encoding that spends ``n_digits`` on ``n_bytes``."""
+        group, shift = divmod(self.passed, n_digits)
+        first, data = self.decodings.get((decode, shift), (0, b""))
+        if (group - first) * n_bytes >= len(data):
+            first, data = self.decodings[decode, shift] = group, decode(self.digits, self.passed)
+        return memoryview(data)[(group - first) * n_bytes :]
+
+
+def _from_hex(digits: str, start: int = 0) -> bytes:
+    digits = _HEX_DIGITS.match(digits, start)[0]
+    return bytes.fromhex(digits[: len(digits) // 2 * 2])
+
+
+def _from_base64(digits: str, start: int = 0) -> bytes:
     """Decode unpadded text in either alphabet. A last digit that can't complete a byte is dropped."""
-    return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+    return base64.urlsafe_b64decode(digits[start : len(digits) - ((len(digits) - start) % 4 == 1)] + "==")
 
 
 def _scan(texts: pa.Array) -> list[tuple]:
@@ -121,8 +154,8 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     - By pattern, leftmost and without overlaps within a kind: ``assign`` (a value given to a name such as
       ``password``, with that name), ``access`` (an access key id) and ``hex`` (16 or more hex digits).
     - Confirmed: ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key`` and ``openssh_key``, with or
-      without PEM lines; ``encoded_key_file``, a PEM or JSON file with such a key that was encoded once more; and
-      ``signed_token``.
+      without PEM lines; ``encoded_key_file``, a PEM or JSON file of any size with such a key that was encoded once
+      more; and ``signed_token``.
 
     A null or empty text has no findings. Every row gives one row, repeated ones too.
     """

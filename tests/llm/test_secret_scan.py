@@ -96,6 +96,26 @@ def test_keys_on_neighbouring_lines_and_in_an_encoded_file():
     assert confirmed(f"tls.key: {file}\n") == [("encoded_key_file", file)]
 
 
+@pytest.mark.parametrize("line_break", ["", "\n", "\\n"])
+def test_a_large_encoded_file_is_read_and_reported_whole(line_break):
+    key = f"-----BEGIN PRIVATE KEY-----\n{wrapped(KEYS['pkcs8_key'])}\n-----END PRIVATE KEY-----\n"
+    others = f"-----BEGIN CERTIFICATE-----\n{wrapped(NOISE)}\n-----END CERTIFICATE-----\n" * 20
+    for content in (others + key, key + others + key, json.dumps({"chain": others, "key": key})):
+        file = wrapped(content.encode(), line_break)
+        assert confirmed(f'bundle: "{file}"') == [("encoded_key_file", file)]
+    assert confirmed(wrapped(others.encode(), line_break)) == []
+
+
+@pytest.mark.parametrize("n_lines", range(20_000, 20_004))
+def test_keys_are_found_after_many_lines_that_open_like_files(n_lines):
+    harmless = (wrapped(b'{"name": "nobody", "role": "none at all"}').rstrip("=") + "\n") * n_lines
+    for kind in ("pkcs8_key", "openssh_key"):
+        assert confirmed(harmless + wrapped(KEYS[kind])) == [(kind, wrapped(KEYS[kind]))]
+    file = wrapped(f"-----BEGIN PRIVATE KEY-----\n{wrapped(KEYS['pkcs8_key'])}\n".encode(), "")
+    ((kind, span),) = confirmed(harmless + file)
+    assert kind == "encoded_key_file" and span.endswith(file)
+
+
 def test_long_lists_of_keys_and_of_lookalikes_are_read_line_by_line():
     one = wrapped(KEYS["pkcs8_key"])
     assert confirmed(f"{'30' * 32}\n" * 20_000 + f"{one}\n" * 3000) == [("pkcs8_key", one)] * 3000
