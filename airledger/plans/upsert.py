@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from airledger.functions.times import week_of
+from airledger.session import shuffle_partitions
+from airledger.sources.scratch import Scratch
 from airledger.sources.store import Transaction
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -23,15 +25,20 @@ def replace_matches(
     replacement: Merge,
     part: Column | None = None,
     parts: Sequence[str] | None = None,
+    whole_files: bool = False,
 ) -> None:
     """Put what ``replacement`` makes of the stored rows that join with ``probes`` in their place.
 
     Only the given ``parts`` are searched, and only by their join columns. The other rows of a file with a match are
-    copied as they are.
+    copied as they are. A ``replacement`` that itself leaves them unchanged can be given the ``whole_files``, which are
+    then read once and joined with nothing.
     """
     files = transaction.files_with(table, lambda rows: rows.join(probes, on, "semi"), parts)
     stored = transaction.take_out(table, files)
-    rows = replacement(stored.join(probes, on, "semi")).unionByName(stored.join(probes, on, "anti"))
+    if whole_files:
+        rows = replacement(stored)
+    else:
+        rows = replacement(stored.join(probes, on, "semi")).unionByName(stored.join(probes, on, "anti"))
     transaction.append(table, rows, part)
 
 
@@ -40,15 +47,24 @@ def upsert_by_week(
 ) -> None:
     """Merge changes into a table that is divided by the week of ``time``, one of the columns of its ``key``.
 
-    ``merge`` gets the changes together with the stored rows of their keys, and gives the rows to keep.
+    ``merge`` gets the changes together with all rows of the files that hold any of their keys. It gives one row per
+    key, and leaves a key's only row as it is. The other columns of the key are never null.
+
+    Only a change in a week that is stored already can match, so only those keys are saved and searched for.
     """
 
-    def merged(matches: DataFrame) -> DataFrame:
-        return merge(changes.unionByName(matches))
+    def merged(stored: DataFrame) -> DataFrame:
+        return merge(changes.unionByName(stored))
 
     transaction.create(table, changes.schema)
-    if weeks := weeks_in(changes, time):
-        replace_matches(transaction, table, changes.select(*key), list(key), merged, week_of(time), weeks)
+    in_stored_week = week_of(time).cast("string").isin(transaction.parts(table))
+    with Scratch(transaction.spark) as scratch:
+        probes = scratch.save(changes.where(in_stored_week).select(*key))
+        weeks = weeks_in(probes, time)
+        # Beside so few probes, adaptive execution would merge partitions until a task sorts too many stored keys.
+        probes = probes.repartition(shuffle_partitions(transaction.spark), *key)
+        if weeks or not changes.isEmpty():
+            replace_matches(transaction, table, probes, list(key), merged, week_of(time), weeks, whole_files=True)
 
 
 def delete_rows(transaction: Transaction, table: str, condition: Column, part: Column | None = None) -> DataFrame:

@@ -23,3 +23,9 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with the suggested settings; master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName("airledger").config(map=SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has in this session, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

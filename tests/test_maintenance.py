@@ -133,6 +133,28 @@ def test_upserts_touch_only_their_weeks_and_can_be_repeated(spark, store):
     assert untouched[0] == untouched[1] != []
 
 
+def test_an_upsert_keeps_the_other_rows_of_a_file_and_copes_with_odd_batches(spark, store):
+    def batch(*flights):
+        rows = table(spark, "flights", list(flights))
+        return rows.withColumn("firstseen", F.expr("if(icao24 = 'timeless', NULL, firstseen)"))
+
+    apply_loads(store, batch())
+    assert not store.root.holds(CURRENT_FLIGHTS)
+    bystander = flight(icao24="B00002", callsign=None, altitude_1=None)
+    apply_loads(store, batch(flight(), bystander, bystander, flight(icao24="timeless")))
+    corrected, next_week = flight(callsign="", load_id=2), NOON + timedelta(weeks=1)
+    apply_loads(store, batch(corrected, corrected, flight(icao24="timeless", load_id=2)))
+    apply_loads(store, batch(flight(firstseen=next_week, load_id=3)))
+    current = store.snapshot().read(CURRENT_FLIGHTS).select("icao24", "load_id", "firstseen", "callsign", "altitude_1")
+    assert tuples(current) == [
+        ("B00002", 1, NOON, None, None),
+        ("a00001", 2, NOON, "", 0.0),
+        ("a00001", 3, next_week, "AAA101", 0.0),
+        ("timeless", 1, None, "AAA101", 0.0),
+        ("timeless", 2, None, "AAA101", 0.0),
+    ]
+
+
 def test_an_export_has_the_landing_format_and_a_rerun_replaces_only_its_months(spark, tmp_path):
     folder, february = tmp_path / "export", date(2024, 2, 1)
     monthly_csv_export(table(spark, "flights", [flight(), flight(day=february), flight(day=february)]), str(folder))

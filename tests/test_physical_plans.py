@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from airledger.operators.lines import constraint_check, typed_projection
 from airledger.operators.summary import figures, tally
 from airledger.operators.timeline import along_timelines, running_sum
 from airledger.plans.serve import run_summary_json
+from airledger.plans.upsert import upsert_by_week
 from airledger.reports.estimates.one_pass import approx_duration_quantiles, approx_popular_routes
 from airledger.reports.fleet.sequences import stitch_split_tracks
 from airledger.reports.summary.history import table_scan_as_of
 from airledger.sources.tables import read_table, read_tables
+from tests.comparing import tuples
+from tests.making import NOON, frame
 
 LONGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 
@@ -63,6 +67,24 @@ def test_sketches_are_built_at_the_full_width_of_the_scan(spark, awkward_tables,
     assert "Coalesce " not in plan and (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
 
 
+def test_an_upsert_reads_its_changes_twice_and_rewrites_files_without_a_join(spark, store, explain):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    changes = frame(spark, "key at n", [("a", NOON, 1)]).where(counted())
+
+    def add_up(rows):
+        return rows.groupBy("key", "at").agg(F.sum("n").alias("n"))
+
+    with store.transaction() as transaction:
+        transaction.append = Mock(wraps=transaction.append)
+        for batch in (frame(spark, "key at n", [("a", NOON, 2), ("b", NOON, 5)]), changes):
+            upsert_by_week(transaction, "totals", batch, ["key", "at"], "at", add_up)
+    assert tuples(store.snapshot().read("totals")) == [("a", NOON, 3), ("b", NOON, 5)]
+    assert reads.value == 2
+    plan = explain(transaction.append.call_args.args[1])
+    assert "Join" not in plan and (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_ordinary_transponders_are_shuffled_once(spark, awkward_tables, explain):
     assert explain(stitch_split_tracks(read_table(spark, awkward_tables, "flights"))).count("Exchange") == 1
 
