landing_overlap: compare whole rows only where a match is possible

Symptom: Shuffle grew faster than the input, from 13 MB on 0.01 GB to 182 MB on 0.11 GB.
Evidence: Once the candidate flights outgrew a broadcast, every line was shuffled and sorted by all 16 columns (42 MB); candidates were chosen by start second alone, so chance matches grew with lines times flights.
Fix: Candidates must share a line's date, transponder and start, and lines on dates without a candidate count as fresh without a shuffle; only lists of dates are broadcast by force.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 403 -> 407 s, shuffle 1.80 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 311 -> 315 MB; at 6 GB of input CPU 1522 -> 1173 s, shuffle 12.55 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 8.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 310 -> 257 MB; with hot keys, at 1 GB of input CPU 427 -> 402 s, shuffle 1.79 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.40 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 311 -> 315 MB.

@@ -52,20 +52,21 @@ def landing_overlap(landing_files: DataFrame, landing_lines: DataFrame, flights:
     A line is stored already if a flight equals it in all 16 columns. Otherwise it is a changed version if a flight
     has its transponder and ``firstseen``.
 
-    Only flights that start in the same second as some line can match. Narrowing to those keeps the stored table,
-    which is by far the larger side, out of the wide comparison.
+    Only flights with the transponder and ``firstseen`` of some line can match, and only lines that start on the date
+    of such a flight. Narrowing to those keeps the rest of both sides out of the wide comparison.
     """
     files = landing_files.where(F.col("object_key").endswith(CSV)).select("file_id")
     lines = materialize(typed_projection(data_lines(landing_lines).join(files, "file_id", "left_semi").drop("line_no")))
-    nearby = flights.join(lines.select("firstseen").distinct(), "firstseen", "left_semi")
-    nearby = materialize(nearby.select(*FLIGHT_COLUMNS).distinct())
+    nearby = materialize(_possible_matches(flights, lines))
+    doubtful, fresh = _join_dates(lines, nearby, "left_semi"), _join_dates(lines, nearby, "left_anti")
 
     whole_row = F.struct(*FLIGHT_COLUMNS).alias("flight")
     equal = nearby.select(whole_row, F.lit(True).alias("is_stored"))
     versions = nearby.where(is_known("icao24")).select(transponder(), "firstseen", F.lit(True).alias("has_version"))
-    compared = lines.select("file_id", transponder(), "firstseen", whole_row).join(equal, "flight", "left")
+    compared = doubtful.select("file_id", transponder(), "firstseen", whole_row).join(equal, "flight", "left")
     compared = look_up(compared.drop("flight"), versions.distinct(), ["transponder", "firstseen"])
-    counts = compared.groupBy("file_id").agg(
+    judged = compared.unionByName(fresh.select("file_id"), allowMissingColumns=True)
+    counts = judged.groupBy("file_id").agg(
         F.count("is_stored").alias("already_stored"),
         F.expr("count_if(is_stored IS NULL AND has_version) AS changed"),
         F.expr("count_if(is_stored IS NULL AND has_version IS NULL) AS fresh"),
@@ -73,6 +74,25 @@ def landing_overlap(landing_files: DataFrame, landing_lines: DataFrame, flights:
     return files.join(counts, "file_id", "left").fillna(0)
 
 
+def _possible_matches(flights: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct flights with the transponder, be it null or blank, and the ``firstseen`` of some line.
+
+    They are found by a hash of the two. A collision only lets a flight through that then matches no line.
+    """
+    key = F.xxhash64(transponder(), "firstseen")
+    wanted = lines.select(key.alias("_wanted")).distinct()
+    found = _join_dates(flights, lines, "left_semi").join(wanted, key == F.col("_wanted"), "left_semi")
+    # With the join key among the columns, dropping repeats needs no second shuffle.
+    return found.select(key.alias("key"), *FLIGHT_COLUMNS).distinct().drop("key")
+
+
+def _join_dates(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join rows, unshuffled, to the dates on which ``others`` start. The calendar bounds their number, not the data."""
+    start_date = F.unix_date(F.col("firstseen").cast("date"))
+    dates = others.select(start_date.alias("_date")).distinct()
+    return rows.join(F.broadcast(dates), start_date == F.col("_date"), how)
+
+
 def run_duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repeated uploads in a folder of tables."""
     return duplicate_uploads(*read_tables(spark, data_dir, "landing_files", "landing_lines"))
