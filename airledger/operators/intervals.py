airport_peak_hour: shuffle each movement once

Symptom: Finding the peak hours in 0.08 GB of flights, of which four columns are read, shuffled 71 MB.
Evidence: Counting per airport and second shuffled 25 MB and merged few rows; the window then shuffled them again, with its sort key (46 MB).
Fix: Movements go straight to their time slices, in partitions that are not merged, and look_ahead accepts equal times and makes its sort key after the shuffle; a count finds the airport dates with more movements than seconds, and only those are still counted per second first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 293 -> 287 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.41 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 984 -> 922 s, shuffle 4.22 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 3.65 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 403 -> 101 MB; with hot keys, at 1 GB of input CPU 293 -> 259 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 42 MB.

@@ -48,14 +48,15 @@ def merge_sessions(sessions: DataFrame, key: Sequence[str], gap_seconds: int) ->
     )
 
 
-def look_ahead(moments: DataFrame, key: Sequence[str], seconds: int) -> DataFrame:
+def look_ahead(moments: DataFrame, key: Sequence[str], seconds: int, partitions: int | None = None) -> DataFrame:
     """For each moment of a key, tell what happens from then until ``seconds`` later, both ends included.
 
-    ``moments`` has one row per key and ``time``, with the number of ``events`` at that time, which may be 0. The
-    result adds ``events_ahead`` and ``next_event``, the time of the first of them.
+    ``moments`` has a key, a ``time`` and a number of ``events``, which may be 0. Rows with the same key and time see
+    each other. The result adds ``events_ahead`` and ``next_event``, the time of the first of them.
 
     Time is cut into slices. The first moments of each are also lent to the slice before it, which then holds all
-    that its own moments can see. Counts are differences of running sums, so a slice takes linear time.
+    that its own moments can see. Counts are differences of running sums, so a slice takes linear time. The slices
+    are dealt over so many ``partitions``, or else as adaptive execution sees fit.
     """
     events, width = F.col("events"), _LOOKS_PER_SLICE * seconds
     own_slice, seen_from = time_slice("time", width), time_slice(add_seconds("time", -seconds), width)
@@ -63,11 +64,14 @@ def look_ahead(moments: DataFrame, key: Sequence[str], seconds: int) -> DataFram
     in_slice = Window.partitionBy(*key, "_slice")
     forwards = in_slice.orderBy("_micros")
     until_end = F.sum(events).over(forwards.rangeBetween(Window.unboundedPreceding, seconds * _MICROS))
+    before = F.zeroifnull(F.sum(events).over(forwards.rangeBetween(Window.unboundedPreceding, -1)))
     first_event = F.min(F.when(events > 0, F.col("time"))).over(in_slice.orderBy(F.desc("_micros")))
+    sliced = moments.withColumn("_slice", F.explode(F.sequence(seen_from, own_slice)))
+    # Left to the window, this shuffle would also carry the sort key.
+    sliced = sliced.repartition(partitions, *key, "_slice") if partitions else sliced.repartition(*key, "_slice")
     return (
-        moments.withColumn("_slice", F.explode(F.sequence(seen_from, own_slice)))
-        .withColumn("_micros", since_slice_start.cast("long"))
-        .withColumn("events_ahead", until_end - F.sum(events).over(forwards) + events)
+        sliced.withColumn("_micros", since_slice_start.cast("long"))
+        .withColumn("events_ahead", until_end - before)
         .withColumn("next_event", F.when(F.col("events_ahead") > 0, first_event))
         .where(F.col("_slice") == own_slice)
         .drop("_slice", "_micros")

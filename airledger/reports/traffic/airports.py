@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.flights import code, is_known
-from airledger.functions.times import HOUR
+from airledger.functions.times import DAY, HOUR
 from airledger.operators.intervals import look_ahead
+from airledger.session import shuffle_partitions
+from airledger.sources.scratch import materialize
 from airledger.sources.tables import read_table
 
 TRAILING_DAYS = 7
@@ -37,9 +39,10 @@ def airport_peak_hour(flights: DataFrame) -> DataFrame:
 
     Clock hours would understate a rush that straddles one, so every movement is tried as the start of an hour.
     """
-    per_second = movements(flights).groupBy("airport", "time").agg(F.count("*").alias("events"))
+    # These narrow rows compress so well that adaptive execution, which goes by bytes, would give a task too many.
+    partitions = shuffle_partitions(flights.sparkSession)
     # Times are whole seconds, so the last one of an hour lies 3599 seconds ahead.
-    hours = look_ahead(per_second, ["airport"], HOUR - 1)
+    hours = look_ahead(_moments(flights), ["airport"], HOUR - 1, partitions)
     busiest = F.min(F.struct((-F.col("events_ahead")).alias("fewer"), "time"))
     return hours.groupBy("airport").agg(
         F.sum("events").alias("movements"),
@@ -48,6 +51,21 @@ def airport_peak_hour(flights: DataFrame) -> DataFrame:
     )
 
 
+def _moments(flights: DataFrame) -> DataFrame:
+    """The movements as ``airport``, ``time`` and ``events``, in no more rows a day per airport than a day has seconds.
+
+    Few movements share their second, so counting per second would shuffle them all and save next to nothing. That is
+    done only on the crowded dates of an airport, where a flood of repeats would otherwise fill one task.
+    """
+    day = ["airport", "date"]
+    moments = movements(flights).selectExpr("airport", "CAST(time AS date) AS date", "time", "1L AS events")
+    crowded = materialize(moments.groupBy(day).count().where(F.col("count") > DAY))
+    if not crowded.isEmpty():
+        per_second = moments.join(crowded, day, "left_semi").groupBy(*day, "time").agg(F.count("*").alias("events"))
+        moments = moments.join(crowded, day, "left_anti").unionByName(per_second)
+    return moments.drop("date")
+
+
 def run_airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the daily movements in a folder of tables."""
     return airport_daily_traffic(read_table(spark, data_dir, "flights"))

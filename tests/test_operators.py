@@ -79,9 +79,11 @@ def test_quantiles_do_not_depend_on_the_bins(spark, monkeypatch, bin_width, most
     assert tuples(result) == expected
 
 
-def test_look_ahead_matches_counting_every_pair(spark):
+@pytest.mark.parametrize("repeats", [0, 60])
+def test_look_ahead_matches_counting_every_pair(spark, repeats):
     random = Random(3)
     moments = [(key, at(half / 2), random.randrange(3)) for key in "ab" for half in random.sample(range(900), 90)]
+    moments += [(key, time, random.randrange(3)) for key, time, _ in random.choices(moments, k=repeats)]
     expected = []
     for key, time, events in moments:
         ahead = [(t, n) for k, t, n in moments if k == key and n and time <= t <= time + timedelta(seconds=10)]
